@@ -42,6 +42,7 @@ _HEADER_BLOCK = re.compile(rb"(?:From .*\n)?(?:(?:[!-9;-~]+:|[ \t]).*\n?)*(?:\r?
 _CONTENT_HEADER = re.compile(rb"(?i)\ncontent-([a-z-]+):(.*(?:\n[ \t].*)*)")
 _BOUNDARY_END = re.compile(rb"(--)?[ \t]*\r?(?:\n|\Z)")
 _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/]")
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 class _Entity(NamedTuple):
@@ -123,14 +124,15 @@ def _payload_text(part: _Entity) -> str | None:
     data = _payload_bytes(part)
     try:
         codec = codecs.lookup(part.charset or "us-ascii").name
+        # This fails for codecs such as "hex", which Python knows but which are not charsets.
+        " ".encode(codec)
         if codec == "utf-16" and not data.startswith((codecs.BOM_UTF16_BE, codecs.BOM_UTF16_LE)):
             codec = "utf-16-be"
-        # UTF-7 can spell lone surrogates, which a string column cannot hold.
-        return data.decode(codec, "replace").encode("utf-16", "surrogatepass").decode(
-            "utf-16", "replace"
-        )
+        text = data.decode(codec, "replace")
     except (LookupError, ValueError):
         return None
+    # UTF-7 can spell lone surrogates, which a string column cannot hold.
+    return text if text.isascii() else _SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
 
 
 def _describe(content: bytes, multipart_text_types: tuple[str, ...], known_types: dict) -> tuple:

@@ -11,3 +11,13 @@ def position(*numbers: Column) -> Column:
     """
     unsigned = [F.hex(number.cast("long").bitwiseXOR(F.lit(-(2**63)))) for number in numbers]
     return F.concat_ws(".", *[F.coalesce(F.lpad(n, 16, "0"), F.lit("-")) for n in unsigned])
+
+
+def file_number(file_name: Column) -> Column:
+    """The number that a file's name starts with; null if there is none."""
+    return F.regexp_extract(file_name, r"^-?\d+", 0).try_cast("long")
+
+
+def line_position() -> Column:
+    """The position of a line of a corpus file: by ``file_id``, ``file_name`` and ``line_no``."""
+    return F.concat_ws("\0", position(F.col("file_id")), "file_name", position(F.col("line_no")))

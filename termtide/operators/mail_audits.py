@@ -8,7 +8,13 @@ from termtide.functions.mime import parse_message
 from termtide.functions.terms import ascii_words
 from termtide.operators import mail
 from termtide.scaling.partitions import fan_out
-from termtide.settings import DEFAULT_RULES, LINE_PREFIXES, MIN_TOKEN_LENGTH, CleaningRules
+from termtide.settings import (
+    DEFAULT_RULES,
+    LINE_PREFIXES,
+    MAIL_FOLDER,
+    MIN_TOKEN_LENGTH,
+    CleaningRules,
+)
 
 _INGEST_COUNTS = (
     "n_fetched",
@@ -22,12 +28,16 @@ _INGEST_COUNTS = (
 
 
 def ingest_stats(
-    messages: DataFrame, runs: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    messages: DataFrame,
+    runs: DataFrame,
+    folder: str = MAIL_FOLDER,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Per batch, what became of its messages. Runs that fetched nothing have zeros."""
-    status = F.col("status")
+    """Per batch, what became of the folder's messages. Batches without any have zeros."""
+    batches = runs.select("batch_id").union(messages.select("batch_id"))
+    fetched, status = mail.in_folder(messages, folder), F.col("status")
     outcomes = (
-        mail.with_clean_text(mail.with_body(messages), rules)
+        mail.with_clean_text(mail.with_body(fetched), rules)
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("n_fetched"),
@@ -39,10 +49,10 @@ def ingest_stats(
         )
     )
     first_fetches = mail.first_fetches(
-        messages.groupBy("msg_id", "batch_id").agg(F.count("*").alias("n_new"))
+        fetched.groupBy("msg_id", "batch_id").agg(F.count("*").alias("n_new"))
     ).drop("msg_id")
     ledger = outcomes.unionByName(first_fetches, allowMissingColumns=True).unionByName(
-        runs.select("batch_id"), allowMissingColumns=True
+        batches, allowMissingColumns=True
     )
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ledger.columns[1:]]
     return (

@@ -8,8 +8,8 @@ from termtide.operators.windows import account_windows, corpus_window
 from termtide.scaling.ordered import with_position
 from termtide.scaling.scratch import materialize, scratch_folder
 from termtide.settings import LATEST_MODEL
-from termtide.sources import text_files
-from termtide.sources.corpus import Corpus, document_position, mail_position
+from termtide.sources import framed_files, text_files
+from termtide.sources.corpus import Corpus, place_documents, place_mail
 from termtide.sources.tables import read_table, table_path
 
 
@@ -38,8 +38,8 @@ def append_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``append_corpus`` would give, as a preview that copies none of the old documents."""
-    old = read_table(spark, data_dir, "corpus_docs").withColumn("position", document_position(0))
-    new = materialize(_new_mail(spark, data_dir).withColumn("position", mail_position(1)))
+    old = place_documents(read_table(spark, data_dir, "corpus_docs"), section=0)
+    new = materialize(place_mail(_new_mail(spark, data_dir), section=1))
     return _numbered(old.unionByName(new, allowMissingColumns=True))
 
 
@@ -58,7 +58,7 @@ def export_corpus_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_framed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents recovered from the corpus files that have length prefixes."""
-    files = read_table(spark, data_dir, "corpus_files")
+    files = framed_files.read_framed_files(spark, table_path(data_dir, "corpus_files"))
     recovered = migrate_framed_files(files, scratch_folder(spark, "migration"))
     return recovered.select("file_id", "append_no", "line_no", "text")
 

@@ -61,7 +61,7 @@ def sync_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch run: the mail folder's messages read, read again, dropped and appended."""
     runs = read_table(spark, data_dir, "fetch_runs")
-    return mail_audits.ingest_stats(mail.in_folder(_messages(spark, data_dir)), runs)
+    return mail_audits.ingest_stats(_messages(spark, data_dir), runs)
 
 
 def lost_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:

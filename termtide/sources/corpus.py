@@ -1,8 +1,8 @@
 """The stored corpus: cleaned mail and imported documents, in the order they were appended."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.positions import position
@@ -15,15 +15,17 @@ CORPUS_SCHEMA = (
 )
 
 
-def document_position(section: int, order_by: Sequence[str] = ("doc_id",)) -> Column:
-    """The position of imported documents, which the integer columns ``order_by`` tell apart."""
-    return position(F.lit(section), *map(F.col, order_by))
+def place_documents(documents: DataFrame, section: int) -> DataFrame:
+    """Position documents in a section, by the ``position`` they have or else by ``doc_id``."""
+    own = F.col("position") if "position" in documents.columns else position(F.col("doc_id"))
+    return documents.withColumn("position", F.concat(F.lit(f"{section:08x}."), own))
 
 
-def mail_position(section: int) -> Column:
-    """The position of cleaned mail: by batch, time of receipt and id. Copies are numbered apart."""
+def place_mail(cleaned: DataFrame, section: int) -> DataFrame:
+    """Position mail in a section by batch, time of receipt and id. Copies are numbered apart."""
     order = [F.col("batch_id"), F.unix_micros("received_at"), F.col("msg_id")]
-    return position(F.lit(section), *order, F.monotonically_increasing_id())
+    own = position(*order, F.monotonically_increasing_id())
+    return place_documents(cleaned.withColumn("position", own), section)
 
 
 def _mail_counts(written: DataFrame) -> Note:
@@ -58,10 +60,10 @@ class Corpus:
         """The documents of all appends from number ``since`` on."""
         return self._table.read(since)
 
-    def append_documents(self, documents: DataFrame, order_by: Sequence[str] = ("doc_id",)) -> None:
+    def append_documents(self, documents: DataFrame) -> None:
         """Append rows that already have a corpus ``text``, unchanged."""
         section = self.n_appends()
-        rows = documents.withColumn("position", document_position(section, order_by))
+        rows = place_documents(documents, section)
         self._append(rows, lambda written: {"n_appended": written.count()}, section, {})
 
     def append_mail(self, cleaned: DataFrame, stream: str | None = None, **labels: object) -> None:
@@ -73,7 +75,7 @@ class Corpus:
         state = self.state()
         continued = stream is not None and state.get("stream") == stream
         section = state["section"] if continued else self.n_appends()
-        rows = cleaned.withColumn("position", mail_position(section))
+        rows = place_mail(cleaned, section)
         self._append(rows, _mail_counts, section, {**labels, "stream": stream})
 
     def _append(

@@ -4,16 +4,32 @@ Read as plain text, these counts garble the first document of each append. Such
 the word ``null`` for every message that lost all of its lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.file_contents import split_frames, terminated_lines, utf8_text
+from termtide.functions.positions import file_number, line_position
+from termtide.sources import tables
 
 _FULLY_FILTERED = "null"
+_FILE = ("file_id", "file_name", "account_id")
+
+
+def read_framed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder, taken as account 0's, or the framed ones of a ``corpus_files`` table.
+
+    A prefix can only be found from the one before it, so a file is read whole, up to 2 GB.
+    """
+    if tables.is_table(path):
+        stored = tables.read_as(spark, path, "corpus_files").where("framed")
+        return stored.withColumn("file_name", F.lit("")).select(*_FILE, "content")
+    name = F.col("_metadata.file_name")
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(file_number(name), name, F.lit(0).cast("long"), "content").toDF(*_FILE, "content")
 
 
 def _framed(files: DataFrame) -> DataFrame:
-    return files.where("framed").withColumn("frames", split_frames(F.col("content")))
+    return files.withColumn("frames", split_frames(F.col("content")))
 
 
 def _append_lines(append: Column, index: Column) -> Column:
@@ -23,28 +39,28 @@ def _append_lines(append: Column, index: Column) -> Column:
 
 
 def recovered_documents(files: DataFrame) -> DataFrame:
-    """``(file_id, account_id, append_no, line_no, text)`` for the readable appends."""
+    """The lines of the readable appends, as ``append_no, line_no, text`` and ``position``."""
     lines = F.flatten(F.transform("frames.appends", _append_lines))
     text = F.col("line.text")
     return (
         _framed(files)
-        .select("file_id", "account_id", F.posexplode(lines).alias("index", "line"))
+        .select(*_FILE, F.posexplode(lines).alias("index", "line"))
         .select(
-            "file_id",
-            "account_id",
+            *_FILE,
             "line.append_no",
             (F.col("index") + 1).cast("long").alias("line_no"),
             F.when(text == _FULLY_FILTERED, "").otherwise(text).alias("text"),
         )
+        .withColumn("position", line_position())
     )
 
 
 def unreadable_remainders(files: DataFrame) -> DataFrame:
-    """``(file_id, account_id, byte_offset, remainder)`` for files that end in unreadable bytes."""
+    """For each file that ends in unreadable bytes: their ``byte_offset``, and the ``remainder``."""
     offset = F.col("frames.readable_bytes")
     remainder = F.substr("content", (offset + 1).cast("int")).alias("remainder")
     return (
         _framed(files)
         .where(offset < F.length("content"))
-        .select("file_id", "account_id", offset.alias("byte_offset"), remainder)
+        .select(*_FILE, offset.alias("byte_offset"), remainder)
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.operators.mail import in_folder
-from termtide.sources import notes, tables
 from termtide.settings import MAIL_FOLDER
+from termtide.sources import notes, tables
 
 # <account_id>_<batch_id>_<msg_id>.eml
 _NUMBERED_NAME = r"^(-?\d+)_(-?\d+)_(-?\d+)\.eml$"
@@ -54,7 +54,7 @@ def read_mail(
     spark: SparkSession, path: str, folder: str = MAIL_FOLDER, streaming: bool = False
 ) -> DataFrame:
     """One folder's messages: from a table if ``path`` ends in ``.parquet``, else from files."""
-    if not path.rstrip("/").endswith(".parquet"):
+    if not tables.is_table(path):
         return read_eml_folder(spark, path, folder, streaming)
     read = tables.stream_as if streaming else tables.read_as
     return in_folder(read(spark, path, "mail_messages"), folder)

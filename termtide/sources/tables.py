@@ -34,6 +34,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def is_table(path: str) -> bool:
+    """Whether a path names a Parquet table rather than a folder of raw files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet files at any path, read with the schema of the named table."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.file_contents import text_file_lines
-from termtide.functions.positions import position
+from termtide.functions.positions import file_number, line_position
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import shuffle_partitions
 from termtide.scaling.scratch import materialize
@@ -12,6 +12,7 @@ from termtide.sources import tables
 
 # Spark numbers output files with five digits; beyond that their names would not sort.
 _MAX_EXPORT_TASKS = 100_000
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def _scan_splits(lines: DataFrame, *kept: str) -> DataFrame:
@@ -75,7 +76,7 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     several tasks.
     """
     numbered = _number_lines(_scan_splits(spark.read.text(folder)), "file_name")
-    file_id = F.regexp_extract("file_name", r"^-?\d+", 0).try_cast("long").alias("file_id")
+    file_id = file_number(F.col("file_name")).alias("file_id")
     return numbered.select(file_id, "file_name", "line_no", F.make_valid_utf8("text").alias("text"))
 
 
@@ -85,22 +86,21 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     line_no = (F.col("index") + 1).cast("long").alias("line_no")
     return (
         files.where(~F.col("framed"))
-        .select("file_id", lines)
-        .select("file_id", F.lit("").alias("file_name"), line_no, "text")
+        .select("file_id", "account_id", lines)
+        .select("file_id", F.lit("").alias("file_name"), line_no, "text", "account_id")
     )
 
 
 def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder of text files, or of a table of files if ``path`` is Parquet.
 
-    ``position`` orders them by file number, then file name, then line.
+    ``position`` orders them by file number, then file name, then line. A folder is account 0's.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if tables.is_table(path):
         lines = lines_of_files(tables.read_as(spark, path, "corpus_files"))
     else:
-        lines = read_text_folder(spark, path)
-    order = [position(F.col("file_id")), "file_name", position(F.col("line_no"))]
-    return lines.withColumn("position", F.concat_ws("\0", *order))
+        lines = read_text_folder(spark, path).withColumn("account_id", F.lit(0).cast("long"))
+    return lines.withColumn("position", line_position())
 
 
 def write_account_texts(documents: DataFrame, path: str, order_by: str = "doc_id") -> None:
@@ -124,9 +124,12 @@ def write_account_texts(documents: DataFrame, path: str, order_by: str = "doc_id
 
 def read_account_texts(spark: SparkSession, path: str) -> DataFrame:
     """``(account_id, line_no, text)`` for the files of ``write_account_texts``."""
-    lines = spark.read.schema("value string, account_id bigint").text(f"{path}/accounts")
+    lines = spark.read.text(f"{path}/accounts")
+    # An empty export has no folders that the column could be read from.
+    account_id = F.col("account_id") if "account_id" in lines.columns else F.lit(None)
+    lines = lines.withColumn("account_id", account_id.cast("long"))
     numbered = _number_lines(_scan_splits(lines, "account_id"), "account_id")
     # Spark skips U+FEFF at the start of a file. An export has no byte-order marks, so it was text.
     lost_mark = F.col("opens_file") & (F.col("unread_bytes") > 0)
-    text = F.when(lost_mark, F.concat(F.lit("﻿"), "text")).otherwise(F.col("text"))
+    text = F.when(lost_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "text")).otherwise(F.col("text"))
     return numbered.select("account_id", "line_no", text.alias("text"))
