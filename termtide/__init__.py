@@ -4,6 +4,13 @@ Mail is decoded and cleaned into a growing corpus, weighted by hashed TF-IDF, an
 window of documents into a model that gives every term a score.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from termtide.settings import CleaningRules, ModelSettings
 
 __all__ = ["CleaningRules", "ModelSettings"]
+
+# The few Python helpers travel with their tasks, so executors need no installed copy of them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,4 +1,4 @@
-"""Array expressions that Spark has no built-in for."""
+"""Naming an intermediate value inside one expression."""
 
 from collections.abc import Callable
 
@@ -9,41 +9,3 @@ from pyspark.sql import functions as F
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even where a lambda refers to it."""
     return F.transform(F.array(value), body)[0]
-
-
-def value_counts(values: Column) -> Column:
-    """The distinct values of an array, ascending, as ``struct(value, n)``.
-
-    Counting inside the row spares the shuffle that grouping by document would need.
-    """
-
-    def count_runs(ordered: Column) -> Column:
-        size = F.size(ordered)
-        ends = F.filter(
-            F.sequence(F.lit(1), size),
-            lambda end: (end == size) | (ordered[end - 1] != ordered[end]),
-        )
-        return bind(
-            F.when(size > 0, ends).otherwise(F.array()),
-            lambda ends: F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    ordered[end - 1].alias("value"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).cast("long").alias("n"),
-                ),
-            ),
-        )
-
-    return bind(F.sort_array(values), count_runs)
-
-
-def count_at_most(ordered: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` ascending elements are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(length.bit_length(), 1)))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(
-            F.try_element_at(ordered, found + stride) <= value, found + stride
-        ).otherwise(found),
-    )

@@ -1,18 +1,12 @@
 """The documents inside the bytes of a corpus file, plain or length-prefixed."""
 
-import sys
-
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from termtide.functions.arrays import bind
 
-# This module travels with its tasks, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # First bytes of a length prefix that announce a big-endian count, with that count's width.
 # A first byte below 0x80 is the count itself.
 _COUNT_WIDTHS = {0x8F: 1, 0x8E: 2, 0x8D: 3, 0x8C: 4}

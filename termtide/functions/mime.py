@@ -8,20 +8,15 @@ boundaries is done here, so that attachments are skipped instead of being read l
 import binascii
 import codecs
 import re
-import sys
 from collections.abc import Iterator
 from email.message import Message
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# This module travels with its tasks, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The content types whose payload is read as text.
 TEXT_TYPES = ("text/plain", "text/html", "text/xml")
 
@@ -163,11 +158,12 @@ def parse_message(content: Column, multipart_text_types: tuple[str, ...] = TEXT_
     @F.arrow_udf(from_arrow_type(_MESSAGE))
     def parse_messages(contents: pa.Array) -> pa.Array:
         known_types: dict[str, tuple[str, str, str]] = {}
+        distinct = contents.dictionary_encode()
         described = [
-            None if raw is None else _describe(raw, multipart_text_types, known_types)
-            for raw in contents.to_pylist()
+            _describe(raw, multipart_text_types, known_types)
+            for raw in distinct.dictionary.to_pylist()
         ]
-        return pa.array(described, _MESSAGE)
+        return pa.array(described, _MESSAGE).take(distinct.indices)
 
     # Without this mark Spark copies the call into every filter on its result and parses twice.
     return parse_messages.asNondeterministic()(content)

@@ -25,8 +25,12 @@ def drop_short(words: Column, min_length: int) -> Column:
 
 
 def tokens(text: Column, settings: ModelSettings = DEFAULT_MODEL) -> Column:
-    """The tokens of a corpus document, in order and with repeats."""
-    return drop_short(split_words(lowercase(text)), settings.min_token_length)
+    """The tokens of a corpus document, in order and with repeats.
+
+    This is ``lowercase``, ``split_words`` and ``drop_short`` as one expression that Spark compiles.
+    """
+    word = F.lit(f"[^ ]{{{settings.min_token_length},}}")
+    return F.coalesce(F.regexp_extract_all(lowercase(text), word, 0), F.array())
 
 
 def ascii_words(text: Column, min_length: int) -> Column:

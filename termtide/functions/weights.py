@@ -17,8 +17,8 @@ def density_pct(n_entries: Column, num_features: int) -> Column:
 
 
 def comparable(score: Column) -> Column:
-    """A score without the last digits, so that the order of summation cannot decide a ranking."""
-    return F.round(score, RANKING_DECIMALS)
+    """A score in whole millionths, so that the order of summation cannot decide a ranking."""
+    return F.rint(score * 10**RANKING_DECIMALS)
 
 
 def cosine(a: Column, b: Column) -> Column:

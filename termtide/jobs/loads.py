@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.terms import term_bucket, tokens
+from termtide.operators.counting import explode_tallies
 from termtide.operators.mail import clean_messages
-from termtide.operators.weighting import hash_documents, term_frequencies, with_idf
+from termtide.operators.weighting import hash_documents, with_idf
 from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, DEFAULT_RULES, CleaningRules, ModelSettings
 from termtide.sources.appends import AppendTable
@@ -55,20 +56,25 @@ class SyncedMail:
     def merge(self, messages: DataFrame) -> None:
         """Insert the messages that are new, and count further fetches of the others."""
         known = self._changes.read().groupBy("msg_id").agg(F.max("last_batch_id").alias("known"))
-        is_new = F.col("known").isNull()
-        first = F.min_by(F.when(is_new, F.struct("account_id", "text")), "batch_id")
+        is_new, batches = F.col("known").isNull(), F.col("batches")
         changes = (
             clean_messages(messages, self._rules)
-            .dropDuplicates(["msg_id", "batch_id"])
-            .join(known, "msg_id", "left")
-            .where(is_new | (F.col("batch_id") > F.col("known")))
             .groupBy("msg_id")
             .agg(
-                first["account_id"].alias("account_id"),
-                F.min(F.when(is_new, F.col("batch_id"))).alias("first_batch_id"),
-                F.max("batch_id").alias("last_batch_id"),
-                F.count("*").alias("n_fetches"),
-                first["text"].alias("text"),
+                F.min_by(F.struct("account_id", "batch_id", "text"), "batch_id").alias("first"),
+                F.collect_set("batch_id").alias("batches"),
+            )
+            .join(known, "msg_id", "left")
+            .withColumn("first", F.when(is_new, F.col("first")))
+            .withColumn("batches", F.filter(batches, lambda b: is_new | (b > F.col("known"))))
+            .where(F.size(batches) > 0)
+            .select(
+                "msg_id",
+                "first.account_id",
+                F.col("first.batch_id").alias("first_batch_id"),
+                F.array_max(batches).alias("last_batch_id"),
+                F.size(batches).alias("n_fetches"),
+                "first.text",
             )
         )
         self._changes.append(changes, {})
@@ -131,9 +137,10 @@ class BucketCounts(_BatchTotals):
         super().__init__(AppendTable(spark, f"{path}/bucket_counts", self._SCHEMA), settings)
 
     def _summarize(self, documents: DataFrame) -> DataFrame:
-        added = term_frequencies(hash_documents(documents, self._settings)).select(
+        hashed = hash_documents(documents, self._settings)
+        added = explode_tallies(hashed, "buckets", "bucket").select(
             "bucket",
-            F.lit(1).alias("df"),
+            "df",
             F.col("tf").alias("n_tokens"),
             F.col("batch_id").alias("first_batch_id"),
             F.col("batch_id").alias("last_batch_id"),

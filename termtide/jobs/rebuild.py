@@ -4,8 +4,6 @@ A model needs two things of the corpus: each bucket's document frequency, and th
 kept beside the corpus and brought up to date with the appends they have not seen.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,46 +16,51 @@ from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources.appends import AppendTable
 from termtide.sources.corpus import Corpus
 from termtide.sources.models import Saved, load_model, save_model
+from termtide.sources.notes import Note
 
 
-def _current(
-    corpus: Corpus, name: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """A summary of the whole corpus, by ``merge(stored summary, newer documents)``."""
-    summary = AppendTable(corpus.spark, f"{corpus.path}/summaries/{name}", schema)
-    seen, n_appends = summary.ledger.last().get("n_appends", 0), corpus.n_appends()
-    if seen < n_appends:
-        summary.append(merge(summary.read_last(), corpus.read(seen)), {"n_appends": n_appends})
-    return summary.read_last()
-
+def _summary(corpus: Corpus, name: str, schema: str) -> tuple[AppendTable, Note]:
+    """A table of successive summaries, and how much of the corpus the last one covers."""
+    table = AppendTable(corpus.spark, f"{corpus.path}/summaries/{name}", schema)
+    return table, table.ledger.last() or {"n_appends": 0, "n_docs": 0}
 
-def _frequencies(corpus: Corpus, settings: ModelSettings) -> DataFrame:
-    def merge(stored: DataFrame, documents: DataFrame) -> DataFrame:
-        held = held_buckets(hash_documents(fan_out(documents).select("text"), settings))
-        added = held.withColumn("df", F.lit(1))
-        return added.unionByName(stored).groupBy("bucket").agg(F.sum("df").alias("df"))
 
+def _frequencies(corpus: Corpus, extent: Note, settings: ModelSettings) -> DataFrame:
     name = f"df-{settings.num_features}-{settings.min_token_length}"
-    return _current(corpus, name, "bucket int, df bigint", merge)
-
+    table, covered = _summary(corpus, name, "bucket int, df bigint")
+    if covered != extent:
+        texts = fan_out(corpus.read(covered["n_appends"])).select("text")
+        added = held_buckets(hash_documents(texts, settings)).withColumn("df", F.lit(1))
+        totals = added.union(table.read_last()).groupBy("bucket").agg(F.sum("df").alias("df"))
+        table.append(totals, extent)
+    return table.read_last()
 
-def _window(corpus: Corpus, settings: ModelSettings) -> DataFrame:
-    def merge(stored: DataFrame, documents: DataFrame) -> DataFrame:
-        return corpus_window(stored.union(documents.select(stored.columns)), settings, "position")
 
+def _window(corpus: Corpus, extent: Note, settings: ModelSettings) -> DataFrame:
     name = f"window-{settings.window_side}-{settings.window_size}"
-    return _current(corpus, name, "position string, text string", merge)
+    table, covered = _summary(corpus, name, "position string, text string")
+    is_full = settings.window_side == "first" and covered["n_docs"] >= settings.window_size
+    if covered != extent and not (is_full and corpus.opens_section(covered["n_appends"])):
+        added = corpus.read(covered["n_appends"]).select("position", "text")
+        table.append(corpus_window(added.union(table.read_last()), settings, "position"), extent)
+    return table.read_last()
+
+
+def _extent(corpus: Corpus) -> Note:
+    return {"n_appends": corpus.n_appends(), "n_docs": corpus.state()["n_docs"]}
 
 
 def rebuild_model(corpus: Corpus, model_path: str, settings: ModelSettings = DEFAULT_MODEL) -> Saved:
     """Save the corpus's model in place of the one at ``model_path``."""
-    counts = window_counts(hash_documents(_window(corpus, settings), settings))
+    extent = _extent(corpus)
+    counts = window_counts(hash_documents(_window(corpus, extent, settings), settings))
+    frequencies = _frequencies(corpus, extent, settings)
     model = (
-        lookup_join(_frequencies(corpus, settings), counts, ["bucket"], at_most=settings.num_features)
-        .withColumn("n_docs", F.lit(corpus.state()["n_docs"]).cast("long"))
+        lookup_join(frequencies, counts, ["bucket"], at_most=settings.num_features)
+        .withColumn("n_docs", F.lit(extent["n_docs"]).cast("long"))
         .select("bucket", score().alias("score"), "n_docs")
     )
-    return save_model(model, model_path, settings, corpus=corpus.path, n_appends=corpus.n_appends())
+    return save_model(model, model_path, settings, corpus=corpus.path, **extent)
 
 
 def model_is_current(corpus: Corpus, model_path: str, settings: ModelSettings) -> bool:
@@ -66,5 +69,4 @@ def model_is_current(corpus: Corpus, model_path: str, settings: ModelSettings) -
         saved = load_model(corpus.spark, model_path)
     except FileNotFoundError:
         return False
-    built_from = {"corpus": corpus.path, "n_appends": corpus.n_appends()}
-    return saved.settings == settings and saved.facts == built_from
+    return saved.settings == settings and saved.facts == {"corpus": corpus.path, **_extent(corpus)}

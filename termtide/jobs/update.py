@@ -12,6 +12,8 @@ from termtide.operators.accounts import account_models, in_own_folder
 from termtide.operators.mail import clean_messages, in_folder
 from termtide.operators.model import model_measures
 from termtide.scaling.joins import lookup_join
+from termtide.scaling.partitions import fan_out
+from termtide.scaling.scratch import scratch_folder
 from termtide.settings import DEFAULT_MODEL, DEFAULT_RULES, MAIL_FOLDER, CleaningRules, ModelSettings
 from termtide.sources import tables
 from termtide.sources.corpus import Corpus
@@ -90,10 +92,12 @@ def run_update_per_batch(
     reports = Ledger(corpus.spark, f"{corpus.path}/reports")
     reported = reports.last().get("batch_id")
     pending = messages if reported is None else messages.where(F.col("batch_id") > reported)
+    # Cleaned once and filed by batch, so that no cycle has to scan the raw mail again.
+    cleaned = clean_messages(in_folder(pending, folder), rules).hint("rebalance", "batch_id")
+    filed = tables.write_table(cleaned, scratch_folder(corpus.spark, "mail"), "cleaned", "batch_id")
     for batch_id in batch_ids(pending):
         if corpus.state().get("batch_id") != batch_id:
-            batch = in_folder(messages, folder).where(F.col("batch_id") == batch_id)
-            corpus.append_mail(clean_messages(batch, rules), batch_id=batch_id)
+            corpus.append_mail(filed.where(F.col("batch_id") == batch_id), batch_id=batch_id)
         report = _rebuild_and_report(corpus, model_path, settings)
         reports.add({"batch_id": batch_id, **asdict(report)})
     return corpus.spark.read.schema(_REPORT_SCHEMA).json([reports.path] if reports.count() else [])
@@ -117,7 +121,7 @@ def run_account_updates(
     models = account_model_table(corpus.spark, models_path)
     last = models.finish_pending()
     require_settings(last, settings)
-    corpus.append_mail(clean_messages(in_own_folder(messages, accounts, folder), rules))
+    corpus.append_mail(clean_messages(in_own_folder(fan_out(messages), accounts, folder), rules))
 
     unseen = corpus.read(last.get("n_appends", 0))
     changed = unseen.select("account_id").distinct()

@@ -5,7 +5,6 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,27 +15,56 @@ from termtide.sources import models, tables
 
 log = logging.getLogger(__name__)
 
-# The L2 penalty on the summed loss, so that it matters less as the marks grow in number.
-_PENALTY = 3.0
+# Every document has the intercept, so its steps are scaled down to those of a common word.
+_INTERCEPT_PACE = 0.01
+_FINAL_SLOPE = 0.02
+_MAX_PASSES = 100
 
 
-def _fit(matrix: DocumentMatrix, examples: DataFrame) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression; just the base rate if none can be learnt."""
-    training = matrix.features(matrix.rows.join(examples, "doc_id"), "values")
-    n_true, n_all = training.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    if n_true in (0, n_all) or not matrix.width:
-        return np.zeros(matrix.width), float(np.log((n_true + 1) / (n_all - n_true + 1)))
-    learner = LogisticRegression(regParam=_PENALTY / n_all, standardization=False, tol=1e-4)
-    fitted = learner.fit(training)
-    return fitted.coefficients.toArray(), fitted.intercept
+def _predict(block: Block, parameters: np.ndarray) -> np.ndarray:
+    """The documents' probabilities under one weight per column, followed by the intercept."""
+    # Summing entry by entry gives equal texts the same result to the last bit, in any block.
+    rows = np.arange(len(block.sizes)).repeat(block.sizes)
+    margins = np.bincount(rows, block.values * parameters[block.columns], len(block.sizes))
+    return (1 + np.tanh((margins + parameters[-1]) / 2)) / 2
 
 
-def _probabilities(matrix: DocumentMatrix, weights: np.ndarray, intercept: float) -> DataFrame:
-    def predict(block: Block, vectors: np.ndarray) -> pa.RecordBatch:
-        logistic = (1 + np.tanh((block.dot(vectors)[0] + intercept) / 2)) / 2
-        return pa.record_batch({"doc_id": block.batch["doc_id"], "probability": logistic})
+def _add_vectors(block: Block, parameters: np.ndarray | None, totals: np.ndarray) -> None:
+    """Add up the documents, each weighted by its probability if there are ``parameters``."""
+    shares = np.ones(len(block.sizes)) if parameters is None else _predict(block, parameters)
+    block.scatter(block.values, shares[:, None], totals)
+    totals[0, -1] += shares.sum()
 
-    return matrix.map(predict, weights[None], "doc_id bigint, probability double")
+
+def _fit(matrix: DocumentMatrix, examples: DataFrame) -> np.ndarray:
+    """Logistic regression with a standard normal prior, by Barzilai-Borwein gradient steps.
+
+    On unit vectors this takes about ten passes. MLlib rescales every feature to unit variance,
+    which with so many rare terms leaves it far from the optimum after a hundred.
+    """
+    training, shape = matrix.subset(examples), (1, matrix.width + 1)
+    observed = matrix.subset(examples.where("relevant")).total(_add_vectors, None, shape)[0]
+    pace = np.r_[np.ones(matrix.width), _INTERCEPT_PACE]
+
+    def gradient(at: np.ndarray) -> np.ndarray:
+        return training.total(_add_vectors, at, shape)[0] - observed + at
+
+    parameters = np.zeros(matrix.width + 1)
+    slope = gradient(parameters)
+    first_slope = np.sqrt(pace @ slope**2)
+    rate = 1 / max(first_slope, 1)
+    for _ in range(_MAX_PASSES):
+        if np.sqrt(pace @ slope**2) <= _FINAL_SLOPE * first_slope:
+            break
+        step = -rate * pace * slope
+        parameters += step
+        change = gradient(parameters) - slope
+        slope, rate = slope + change, step @ change / (pace @ change**2)
+    return parameters
+
+
+def _probabilities(block: Block, parameters: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": block.doc_ids, "probability": _predict(block, parameters)})
 
 
 def learn_relevance(
@@ -57,15 +85,18 @@ def learn_relevance(
         "relevant",
         F.when(F.col("marked_at") < test_from, "train").otherwise("test").alias("subset"),
     )
-    examples = verdicts.where("subset = 'train'").selectExpr("doc_id", "double(relevant) AS label")
     matrix = DocumentMatrix(documents, settings)
-    weights, intercept = _fit(matrix, examples)
+    parameters = _fit(matrix, verdicts.where("subset = 'train'"))
 
     models.save_idf(matrix.idf, path, settings, matrix.n_docs)
-    stored = matrix.to_table(weights[None], "index", "weight").where("weight != 0").drop("index")
-    models.save(stored, path, "weights", settings, intercept=intercept)
-    predicted = _probabilities(matrix, weights, intercept).join(verdicts, "doc_id", "left")
-    predicted = tables.write_table(predicted.fillna({"subset": "unmarked"}), path, "probabilities")
+    weights = matrix.to_table(parameters[None, :-1], "index", "weight").where("weight != 0")
+    models.save(weights.drop("index"), path, "weights", settings, intercept=parameters[-1])
+    predicted = (
+        matrix.map(_probabilities, parameters, "doc_id bigint, probability double")
+        .join(verdicts, "doc_id", "left")
+        .fillna({"subset": "unmarked"})
+        .transform(tables.write_table, path, "probabilities")
+    )
 
     tested = predicted.where("subset = 'test'").withColumnRenamed("probability", "score")
     quality = tables.write_table(ranking_quality(tested), path, "quality").first()

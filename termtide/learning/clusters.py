@@ -26,15 +26,15 @@ def _regroup(
     that of the group which ``earlier`` put them in.
     """
 
-    def add(block: Block, both: tuple[np.ndarray, np.ndarray], totals: np.ndarray) -> None:
-        before, now = (block.dot(vectors).round(_DECIMALS) for vectors in both)
-        nearest = now.argmax(axis=0)
-        own = np.take_along_axis(now, before.argmax(axis=0)[None], axis=0)[0]
-        np.add.at(totals.ravel(), nearest[block.rows] * totals.shape[1] + block.columns, block.values)
-        np.add.at(totals[:, -2], nearest, block.sizes() > 0)
-        np.add.at(totals[:, -1], nearest, now.max(axis=0) > own + _MARGIN)
-
-    totals = matrix.total(add, (earlier, centres), (len(centres), matrix.width + 2))
+    def add(block: Block, both: np.ndarray, totals: np.ndarray) -> None:
+        before, now = np.hsplit(block.times(both).round(_DECIMALS), 2)
+        nearest, own = now.argmax(axis=1), now[np.arange(len(now)), before.argmax(axis=1)]
+        places = (nearest * totals.shape[1]).repeat(block.sizes) + block.columns
+        np.add.at(totals.ravel(), places, block.values)
+        np.add.at(totals[:, -2], nearest, block.sizes > 0)
+        np.add.at(totals[:, -1], nearest, now.max(axis=1) > own + _MARGIN)
+
+    totals = matrix.total(add, np.r_[earlier, centres].T.copy(), (len(centres), matrix.width + 2))
     n_grouped, n_misplaced = totals[:, -2:].sum(axis=0)
     return totals[:, :-2], n_misplaced / max(n_grouped, 1)
 
@@ -42,20 +42,20 @@ def _regroup(
 def _memberships(matrix: DocumentMatrix, choosing: np.ndarray, centres: np.ndarray) -> DataFrame:
     """Each document's nearest among ``choosing``, and its cosine with that one of ``centres``."""
 
-    def describe(block: Block, both: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-        chosen = block.dot(both[0]).round(_DECIMALS).argmax(axis=0)
-        cosines = np.take_along_axis(block.dot(both[1]), chosen[None], axis=0)[0]
-        is_zero = block.sizes() == 0
+    def describe(block: Block, both: np.ndarray) -> pa.RecordBatch:
+        before, now = np.hsplit(block.times(both), 2)
+        chosen = before.round(_DECIMALS).argmax(axis=1)
+        cosines, is_zero = now[np.arange(len(now)), chosen], block.sizes == 0
         return pa.record_batch(
             {
-                "doc_id": block.batch["doc_id"],
+                "doc_id": block.doc_ids,
                 "cluster_id": pa.array(chosen, pa.int32(), mask=is_zero),
                 "similarity": pa.array(np.minimum(cosines, 1.0), mask=is_zero),
             }
         )
 
     schema = "doc_id bigint, cluster_id int, similarity double"
-    return matrix.map(describe, (choosing, centres), schema)
+    return matrix.map(describe, np.r_[choosing, centres].T.copy(), schema)
 
 
 def _refill(matrix: DocumentMatrix, centres: np.ndarray) -> bool:

@@ -5,61 +5,86 @@ adds up the tasks' results in a shuffle. Parameters have a few numbers per occup
 vector width bounds their size, whatever the size of the corpus.
 """
 
-import sys
+import copy
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from termtide.functions.terms import text_buckets
-from termtide.functions.vectors import count_vector
-from termtide.operators.weighting import document_frequencies, with_idf
-from termtide.scaling.partitions import fan_out
-from termtide.scaling.scratch import materialize, scratch_folder
+from termtide.operators.counting import with_counts
+from termtide.operators.weighting import document_frequencies, hash_documents, with_idf
+from termtide.scaling.partitions import fan_out, shuffle_partitions
+from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
-# This module travels with its tasks, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # With 24 numbers per bucket, the parameters of a pass stay below 400 MB.
 MAX_FEATURES = 1 << 21
 _PIECE = 1 << 15
 
 
 class Block(NamedTuple):
-    """Some documents as matrix entries, row by row. ``values`` give each row length 1."""
+    """Some documents as matrix entries, row by row. ``values`` give each row length 1.
+
+    Parameter matrices have one row per column of the documents.
+    """
 
-    batch: pa.RecordBatch
-    rows: np.ndarray
+    doc_ids: np.ndarray
+    sizes: np.ndarray
     columns: np.ndarray
     counts: np.ndarray
     values: np.ndarray
 
-    def sizes(self) -> np.ndarray:
-        """The number of entries of each document."""
-        return np.bincount(self.rows, minlength=len(self.batch))
-
-    def dot(self, vectors: np.ndarray) -> np.ndarray:
-        """The dot product of each vector (first axis) with each document (second axis)."""
-        products = np.zeros((len(vectors), len(self.batch)))
-        for product, vector in zip(products, vectors):
-            product += np.bincount(self.rows, self.values * vector[self.columns], len(product))
+    def slabs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Documents of about equal size, their entries padded to a rectangle, and which are real.
+
+        Rectangles turn sparse products into batches of dense ones, which are several times faster.
+        """
+        starts, filled = self.sizes.cumsum() - self.sizes, np.flatnonzero(self.sizes)
+        grades = np.ceil(3 * np.log2(self.sizes[filled]))
+        for grade in np.unique(grades):
+            documents = filled[grades == grade]
+            steps = np.arange(self.sizes[documents].max())
+            real = steps < self.sizes[documents, None]
+            yield documents, starts[documents, None] + steps * real, real
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The documents' unit vectors times a parameter matrix."""
+        products = np.zeros((len(self.sizes), matrix.shape[1]))
+        for documents, entries, real in self.slabs():
+            values = (self.values[entries] * real)[:, None]
+            products[documents] = (values @ matrix.take(self.columns[entries], axis=0))[:, 0]
         return products
 
+    def scatter(self, entries: np.ndarray, factors: np.ndarray, totals: np.ndarray) -> None:
+        """Add to ``totals[k]``, by column, the entries times their documents' ``k``-th factors."""
+        for total, factor in zip(totals, factors.T):
+            np.add.at(total, self.columns, entries * factor.repeat(self.sizes))
+
+
+_STORED_AS = Block(np.int64, np.int64, np.int32, np.int32, np.float64)
 
-def _block(batch: pa.RecordBatch, column_of: np.ndarray, idf: np.ndarray) -> Block:
-    columns = column_of[batch["indices"].flatten().to_numpy()]
+
+def _pack(documents: pa.RecordBatch, column_of: np.ndarray, idf: np.ndarray) -> pa.RecordBatch:
+    """Counted documents as one row of raw arrays, which later passes read without conversion."""
+    columns = column_of[documents["buckets"].flatten().to_numpy()]
     weighted = columns >= 0
-    rows = np.repeat(np.arange(len(batch)), batch["indices"].value_lengths())[weighted]
-    columns, counts = columns[weighted], batch["values"].flatten().to_numpy()[weighted]
+    rows = np.repeat(np.arange(len(documents)), documents["buckets"].value_lengths())[weighted]
+    columns, counts = columns[weighted], documents["counts"].flatten().to_numpy()[weighted]
     values = counts * idf[columns]
-    return Block(batch, rows, columns, counts, values / np.sqrt(np.bincount(rows, values**2))[rows])
+    values /= np.sqrt(np.bincount(rows, values**2))[rows]
+    sizes = np.bincount(rows, minlength=len(documents))
+    block = Block(documents["doc_id"].to_numpy(), sizes, columns, counts, values)
+    raw = [[array.astype(kind).tobytes()] for array, kind in zip(block, _STORED_AS)]
+    return pa.record_batch(raw, Block._fields)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield Block(*[np.frombuffer(raw.as_py(), kind) for raw, kind in zip(row, _STORED_AS)])
 
 
 def _piece_row(start: int, numbers: np.ndarray) -> pa.RecordBatch:
@@ -81,62 +106,69 @@ class DocumentMatrix:
         if settings.num_features > MAX_FEATURES:
             raise ValueError(f"learning needs a vector width of at most {MAX_FEATURES}")
         self.spark, self.settings, self.n_docs = documents.sparkSession, settings, documents.count()
-        vector = count_vector(text_buckets(F.col("text"), settings), settings.num_features)
-        self.rows = materialize(
-            fan_out(documents)
-            .select("doc_id", vector.alias("vector"))
-            .select("doc_id", "vector.indices", "vector.values")
-        )
-        frequencies = document_frequencies(self.rows.select(F.col("indices").alias("buckets")))
-        self.idf = materialize(with_idf(frequencies, F.lit(self.n_docs)))
+        hashed = hash_documents(fan_out(documents).select("doc_id", "text"), settings)
+        self._counted = materialize(with_counts(hashed, "buckets"))
+        self.idf = materialize(with_idf(document_frequencies(self._counted), F.lit(self.n_docs)))
 
         columns = self.idf.where("idf > 0").select("bucket", "idf").toArrow().sort_by("bucket")
         self.buckets, self.width = columns["bucket"].to_numpy(), len(columns)
         column_of = np.full(settings.num_features, -1, np.int32)
         column_of[self.buckets] = np.arange(self.width)
         self._columns = self.spark.sparkContext.broadcast((column_of, columns["idf"].to_numpy()))
+        self._blocks = self._packed()
 
-    def map(
-        self,
-        compute: Callable[[Block, Any], pa.RecordBatch],
-        parameters: Any,
-        schema: str | StructType,
-        rows: DataFrame | None = None,
-    ) -> DataFrame:
-        """The batches that ``compute`` makes of all documents, or of a selection of ``rows``."""
-        columns, shared = self._columns, self.spark.sparkContext.broadcast(parameters)
+    def _packed(self) -> DataFrame:
+        columns = self._columns
+        blocks = self._counted.mapInArrow(
+            lambda batches: (_pack(batch, *columns.value) for batch in batches),
+            ", ".join(f"{field} binary" for field in Block._fields),
+        )
+        return materialize(blocks)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (compute(_block(batch, *columns.value), shared.value) for batch in batches)
+    def subset(self, chosen: DataFrame) -> "DocumentMatrix":
+        """The rows whose ``doc_id`` is in ``chosen``, with the same columns and weights."""
+        part = copy.copy(self)
+        part._counted = self._counted.join(chosen, "doc_id", "left_semi")
+        part._blocks = part._packed()
+        return part
 
-        return (self.rows if rows is None else rows).mapInArrow(run, schema)
+    def map(
+        self, compute: Callable[[Block, Any], pa.RecordBatch], parameters: Any, schema: str
+    ) -> DataFrame:
+        """The rows that ``compute`` makes of each block."""
+        shared = self.spark.sparkContext.broadcast(parameters)
+        return self._blocks.mapInArrow(
+            lambda batches: (compute(block, shared.value) for block in _unpack(batches)), schema
+        )
 
     def total(
         self, add: Callable[[Block, Any, np.ndarray], None], parameters: Any, shape: tuple[int, int]
     ) -> np.ndarray:
         """One pass over the corpus, in which ``add`` adds each block's share to an array."""
         context = self.spark.sparkContext
-        columns, shared = self._columns, context.broadcast(parameters)
+        shared = context.broadcast(parameters)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             share = np.zeros(shape)
-            for batch in batches:
-                add(_block(batch, *columns.value), shared.value, share)
+            for block in _unpack(batches):
+                add(block, shared.value, share)
             for start in range(0, share.size, _PIECE):
                 yield _piece_row(start, share.ravel()[start : start + _PIECE])
 
         schema = "start bigint, numbers binary"
-        shares = self.rows.coalesce(context.defaultParallelism).mapInArrow(run, schema)
+        n_tasks = max(context.defaultParallelism, shuffle_partitions(self.spark))
+        shares = self._blocks.coalesce(n_tasks).mapInArrow(run, schema)
         pieces = shares.repartition("start").mapInArrow(_add_pieces, schema).toArrow()
         shared.destroy()
-        return np.frombuffer(b"".join(pieces.sort_by("start")["numbers"].to_pylist())).reshape(shape)
+        numbers = b"".join(pieces.sort_by("start")["numbers"].to_pylist())
+        return np.frombuffer(numbers).reshape(shape) if numbers else np.zeros(shape)
 
     def vectors_of(self, doc_ids: list[int]) -> np.ndarray:
         """The dense unit vectors of a handful of documents, by ascending id."""
-        chosen = self.rows.where(F.col("doc_id").isin(doc_ids)).toArrow().sort_by("doc_id")
-        block = _block(chosen.combine_chunks().to_batches()[0], *self._columns.value)
+        chosen = self._counted.where(F.col("doc_id").isin(doc_ids)).toArrow().sort_by("doc_id")
+        (block,) = _unpack([_pack(chosen.combine_chunks().to_batches()[0], *self._columns.value)])
         vectors = np.zeros((len(chosen), self.width))
-        vectors[block.rows, block.columns] = block.values
+        block.scatter(block.values, np.eye(len(chosen)), vectors)
         return vectors
 
     def to_table(self, vectors: np.ndarray, number: str, value: str) -> DataFrame:
@@ -152,21 +184,3 @@ class DocumentMatrix:
         ]
         packed = self.spark.createDataFrame(pa.Table.from_pylist(pieces, schema))
         return packed.select(number, F.inline(F.arrays_zip("bucket", value)))
-
-    def features(self, rows: DataFrame, entries: str) -> DataFrame:
-        """A selection of ``rows`` with MLlib ``features`` made of their ``counts`` or ``values``."""
-        kept, width = rows.drop("indices", "values").schema, self.width
-
-        def pack(block: Block, _: None) -> pa.RecordBatch:
-            n, offsets = len(block.batch), np.r_[0, block.sizes().cumsum()].astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, getattr(block, f)) for f in ("columns", entries)]
-            sparse = pa.StructArray.from_arrays(
-                [np.zeros(n, np.int8), np.full(n, width, np.int32), *lists], VectorUDT.sqlType().names
-            )
-            return block.batch.select(kept.names).append_column("features", sparse)
-
-        # SQL cannot cast a struct to MLlib's vector type, but Parquet stores the two alike.
-        path = scratch_folder(self.spark, "features")
-        plain = StructType([*kept]).add("features", VectorUDT.sqlType().toNullable())
-        self.map(pack, None, plain, rows).write.parquet(path)
-        return self.spark.read.schema(StructType([*kept]).add("features", VectorUDT())).parquet(path)

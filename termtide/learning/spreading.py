@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtide.operators.weighting import tfidf
+from termtide.operators.weighting import hash_documents, row_count, term_frequencies, with_idf
 from termtide.operators.windows import corpus_window
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import shuffle_partitions
@@ -11,19 +11,36 @@ from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
 
-def _start_masses(links: DataFrame, window: DataFrame, window_size: int) -> DataFrame:
-    """Per linked bucket: its ``total_weight``, and its share of the model's scores as ``start``."""
-    members = window.select("doc_id", F.lit(True).alias("in_window"))
-    buckets = materialize(
-        lookup_join(links, members, ["doc_id"], "left", at_most=window_size)
+def _linked_buckets(links: DataFrame, documents: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Per bucket of positive ``idf``: ``n_tokens``, and ``start``, its share of all scores."""
+    window = corpus_window(documents, settings).select("doc_id", F.lit(1).alias("in_window"))
+    counts = (
+        lookup_join(links, window, ["doc_id"], "left", at_most=settings.window_size)
         .groupBy("bucket")
         .agg(
-            F.sum("tfidf").alias("total_weight"),
-            F.sum(F.when(F.col("in_window"), F.col("tfidf"))).alias("score"),
+            F.count("*").alias("df"),
+            F.sum("tf").alias("n_tokens"),
+            F.sum(F.col("tf") * F.col("in_window")).alias("window_tf"),
         )
     )
-    start = F.zeroifnull(F.col("score") / buckets.select(F.sum("score")).scalar())
-    return materialize(buckets.select("bucket", "total_weight", start.alias("start")))
+    buckets = materialize(with_idf(counts, row_count(documents)).where("idf > 0"))
+    score = F.col("window_tf") * F.col("idf")
+    start = F.zeroifnull(score / buckets.agg(F.sum(score)).first()[0])
+    return buckets.select("bucket", "idf", "n_tokens", start.alias("start"))
+
+
+def _received(links: DataFrame, masses: DataFrame, num_features: int) -> DataFrame:
+    """Per bucket, what comes back when all mass has passed through the documents once."""
+    tf, idf, in_document = F.col("tf"), F.col("idf"), Window.partitionBy("doc_id")
+    outflow = masses.selectExpr("bucket", "idf", "mass / n_tokens AS per_token")
+    gathered = F.sum(tf * F.col("per_token")).over(in_document)
+    share = tf * idf / F.sum(tf * idf).over(in_document)
+    return (
+        lookup_join(links, outflow, ["bucket"], at_most=num_features)
+        .select("bucket", (gathered * share).alias("received"))
+        .groupBy("bucket")
+        .agg(F.sum("received").alias("received"))
+    )
 
 
 def spread_relevance(
@@ -38,28 +55,15 @@ def spread_relevance(
     in proportion to TF-IDF. The share ``restart`` then returns to where it began. The links are
     kept together by document, so a step shuffles only its totals per bucket.
     """
-    by_document = Window.partitionBy("doc_id")
-    links = (
-        tfidf(documents, settings)
-        .where("tfidf > 0")
-        .repartition(shuffle_partitions(documents.sparkSession), "doc_id")
-        .withColumn("share", F.col("tfidf") / F.sum("tfidf").over(by_document))
-        .drop("tf")
-        .persist()
-    )
+    n_tasks = shuffle_partitions(documents.sparkSession)
+    hashed = hash_documents(documents.select("doc_id", "text").repartition(n_tasks, "doc_id"), settings)
+    links = term_frequencies(hashed).sortWithinPartitions("doc_id").persist()
+    mass = (1 - restart) * F.col("received") + restart * F.col("start")
     try:
-        buckets = _start_masses(links, corpus_window(documents, settings), settings.window_size)
+        buckets = _linked_buckets(links, documents, settings)
         masses = buckets.withColumn("mass", F.col("start"))
         for _ in range(steps):
-            outflow = masses.selectExpr("bucket", "mass / total_weight AS per_weight")
-            gathered = F.sum(F.col("per_weight") * F.col("tfidf")).over(by_document)
-            received = (
-                lookup_join(links, outflow, ["bucket"], at_most=settings.num_features)
-                .select("bucket", (gathered * F.col("share")).alias("received"))
-                .groupBy("bucket")
-                .agg(F.sum("received").alias("received"))
-            )
-            mass = (1 - restart) * F.col("received") + restart * F.col("start")
+            received = _received(links, masses, settings.num_features)
             masses = materialize(buckets.join(received, "bucket").withColumn("mass", mass))
     finally:
         links.unpersist()

@@ -14,27 +14,28 @@ _MAX_PASSES = 50
 _NEGLIGIBLE = 1e-12
 
 
-def _strongest_directions(matrix: DocumentMatrix, count: int, seed: int) -> tuple[np.ndarray, ...]:
+def strongest_directions(matrix: DocumentMatrix, count: int, seed: int) -> tuple[np.ndarray, ...]:
     """Orthonormal directions and their strengths, by randomised subspace iteration.
 
     Halko, Martinsson and Tropp (2011). A few spare directions make it converge in a few passes.
     """
 
     def add_projections(block: Block, basis: np.ndarray, images: np.ndarray) -> None:
-        for image, products in zip(images, block.dot(basis)):
-            np.add.at(image, block.columns, block.values * products[block.rows])
+        block.scatter(block.values, block.times(basis), images)
 
+    if not matrix.width:
+        return np.zeros((0, 0)), np.zeros(0)
     shape = (min(count + _SPARE_DIRECTIONS, matrix.width), matrix.width)
     images, captured = np.random.default_rng(seed).standard_normal(shape), 0.0
     for _ in range(_MAX_PASSES):
-        basis = np.ascontiguousarray(np.linalg.qr(images.T)[0].T)
+        basis = np.ascontiguousarray(np.linalg.qr(images.T)[0])
         images = matrix.total(add_projections, basis, shape)
-        strengths, mixes = np.linalg.eigh(images @ basis.T)
+        strengths, mixes = np.linalg.eigh(images @ basis)
         before, captured = captured, strengths[-count:].sum()
         if captured - before <= _MIN_GAIN * captured:
             break
     best = np.flatnonzero(strengths > _NEGLIGIBLE * strengths[-1])[::-1][:count]
-    return mixes[:, best].T @ basis, strengths[best]
+    return (basis @ mixes[:, best]).T, strengths[best]
 
 
 def learn_themes(
@@ -50,9 +51,7 @@ def learn_themes(
     Themes count from 1 by falling strength; there are fewer if the vectors span fewer directions.
     """
     matrix = DocumentMatrix(documents, settings)
-    directions, strengths = np.zeros((0, 0)), np.zeros(0)
-    if matrix.width:
-        directions, strengths = _strongest_directions(matrix, count, seed)
+    directions, strengths = strongest_directions(matrix, count, seed)
     strength = F.lit(strengths.tolist()).cast("array<double>")[F.col("index")]
     themes = matrix.to_table(directions, "index", "loading").select(
         (F.col("index") + 1).alias("theme"), "bucket", "loading", strength.alias("strength")

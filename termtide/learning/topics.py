@@ -1,21 +1,86 @@
-"""Topics of the hashed term counts, by MLlib's latent Dirichlet allocation."""
+"""Topics of the hashed term counts: smoothed PLSA (Hofmann, 1999), fitted by EM."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.learning.matrix import DocumentMatrix
+from termtide.learning.matrix import Block, DocumentMatrix
+from termtide.learning.themes import strongest_directions
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models
 
+# Counts that every topic has in every document, and every bucket in every topic, from the start.
+_SHARE_PRIOR = 0.1
+_BUCKET_PRIOR = 0.01
+_STEPS_PER_DOCUMENT = 8
+_MIN_GAIN = 0.001
+_MAX_PASSES = 30
+
+
+def _distributions(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def _first_topics(matrix: DocumentMatrix, count: int, seed: int) -> np.ndarray:
+    """A start that keeps distinct subjects apart, where a random one often merges two.
+
+    The strongest directions are turned so that each has a bucket of its own, chosen by pivoting
+    (Damle, Minden and Ying, 2019).
+    """
+    directions, _ = strongest_directions(matrix, count, seed)
+    rest, anchors = directions.copy(), []
+    for _ in directions:
+        anchors.append((rest**2).sum(axis=0).argmax())
+        pivot = rest[:, anchors[-1]] / np.linalg.norm(rest[:, anchors[-1]])
+        rest -= np.outer(pivot, pivot @ rest)
+    topics = _distributions(np.random.default_rng(seed).uniform(1, 2, (count, matrix.width)))
+    turned = np.linalg.solve(directions[:, anchors], directions)
+    topics[: len(turned)] += 9 * _distributions(turned.clip(min=0))
+    return _distributions(topics)
+
+
+def _fit_shares(block: Block, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's topic shares, and under them the probability of each of its entries."""
+    shares = _distributions(np.ones((len(block.sizes), topics.shape[1])))
+    probabilities = np.ones(len(block.columns))
+    for documents, entries, real in block.slabs():
+        by_topic = topics.take(block.columns[entries], axis=0)
+        counts, mixture = (block.counts[entries] * real)[:, None], shares[documents, None]
+        for _ in range(_STEPS_PER_DOCUMENT):
+            surprise = counts / (mixture @ by_topic.swapaxes(1, 2))
+            mixture = _distributions(mixture * (surprise @ by_topic) + _SHARE_PRIOR)
+        shares[documents] = mixture[:, 0]
+        probabilities[entries[real]] = (mixture @ by_topic.swapaxes(1, 2))[:, 0][real]
+    return shares, probabilities
+
+
+def _add_expectations(block: Block, topics: np.ndarray, totals: np.ndarray) -> None:
+    shares, probabilities = _fit_shares(block, topics)
+    block.scatter(block.counts / probabilities, shares, totals)
+    totals[0, -1] -= block.counts @ np.log(probabilities)
+
+
+def _fit_topics(matrix: DocumentMatrix, count: int, seed: int) -> np.ndarray:
+    topics, loss = _first_topics(matrix, count, seed), np.inf
+    for _ in range(_MAX_PASSES):
+        totals = matrix.total(_add_expectations, topics.T.copy(), (count, matrix.width + 1))
+        topics = _distributions(topics * totals[:, :-1] + _BUCKET_PRIOR)
+        before, loss = loss, totals[0, -1]
+        if before - loss <= _MIN_GAIN * loss:
+            break
+    return topics
+
+
+def _mixtures(block: Block, topics: np.ndarray) -> pa.RecordBatch:
+    shares, _ = _fit_shares(block, topics)
+    return pa.record_batch({"doc_id": block.doc_ids, "shares": list(shares)})
+
 
 def topic_mixtures(
     documents: DataFrame,
     path: str,
     count: int = 10,
-    passes: int = 12,
     settings: ModelSettings = DEFAULT_MODEL,
     seed: int = 0,
 ) -> DataFrame:
@@ -25,25 +90,7 @@ def topic_mixtures(
     shares add up to 1, and are equal if it has no token in these buckets.
     """
     matrix = DocumentMatrix(documents, settings)
-    counts = matrix.features(matrix.rows, "counts")
-    even = F.array_repeat(F.lit(1 / count), count)
-    topics, mixtures = np.zeros((count, 0)), counts.select("doc_id", even.alias("shares"))
-    if matrix.width:
-        # Every pass sees the whole corpus, so there is no noise for small steps to average out.
-        fitted = LDA(
-            k=count,
-            maxIter=passes,
-            seed=seed,
-            subsamplingRate=1.0,
-            learningOffset=1.0,
-            learningDecay=0.01,
-            optimizeDocConcentration=False,
-        ).fit(counts)
-        weights = fitted.topicsMatrix().toArray().T
-        topics = weights / weights.sum(axis=1, keepdims=True)
-        shares = vector_to_array(F.col("topicDistribution"))
-        mixtures = fitted.transform(counts).select(
-            "doc_id", F.when(F.array_max(shares) > 0, shares).otherwise(even).alias("shares")
-        )
+    topics = _fit_topics(matrix, count, seed)
     models.save(matrix.to_table(topics, "topic", "probability"), path, "topics", settings)
-    return mixtures.select("doc_id", F.posexplode_outer("shares").alias("topic", "share"))
+    mixtures = matrix.map(_mixtures, topics.T.copy(), "doc_id bigint, shares array<double>")
+    return mixtures.select("doc_id", F.posexplode("shares").alias("topic", "share"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions import weights
+from termtide.operators.counting import explode_tallies
 from termtide.operators.model import model_measures, name_buckets, score
-from termtide.operators.weighting import hash_documents, term_frequencies
+from termtide.operators.weighting import hash_documents
 from termtide.operators.windows import account_windows, with_window_size
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import top_k
@@ -27,10 +28,11 @@ def _window_scores(placed: DataFrame, settings: ModelSettings) -> DataFrame:
     window_tfs = [
         F.sum(F.when(F.col(f"in_{side}"), F.col("tf"))).alias(side) for side in WINDOW_SIDES
     ]
+    in_a_window = F.col("in_first") | F.col("in_latest")
     return (
-        term_frequencies(hash_documents(placed, settings))
+        explode_tallies(hash_documents(placed, settings), "buckets", "bucket", in_a_window)
         .groupBy("account_id", "bucket", "n_docs", "window_size")
-        .agg(F.count("*").alias("df"), *window_tfs)
+        .agg(F.sum("df").alias("df"), *window_tfs)
         .withColumns({side: score(side) for side in WINDOW_SIDES})
     )
 

@@ -3,19 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions import weights
+from termtide.operators.counting import explode_tallies
 from termtide.operators.model import score
-from termtide.operators.weighting import (
-    hash_documents,
-    held_buckets,
-    row_count,
-    term_frequencies,
-    token_rows,
-    with_idf,
-)
+from termtide.operators.weighting import hash_documents, held_buckets, row_count, token_rows
 from termtide.operators.windows import corpus_window, in_window
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import with_position, with_running_sum
@@ -104,43 +98,56 @@ def score_quantiles(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
+def _window_flags(documents: DataFrame, windows: Sequence[tuple[str, int]]) -> Column:
+    """An integer whose bit ``n`` says whether a document is in the ``n``-th window.
+
+    Every window is a range of ``doc_id``, so its edge is all that has to be known of it.
+    """
+    doc_id = F.col("doc_id")
+    outermost = [
+        (F.max if side == "first" else F.min)(F.when(in_window(side, size), doc_id))
+        for side, size in windows
+    ]
+    edges = with_position(documents.select("doc_id"), ["doc_id"]).agg(*outermost).first()
+    return sum(
+        (doc_id <= edge if side == "first" else doc_id >= edge).cast("long") * (1 << bit)
+        for bit, ((side, _), edge) in enumerate(zip(windows, edges))
+    )
+
+
 def compare_window_sizes(
     documents: DataFrame, sizes: Sequence[int], settings: ModelSettings = DEFAULT_MODEL
 ) -> DataFrame:
     """For each side and size, the model's extent and its cosine with the whole corpus's model.
 
-    All windows are ranges of ``doc_id``. Their edges are found first, so that one pass over the
-    texts counts the tokens of every window.
+    One pass over the texts counts the tokens of all windows.
     """
-    windows = {f"{side}_{size}": (side, size) for side in WINDOW_SIDES for size in sizes}
-    doc_id = F.col("doc_id")
-    outermost = [
-        (F.max if side == "first" else F.min)(F.when(in_window(side, size), doc_id)).alias(name)
-        for name, (side, size) in windows.items()
-    ]
-    placed = with_position(documents.select("doc_id"), ["doc_id"])
-    edges = placed.agg(F.count("*").alias("n_docs"), *outermost).first()
-
-    window_tfs, reports = [], []
-    for name, (side, size) in windows.items():
-        inside = doc_id <= edges[name] if side == "first" else doc_id >= edges[name]
-        window_tfs.append(F.sum(F.when(inside, F.col("tf"))).alias(name))
-        scores = F.col(name) * F.col("idf")
-        reports.append(
-            F.struct(
-                F.lit(side).alias("window_side"),
-                F.lit(size).alias("window_size"),
-                F.lit(min(size, edges["n_docs"])).cast("long").alias("n_window"),
-                F.count(name).alias("n_entries"),
-                weights.density_pct(F.count(name), settings.num_features).alias("density_pct"),
-                F.zeroifnull(F.sum(scores)).alias("total_score"),
-                weights.cosine(scores, F.col("corpus_tf") * F.col("idf")).alias("cosine"),
-            )
+    windows = [(side, size) for side in WINDOW_SIDES for size in sizes]
+    flagged = fan_out(documents).withColumn("flags", _window_flags(documents, windows))
+    per_window = [
+        F.struct(
+            F.lit(side).alias("window_side"),
+            F.lit(size).alias("window_size"),
+            F.sum(F.when(F.bit_get("flags", F.lit(bit)) == 1, F.col("tf"))).alias("window_tf"),
         )
-    counts = (
-        term_frequencies(hash_documents(fan_out(documents), settings))
+        for bit, (side, size) in enumerate(windows)
+    ]
+    n_entries = F.count("window_tf")
+    return (
+        explode_tallies(hash_documents(flagged, settings), "buckets", "bucket")
+        .groupBy("bucket", "flags")
+        .agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
+        # One row without a bucket keeps every window in the result when there are no tokens.
+        .unionByName(documents.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
         .groupBy("bucket")
-        .agg(F.count("*").alias("df"), F.sum("tf").alias("corpus_tf"), *window_tfs)
+        .agg(F.sum("df").alias("df"), F.sum("tf").alias("whole"), F.array(per_window).alias("windows"))
+        .select("df", "whole", F.inline("windows"))
+        .withColumn("n_docs", row_count(documents))
+        .groupBy("window_side", "window_size", F.least("n_docs", "window_size").alias("n_window"))
+        .agg(
+            n_entries.alias("n_entries"),
+            weights.density_pct(n_entries, settings.num_features).alias("density_pct"),
+            F.zeroifnull(F.sum(score())).alias("total_score"),
+            weights.cosine(score(), score("whole")).alias("cosine"),
+        )
     )
-    weighted = with_idf(counts, F.lit(edges["n_docs"]))
-    return weighted.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))

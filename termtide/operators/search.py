@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from termtide.functions import weights
 from termtide.functions.terms import term_bucket, text_buckets
-from termtide.operators.vocabulary import term_counts
-from termtide.operators.weighting import fit_idf, hash_documents, term_frequencies, with_idf
+from termtide.operators.counting import explode_counts
+from termtide.operators.vocabulary import tokenize_documents
+from termtide.operators.weighting import (
+    fit_idf,
+    hash_documents,
+    term_frequencies,
+    token_rows,
+    with_idf,
+)
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import top_k
 from termtide.scaling.partitions import fan_out
@@ -20,9 +27,8 @@ def document_keywords(
     documents: DataFrame, k: int, settings: ModelSettings = DEFAULT_MODEL
 ) -> DataFrame:
     """Each document's ``k`` heaviest terms: their own count times the IDF of their bucket."""
-    terms = term_counts(documents, settings).withColumn(
-        "bucket", term_bucket(F.col("term"), settings.num_features)
-    )
+    counted = explode_counts(tokenize_documents(fan_out(documents), settings), "tokens", "term")
+    terms = counted.withColumn("bucket", term_bucket(F.col("term"), settings.num_features))
     idf = fit_idf(documents, settings).select("bucket", "idf")
     weighted = (
         lookup_join(terms, idf, ["bucket"], at_most=settings.num_features)
@@ -33,12 +39,38 @@ def document_keywords(
     return best.select("doc_id", "rank", "term", "tf", "weight")
 
 
-def _wanted_buckets(asked: DataFrame, postings: DataFrame, documents: DataFrame) -> DataFrame:
+def _weigh(asked: DataFrame, postings: DataFrame, documents: DataFrame) -> DataFrame:
     """Per search and bucket that its account holds: the bucket's ``df`` and ``idf`` there."""
     sizes = documents.groupBy("account_id").agg(F.count("*").alias("n_docs"))
     counts = postings.groupBy(_POSTING_KEY).agg(F.count("*").alias("df"))
     idf = with_idf(counts.join(sizes, "account_id"), F.col("n_docs")).drop("n_docs")
-    return lookup_join(asked, idf, _POSTING_KEY)
+    return materialize(lookup_join(asked, idf, _POSTING_KEY))
+
+
+def _matches(wanted: DataFrame, postings: DataFrame) -> DataFrame:
+    """``(search_id, doc_id, score)`` for the documents that hold all buckets of a search.
+
+    A search starts from the documents that hold its rarest bucket, so a common word in a phrase
+    never multiplies the work. Only phrases have further buckets to check.
+    """
+    n_wanted, weight = wanted.count(), F.col("tf") * F.col("idf")
+    rarest = (
+        wanted.groupBy("search_id", "account_id", "n_buckets")
+        .agg(F.min(F.struct("df", "bucket", "idf")).alias("rarest"), F.count("*").alias("n"))
+        .where("n = n_buckets")
+        .select("search_id", "account_id", "n_buckets", "rarest.bucket", "rarest.idf")
+    )
+    candidates = lookup_join(postings, rarest, _POSTING_KEY, at_most=n_wanted)
+    words = candidates.where("n_buckets = 1").select("search_id", "doc_id", weight.alias("score"))
+    to_check = candidates.where("n_buckets > 1").select("search_id", "doc_id")
+    phrases = (
+        lookup_join(to_check, wanted, ["search_id"], at_most=n_wanted)
+        .join(postings.drop("account_id").hint("merge"), ["doc_id", "bucket"])
+        .groupBy("search_id", "doc_id", "n_buckets")
+        .agg(F.sum(weight).alias("score"), F.count("*").alias("n"))
+        .where("n = n_buckets")
+    )
+    return words.union(phrases.select(words.columns))
 
 
 def search_corpus(
@@ -46,8 +78,7 @@ def search_corpus(
 ) -> DataFrame:
     """For each account and ``term`` asked, its ``k`` best documents that hold every word of it.
 
-    Terms with the same buckets are answered as one search. A search starts from the documents
-    that hold its rarest bucket, so a common word in a phrase never multiplies the work.
+    Terms with the same buckets are answered as one search.
     """
     buckets = F.sort_array(F.array_distinct(text_buckets(F.col("term"), settings)))
     terms = lookups.select("account_id", "term").dropna().distinct().withColumn("buckets", buckets)
@@ -56,35 +87,14 @@ def search_corpus(
         .distinct()
         .withColumn("search_id", F.monotonically_increasing_id())
     )
-    asked = searches.select(
-        "search_id",
-        "account_id",
-        F.size("buckets").alias("n_buckets"),
-        F.explode("buckets").alias("bucket"),
-    )
+    asked = token_rows(searches.withColumn("n_buckets", F.size("buckets")))
 
     hashed = hash_documents(fan_out(documents).select("account_id", "doc_id", "text"), settings)
     needed = asked.select(_POSTING_KEY).distinct()
     postings = materialize(lookup_join(term_frequencies(hashed), needed, _POSTING_KEY))
-    wanted = materialize(_wanted_buckets(asked, postings, documents))
-    n_wanted = wanted.count()
 
-    rarest = (
-        wanted.groupBy("search_id", "account_id", "n_buckets")
-        .agg(F.min_by("bucket", F.struct("df", "bucket")).alias("bucket"), F.count("*").alias("n"))
-        .where("n = n_buckets")
-        .select("search_id", *_POSTING_KEY)
-    )
-    candidates = lookup_join(postings, rarest, _POSTING_KEY, at_most=n_wanted)
-    matches = (
-        lookup_join(candidates.select("search_id", "doc_id"), wanted, ["search_id"], at_most=n_wanted)
-        .join(postings.drop("account_id").hint("merge"), ["doc_id", "bucket"])
-        .groupBy("search_id", "doc_id", "n_buckets")
-        .agg(F.sum(F.col("tf") * F.col("idf")).alias("score"), F.count("*").alias("n"))
-        .where("n = n_buckets")
-        .withColumn("level", weights.comparable(F.col("score")))
-    )
-    best = top_k(matches, k, ["search_id"], [F.desc("level"), "doc_id"])
+    matches = _matches(_weigh(asked, postings, documents), postings)
+    best = top_k(matches, k, ["search_id"], [weights.comparable(F.col("score")).desc(), "doc_id"])
     return (
         best.join(searches, "search_id")
         .join(terms, ["account_id", "buckets"])

@@ -6,11 +6,9 @@ multiplies two blocks as matrices and passes on only each account's best ``k`` p
 """
 
 import math
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from termtide.scaling.ordered import top_k
 from termtide.scaling.partitions import shuffle_partitions
 from termtide.scaling.scratch import materialize
 
-# This module travels with its tasks, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BLOCK_ENTRIES = 4_000_000
 _DENSE_COLUMNS = 2_048
 _PARTNERS = "account_id bigint, other_account_id bigint, cosine double, level double"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions import weights
-from termtide.functions.arrays import value_counts
 from termtide.functions.terms import hash_terms, lowercase, string_hash, term_bucket, tokens
+from termtide.operators.counting import explode_tallies
 from termtide.operators.model import relevance_model
 from termtide.operators.weighting import hash_documents, held_buckets, row_count, term_frequencies
 from termtide.operators.windows import corpus_window
@@ -16,6 +16,11 @@ from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
 
+def tokenize_documents(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
+    """``(doc_id, tokens)`` for every document."""
+    return documents.select("doc_id", tokens(F.col("text"), settings).alias("tokens"))
+
+
 def _occurrences(documents: DataFrame, settings: ModelSettings) -> DataFrame:
     """One row per token, as ``term``."""
     return documents.select(F.explode(tokens(F.col("text"), settings)).alias("term"))
@@ -27,21 +32,15 @@ def _term_dfs(documents: DataFrame, settings: ModelSettings) -> DataFrame:
     return fan_out(documents).select(held).groupBy("term").agg(F.count("*").alias("term_df"))
 
 
-def term_counts(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
-    """``(doc_id, term, tf)`` for every document and distinct token of it."""
-    counted = F.inline(value_counts(tokens(F.col("text"), settings))).alias("term", "tf")
-    return fan_out(documents).select("doc_id", counted)
-
-
 def term_dictionary(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
     """Every term with its bucket, its occurrences, its documents and the first of them."""
     bucket = term_bucket(F.col("term"), settings.num_features).alias("bucket")
     return (
-        term_counts(documents, settings)
+        explode_tallies(tokenize_documents(fan_out(documents), settings), "tokens", "term")
         .groupBy("term")
         .agg(
             F.sum("tf").alias("n_tokens"),
-            F.count("*").alias("n_docs"),
+            F.sum("df").alias("n_docs"),
             F.min("doc_id").alias("first_doc_id"),
         )
         .select("term", bucket, "n_tokens", "n_docs", "first_doc_id")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions import weights
-from termtide.functions.arrays import value_counts
 from termtide.functions.terms import body_buckets, text_buckets
+from termtide.operators.counting import explode_counts
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, DEFAULT_RULES, CleaningRules, ModelSettings
@@ -39,8 +39,7 @@ def held_buckets(hashed: DataFrame) -> DataFrame:
 
 def term_frequencies(hashed: DataFrame) -> DataFrame:
     """``held_buckets`` with ``tf``, the number of the document's tokens in the bucket."""
-    counted = hashed.withColumn("buckets", value_counts(F.col("buckets")))
-    return counted.select("*", F.inline("buckets").alias("bucket", "tf")).drop("buckets")
+    return explode_counts(hashed, "buckets", "bucket")
 
 
 def row_count(rows: DataFrame) -> Column:

@@ -7,8 +7,9 @@ from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import with_position
 from termtide.settings import DEFAULT_MODEL, WINDOW_SIZE, ModelSettings
 
-# Up to this size, the best keys of all tasks are few enough to be merged in one.
+# A small window is the best of each task's best keys. These two bound how many get merged.
 _SMALL_WINDOW = 2_000
+_MAX_TASKS = 10_000
 
 
 def in_window(side: str, size: Column | int) -> Column:
@@ -28,7 +29,8 @@ def corpus_window(
     key, keys = F.col(order_by), documents.select(order_by)
     first = settings.window_side == "first"
     if settings.window_size <= _SMALL_WINDOW:
-        inside = keys.orderBy(key.asc() if first else key.desc()).limit(settings.window_size)
+        ordered = keys.coalesce(_MAX_TASKS).orderBy(key, ascending=first)
+        inside = ordered.limit(settings.window_size)
     else:
         placed = with_position(keys, [order_by])
         inside = placed.where(in_window(settings.window_side, settings.window_size))

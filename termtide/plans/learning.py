@@ -8,7 +8,7 @@ from termtide.learning import classifier, clusters, spreading, themes, topics
 from termtide.scaling.scratch import scratch_folder
 from termtide.sources.tables import read_table
 
-TEST_MARKS_FROM = datetime(2024, 2, 15, tzinfo=timezone.utc)
+HOLD_OUT_FROM = datetime(2024, 2, 15, tzinfo=timezone.utc)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being relevant, learnt from the readers' earlier marks."""
     marks, path = read_table(spark, data_dir, "reader_marks"), scratch_folder(spark, "classifier")
-    return classifier.learn_relevance(_documents(spark, data_dir), marks, path, TEST_MARKS_FROM)
+    return classifier.learn_relevance(_documents(spark, data_dir), marks, path, HOLD_OUT_FROM)
 
 
 def topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from termtide.functions import terms, vectors
 from termtide.jobs.loads import BucketCounts, split_into_loads
 from termtide.operators import weighting
+from termtide.operators.counting import with_counts
 from termtide.operators.vectors import pack_vectors
+from termtide.operators.vocabulary import tokenize_documents
 from termtide.scaling.partitions import fan_out
 from termtide.scaling.scratch import scratch_folder
 from termtide.settings import DEFAULT_MODEL, MIN_TOKEN_LENGTH, NUM_FEATURES
@@ -44,11 +46,8 @@ def drop_short_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, in order, and their number."""
-    return (
-        fan_out(_documents(spark, data_dir))
-        .select("doc_id", terms.tokens(F.col("text")).alias("tokens"))
-        .withColumn("n_tokens", F.size("tokens").cast("long"))
-    )
+    tokenized = tokenize_documents(fan_out(_documents(spark, data_dir)))
+    return tokenized.withColumn("n_tokens", F.size("tokens").cast("long"))
 
 
 def term_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +57,9 @@ def term_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token counts per bucket as a sparse vector."""
-    counts = vectors.count_vector(F.col("buckets"), NUM_FEATURES)
-    counted = term_bucket(spark, data_dir).withColumn("vec", counts)
-    return counted.select("doc_id", *vectors.vector_fields(F.col("vec")))
+    counted = with_counts(term_bucket(spark, data_dir), "buckets")
+    vector = vectors.sparse_vector(F.lit(NUM_FEATURES), F.col("buckets"), F.col("counts"))
+    return counted.select("doc_id", *vectors.vector_fields(vector))
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:

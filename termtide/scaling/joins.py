@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.scaling.partitions import shuffle_partitions
+from termtide.scaling.partitions import salt, shuffle_partitions
 from termtide.scaling.scratch import materialize
 
 BROADCAST_ROWS_SETTING = "spark.termtide.broadcastRows"
@@ -20,7 +20,7 @@ def lookup_join(
     *,
     at_most: int | None = None,
 ) -> DataFrame:
-    """Join to a table of a few numeric columns: broadcast if it is small enough, salted if not.
+    """Join to a table of a few short columns: broadcast if it is small enough, salted if not.
 
     ``at_most`` is a proven bound on the lookup's rows, such as the number of buckets. Without a
     bound that is low enough, the lookup is computed and counted first.
@@ -46,9 +46,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     hot = F.broadcast(materialize(hot))
     salts = F.coalesce("_salts", F.lit(1))
 
-    salted = rows.join(hot, on, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
-    )
+    salted = rows.join(hot, on, "left").select(*rows.columns, salt(rows, salts).alias("_salt"))
     copies = lookup.join(hot, on, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

@@ -11,25 +11,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from termtide.functions.arrays import count_at_most
-from termtide.scaling.partitions import shuffle_partitions
+from termtide.scaling.partitions import salt, shuffle_partitions
 
 _BLOCKS_PER_TASK = 16
+_MAX_CUTS = (1 << 16) - 1
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
-def _block(rows: DataFrame, key_columns: Sequence[str]) -> Column:
-    """The number of a row's block. It depends on the row's key alone, so retries agree on it.
+def _cuts(keys: DataFrame) -> list[str]:
+    """Ascending keys, drawn by hash, as JSON. They affect the balance but never the result."""
+    n_cuts = min(_BLOCKS_PER_TASK * shuffle_partitions(keys.sparkSession) - 1, _MAX_CUTS)
+    lot = F.pmod(F.xxhash64(*keys.columns), F.lit(keys.count() + 1))
+    drawn = keys.where(lot < 2 * n_cuts).orderBy(lot).limit(n_cuts)
+    ordered = drawn.sortWithinPartitions(keys.columns)
+    return [row[0] for row in ordered.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]
 
-    The cuts between blocks are keys drawn by hash. They affect the balance, never the result.
+
+def _with_block(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+    """Add ``_block``, by a binary search of the cuts with one projection per halving.
+
+    It depends on the row's key alone, so every scan and every retried task agrees on it.
     """
-    n_blocks = _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
     keys = rows.select(*key_columns)
-    key = F.struct(*key_columns)
-    lot = F.pmod(F.xxhash64(*key_columns), F.lit(keys.count() + 1))
-    drawn = keys.where(lot < 2 * n_blocks).orderBy(lot).limit(n_blocks).select(F.to_json(key))
-    cuts = [row[0] for row in drawn.collect()]
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema)))
-    return count_at_most(ordered, len(cuts), key)
+    cuts, key, block = _cuts(keys), F.struct(*key_columns), F.col("_block")
+    as_keys, found = ArrayType(keys.schema).simpleString(), rows.withColumn("_block", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), as_keys)
+        upper_half = F.when(F.get(middles, block) <= key, 1).otherwise(0)
+        found = found.withColumn("_block", block * 2 + upper_half)
+    return found
 
 
 def _scan(
@@ -40,7 +50,7 @@ def _scan(
     group_by: Sequence[str],
 ) -> DataFrame:
     """Add the aggregate over earlier blocks, over the block so far, and over the whole group."""
-    blocked = rows.withColumn("_block", _block(rows, [*group_by, *order_by]))
+    blocked = _with_block(rows, [*group_by, *order_by])
     block_key = [*group_by, "_block"]
     blocks = Window.partitionBy(*group_by).orderBy("_block")
     over_blocks = aggregate(F.col("_part"))
@@ -111,6 +121,5 @@ def top_k(
         return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
-        rows = best(rows, *group_by, salt)
+        rows = best(rows, *group_by, salt(rows, F.lit(shuffle_partitions(spark))))
     return best(rows, *group_by)

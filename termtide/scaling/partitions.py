@@ -1,6 +1,7 @@
-"""How many tasks a step gets."""
+"""How rows are dealt out to tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MIN_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 4 << 20
@@ -11,6 +12,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt(rows: DataFrame, n_salts: Column) -> Column:
+    """A number below ``n_salts`` that a row gets again when a lost task is run anew.
+
+    Doubles are left out of the hash, since their last bits can depend on the order of summation.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    return F.pmod(F.xxhash64(*exact), n_salts)
+
+
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the idle cores, ahead of costly work per row.
 

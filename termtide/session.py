@@ -9,6 +9,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark remove the checkpoints of intermediate results, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One update cycle generates more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -60,6 +60,15 @@ class Corpus:
         """The documents of all appends from number ``since`` on."""
         return self._table.read(since)
 
+    def message_ids(self) -> DataFrame:
+        """The ``msg_id`` of all appended mail. What was imported before any mail is not read."""
+        since = self.state().get("first_mail_append", self.n_appends())
+        return self.read(since).select("msg_id").dropna()
+
+    def opens_section(self, append: int) -> bool:
+        """Whether the documents from that append on all come after those before it."""
+        return self._table.ledger.note(append)["section"] == append
+
     def append_documents(self, documents: DataFrame) -> None:
         """Append rows that already have a corpus ``text``, unchanged."""
         section = self.n_appends()
@@ -76,7 +85,9 @@ class Corpus:
         continued = stream is not None and state.get("stream") == stream
         section = state["section"] if continued else self.n_appends()
         rows = place_mail(cleaned, section)
-        self._append(rows, _mail_counts, section, {**labels, "stream": stream})
+        first = state.get("first_mail_append", self.n_appends())
+        labels = {**labels, "stream": stream, "first_mail_append": first}
+        self._append(rows, _mail_counts, section, labels)
 
     def _append(
         self, rows: DataFrame, count: Callable[[DataFrame], Note], section: int, labels: Note

@@ -10,7 +10,7 @@ Note = dict[str, Any]
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -71,10 +71,14 @@ class Ledger:
                 stride //= 2
         return self._known
 
+    def note(self, number: int) -> Note:
+        """The note of that number."""
+        return read_note(self.spark, self._note_path(number))
+
     def last(self) -> Note:
         """The newest note; empty if there is none."""
         count = self.count()
-        return read_note(self.spark, self._note_path(count - 1)) if count else {}
+        return self.note(count - 1) if count else {}
 
     def add(self, note: Note, number: int | None = None) -> None:
         """Write the next note. Pass the ``number`` seen earlier to fail if it has been taken."""

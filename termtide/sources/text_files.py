@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termtide.functions.file_contents import text_file_lines
 from termtide.functions.positions import file_number, line_position
 from termtide.scaling.joins import lookup_join
-from termtide.scaling.partitions import shuffle_partitions
+from termtide.scaling.partitions import fan_out, shuffle_partitions
 from termtide.scaling.scratch import materialize
 from termtide.sources import tables
 
@@ -85,7 +85,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     lines = F.posexplode(text_file_lines(F.col("content"))).alias("index", "text")
     line_no = (F.col("index") + 1).cast("long").alias("line_no")
     return (
-        files.where(~F.col("framed"))
+        fan_out(files.where(~F.col("framed")))
         .select("file_id", "account_id", lines)
         .select("file_id", F.lit("").alias("file_name"), line_no, "text", "account_id")
     )

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.scaling.joins import lookup_join
-from termtide.scaling.partitions import shuffle_partitions
 from termtide.sources.notes import Ledger, Note
 
+_MIN_SHARDS, _MAX_SHARDS = 8, 1024
+
 
 class _Touched(NamedTuple):
     keys: DataFrame
@@ -21,7 +22,7 @@ class KeyedTable:
     """A table at ``path/rows``, partitioned into shards, whose rows are replaced key by key.
 
     With ``shard_per_key`` each key has its own shard, which suits days. Otherwise the keys are
-    hashed into as many shards as the session that created the table had shuffle partitions.
+    hashed into about as many shards as the cluster that created the table had cores.
     """
 
     def __init__(
@@ -30,7 +31,8 @@ class KeyedTable:
         self.spark, self.path, self.key = spark, path, key
         self.ledger = Ledger(spark, f"{path}/_ledger")
         self._schema = f"{schema}, shard string"
-        self._n_shards = self.ledger.last().get("n_shards", shuffle_partitions(spark))
+        cores = spark.sparkContext.defaultParallelism
+        self._n_shards = self.ledger.last().get("n_shards", min(max(cores, _MIN_SHARDS), _MAX_SHARDS))
         hashed = F.pmod(F.xxhash64(key), F.lit(self._n_shards))
         self._shard = (F.col(key) if shard_per_key else hashed).cast("string")
 

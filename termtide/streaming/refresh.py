@@ -22,9 +22,8 @@ from termtide.streaming.triggers import for_each_trigger
 
 def _not_stored(arrived: DataFrame, corpus: Corpus) -> DataFrame:
     """The messages that the corpus lacks. Its ids are scanned, but not shuffled."""
-    n_arrived = arrived.count()
-    stored = corpus.read().select("msg_id").dropna()
-    known = lookup_join(stored, arrived.select("msg_id"), ["msg_id"], "left_semi", at_most=n_arrived)
+    ids, n_arrived = arrived.select("msg_id"), arrived.count()
+    known = lookup_join(corpus.message_ids(), ids, ["msg_id"], "left_semi", at_most=n_arrived)
     return lookup_join(arrived, known.distinct(), ["msg_id"], "left_anti", at_most=n_arrived)
 
 

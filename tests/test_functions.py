@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from termtide import CleaningRules, ModelSettings
-from termtide.functions import arrays, lines, terms
+from termtide.functions import lines, terms
 from termtide.functions.positions import position
+from termtide.operators import counting
 from tests import plain, samples
-from tests.support import frame_of
+from tests.support import assert_rows, frame_of
 
 generated = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -62,16 +63,14 @@ def test_constants_hash_like_columns(spark, words):
 
 @generated
 @given(many(st.lists(st.integers(-3, 3))))
-def test_value_counts(spark, lists):
-    counted = computed(spark, arrays.value_counts(F.col("v")), lists, "array<int>")
-    assert counted == [sorted(Counter(values).items()) for values in lists]
-
-
-@pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9])
-def test_count_at_most(spark, length):
-    cuts, values = [2 * n for n in range(length)], range(-1, 20)
-    found = arrays.count_at_most(F.lit(cuts).cast("array<int>"), length, F.col("v"))
-    assert computed(spark, found, values, "int") == [sum(c <= v for c in cuts) for v in values]
+def test_counting_inside_rows(spark, lists):
+    rows = frame_of(spark, "id int, items array<int>", list(enumerate(lists)))
+    expected = [(n, *entry) for n, items in enumerate(lists) for entry in Counter(items).items()]
+    assert_rows(counting.explode_counts(rows, "items", "item"), expected)
+    packed = counting.with_counts(rows, "items")
+    assert_rows(packed.select("id", F.inline(F.arrays_zip("items", "counts"))), expected)
+    tallied = counting.explode_tallies(rows, "items", "item").groupBy("id", "item").sum("tf", "df")
+    assert_rows(tallied, [(*entry, 1) for entry in expected])
 
 
 def test_positions_sort_like_their_numbers(spark):

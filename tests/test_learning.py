@@ -105,7 +105,7 @@ def test_spread_relevance(spark, data_dir, dense):
 
 def test_every_document_gets_a_probability_that_depends_on_its_text_alone(spark, data_dir):
     subsets = {
-        mark["doc_id"]: "train" if mark["marked_at"] < learning.TEST_MARKS_FROM else "test"
+        mark["doc_id"]: "train" if mark["marked_at"] < learning.HOLD_OUT_FROM else "test"
         for mark in plain.table(data_dir, "reader_marks")
         if mark["relevant"] is not None
     }
@@ -118,7 +118,7 @@ def test_every_document_gets_a_probability_that_depends_on_its_text_alone(spark,
 
 def test_held_out_marks_are_ranked_well_and_have_no_influence(spark, supplied_dir, tmp_path):
     documents = read_table(spark, supplied_dir, "corpus_docs")
-    marks, cut = read_table(spark, supplied_dir, "reader_marks"), learning.TEST_MARKS_FROM
+    marks, cut = read_table(spark, supplied_dir, "reader_marks"), learning.HOLD_OUT_FROM
     learnt = classifier.learn_relevance(documents, marks, f"{tmp_path}/a", cut)
     tested = learnt.where("subset = 'test'").join(marks, "doc_id").toPandas()
     true, false = (tested.probability[tested.relevant == v].to_numpy() for v in (True, False))
