@@ -57,7 +57,8 @@ def _update(spark: SparkSession, args: Arguments) -> None:
 
 def _update_batches(spark: SparkSession, args: Arguments) -> None:
     """Run one update per batch that has not been reported yet, and print all reports."""
-    messages, corpus = tables.read_as(spark, args.messages, "mail_messages"), Corpus(spark, args.corpus)
+    messages = tables.read_as(spark, args.messages, "mail_messages")
+    corpus = Corpus(spark, args.corpus)
     reports = update.run_update_per_batch(messages, corpus, args.model, **_ingestion(args))
     for report in reports.orderBy("batch_id").toLocalIterator():
         print(json.dumps(report.asDict()))
@@ -66,7 +67,8 @@ def _update_batches(spark: SparkSession, args: Arguments) -> None:
 def _update_accounts(spark: SparkSession, args: Arguments) -> None:
     """Update the model of every mailbox that has new mail, and show the largest changes."""
     messages = tables.read_as(spark, args.messages, "mail_messages")
-    accounts, corpus = tables.read_as(spark, args.accounts, "mail_accounts"), Corpus(spark, args.corpus)
+    accounts = tables.read_as(spark, args.accounts, "mail_accounts")
+    corpus = Corpus(spark, args.corpus)
     report = update.run_account_updates(messages, accounts, corpus, args.model, **_ingestion(args))
     report.orderBy("n_appended", ascending=False).show()
 
@@ -91,7 +93,8 @@ def _import(spark: SparkSession, args: Arguments) -> None:
         corpus.append_documents(text_files.read_text_corpus(spark, args.source))
     elif args.format == "framed":
         files = framed_files.read_framed_files(spark, args.source)
-        corpus.append_documents(migrate_framed_files(files, f"{args.corpus}/migrations/{corpus.n_appends()}"))
+        migration = f"{args.corpus}/migrations/{corpus.n_appends()}"
+        corpus.append_documents(migrate_framed_files(files, migration))
     else:
         corpus.append_documents(tables.read_as(spark, args.source, "corpus_docs"))
     print(json.dumps({name: corpus.state()[name] for name in ("n_appended", "n_docs")}))
@@ -99,7 +102,8 @@ def _import(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the corpus as text files, one folder per mailbox and one document per line."""
-    text_files.write_account_texts(_stored_corpus(spark, args.corpus).read(), args.target, "position")
+    documents = _stored_corpus(spark, args.corpus).read()
+    text_files.write_account_texts(documents, args.target, "position")
 
 
 def _lookup(spark: SparkSession, args: Arguments) -> None:

@@ -21,7 +21,7 @@ def vector_fields(vector: Column) -> list[Column]:
 def vector_defect(vector: Column) -> Column:
     """The first thing that is wrong with a vector; null if it is valid."""
     size, indices, values = vector["size"], vector["indices"], vector["values"]
-    out_of_order = F.filter(indices, lambda index, place: index <= F.get(indices, place - 1))
+    rises = F.zip_with(indices, F.slice(indices, 2, F.size(indices)), lambda a, b: a < b)
     return (
         F.when(vector.isNull(), "null_vector")
         .when(size.isNull() | indices.isNull() | values.isNull(), "null_field")
@@ -29,7 +29,7 @@ def vector_defect(vector: Column) -> Column:
         .when(size <= 0, "size_not_positive")
         .when(F.size(indices) != F.size(values), "unequal_lengths")
         .when((F.array_min(indices) < 0) | (F.array_max(indices) >= size), "index_out_of_range")
-        .when(F.size(out_of_order) > 0, "indices_not_rising")
+        .when(F.array_contains(rises, False), "indices_not_rising")
         # Spark orders NaN above infinity, so one comparison finds both.
         .when(F.exists(values, lambda value: F.abs(value) >= float("inf")), "value_not_finite")
     )

@@ -35,7 +35,9 @@ def build_account_models(
     return models.save_account_models(account_models(documents, accounts, settings), path, settings)
 
 
-def backfill_history(documents: DataFrame, path: str, settings: ModelSettings = LATEST_MODEL) -> Saved:
+def backfill_history(
+    documents: DataFrame, path: str, settings: ModelSettings = LATEST_MODEL
+) -> Saved:
     """Build and save the model after every batch, clustered so that one batch is cheap to read."""
     history = model_history(documents, settings).repartition("batch_id")
     return models.save(history.sortWithinPartitions("batch_id"), path, "history", settings)

@@ -50,7 +50,7 @@ class SyncedMail:
         " n_fetches bigint, text string"
     )
 
-    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES):
         self._changes, self._rules = AppendTable(spark, f"{path}/messages", self._SCHEMA), rules
 
     def merge(self, messages: DataFrame) -> None:

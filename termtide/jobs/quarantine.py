@@ -1,7 +1,6 @@
 """Jobs that pass on what is usable and set the rest aside, unchanged and with the reason."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termtide.operators import mail, vectors
 from termtide.sources import framed_files
@@ -13,7 +12,8 @@ def extract_bodies(messages: DataFrame, path: str) -> DataFrame:
 
     Messages without a body go to the partition ``destination=quarantine`` with their raw content.
     """
-    return write_table(mail.with_destination(mail.with_body(messages)), path, "bodies", "destination")
+    routed = mail.with_destination(mail.with_body(messages))
+    return write_table(routed, path, "bodies", "destination")
 
 
 def unpack_vectors(rows: DataFrame, path: str) -> DataFrame:

@@ -50,7 +50,9 @@ def _extent(corpus: Corpus) -> Note:
     return {"n_appends": corpus.n_appends(), "n_docs": corpus.state()["n_docs"]}
 
 
-def rebuild_model(corpus: Corpus, model_path: str, settings: ModelSettings = DEFAULT_MODEL) -> Saved:
+def rebuild_model(
+    corpus: Corpus, model_path: str, settings: ModelSettings = DEFAULT_MODEL
+) -> Saved:
     """Save the corpus's model in place of the one at ``model_path``."""
     extent = _extent(corpus)
     counts = window_counts(hash_documents(_window(corpus, extent, settings), settings))

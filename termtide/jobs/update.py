@@ -14,7 +14,13 @@ from termtide.operators.model import model_measures
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.scaling.scratch import scratch_folder
-from termtide.settings import DEFAULT_MODEL, DEFAULT_RULES, MAIL_FOLDER, CleaningRules, ModelSettings
+from termtide.settings import (
+    DEFAULT_MODEL,
+    DEFAULT_RULES,
+    MAIL_FOLDER,
+    CleaningRules,
+    ModelSettings,
+)
 from termtide.sources import tables
 from termtide.sources.corpus import Corpus
 from termtide.sources.mail_files import read_mail

@@ -9,7 +9,7 @@ from termtide.learning.matrix import Block, DocumentMatrix
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models
 
-# The search ends once at most this share of the documents has a centre that is closer by the margin.
+# The search ends once at most this share of the documents has a centre closer by the margin.
 _MISPLACED_SHARE = 0.01
 _MARGIN = 0.0005
 _MAX_PASSES = 100

@@ -56,7 +56,8 @@ def spread_relevance(
     kept together by document, so a step shuffles only its totals per bucket.
     """
     n_tasks = shuffle_partitions(documents.sparkSession)
-    hashed = hash_documents(documents.select("doc_id", "text").repartition(n_tasks, "doc_id"), settings)
+    by_document = documents.select("doc_id", "text").repartition(n_tasks, "doc_id")
+    hashed = hash_documents(by_document, settings)
     links = term_frequencies(hashed).sortWithinPartitions("doc_id").persist()
     mass = (1 - restart) * F.col("received") + restart * F.col("start")
     try:

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from termtide.functions import weights
 from termtide.operators.counting import explode_tallies
 from termtide.operators.model import model_measures, name_buckets, score
-from termtide.operators.weighting import hash_documents
+from termtide.operators.weighting import hash_documents, term_counts
 from termtide.operators.windows import account_windows, with_window_size
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import top_k
 from termtide.settings import DEFAULT_MODEL, MAIL_FOLDER, WINDOW_SIDES, ModelSettings
 
 
-def in_own_folder(messages: DataFrame, accounts: DataFrame, default: str = MAIL_FOLDER) -> DataFrame:
+def in_own_folder(
+    messages: DataFrame, accounts: DataFrame, default: str = MAIL_FOLDER
+) -> DataFrame:
     """The messages that lie in the folder their account reads; the default if it names none."""
     folders = accounts.select("account_id", F.col("folder").alias("own_folder"))
     return (
@@ -89,7 +91,7 @@ def top_model_terms(
     scored = _models(placed, settings).where("score > 0").select("account_id", "bucket", "score")
     best = top_k(scored, k, ["account_id"], [weights.comparable(F.col("score")).desc(), "bucket"])
     window = placed.where(f"in_{settings.window_side}")
-    named = name_buckets(best, window, ["account_id"], settings)
+    named = name_buckets(best, term_counts(window, settings), "account_id")
     return named.select("account_id", "rank", "bucket", "term", "score")
 
 

@@ -11,8 +11,13 @@ def _runs(rows: DataFrame, array: str) -> DataFrame:
     """Make ``array`` its distinct values, ascending, with where each one's run starts and ends.
 
     These are separate projections so that only the one lambda is interpreted rather than compiled.
+    It refers to no column: Spark may inline one, and would then sort once per element.
     """
-    ends = F.transform(array, lambda v, i: F.when(v == F.get(array, i + 1), 0).otherwise(i + 1))
+    following = F.slice(array, 2, F.size(array)).alias("following")
+    ends = F.transform(
+        F.arrays_zip(F.col(array).alias("value"), following),
+        lambda pair, place: F.when(pair["value"] == pair["following"], 0).otherwise(place + 1),
+    )
     starts = F.slice(F.array_prepend("_ends", 0), 1, F.size("_ends"))
     return (
         rows.withColumn(array, F.sort_array(array))
@@ -35,7 +40,9 @@ def explode_counts(rows: DataFrame, array: str, value: str) -> DataFrame:
     return _runs(rows, array).select(*kept, runs).select(*kept, value, tf)
 
 
-def explode_tallies(rows: DataFrame, array: str, value: str, tf_if: Column | None = None) -> DataFrame:
+def explode_tallies(
+    rows: DataFrame, array: str, value: str, tf_if: Column | None = None
+) -> DataFrame:
     """Rows whose ``df`` and ``tf`` add up, per ``value``, to the arrays holding it and its repeats.
 
     Cheaper than ``explode_counts`` where only such sums are needed. ``tf`` is tallied only for the
@@ -48,5 +55,6 @@ def explode_tallies(rows: DataFrame, array: str, value: str, tf_if: Column | Non
     return (
         rows.withColumn("_n_repeats", F.size(repeats))
         .select(*kept, "_n_repeats", entries)
-        .select(*kept, value, (~is_repeat).cast("int").alias("df"), F.when(is_repeat, 1).alias("tf"))
+        .withColumns({"df": (~is_repeat).cast("int"), "tf": F.when(is_repeat, 1)})
+        .drop("_n_repeats", "_place")
     )

@@ -47,8 +47,8 @@ def ranking_quality(judged: DataFrame, group_by: Sequence[str] = ()) -> DataFram
 def _both_models(documents: DataFrame, settings: ModelSettings) -> DataFrame:
     """Per bucket, its scores ``first`` and ``latest``, from one pass over the corpus."""
     first, latest = (
-        corpus_window(documents, replace(settings, window_side=side)).withColumn("side", F.lit(side))
-        for side in WINDOW_SIDES
+        corpus_window(documents, replace(settings, window_side=s)).withColumn("side", F.lit(s))
+        for s in WINDOW_SIDES
     )
     windows = (
         token_rows(hash_documents(first.union(latest), settings))
@@ -140,7 +140,11 @@ def compare_window_sizes(
         # One row without a bucket keeps every window in the result when there are no tokens.
         .unionByName(documents.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
         .groupBy("bucket")
-        .agg(F.sum("df").alias("df"), F.sum("tf").alias("whole"), F.array(per_window).alias("windows"))
+        .agg(
+            F.sum("df").alias("df"),
+            F.sum("tf").alias("whole"),
+            F.array(per_window).alias("windows"),
+        )
         .select("df", "whole", F.inline("windows"))
         .withColumn("n_docs", row_count(documents))
         .groupBy("window_side", "window_size", F.least("n_docs", "window_size").alias("n_window"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from termtide.functions import weights
 from termtide.functions.terms import term_bucket
-from termtide.operators.model import name_buckets, score, window_counts
-from termtide.operators.weighting import document_frequencies, hash_documents
+from termtide.operators.model import name_buckets, score
+from termtide.operators.weighting import document_frequencies, hash_documents, term_counts
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import top_k, with_running_max
 from termtide.scaling.partitions import fan_out
@@ -19,8 +19,8 @@ from termtide.settings import LATEST_MODEL, ModelSettings
 _TIMELINE = "batch_id bigint, step bigint, n_docs bigint, doc_ids array<bigint>"
 
 
-def _batch_windows(documents: DataFrame, size: int, more_batches: DataFrame | None) -> DataFrame:
-    """``(batch_id, step, n_docs, doc_id, text)`` for the documents in each batch's window.
+def _window_members(documents: DataFrame, size: int, more_batches: DataFrame | None) -> DataFrame:
+    """``(batch_id, step, n_docs, doc_id)`` for the documents in each batch's window.
 
     ``step`` counts the batches from 0. Only a batch's ``size`` highest ids can enter any window,
     so the window slides over one short row per batch. Ids need not rise from batch to batch.
@@ -42,7 +42,7 @@ def _batch_windows(documents: DataFrame, size: int, more_batches: DataFrame | No
     )
     if more_batches is not None:
         facts = facts.unionByName(more_batches.select("batch_id"), allowMissingColumns=True)
-    members = (
+    return (
         facts.groupBy("batch_id")
         .agg(F.zeroifnull(F.sum("count")).alias("added"), F.collect_list("doc_id").alias("doc_ids"))
         .repartition(1)
@@ -50,12 +50,23 @@ def _batch_windows(documents: DataFrame, size: int, more_batches: DataFrame | No
         .mapInPandas(slide, _TIMELINE)
         .select("batch_id", "step", "n_docs", F.explode("doc_ids").alias("doc_id"))
     )
-    return lookup_join(fan_out(documents).select("doc_id", "text"), members, ["doc_id"])
+
+
+def _window_terms(
+    documents: DataFrame, settings: ModelSettings, more_batches: DataFrame | None = None
+) -> DataFrame:
+    """The ``term_counts`` of each batch's window. A document in many windows is read once."""
+    members = materialize(_window_members(documents, settings.window_size, more_batches))
+    texts, n_members = fan_out(documents).select("doc_id", "text"), members.count()
+    needed = lookup_join(texts, members, ["doc_id"], "left_semi", at_most=n_members)
+    return lookup_join(term_counts(needed, settings), members, ["doc_id"], at_most=n_members)
 
 
 def _history(documents: DataFrame, windows: DataFrame, settings: ModelSettings) -> DataFrame:
     added = document_frequencies(hash_documents(fan_out(documents), settings), "batch_id")
-    counted = window_counts(hash_documents(windows, settings), "batch_id", "step", "n_docs")
+    counted = windows.groupBy("batch_id", "step", "n_docs", "bucket").agg(
+        F.sum("tf").alias("window_tf")
+    )
     # A bucket has at most two rows per batch here, however many documents hold it.
     up_to_batch = Window.partitionBy("bucket").orderBy("batch_id")
     return (
@@ -71,14 +82,14 @@ def model_history(
     settings: ModelSettings = LATEST_MODEL,
     more_batches: DataFrame | None = None,
 ) -> DataFrame:
-    """``(batch_id, bucket, score, n_docs)`` for each batch of the corpus and of ``more_batches``."""
-    windows = _batch_windows(documents, settings.window_size, more_batches)
+    """``(batch_id, bucket, score, n_docs)`` for the corpus's batches and for ``more_batches``."""
+    windows = _window_terms(documents, settings, more_batches)
     return _history(documents, windows, settings).drop("step")
 
 
 def rising_terms(documents: DataFrame, k: int, settings: ModelSettings = LATEST_MODEL) -> DataFrame:
     """For each batch after the first, the ``k`` buckets whose score rose most, ranked and named."""
-    windows = _batch_windows(documents, settings.window_size, None)
+    windows = _window_terms(documents, settings)
     by_batch = Window.partitionBy("bucket").orderBy("batch_id")
     was_in_window = F.lag("step").over(by_batch) == F.col("step") - 1
     previous = F.when(was_in_window, F.lag("score").over(by_batch)).otherwise(0.0)
@@ -89,7 +100,7 @@ def rising_terms(documents: DataFrame, k: int, settings: ModelSettings = LATEST_
         .where("step > 0 AND gain > 0")
     )
     best = top_k(risen, k, ["batch_id"], [F.desc("gain"), "bucket"])
-    named = name_buckets(best, windows, ["batch_id"], settings)
+    named = name_buckets(best, windows, "batch_id")
     return named.select("batch_id", "rank", "bucket", "term", "score", "previous_score")
 
 

@@ -5,13 +5,13 @@ document, so the window's tokens are counted first and multiplied once. All sums
 integers, and the scores do not depend on partitioning.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions import weights
-from termtide.functions.terms import constant_hash, term_bucket, tokens
+from termtide.functions.terms import constant_hash
 from termtide.operators.weighting import hash_documents, held_buckets, row_count, token_rows
 from termtide.operators.windows import corpus_window
 from termtide.scaling.joins import lookup_join
@@ -22,7 +22,7 @@ from termtide.settings import DEFAULT_MODEL, NUM_FEATURES, PROBE_TERMS, ModelSet
 def window_counts(hashed_window: DataFrame, *group_by: str) -> DataFrame:
     """Per bucket, ``window_tf``: the number of the window's tokens that fall in it."""
     counted = F.count("*").alias("window_tf")
-    return token_rows(hashed_window).groupBy(*group_by, "bucket").agg(counted)
+    return token_rows(hashed_window).groupBy("bucket", *group_by).agg(counted)
 
 
 def score(window_tf: str = "window_tf") -> Column:
@@ -41,13 +41,13 @@ def relevance_model(
     Pass ``hash_bodies`` as ``hasher`` to start from uncleaned bodies. The corpus is hashed once,
     and only the window's buckets are counted, so a task shuffles at most one row for each.
     """
-    window = window_counts(hasher(corpus_window(documents, settings, order_by), settings))
+    window = corpus_window(documents, settings, order_by).withColumn("n_docs", row_count(documents))
+    counts = window_counts(hasher(window, settings), "n_docs")
     held = held_buckets(hasher(fan_out(documents), settings))
     return (
-        lookup_join(held, window, ["bucket"], at_most=settings.num_features)
-        .groupBy("bucket", "window_tf")
+        lookup_join(held, counts, ["bucket"], at_most=settings.num_features)
+        .groupBy(counts.columns)
         .agg(F.count("*").alias("df"))
-        .withColumn("n_docs", row_count(documents))
         .select("bucket", score().alias("score"), "n_docs")
     )
 
@@ -69,20 +69,16 @@ def model_measures(num_features: int = NUM_FEATURES) -> list[Column]:
     ]
 
 
-def name_buckets(
-    chosen: DataFrame,
-    window: DataFrame,
-    group_by: Sequence[str],
-    settings: ModelSettings = DEFAULT_MODEL,
-) -> DataFrame:
-    """Add a readable ``term`` to chosen buckets: their most frequent token in the window."""
-    occurrences = window.select(
-        *group_by, "doc_id", F.explode(tokens(F.col("text"), settings)).alias("term")
-    ).withColumn("bucket", term_bucket(F.col("term"), settings.num_features))
+def name_buckets(chosen: DataFrame, terms: DataFrame, group: str) -> DataFrame:
+    """Add a readable ``term`` to each group's chosen buckets: the most frequent among ``terms``.
+
+    ``terms`` are the ``term_counts`` of each group's window.
+    """
+    counts = terms.select(group, "doc_id", "bucket", "term", "tf")
     return (
-        lookup_join(occurrences, chosen, [*group_by, "bucket"])
+        lookup_join(counts, chosen, [group, "bucket"])
         .groupBy(*chosen.columns, "term")
-        .count()
+        .agg(F.sum("tf").alias("tf"))
         .groupBy(*chosen.columns)
-        .agg(F.min_by("term", F.struct(-F.col("count"), "term")).alias("term"))
+        .agg(F.min_by("term", F.struct(-F.col("tf"), "term")).alias("term"))
     )

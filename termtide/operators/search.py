@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions import weights
-from termtide.functions.terms import term_bucket, text_buckets
-from termtide.operators.counting import explode_counts
-from termtide.operators.vocabulary import tokenize_documents
+from termtide.functions.terms import text_buckets
 from termtide.operators.weighting import (
     fit_idf,
     hash_documents,
+    term_counts,
     term_frequencies,
     token_rows,
     with_idf,
@@ -27,8 +26,7 @@ def document_keywords(
     documents: DataFrame, k: int, settings: ModelSettings = DEFAULT_MODEL
 ) -> DataFrame:
     """Each document's ``k`` heaviest terms: their own count times the IDF of their bucket."""
-    counted = explode_counts(tokenize_documents(fan_out(documents), settings), "tokens", "term")
-    terms = counted.withColumn("bucket", term_bucket(F.col("term"), settings.num_features))
+    terms = term_counts(fan_out(documents), settings)
     idf = fit_idf(documents, settings).select("bucket", "idf")
     weighted = (
         lookup_join(terms, idf, ["bucket"], at_most=settings.num_features)

@@ -9,18 +9,19 @@ from termtide.functions import weights
 from termtide.functions.terms import hash_terms, lowercase, string_hash, term_bucket, tokens
 from termtide.operators.counting import explode_tallies
 from termtide.operators.model import relevance_model
-from termtide.operators.weighting import hash_documents, held_buckets, row_count, term_frequencies
+from termtide.operators.weighting import (
+    hash_documents,
+    held_buckets,
+    row_count,
+    term_frequencies,
+    tokenize_documents,
+)
 from termtide.operators.windows import corpus_window
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
 
-def tokenize_documents(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
-    """``(doc_id, tokens)`` for every document."""
-    return documents.select("doc_id", tokens(F.col("text"), settings).alias("tokens"))
-
-
 def _occurrences(documents: DataFrame, settings: ModelSettings) -> DataFrame:
     """One row per token, as ``term``."""
     return documents.select(F.explode(tokens(F.col("text"), settings)).alias("term"))

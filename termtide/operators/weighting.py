@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions import weights
-from termtide.functions.terms import body_buckets, text_buckets
+from termtide.functions.terms import body_buckets, term_bucket, text_buckets, tokens
 from termtide.operators.counting import explode_counts
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, DEFAULT_RULES, CleaningRules, ModelSettings
 
 
+def tokenize_documents(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
+    """Replace the corpus ``text`` by ``tokens``."""
+    return documents.withColumn("tokens", tokens(F.col("text"), settings)).drop("text")
+
+
 def hash_documents(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
     """Replace the corpus ``text`` by ``buckets``."""
     return documents.withColumn("buckets", text_buckets(F.col("text"), settings)).drop("text")
@@ -42,6 +47,12 @@ def term_frequencies(hashed: DataFrame) -> DataFrame:
     return explode_counts(hashed, "buckets", "bucket")
 
 
+def term_counts(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
+    """One row per document and distinct ``term`` of its text, with ``tf`` and ``bucket``."""
+    counted = explode_counts(tokenize_documents(documents, settings), "tokens", "term")
+    return counted.withColumn("bucket", term_bucket(F.col("term"), settings.num_features))
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows as a scalar subquery."""
     return rows.select(F.count("*")).scalar()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import with_position
+from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, WINDOW_SIZE, ModelSettings
 
 # A small window is the best of each task's best keys. These two bound how many get merged.
@@ -46,19 +47,39 @@ def with_window_size(rows: DataFrame, accounts: DataFrame, default: int = WINDOW
     return joined.fillna({"window_size": default})
 
 
-def account_windows(
+def place_in_accounts(
     documents: DataFrame, accounts: DataFrame, default: int = WINDOW_SIZE, order_by: str = "doc_id"
 ) -> DataFrame:
-    """Every document with its place in its account's corpus.
+    """The keys of all documents, each with its place in its account's corpus.
 
     Adds ``line_no``, the account's ``n_docs`` and ``window_size``, and the flags ``in_first`` and
-    ``in_latest``. Rows come out in runs of one account, so counts per account shrink well before
-    they are shuffled.
+    ``in_latest``.
     """
-    placed = with_position(documents, [order_by], ["account_id"])
+    placed = with_position(documents.select("account_id", order_by), [order_by], ["account_id"])
     size = F.col("window_size")
     return (
         with_window_size(placed, accounts, default)
         .withColumns({"in_first": in_window("first", size), "in_latest": in_window("latest", size)})
         .withColumnRenamed("group_size", "n_docs")
     )
+
+
+def account_windows(
+    documents: DataFrame, accounts: DataFrame, default: int = WINDOW_SIZE, order_by: str = "doc_id"
+) -> DataFrame:
+    """Whole documents with the columns of ``place_in_accounts``, except for ``line_no``.
+
+    Only keys are ranked. The texts stay where they are and meet their account's window edges.
+    """
+    key = F.col(order_by)
+    edges = (
+        place_in_accounts(documents, accounts, default, order_by)
+        .groupBy("account_id", "n_docs", "window_size")
+        .agg(
+            F.max(F.when(F.col("in_first"), key)).alias("first_end"),
+            F.min(F.when(F.col("in_latest"), key)).alias("latest_start"),
+        )
+    )
+    flags = {"in_first": key <= F.col("first_end"), "in_latest": key >= F.col("latest_start")}
+    joined = lookup_join(fan_out(documents), edges, ["account_id"])
+    return joined.withColumns(flags).drop("first_end", "latest_start")

@@ -19,7 +19,8 @@ def _lines_without(kind: str) -> Column:
 
 def clean_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body that is not empty as one corpus line, with its lines counted before and after."""
-    return mail.clean_bodies(_bodies(spark, data_dir)).select("body_id", "text", "n_lines", "n_kept")
+    cleaned = mail.clean_bodies(_bodies(spark, data_dir))
+    return cleaned.select("body_id", "text", "n_lines", "n_kept")
 
 
 def classify_body_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def drop_empty_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body as a list of lines."""
-    return _bodies(spark, data_dir).select("body_id", lines.split_lines(F.col("body")).alias("lines"))
+    split = lines.split_lines(F.col("body"))
+    return _bodies(spark, data_dir).select("body_id", split.alias("lines"))
 
 
 def drop_quoted_lines(spark: SparkSession, data_dir: str) -> DataFrame:

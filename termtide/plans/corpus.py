@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtide.jobs.quarantine import migrate_framed_files
 from termtide.operators.mail import clean_messages, in_folder
-from termtide.operators.windows import account_windows, corpus_window
+from termtide.operators.windows import corpus_window, place_in_accounts
 from termtide.scaling.ordered import with_position
 from termtide.scaling.scratch import materialize, scratch_folder
 from termtide.settings import LATEST_MODEL
@@ -76,8 +76,8 @@ def latest_n_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in the first or the latest window of their account."""
-    keys = read_table(spark, data_dir, "corpus_docs").select("doc_id", "account_id")
-    placed = account_windows(keys, read_table(spark, data_dir, "mail_accounts"))
+    documents = read_table(spark, data_dir, "corpus_docs")
+    placed = place_in_accounts(documents, read_table(spark, data_dir, "mail_accounts"))
     return placed.where("in_first OR in_latest").select(
         "doc_id", "account_id", "line_no", "in_first", "in_latest"
     )

@@ -27,7 +27,8 @@ def latent_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's subject, one of ten, and its cosine with that subject's centre."""
-    return clusters.cluster_documents(_documents(spark, data_dir), scratch_folder(spark, "clusters"))
+    path = scratch_folder(spark, "clusters")
+    return clusters.cluster_documents(_documents(spark, data_dir), path)
 
 
 def learn_relevance(spark: SparkSession, data_dir: str) -> DataFrame:

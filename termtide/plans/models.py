@@ -14,7 +14,9 @@ from termtide.sources.tables import read_table, table_path
 WINDOW_SIZES = (100, 500, 5_000, 50_000, 500_000)
 
 
-def saved_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_MODEL) -> Saved:
+def saved_model(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_MODEL
+) -> Saved:
     """The corpus's model, saved in a new folder and read back."""
     documents = read_table(spark, data_dir, "corpus_docs")
     return build_model(documents, scratch_folder(spark, "model"), settings)

@@ -13,7 +13,8 @@ FROM {_LOOKUPS} LEFT JOIN first_model USING (bucket)
 """
 
 ACCOUNT_TERM_SCORES = f"""{with_models(ACCOUNT_CORPORA)}
-SELECT lookup_id, corpus AS account_id, m.score IS NOT NULL AS in_model, coalesce(m.score, 0) AS score
+SELECT lookup_id, corpus AS account_id, m.score IS NOT NULL AS in_model,
+       coalesce(m.score, 0) AS score
 FROM {_LOOKUPS} LEFT JOIN first_model m USING (corpus, bucket)
 """
 

@@ -46,7 +46,8 @@ def bucket(term: str, width: int | str = NUM_FEATURES) -> str:
     unsigned = f"""list_reduce(
         [unicode(c)::BIGINT FOR c IN regexp_extract_all({term}, '(?s).')],
         lambda h, c: CASE WHEN c < 65536 THEN h * 31 + c
-                          ELSE (h * 31 + 55232 + c // 1024) * 31 + 56320 + c % 1024 END % 4294967296,
+                          ELSE (h * 31 + 55232 + c // 1024) * 31 + 56320 + c % 1024
+                     END % 4294967296,
         0::BIGINT)"""
     signed = f"(({unsigned} + 2147483648) % 4294967296 - 2147483648)"
     return f"(({signed} % {width} + {width}) % {width})::INT"
@@ -78,7 +79,8 @@ weights AS (
     SELECT corpus, doc_id, in_first, in_latest, bucket, count(*) AS tf, count(*) * idf AS tfidf
     FROM tokens JOIN idf USING (corpus, bucket)
     GROUP BY corpus, doc_id, in_first, in_latest, bucket, idf),
-first_model AS (SELECT corpus, bucket, sum(tfidf) AS score FROM weights WHERE in_first GROUP BY ALL),
+first_model AS (
+    SELECT corpus, bucket, sum(tfidf) AS score FROM weights WHERE in_first GROUP BY ALL),
 latest_model AS (
     SELECT corpus, bucket, sum(tfidf) AS score FROM weights WHERE in_latest GROUP BY ALL)
 """

@@ -17,7 +17,8 @@ def _value_at(v: str, index: str) -> str:
 
 
 _ENTRIES = f"""
-SELECT vector_id, account_id, vec.size AS vec_size, unnest(range(len(vec.indices)))::INT AS entry_no,
+SELECT vector_id, account_id, vec.size AS vec_size,
+       unnest(range(len(vec.indices)))::INT AS entry_no,
        unnest(vec.indices) AS idx, unnest(vec.values) AS weight
 FROM term_vectors WHERE {_is_valid("vec")}
 """
@@ -33,7 +34,7 @@ SPARSE_ADD = f"""
 WITH judged AS (
     SELECT *, CASE WHEN NOT ({_is_valid("a")} AND {_is_valid("b")}) THEN 'invalid'
                    WHEN a.size != b.size THEN 'size_mismatch' ELSE 'ok' END AS status,
-           CASE WHEN status = 'ok' THEN list_sort(list_distinct(a.indices || b.indices)) END AS merged
+           if(status = 'ok', list_sort(list_distinct(a.indices || b.indices)), NULL) AS merged
     FROM vector_pairs)
 SELECT pair_id, status, CASE WHEN status = 'ok' THEN a.size END AS vec_size, merged AS vec_indices,
        [{_value_at("a", "i")} + {_value_at("b", "i")} FOR i IN merged] AS vec_values

@@ -8,7 +8,6 @@ from termtide.jobs.loads import BucketCounts, split_into_loads
 from termtide.operators import weighting
 from termtide.operators.counting import with_counts
 from termtide.operators.vectors import pack_vectors
-from termtide.operators.vocabulary import tokenize_documents
 from termtide.scaling.partitions import fan_out
 from termtide.scaling.scratch import scratch_folder
 from termtide.settings import DEFAULT_MODEL, MIN_TOKEN_LENGTH, NUM_FEATURES
@@ -29,7 +28,8 @@ def saved_idf_path(spark: SparkSession, data_dir: str) -> str:
 
 def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in lower case."""
-    return _documents(spark, data_dir).select("doc_id", terms.lowercase(F.col("text")).alias("text"))
+    text = terms.lowercase(F.col("text"))
+    return _documents(spark, data_dir).select("doc_id", text.alias("text"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +46,13 @@ def drop_short_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, in order, and their number."""
-    tokenized = tokenize_documents(fan_out(_documents(spark, data_dir)))
-    return tokenized.withColumn("n_tokens", F.size("tokens").cast("long"))
+    tokenized = weighting.tokenize_documents(fan_out(_documents(spark, data_dir)))
+    return tokenized.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"))
 
 
 def term_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as the buckets of its tokens, in order."""
-    return weighting.hash_documents(fan_out(_documents(spark, data_dir))).select("doc_id", "buckets")
+    return weighting.hash_documents(fan_out(_documents(spark, data_dir)).select("doc_id", "text"))
 
 
 def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,21 @@
 import tempfile
 import uuid
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    """This application's folder in ``spark.checkpoint.dir``. Only a local one may do without."""
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if shared and f"{urlparse(shared).path.rstrip('/')}/" not in current:
+        context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or Path(tempfile.mkdtemp(prefix="termtide-")).as_uri())
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="termtide-")).as_uri())
     return context.getCheckpointDir()
 
 

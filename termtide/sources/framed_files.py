@@ -25,7 +25,8 @@ def read_framed_files(spark: SparkSession, path: str) -> DataFrame:
         return stored.withColumn("file_name", F.lit("")).select(*_FILE, "content")
     name = F.col("_metadata.file_name")
     files = spark.read.format("binaryFile").load(path)
-    return files.select(file_number(name), name, F.lit(0).cast("long"), "content").toDF(*_FILE, "content")
+    named = files.select(file_number(name), name, F.lit(0).cast("long"), "content")
+    return named.toDF(*_FILE, "content")
 
 
 def _framed(files: DataFrame) -> DataFrame:

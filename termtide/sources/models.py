@@ -93,4 +93,4 @@ def require_settings(note: Note, settings: ModelSettings) -> None:
     """Refuse to add to stored results that were built with other settings."""
     stored = note.get("settings", asdict(settings))
     if stored != asdict(settings):
-        raise ValueError(f"the stored results were built with {stored}; use a new path to change them")
+        raise ValueError(f"the stored results were built with {stored}; choose a new path")

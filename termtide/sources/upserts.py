@@ -32,7 +32,8 @@ class KeyedTable:
         self.ledger = Ledger(spark, f"{path}/_ledger")
         self._schema = f"{schema}, shard string"
         cores = spark.sparkContext.defaultParallelism
-        self._n_shards = self.ledger.last().get("n_shards", min(max(cores, _MIN_SHARDS), _MAX_SHARDS))
+        fitting = min(max(cores, _MIN_SHARDS), _MAX_SHARDS)
+        self._n_shards = self.ledger.last().get("n_shards", fitting)
         hashed = F.pmod(F.xxhash64(key), F.lit(self._n_shards))
         self._shard = (F.col(key) if shard_per_key else hashed).cast("string")
 
@@ -79,7 +80,9 @@ class KeyedTable:
             self.ledger.add({**note, "pending": False})
         return note
 
-    def update(self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], note: Note) -> None:
+    def update(
+        self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], note: Note
+    ) -> None:
         """Replace the rows of ``keys`` by ``rebuild(their stored rows)``, once per ``note``.
 
         The touched shards are staged whole before any is overwritten. A job that stops in between

@@ -20,7 +20,8 @@ _DAY_MICROS = 86_400_000_000
 
 def score_table(spark: SparkSession, path: str) -> AppendTable:
     """The table that ``score_bodies`` appends to."""
-    return AppendTable(spark, f"{path}/body_scores", "body_id bigint, n_tokens bigint, score double")
+    schema = "body_id bigint, n_tokens bigint, score double"
+    return AppendTable(spark, f"{path}/body_scores", schema)
 
 
 def score_bodies(

@@ -28,7 +28,7 @@ def _drop_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table({**{name: batch[name] for name in key}, "row": np.arange(len(batch))})
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
             firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 

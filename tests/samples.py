@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All mail and all corrupted bytes here are made up for the tests."""
+"""Small tables full of edge cases. All mail and corrupted bytes here are made up for the tests."""
 
 import random
 from datetime import datetime, timedelta, timezone
@@ -14,7 +14,8 @@ FOLDER = "Inbox/test"
 
 
 def at(hours):
-    return None if hours is None else datetime(2024, 2, 14, tzinfo=timezone.utc) + timedelta(hours=hours)
+    start = datetime(2024, 2, 14, tzinfo=timezone.utc)
+    return None if hours is None else start + timedelta(hours=hours)
 
 
 def part(payload, content_type="text/plain", *headers):
@@ -44,7 +45,7 @@ MESSAGES = {
     "blank": (part(" "), "ok", " "),
     "all quoted": (part("> old\n"), "ok", "> old\n"),
     "alternative": (multipart(part("plain"), part("<b>", "text/html")), "ok", "plain"),
-    "attachment last": (multipart(part("first"), part("second", "text/plain", ATTACHED)), "ok", "second"),
+    "attachment last": (multipart(part("one"), part("two", "text/plain", ATTACHED)), "ok", "two"),
     "untyped part": (multipart(b"\r\nuntyped part"), "ok", "untyped part"),
     "unclosed": (multipart(part("runs on\r\n"), closed=False), "ok", "runs on\r\n"),
     "boundary lookalike": (multipart(part("a\n--cutlery\nb --cut")), "ok", "a\n--cutlery\nb --cut"),
@@ -153,8 +154,9 @@ def _documents(draw):
     """More documents than a window holds. One account has half, and ids do not follow batches."""
     words = ["the", "spark", "Spark", "aan", "ac0", "ok"] + [f"word{n}" for n in range(60)]
     texts = TEXTS + [" ".join(draw.choices(words[: 8 + n // 12], k=n % 7)) for n in range(700)]
+    accounts = [1, 1, 1, 1, 2, 3, 4, -5]
     rows = [
-        (n * 3 - 40, draw.choice([1, 1, 1, 1, 2, 3, 4, -5]), n // 150 + draw.choice([0, 0, 2]), None, text)
+        (n * 3 - 40, draw.choice(accounts), n // 150 + draw.choice([0, 0, 2]), None, text)
         for n, text in enumerate(texts + TEXTS)
     ]
     return [*rows, (2**62, 6, 9, at(0), "only document"), (2**62 + 1, 7, -1, at(0), None)]
@@ -167,10 +169,14 @@ def odd_tables():
     contents = [content for content, _, _ in MESSAGES.values()]
     folders = [FOLDER] * 5 + ["Inbox/Test", "Inbox/test/old", "Büro"]
     hours = [None, 1, 1, 23.5, 24, 50, -500_000]
-    messages = [(n, n % 4, FOLDER, 10, at(draw.choice(hours)), raw) for n, raw in enumerate(contents)]
+
+    def some_time():
+        return at(draw.choice(hours))
+
+    messages = [(n, n % 4, FOLDER, 10, some_time(), raw) for n, raw in enumerate(contents)]
     for batch_id in (11, 13):
         messages += [
-            (n, n % 4, draw.choice(folders), batch_id, at(draw.choice(hours)), draw.choice(contents))
+            (n, n % 4, draw.choice(folders), batch_id, some_time(), draw.choice(contents))
             for n in range(15, 50)
         ]
     messages += [*messages[:3], messages[0], (99, 1, "Sent", 14, at(0), part("not read"))]
@@ -178,7 +184,7 @@ def odd_tables():
     terms = [None, "", "spark", "Spark", "SPARK", " spark", "ac0", "bBn", "word59", "für", "a😀b"]
     terms += ["the spark", "spark the the", "aan ac0", "the missing", "ok", "Only", "ΟΔΟΣ"]
     lookups = [
-        (n, draw.choice([None, 1, 1, 2, 6, 404]), at(draw.choice(hours)), term)
+        (n, draw.choice([None, 1, 1, 2, 6, 404]), some_time(), term)
         for n, term in enumerate(terms * 4)
     ]
     vectors = GOOD_VECTORS * 2 + [vector for vector, _ in BROKEN_VECTORS]
@@ -187,7 +193,7 @@ def odd_tables():
     return {
         "corpus_docs": documents,
         "mail_messages": messages,
-        "mail_bodies": [(n, 1 + n % 2 * 403, at(draw.choice(hours)), b) for n, b in enumerate(bodies)],
+        "mail_bodies": [(n, 1 + n % 2 * 403, some_time(), body) for n, body in enumerate(bodies)],
         "documents": list(enumerate(bodies)),
         "corpus_files": [(12 - n, 1, framed, raw) for n, (framed, raw) in enumerate(files)],
         "term_lookups": lookups + lookups[:5],

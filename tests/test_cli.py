@@ -37,7 +37,7 @@ def test_import_update_lookup_and_export(run, tmp_path):
     write_files(tmp_path, files)
     assert json.loads(run("import @old @corpus")) == {"n_appended": 1, "n_docs": 1}
     report = json.loads(run("update @mail @corpus @model"))
-    counts = {"n_appended": 2, "n_fully_filtered": 1, "chars_appended": 12, "n_docs": 3, "n_entries": 4}
+    counts = dict(n_appended=2, n_fully_filtered=1, chars_appended=12, n_docs=3, n_entries=4)
     assert report.items() >= counts.items()
     probes = [report[f"score_{name}"] for name in ("spark", "the", "absent")]
     assert probes == pytest.approx([math.log(2), 2 * math.log(4 / 3), 0])
@@ -50,7 +50,7 @@ def test_import_update_lookup_and_export(run, tmp_path):
 
 
 def test_refresh_reads_only_new_files(run, tmp_path):
-    write_files(tmp_path, {"mail/News/a.eml": part("spark"), "mail/News/old/c.eml": part("skipped")})
+    write_files(tmp_path / "mail/News", {"a.eml": part("spark"), "old/c.eml": part("skipped")})
     run("refresh @mail @corpus @model --folder News --drain")
     write_files(tmp_path, {"mail/News/b.eml": part("other")})
     for _ in range(2):
@@ -81,6 +81,6 @@ def test_missing_inputs_fail_before_anything_is_written(run, tmp_path, line):
 
 
 def test_a_failed_write_fails_the_command(run, tmp_path):
-    write_files(tmp_path, {"mail/Inbox/test/a.eml": part("spark"), "model": b"a file, not a folder"})
+    write_files(tmp_path, {"mail/Inbox/test/a.eml": part("spark"), "model": b"not a folder"})
     with pytest.raises(Exception, match="model"):
         run("update @mail @corpus @model")

@@ -90,7 +90,8 @@ def test_update_cycle_reports(spark, data_dir):
 
 
 def test_update_account_models(spark, data_dir):
-    settings = defaultdict(dict, {r["account_id"]: r for r in plain.table(data_dir, "mail_accounts")})
+    accounts = plain.table(data_dir, "mail_accounts")
+    settings = defaultdict(dict, {row["account_id"]: row for row in accounts})
     own_mail = [
         row
         for row in plain.table(data_dir, "mail_messages")

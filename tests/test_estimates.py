@@ -27,7 +27,8 @@ def test_relevance_quantiles(spark, data_dir):
         scores = [model.get(plain.bucket(token), 0.0) for token in plain.tokens(doc["text"])]
         relevances[doc["account_id"]].append(fmean(scores or [0.0]))
     rows = scoring.relevance_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(a, p) for a in sorted(relevances) for p in (50, 90, 99)]
+    keys = [(account_id, pct) for account_id in sorted(relevances) for pct in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == keys
     for account_id, pct, n_docs, threshold in rows:
         values = relevances[account_id]
         assert n_docs == len(values)

@@ -50,7 +50,7 @@ def test_lines_keep_their_place_when_files_are_split(spark, tmp_path):
 
 
 def test_the_window_of_a_folder_follows_file_numbers_not_sizes_or_spelling(spark, tmp_path):
-    write_files(tmp_path / "in", {"10.txt": b"third\n" + b"later\n" * 50, "9.txt": b"first\nsecond"})
+    write_files(tmp_path, {"in/10.txt": b"third\n" + b"later\n" * 50, "in/9.txt": b"first\nsecond"})
     settings = ModelSettings(window_size=3)
     saved = build_model_from_files(spark, f"{tmp_path}/in", f"{tmp_path}/model", settings)
     expected = plain.model(["first", "second", "third"] + ["later"] * 50, 3)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from termtide import CleaningRules, ModelSettings
-from termtide.functions import lines, terms
+from termtide.functions import file_contents, lines, terms
 from termtide.functions.positions import position
 from termtide.operators import counting
 from tests import plain, samples
@@ -28,7 +28,8 @@ def computed(spark, column, values, data_type="string"):
 
 
 def test_bodies_are_cleaned_to_one_line(spark):
-    assert computed(spark, lines.clean_text(F.col("v")), samples.BODIES) == list(samples.BODIES.values())
+    cleaned = computed(spark, lines.clean_text(F.col("v")), samples.BODIES)
+    assert cleaned == list(samples.BODIES.values())
 
 
 @pytest.mark.parametrize(("prefixes", "text"), [((), "On a   b   c"), (("|", "."), "On a")])
@@ -58,7 +59,8 @@ def test_known_buckets(spark, width, buckets):
 @generated
 @given(many(st.text()))
 def test_constants_hash_like_columns(spark, words):
-    assert computed(spark, terms.string_hash(F.col("v")), words) == list(map(terms.constant_hash, words))
+    hashes = computed(spark, terms.string_hash(F.col("v")), words)
+    assert hashes == [terms.constant_hash(word) for word in words]
 
 
 @generated
@@ -73,13 +75,24 @@ def test_counting_inside_rows(spark, lists):
     assert_rows(tallied, [(*entry, 1) for entry in expected])
 
 
+@generated
+@given(many(st.lists(st.sampled_from(b"a\n\r\x80\xa0\xbb\xbf\xc0\xc3\xe0\xed\xef\xf0\xf4\xff"))))
+def test_corrupted_files_are_read_like_python_reads_them(spark, byte_lists):
+    """The bytes are made up for the test, and favour broken UTF-8 sequences."""
+    contents = [bytes(values) for values in byte_lists]
+    found = computed(spark, file_contents.text_file_lines(F.col("v")), contents, "binary")
+    assert found == [plain.file_lines(content) for content in contents]
+
+
 def test_positions_sort_like_their_numbers(spark):
     numbers = [None, -(2**63), -17, -1, 0, 9, 10, 2**40, 2**63 - 1]
     positions = computed(spark, position(F.col("v"), F.lit(5)), numbers, "bigint")
     assert positions == sorted(set(positions))
 
 
-@pytest.mark.parametrize("wrong", [{"window_size": 0}, {"num_features": 2**31}, {"window_side": "x"}])
+@pytest.mark.parametrize(
+    "wrong", [{"window_size": 0}, {"num_features": 2**31}, {"window_side": "middle"}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         ModelSettings(**wrong)

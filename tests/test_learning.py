@@ -86,7 +86,7 @@ def test_cluster_documents(spark, data_dir, dense):
 
 @pytest.mark.parametrize("n_different", [3, 10, 11])
 def test_every_cluster_is_used_if_the_vectors_allow_it(spark, tmp_path, n_different):
-    texts = ["aaa bbb"] * 50 + ["aaa aaa bbb bbb", ""] + [f"word{n}" for n in range(n_different - 1)]
+    texts = ["aaa bbb"] * 50 + ["aaa aaa bbb bbb", ""] + [f"word{n}" for n in range(1, n_different)]
     check_clusters(clusters.cluster_documents(corpus_of(spark, texts), str(tmp_path)), Dense(texts))
     centres = models.load(spark, str(tmp_path), "centres").rows
     assert centres.select("cluster_id").distinct().count() == min(n_different, 10)
@@ -127,7 +127,8 @@ def test_held_out_marks_are_ranked_well_and_have_no_influence(spark, supplied_di
     assert_rows(spark.read.parquet(f"{tmp_path}/a/quality"), [(len(true), len(false), auc)])
 
     flipped = marks.withColumn("relevant", F.col("relevant") == (F.col("marked_at") < cut))
-    assert_rows(classifier.learn_relevance(documents, flipped, f"{tmp_path}/b", cut), rows_of(learnt))
+    relearnt = classifier.learn_relevance(documents, flipped, f"{tmp_path}/b", cut)
+    assert_rows(relearnt, rows_of(learnt))
 
 
 def test_every_document_is_a_mixture_of_the_topics(spark, data_dir):

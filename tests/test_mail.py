@@ -43,7 +43,8 @@ def test_corrupted_messages_never_stop_the_job(spark):
             cut = draw.randrange(len(content))
             content = content[:cut] + draw.choice(noise) + content[cut + draw.randrange(3) :]
         corrupted.append(content)
-    assert len(mail.with_body(mail_of(spark, corrupted)).select("status").collect()) == len(corrupted)
+    statuses = mail.with_body(mail_of(spark, corrupted)).select("status").collect()
+    assert len(statuses) == len(corrupted)
 
 
 def test_text_is_found_at_any_depth(spark):
@@ -57,7 +58,8 @@ def test_text_is_found_at_any_depth(spark):
 def test_the_text_of_fully_filtered_mail_can_be_chosen(spark):
     messages = mail_of(spark, [part("> old"), part("\n"), part("\f")])
     cleaned = mail.clean_messages(messages, CleaningRules(empty_text="null"))
-    assert_rows(cleaned.select("text", "fully_filtered"), [("null", True), ("null", True), ("", False)])
+    expected = [("null", True), ("null", True), ("", False)]
+    assert_rows(cleaned.select("text", "fully_filtered"), expected)
 
 
 def test_messages_without_a_body_are_quarantined_with_their_content(spark, tmp_path):

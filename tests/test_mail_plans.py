@@ -99,7 +99,8 @@ def test_lost_text_audit(spark, data_dir):
         total = sum(map(plain_parts, parts))
         if multi and total > min(len(top), 1):
             attached = top and top[-1].get_content_disposition() == "attachment"
-            finding = "attachment_wins" if attached else "other_text_ignored" if top else "nested_only"
+            displaced = "attachment_wins" if attached else "other_text_ignored"
+            finding = displaced if top else "nested_only"
             expected.add((row["msg_id"], row["batch_id"], len(top), total - len(top), finding))
     assert_rows(mail.lost_text_audit(spark, data_dir), expected)
 

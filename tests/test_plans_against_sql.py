@@ -31,7 +31,13 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["term_scores", "top_messages_per_account", "search_corpus", "rising_terms", "export_corpus_text"],
+    [
+        "term_scores",
+        "top_messages_per_account",
+        "search_corpus",
+        "rising_terms",
+        "export_corpus_text",
+    ],
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, odd_dir, name):
     query, sql = CASES[name]

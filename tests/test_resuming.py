@@ -90,7 +90,8 @@ def test_only_accounts_with_new_mail_get_a_new_model(spark, corpus, tmp_path):
         report = update.run_account_updates(messages, accounts, corpus, f"{tmp_path}/models")
         return sorted(rows_of(report.select("account_id", "n_appended", "n_entries")))
 
-    assert run(5, mail_of(spark, [part("aaa"), part("bbb")], account_id=2)) == [(1, 0, 5), (2, 2, 2)]
+    first_mail = mail_of(spark, [part("aaa"), part("bbb")], account_id=2)
+    assert run(5, first_mail) == [(1, 0, 5), (2, 2, 2)]
     assert run(1, mail_of(spark, [part("ccc")], account_id=2)) == [(2, 1, 1)]
     expected = [(1, *entry) for entry in plain.model(OLD).items()]
     expected += [(2, *entry) for entry in plain.model(["aaa", "bbb", "ccc"], 1).items()]

@@ -21,7 +21,9 @@ UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def skewed(spark):
     """Half of the rows have key 0, and some have no value."""
     return spark.range(20_000).selectExpr(
-        "hash(id) * 100000L + id AS id", "if(id % 2 = 0, 0, id % 301) AS key", "nullif(id % 7, 3) AS value"
+        "hash(id) * 100000L + id AS id",
+        "if(id % 2 = 0, 0, id % 301) AS key",
+        "nullif(id % 7, 3) AS value",
     )
 
 
@@ -37,12 +39,14 @@ def largest_task_share(frame):
 @pytest.mark.parametrize("group_by", [[], ["key"]])
 def test_positions_equal_those_of_a_plain_window(skewed, group_by):
     group = Window.partitionBy(*group_by)
-    expected = skewed.select("*", F.row_number().over(group.orderBy("id")), F.count("*").over(group))
+    line_no, size = F.row_number().over(group.orderBy("id")), F.count("*").over(group)
+    expected = skewed.select("*", line_no, size)
     assert_rows(ordered.with_position(skewed, ["id"], group_by), rows_of(expected))
 
 
 def test_running_values_equal_those_of_a_plain_window(skewed):
-    sums = skewed.select("*", F.zeroifnull(F.sum("value").over(Window.partitionBy("key").orderBy("id"))))
+    so_far = Window.partitionBy("key").orderBy("id")
+    sums = skewed.select("*", F.zeroifnull(F.sum("value").over(so_far)))
     assert_rows(ordered.with_running_sum(skewed, "total", "value", ["id"], ["key"]), rows_of(sums))
     highest = skewed.select("*", F.max("key").over(Window.orderBy("value", "id")))
     assert_rows(ordered.with_running_max(skewed, "top", "key", ["value", "id"]), rows_of(highest))
@@ -56,7 +60,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_k(skewed, k):
     ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))
-    assert_rows(ordered.top_k(skewed, k, ["key"], ["id"]), rows_of(ranked.where(F.col("rank") <= k)))
+    assert_rows(ordered.top_k(skewed, k, ["key"], ["id"]), rows_of(ranked.where(f"rank <= {k}")))
 
 
 def test_top_k_thins_groups_before_the_shuffle(skewed):
@@ -68,7 +72,8 @@ def test_top_k_thins_groups_before_the_shuffle(skewed):
 def test_salting_does_not_change_a_join(spark, skewed, how):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(7)))
     lookup = spark.range(300).selectExpr("id % 200 AS key", "id AS extra")
-    assert_rows(joins.salted_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+    expected = rows_of(rows.join(lookup, "key", how))
+    assert_rows(joins.salted_join(rows, lookup, ["key"], how), expected)
 
 
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, skewed):

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -45,7 +46,8 @@ def test_refresh_takes_each_message_once_and_in_corpus_order(spark, tmp_path, no
     settings = ModelSettings(window_size=2, window_side="latest")
 
     def start(stream):
-        return refresh.refresh_model(stream, corpus.path, model_path, interval=None, settings=settings)
+        paths = corpus.path, model_path
+        return refresh.refresh_model(stream, *paths, interval=None, settings=settings)
 
     feed = Feed(spark, tmp_path, "mail_messages", start)
     feed.deliver(fetch(1, 1, part("noon spark"), 12), fetch(2, 1, None)).drain()
@@ -84,7 +86,8 @@ def test_refresh_keeps_running_at_an_interval(spark, tmp_path):
 
 def test_ingest_stores_each_fetch_once_however_late_its_copy(spark, tmp_path):
     path, lost = f"{tmp_path}/out", part("lost", UNKNOWN)
-    feed = Feed(spark, tmp_path, "mail_messages", lambda s: ingest.ingest_mail(s, path, interval=None))
+    start = partial(ingest.ingest_mail, path=path, interval=None)
+    feed = Feed(spark, tmp_path, "mail_messages", start)
     good, bad = fetch(1, 1, part("hi!"), None), fetch(2, 1, lost, -90_000)
     feed.deliver(good, good, bad).deliver(fetch(3, 1, part("no"), folder="Sent")).drain()
     feed.deliver(bad, good, fetch(1, 2, part("> all"))).drain()
@@ -106,7 +109,8 @@ def test_account_models_follow_their_windows(spark, tmp_path, note):
         return doc_id, account_id, 1, None, text
 
     feed = Feed(spark, tmp_path, "corpus_docs", start)
-    feed.deliver(document(5, 1, "aaa bbb"), document(6, 2, "leaves"), document(7, 3, "stays")).drain()
+    feed.deliver(document(5, 1, "aaa bbb"), document(6, 2, "leaves"), document(7, 3, "stays"))
+    feed.drain()
     feed.deliver(document(9, 1, "bbb ccc"), document(1, 1, "late ccc"), document(8, 2, None))
     with stopped_at_note(note):
         feed.drain()
@@ -143,7 +147,8 @@ def test_late_mail_updates_its_own_utc_day(spark, tmp_path, note):
 def test_each_body_is_scored_once_at_the_saved_width(spark, tmp_path, written):
     path = str(tmp_path)
     build_model(corpus_of(spark, OLD), path, ModelSettings(num_features=1000))
-    feed = Feed(spark, tmp_path, "mail_bodies", lambda s: bodies.score_bodies(s, path, path, interval=None))
+    start = partial(bodies.score_bodies, model_path=path, path=path, interval=None)
+    feed = Feed(spark, tmp_path, "mail_bodies", start)
     feed.deliver((1, 1, None, "spark unknown")).deliver((2, 1, None, None))
     with stopped_at_note(2, written):
         feed.drain()
