@@ -24,7 +24,7 @@ from termtide.settings import (
 from termtide.sources import tables
 from termtide.sources.corpus import Corpus
 from termtide.sources.mail_files import read_mail
-from termtide.sources.models import account_model_table, require_settings
+from termtide.sources.models import account_model_table, require_settings, save_report
 from termtide.sources.notes import Ledger
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,7 @@ def _rebuild_and_report(corpus: Corpus, model_path: str, settings: ModelSettings
     model = rebuild_model(corpus, model_path, settings).rows
     facts = corpus.state() | model.agg(*model_measures(settings.num_features)).first().asDict()
     report = UpdateReport(**{field.name: facts[field.name] for field in fields(UpdateReport)})
+    save_report(corpus.spark, model_path, asdict(report))
     log.info("updated %s from %s: %s", model_path, corpus.path, report)
     return report
 

@@ -20,7 +20,7 @@ from termtide.scaling.partitions import fan_out, shuffle_partitions
 from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
-# With 24 numbers per bucket, the parameters of a pass stay below 400 MB.
+# With 24 numbers per bucket, the parameters of a pass take at most about 400 MB.
 MAX_FEATURES = 1 << 21
 _PIECE = 1 << 15
 

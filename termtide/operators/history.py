@@ -12,7 +12,7 @@ from termtide.operators.model import name_buckets, score
 from termtide.operators.weighting import document_frequencies, hash_documents, term_counts
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import top_k, with_running_max
-from termtide.scaling.partitions import fan_out
+from termtide.scaling.partitions import fan_out, keys_only
 from termtide.scaling.scratch import materialize
 from termtide.settings import LATEST_MODEL, ModelSettings
 
@@ -36,7 +36,7 @@ def _window_members(documents: DataFrame, size: int, more_batches: DataFrame | N
                 step += 1
             yield pd.DataFrame(states, columns=["batch_id", "step", "n_docs", "doc_ids"])
 
-    keys = documents.select("batch_id", "doc_id")
+    keys = keys_only(documents, "batch_id", "doc_id")
     facts = top_k(keys, size, ["batch_id"], [F.desc("doc_id")]).unionByName(
         keys.groupBy("batch_id").count(), allowMissingColumns=True
     )

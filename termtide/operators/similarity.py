@@ -80,7 +80,7 @@ def _compare_blocks(tile: pa.Table, low: int, high: int, k: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def similar_accounts(models: DataFrame, k: int, block_accounts: int = 400) -> DataFrame:
+def similar_accounts(models: DataFrame, k: int, block_accounts: int = 2_000) -> DataFrame:
     """Each account's ``k`` closest others by the cosine of their models, if it is above zero."""
     vectors = materialize(
         models.where("score > 0")
@@ -92,7 +92,11 @@ def similar_accounts(models: DataFrame, k: int, block_accounts: int = 400) -> Da
         )
     )
     n_accounts, n_entries = vectors.agg(F.count("*"), F.sum(F.size("entries"))).first()
-    n_blocks = math.ceil(max(1, n_accounts / block_accounts, (n_entries or 0) / _BLOCK_ENTRIES))
+    n_tasks = shuffle_partitions(models.sparkSession)
+    # A model is copied once per block, so take as few as fit in memory and keep the tasks busy.
+    n_blocks = math.ceil(
+        max(math.sqrt(n_tasks), n_accounts / block_accounts, (n_entries or 0) / _BLOCK_ENTRIES)
+    )
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, key[0].as_py(), key[1].as_py(), k)
@@ -102,7 +106,7 @@ def similar_accounts(models: DataFrame, k: int, block_accounts: int = 400) -> Da
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         # An explicit number keeps Spark from merging these small but slow tasks.
-        .repartition(shuffle_partitions(models.sparkSession), "low", "high")
+        .repartition(n_tasks, "low", "high")
         .groupBy("low", "high")
         .applyInArrow(compare, _PARTNERS)
     )

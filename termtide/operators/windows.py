@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import with_position
-from termtide.scaling.partitions import fan_out
+from termtide.scaling.partitions import fan_out, keys_only
 from termtide.settings import DEFAULT_MODEL, WINDOW_SIZE, ModelSettings
 
-# A small window is the best of each task's best keys. These two bound how many get merged.
+# Up to this size a window is the best of each task's best keys; beyond it, all keys are numbered.
 _SMALL_WINDOW = 2_000
-_MAX_TASKS = 10_000
 
 
 def in_window(side: str, size: Column | int) -> Column:
@@ -27,11 +26,10 @@ def corpus_window(
     The window's edge is found from that column alone. It then filters the scan, so that no text
     is sorted and row groups outside the window are not read.
     """
-    key, keys = F.col(order_by), documents.select(order_by)
+    key, keys = F.col(order_by), keys_only(documents, order_by)
     first = settings.window_side == "first"
     if settings.window_size <= _SMALL_WINDOW:
-        ordered = keys.coalesce(_MAX_TASKS).orderBy(key, ascending=first)
-        inside = ordered.limit(settings.window_size)
+        inside = keys.orderBy(key, ascending=first).limit(settings.window_size)
     else:
         placed = with_position(keys, [order_by])
         inside = placed.where(in_window(settings.window_side, settings.window_size))

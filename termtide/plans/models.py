@@ -1,4 +1,4 @@
-"""Queries that build, save and judge the relevance model of the whole corpus."""
+"""Queries that build, save and assess the relevance model of the whole corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _MIN_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 4 << 20
+_MAX_KEY_TASKS = 10_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,6 +22,11 @@ def salt(rows: DataFrame, n_salts: Column) -> Column:
     return F.pmod(F.xxhash64(*exact), n_salts)
 
 
+def keys_only(rows: DataFrame, *keys: str) -> DataFrame:
+    """Key columns in a bounded number of tasks, so that all tasks' best keys are few to merge."""
+    return rows.select(*keys).coalesce(_MAX_KEY_TASKS)
+
+
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the idle cores, ahead of costly work per row.
 

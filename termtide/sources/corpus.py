@@ -40,7 +40,7 @@ def _mail_counts(written: DataFrame) -> Note:
 class Corpus:
     """A corpus that is created by its first append and never rewritten.
 
-    The unique string ``position`` orders the documents. It starts with a section number, and every
+    The unique string ``position`` orders the documents. It starts with a section number, and an
     append opens a new section, so appending needs no sort and no look at earlier rows.
     """
 

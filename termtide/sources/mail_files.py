@@ -22,6 +22,8 @@ def read_eml_folder(
     Files named ``<account_id>_<batch_id>_<msg_id>.eml`` give these ids. Any other file belongs to
     account 0 and batch 0, and the hash of its name is its ``msg_id``. ``received_at`` is the
     modification time. A missing folder is an error. The files are only read.
+
+    Spark skips files whose names start with ``_`` or ``.``, and fails on names with a colon.
     """
     path = f"{export_dir}/{folder}"
     if not notes.exists(spark, path):

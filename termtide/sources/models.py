@@ -51,6 +51,11 @@ def load_model(spark: SparkSession, path: str) -> Saved:
     return load(spark, path, "scores")
 
 
+def save_report(spark: SparkSession, path: str, report: Note) -> None:
+    """Put a report beside the model that was just saved at ``path``; it is replaced with it."""
+    notes.write_note(spark, f"{path}/scores/_report.json", report)
+
+
 def save_idf(idf: DataFrame, path: str, settings: ModelSettings, n_docs: int) -> Saved:
     """Replace the IDF weights at ``path``. ``n_docs`` is what unseen buckets are weighted by."""
     return save(idf, path, "idf", settings, n_docs=n_docs)
@@ -83,10 +88,8 @@ def load_account_models(spark: SparkSession, path: str, account_id: int | None =
     note = table.ledger.last()
     if not note:
         raise FileNotFoundError(f"no account models at {path}")
-    only = None
-    if account_id is not None:
-        only = spark.sql("SELECT CAST(? AS bigint) AS account_id", [account_id])
-    return Saved(table.read(only), ModelSettings(**note["settings"]), note)
+    rows = table.read() if account_id is None else table.read_key(account_id)
+    return Saved(rows, ModelSettings(**note["settings"]), note)
 
 
 def require_settings(note: Note, settings: ModelSettings) -> None:

@@ -62,5 +62,6 @@ def stream_as(
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write rows to ``folder/name`` in place of an earlier result; return them as read back."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.scaling.joins import lookup_join
@@ -34,8 +34,12 @@ class KeyedTable:
         cores = spark.sparkContext.defaultParallelism
         fitting = min(max(cores, _MIN_SHARDS), _MAX_SHARDS)
         self._n_shards = self.ledger.last().get("n_shards", fitting)
+        self._shard_per_key = shard_per_key
+        self._shard = self._shard_of(F.col(key))
+
+    def _shard_of(self, key: Column) -> Column:
         hashed = F.pmod(F.xxhash64(key), F.lit(self._n_shards))
-        self._shard = (F.col(key) if shard_per_key else hashed).cast("string")
+        return (key if self._shard_per_key else hashed).cast("string")
 
     def _scan(self, *names: str) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in names]
@@ -67,6 +71,13 @@ class KeyedTable:
             return self._stored().drop("shard")
         return self._in_shards(self._locate(keys), "left_semi")
 
+    def read_key(self, value: object) -> DataFrame:
+        """The rows of one key. Shards are sorted by key, so most of its shard is skipped too."""
+        stored = self._stored()
+        key = F.lit(value).cast(stored.schema[self.key].dataType)
+        in_shard = stored.where(F.col("shard") == self._shard_of(key)).drop("shard")
+        return in_shard.where(F.col(self.key) == key)
+
     def overwrite(self, rows: DataFrame, note: Note) -> None:
         """Replace the whole table."""
         self._write(self._sharded(rows).hint("rebalance", "shard"), "static")

@@ -39,6 +39,7 @@ def test_import_update_lookup_and_export(run, tmp_path):
     report = json.loads(run("update @mail @corpus @model"))
     counts = dict(n_appended=2, n_fully_filtered=1, chars_appended=12, n_docs=3, n_entries=4)
     assert report.items() >= counts.items()
+    assert json.loads((tmp_path / "model/scores/_report.json").read_text()).items() < report.items()
     probes = [report[f"score_{name}"] for name in ("spark", "the", "absent")]
     assert probes == pytest.approx([math.log(2), 2 * math.log(4 / 3), 0])
     scores = json.loads(run("lookup @model spark Spark"))

@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from pyspark.ml.feature import IDF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from termtide import ModelSettings
@@ -14,6 +16,7 @@ from termtide.operators.scoring import score_terms
 from termtide.operators.similarity import similar_accounts
 from termtide.operators.windows import corpus_window
 from termtide.plans import accounts, accounts_sql
+from termtide.plans.models import relevance_model_from_bodies
 from termtide.settings import DEFAULT_MODEL
 from termtide.sources import models
 from tests import plain
@@ -62,6 +65,22 @@ def test_term_frequencies_equal_those_of_mllib_with_its_native_hash(spark, odd_d
     assert_rows(weighting.term_frequencies(hashed).select("doc_id", "bucket", "tf"), expected)
 
 
+def test_idf_equals_that_of_mllib(spark, odd_dir):
+    texts, width = plain.texts(plain.corpus(odd_dir)), 1000
+    vectors = [(Vectors.sparse(width, plain.counts(text, width)),) for text in texts]
+    fitted = IDF(inputCol="tf", outputCol="tfidf").fit(spark.createDataFrame(vectors, ["tf"]))
+    weights = enumerate(zip(fitted.docFreq, fitted.idf))
+    expected = [(bucket, df, len(texts), idf) for bucket, (df, idf) in weights if df]
+    assert_rows(weighting.fit_idf(corpus_of(spark, texts), ModelSettings(width)), expected)
+
+
+def test_known_model_of_the_supplied_texts(spark, supplied_dir):
+    model = scores(relevance_model_from_bodies(spark, supplied_dir))
+    assert len(model) == 36_151
+    assert sum(round(score, 6) for score in model.values()) == pytest.approx(554687.454, abs=1e-3)
+    assert model[THE] == pytest.approx(3572.629839, abs=1e-6)
+
+
 def test_scores_do_not_depend_on_partitioning(spark, odd_dir):
     documents = corpus_of(spark, plain.texts(plain.corpus(odd_dir)))
     together, apart = documents.coalesce(1), documents.repartition(13)

@@ -72,7 +72,7 @@ def test_a_rebuild_with_other_settings_starts_afresh(corpus, tmp_path):
     assert_rows(saved.rows.select("bucket", "score"), plain.model(OLD, 1, True, 50).items())
 
 
-@pytest.mark.parametrize("note", [1, 2, 3, 4, 5, 6])
+@pytest.mark.parametrize("note", [1, 2, 3, 4, 5, 6, 7])
 def test_cycles_resume_wherever_they_were_stopped(spark, corpus, tmp_path, note):
     messages = mail_of(spark, [part("new spark")], 1).union(mail_of(spark, [part("> all")], 2))
     with stopped_at_note(note):

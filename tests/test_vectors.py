@@ -1,6 +1,10 @@
 """Sparse vectors: adding, checking, packing."""
 
+from functools import reduce
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from termtide.jobs import quarantine
@@ -42,6 +46,15 @@ def test_unequal_sizes_are_marked_or_fail_in_strict_mode(spark):
         added(spark, a, b, strict=True)
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(st.tuples(*[st.dictionaries(st.integers(0, 7), st.floats(-9, 9), min_size=2)] * 3))
+def test_adding_one_by_one_equals_summing_all(spark, weights):
+    values = [(8, sorted(each), [each[index] for index in sorted(each)]) for each in weights]
+    total = reduce(lambda a, b: tuple(added(spark, a, b).vec), values)
+    summed = vectors.sum_vectors(table_of(spark, values), ["account_id"])
+    assert_rows(summed.select("idx", "total"), zip(*total[1:]))
+
+
 def test_packing_restores_what_was_unpacked(spark):
     stored = [vector for vector in GOOD_VECTORS if vector[1]]
     entries = vectors.unpack_vectors(table_of(spark, stored)).repartition(5)
