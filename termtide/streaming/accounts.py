@@ -16,9 +16,9 @@ from termtide.settings import LATEST_MODEL, REFRESH_INTERVAL, ModelSettings
 from termtide.sources.models import account_model_table, require_settings
 from termtide.sources.notes import Note
 from termtide.sources.upserts import KeyedTable
-from termtide.streaming.triggers import for_each_trigger
+from termtide.streaming.triggers import for_each_trigger, require_same_stream
 
-_WINDOWS = "account_id bigint, doc_id bigint, buckets array<int>"
+_WINDOWS = "account_id bigint, doc_id bigint, buckets array<int>, window_size int"
 # The row without a bucket counts all documents of the account.
 _FREQUENCIES = "account_id bigint, bucket int, df bigint"
 
@@ -62,20 +62,22 @@ def maintain_account_models(
 
     def update(rows: DataFrame, trigger: Note) -> None:
         spark = rows.sparkSession
-        windows = KeyedTable(spark, f"{path}/windows", f"{_WINDOWS}, window_size int", "account_id")
+        windows = KeyedTable(spark, f"{path}/windows", _WINDOWS, "account_id")
         frequencies = KeyedTable(spark, f"{path}/frequencies", _FREQUENCIES, "account_id")
+        require_same_stream(windows.ledger, trigger)
         hashed = materialize(hash_documents(fan_out(rows), settings))
+        changed = materialize(hashed.select("account_id").distinct())
 
         def slide(stored: DataFrame) -> DataFrame:
             candidates = hashed.unionByName(stored.drop("window_size"))
             placed = account_windows(candidates, accounts, settings.window_size)
             return placed.where(f"in_{settings.window_side}")
 
-        windows.update(hashed, slide, trigger)
-        frequencies.update(hashed, lambda stored: _add_frequencies(stored, hashed), trigger)
+        windows.update(changed, slide, trigger)
+        frequencies.update(changed, lambda stored: _add_frequencies(stored, hashed), trigger)
         account_model_table(spark, path).update(
-            hashed,
-            lambda _: _models(windows.read(hashed), frequencies.read(hashed)),
+            changed,
+            lambda _: _models(windows.read(changed), frequencies.read(changed)),
             {**trigger, "settings": asdict(settings)},
         )
 

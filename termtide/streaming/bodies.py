@@ -13,7 +13,7 @@ from termtide.sources.appends import AppendTable
 from termtide.sources.models import load_idf, load_model
 from termtide.sources.notes import Note
 from termtide.sources.upserts import KeyedTable
-from termtide.streaming.triggers import for_each_trigger
+from termtide.streaming.triggers import for_each_trigger, require_same_stream
 
 _DAY_MICROS = 86_400_000_000
 
@@ -39,6 +39,7 @@ def score_bodies(
 
     def score(rows: DataFrame, trigger: Note) -> None:
         table = score_table(rows.sparkSession, path)
+        require_same_stream(table.ledger, trigger)
         if table.ledger.last() != trigger:
             hashed = hash_bodies(fan_out(rows), settings, rules)
             scored = score_texts(hashed, model, settings.num_features, ["body_id"])
@@ -81,7 +82,9 @@ def maintain_daily_models(
             weighted = apply_idf(totals, idf, saved.facts["n_docs"], settings.num_features)
             return weighted.withColumnRenamed("tfidf", "score")
 
-        daily_model_table(rows.sparkSession, path).update(rows, merge, trigger)
+        table = daily_model_table(rows.sparkSession, path)
+        require_same_stream(table.ledger, trigger)
+        table.update(rows, merge, trigger)
 
     # Counting days from the epoch does not depend on the session's time zone, as a cast would.
     micros = F.unix_micros("received_at")

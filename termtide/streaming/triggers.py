@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from termtide.sources.notes import Note
+from termtide.sources.notes import Ledger, Note
 
 
 def writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -31,3 +31,13 @@ def for_each_trigger(
         handle(rows, {"stream": stream_id, "trigger": number})
 
     return writer(stream, checkpoint, interval).foreachBatch(run).start()
+
+
+def require_same_stream(ledger: Ledger, trigger: Note) -> None:
+    """Refuse to add to a table that another stream filled.
+
+    A stream that lost its checkpoint reads its source from the start, and would count it twice.
+    """
+    last = ledger.last()
+    if last and last.get("stream") != trigger["stream"]:
+        raise ValueError(f"{ledger.path} belongs to another checkpoint; choose a new output path")

@@ -154,3 +154,14 @@ def test_each_body_is_scored_once_at_the_saved_width(spark, tmp_path, written):
         feed.drain()
     feed.drain()
     assert_rows(bodies.score_table(spark, path).read(), [(1, 2, math.log(1.5) / 2), (2, 0, 0.0)])
+
+
+def test_a_table_of_another_checkpoint_is_not_added_to(spark, tmp_path):
+    path = str(tmp_path)
+    build_model(corpus_of(spark, OLD), path)
+    table = bodies.score_table(spark, path)
+    table.append(spark.range(1).toDF("body_id"), {"stream": "an earlier one", "trigger": 0})
+    start = partial(bodies.score_bodies, model_path=path, path=path, interval=None)
+    with pytest.raises(Exception, match="belongs to another checkpoint"):
+        Feed(spark, tmp_path, "mail_bodies", start).deliver((0, 1, None, "spark")).drain()
+    assert table.read().count() == 1
