@@ -60,10 +60,10 @@ class Corpus:
         """The documents of all appends from number ``since`` on."""
         return self._table.read(since)
 
-    def message_ids(self) -> DataFrame:
-        """The ``msg_id`` of all appended mail. What was imported before any mail is not read."""
-        since = self.state().get("first_mail_append", self.n_appends())
-        return self.read(since).select("msg_id").dropna()
+    def message_ids(self, since: int = 0) -> DataFrame:
+        """The ``msg_id`` of the mail in ``read(since)``. Imports before any mail are not read."""
+        first = self.state().get("first_mail_append", self.n_appends())
+        return self.read(max(since, first)).select("msg_id").dropna()
 
     def opens_section(self, append: int) -> bool:
         """Whether the documents from that append on all come after those before it."""

@@ -15,15 +15,28 @@ from termtide.settings import (
     CleaningRules,
     ModelSettings,
 )
+from termtide.sources.appends import AppendTable
 from termtide.sources.corpus import Corpus
 from termtide.sources.notes import Note
 from termtide.streaming.triggers import for_each_trigger
 
+_APPENDS_PER_BUNDLE = 100
+
+
+def _stored_ids(corpus: Corpus) -> DataFrame:
+    """The ids of all appended mail. Every so often they are bundled, so few folders are opened."""
+    bundles = AppendTable(corpus.spark, f"{corpus.path}/message_ids", "msg_id bigint")
+    bundled, n_appends = bundles.ledger.last().get("n_appends", 0), corpus.n_appends()
+    if n_appends - bundled < _APPENDS_PER_BUNDLE:
+        return bundles.read().union(corpus.message_ids(bundled))
+    bundles.append(corpus.message_ids(bundled).hint("rebalance"), {"n_appends": n_appends})
+    return bundles.read()
+
 
 def _not_stored(arrived: DataFrame, corpus: Corpus) -> DataFrame:
     """The messages that the corpus lacks. Its ids are scanned, but not shuffled."""
     ids, n_arrived = arrived.select("msg_id"), arrived.count()
-    known = lookup_join(corpus.message_ids(), ids, ["msg_id"], "left_semi", at_most=n_arrived)
+    known = lookup_join(_stored_ids(corpus), ids, ["msg_id"], "left_semi", at_most=n_arrived)
     return lookup_join(arrived, known.distinct(), ["msg_id"], "left_anti", at_most=n_arrived)
 
 

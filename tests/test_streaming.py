@@ -70,6 +70,19 @@ def test_refresh_takes_each_message_once_and_in_corpus_order(spark, tmp_path, no
     assert load_model(spark, model_path).rows.inputFiles() == model.inputFiles()
 
 
+def test_refresh_knows_messages_whose_ids_were_bundled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "_APPENDS_PER_BUNDLE", 2)
+    path = str(tmp_path)
+    start = partial(refresh.refresh_model, corpus_path=path, model_path=path, interval=None)
+    feed = Feed(spark, tmp_path, "mail_messages", start)
+    for batch_id in range(1, 5):
+        feed.deliver(*[fetch(msg_id, batch_id, part("text")) for msg_id in range(batch_id)])
+    feed.drain()
+    assert (tmp_path / "message_ids/append=0").exists()
+    stored = Corpus(spark, path).read().select("msg_id", "batch_id")
+    assert_rows(stored, [(msg_id, msg_id + 1) for msg_id in range(4)])
+
+
 def test_refresh_keeps_running_at_an_interval(spark, tmp_path):
     feed = Feed(spark, tmp_path, "mail_messages", None).deliver(fetch(1, 1, part("one")))
     stream = stream_as(spark, feed.path, feed.table)
