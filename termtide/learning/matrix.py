@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termtide.operators.counting import with_counts
 from termtide.operators.weighting import document_frequencies, hash_documents, with_idf
-from termtide.scaling.partitions import fan_out, shuffle_partitions
+from termtide.scaling.partitions import fan_out, task_slots
 from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
@@ -145,8 +145,7 @@ class DocumentMatrix:
         self, add: Callable[[Block, Any, np.ndarray], None], parameters: Any, shape: tuple[int, int]
     ) -> np.ndarray:
         """One pass over the corpus, in which ``add`` adds each block's share to an array."""
-        context = self.spark.sparkContext
-        shared = context.broadcast(parameters)
+        shared = self.spark.sparkContext.broadcast(parameters)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             share = np.zeros(shape)
@@ -156,8 +155,7 @@ class DocumentMatrix:
                 yield _piece_row(start, share.ravel()[start : start + _PIECE])
 
         schema = "start bigint, numbers binary"
-        n_tasks = max(context.defaultParallelism, shuffle_partitions(self.spark))
-        shares = self._blocks.coalesce(n_tasks).mapInArrow(run, schema)
+        shares = self._blocks.coalesce(task_slots(self.spark)).mapInArrow(run, schema)
         pieces = shares.repartition("start").mapInArrow(_add_pieces, schema).toArrow()
         shared.destroy()
         numbers = b"".join(pieces.sort_by("start")["numbers"].to_pylist())

@@ -13,6 +13,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Enough tasks to fill the cluster, even if it has not been given all its executors yet."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def salt(rows: DataFrame, n_salts: Column) -> Column:
     """A number below ``n_salts`` that a row gets again when a lost task is run anew.
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.operators.mail import in_folder
+from termtide.scaling.partitions import task_slots
 from termtide.settings import MAIL_FOLDER
 from termtide.sources import notes, tables
 
 # <account_id>_<batch_id>_<msg_id>.eml
 _NUMBERED_NAME = r"^(-?\d+)_(-?\d+)_(-?\d+)\.eml$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TASKS_PER_SLOT = 4
 
 
 def read_eml_folder(
@@ -42,7 +44,9 @@ def read_eml_folder(
     account_id, batch_id, msg_id = (
         F.regexp_extract(name, _NUMBERED_NAME, group).try_cast("long") for group in (1, 2, 3)
     )
-    return files.where(is_direct).select(
+    # Spark gives a task only some 30 small files, and each task would write a file of its own.
+    direct = files.where(is_direct).coalesce(_TASKS_PER_SLOT * task_slots(spark))
+    return direct.select(
         F.coalesce(msg_id, F.xxhash64(name)).alias("msg_id"),
         F.zeroifnull(account_id).alias("account_id"),
         F.lit(folder).alias("folder"),

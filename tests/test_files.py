@@ -7,6 +7,7 @@ import pytest
 from termtide import ModelSettings
 from termtide.jobs.build import build_model_from_files
 from termtide.jobs.quarantine import migrate_framed_files
+from termtide.scaling.partitions import task_slots
 from termtide.sources import text_files
 from termtide.sources.framed_files import read_framed_files
 from termtide.sources.mail_files import read_eml_folder
@@ -30,6 +31,14 @@ def test_files_and_folders_may_have_any_name(spark, tmp_path):
     assert {(row.account_id, row.batch_id) for row in messages} == {(0, 0)}
 
 
+def test_many_small_mail_files_share_few_tasks(spark, tmp_path):
+    n_files = 10 * task_slots(spark)
+    write_files(tmp_path, {f"Inbox/test/{n}.eml": b"x" for n in range(n_files)})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        messages = read_eml_folder(spark, str(tmp_path))
+        assert messages.rdd.getNumPartitions() < messages.count() == n_files
+
+
 def test_a_missing_mail_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_eml_folder(spark, str(tmp_path))

@@ -67,7 +67,7 @@ def test_term_frequencies_equal_those_of_mllib_with_its_native_hash(spark, odd_d
 
 def test_idf_equals_that_of_mllib(spark, odd_dir):
     texts, width = plain.texts(plain.corpus(odd_dir)), 1000
-    vectors = [(Vectors.sparse(width, plain.counts(text, width)),) for text in texts]
+    vectors = [(Vectors.sparse(width, dict(plain.counts(text, width))),) for text in texts]
     fitted = IDF(inputCol="tf", outputCol="tfidf").fit(spark.createDataFrame(vectors, ["tf"]))
     weights = enumerate(zip(fitted.docFreq, fitted.idf))
     expected = [(bucket, df, len(texts), idf) for bucket, (df, idf) in weights if df]
