@@ -27,7 +27,7 @@ def _cuts(keys: DataFrame) -> list[str]:
     return [row[0] for row in ordered.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]
 
 
-def _with_block(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+def with_block(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame:
     """Add ``_block``, by a binary search of the cuts with one projection per halving.
 
     It depends on the row's key alone, so every scan and every retried task agrees on it.
@@ -50,7 +50,7 @@ def _scan(
     group_by: Sequence[str],
 ) -> DataFrame:
     """Add the aggregate over earlier blocks, over the block so far, and over the whole group."""
-    blocked = _with_block(rows, [*group_by, *order_by])
+    blocked = with_block(rows, [*group_by, *order_by])
     block_key = [*group_by, "_block"]
     blocks = Window.partitionBy(*group_by).orderBy("_block")
     over_blocks = aggregate(F.col("_part"))
