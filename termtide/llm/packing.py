@@ -46,6 +46,22 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
+def pack_pool(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """``sum_of_squares``, repeated on the contents of the bins that it leaves open.
+
+    The rule keeps gaps in stock for items to come. At the end none come, so the open bins are
+    emptied and packed again for as long as that saves bins or fills more of them.
+    """
+    bins, offsets = sum_of_squares(lengths, capacity)
+    n_loose = len(lengths)
+    while 0 < len(loose := np.flatnonzero(np.bincount(bins, lengths)[bins] < capacity)) < n_loose:
+        new_bins, new_offsets = sum_of_squares(lengths[loose], capacity)
+        emptied, n_loose = np.unique(bins[loose]), len(loose)
+        if new_bins.max() < len(emptied):
+            bins[loose], offsets[loose] = emptied[new_bins], new_offsets
+    return bins, offsets
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -94,7 +110,7 @@ def pack_documents(
 
     def pack(pool: pa.RecordBatch) -> Columns:
         pool = pool.sort_by([("length", "descending"), *((name, "ascending") for name in names)])
-        bins, offsets = sum_of_squares(pool["length"].to_numpy(), capacity)
+        bins, offsets = pack_pool(pool["length"].to_numpy(), capacity)
         return *pool.select(names).columns, bins * n_pools + pool["pool"].to_numpy(), offsets
 
     schema = f"{_PIECES}, ids_crc32 bigint, sequence_id bigint, offset bigint"
