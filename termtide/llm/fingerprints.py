@@ -8,12 +8,12 @@ A fingerprint holds one hash per order. All orders come from one sort: the numbe
 hashed onto a circle, and each order starts at another point of it.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtide.functions.arrays import bind
 from termtide.llm.tasks import document_texts
 
 # A symbol is a word, a 16-character part of a longer one, or one Japanese or Chinese character.
@@ -42,11 +42,6 @@ class OrderMinHash:
 DEFAULT_SKETCH = OrderMinHash()
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once; Spark would repeat it inside each lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _places(values: Column) -> Column:
     return F.sequence(F.lit(0), F.size(values) - 1)
 
@@ -79,7 +74,7 @@ def _numbered(grouped: Column) -> Column:
     )
     return F.zip_with(
         grouped,
-        _let(firsts, count_up),
+        bind(firsts, count_up),
         lambda entry, n: _with_place(F.xxhash64(kmer(entry), n), entry.bitwiseAND(_PLACE_MASK)),
     )
 
@@ -102,7 +97,7 @@ def _tuple_hashes(kmers: Column, circle: Column, sketch: OrderMinHash) -> Column
         in_order = F.transform(F.array_sort(places), lambda place: kmers[place.cast("int")])
         return F.hash(in_order)
 
-    return _let(
+    return bind(
         F.transform(bits, lambda bit: F.pow(2, bit).cast("int")),
         lambda strides: F.transform(F.transform(points, lambda p: n_before(p, strides)), tuple_hash),
     )
@@ -113,11 +108,11 @@ def fingerprint(text: Column, sketch: OrderMinHash = DEFAULT_SKETCH) -> Column:
 
     def of_kmers(kmers: Column) -> Column:
         grouped = F.sort_array(F.transform(kmers, _with_place))
-        circle = F.sort_array(_let(grouped, _numbered))
-        return _let(circle, lambda bound: _tuple_hashes(kmers, bound, sketch))
+        circle = F.sort_array(bind(grouped, _numbered))
+        return bind(circle, lambda bound: _tuple_hashes(kmers, bound, sketch))
 
     symbols = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SYMBOL), 0)
-    return _let(_let(symbols, lambda bound: _kmers(bound, sketch.k)), of_kmers)
+    return bind(bind(symbols, lambda bound: _kmers(bound, sketch.k)), of_kmers)
 
 
 def likeness(first: Column, second: Column) -> Column:
