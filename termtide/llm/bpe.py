@@ -1,7 +1,9 @@
 """The ids of a ``tokenizers`` vocabulary, with the library called once per distinct word."""
 
+import re
 import string
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +24,8 @@ _VISIBLE = byte_class(bytes(range(0x21, 0x7F)))
 _VISIBLE_PAIR = byte_class(bytes(range(0xC3, 0xE0)))
 _VISIBLE_TRIPLE = byte_class(bytes([0xE0, *range(0xE4, 0xF0)]))
 
-_WORDS_PER_CALL = 256
+# The Latin, Greek and Cyrillic letters.
+_ALPHABETS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _PROBE = "It's a test, of  the e.g. cuts.\n\n  So: x=f(y);\nwe'll été 中文 12 345!? a_b \n"
 
 
@@ -42,17 +45,42 @@ class WordEncoder:
         added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.marks = byte_class("".join(set(string.punctuation) - set(added)).encode())
         self.cuts_words = not set(added) & set(" \n")
-        by_words = self.encode(pa.array([_PROBE])).values
-        self.cuts_words &= np.array_equal(by_words, self._encode_each([_PROBE]).values)
+        self.spelling = self._letter_spelling()
+        letters = "".join(map(chr, self.spelling)).strip()
+        self.is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        self.cuts_words &= self.encode(pa.array([_PROBE])).values.tolist() == self._whole(_PROBE)
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _prepared(self, text: str) -> list[str]:
+        """The parts of a text as they reach the BPE model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """How letters and a leading blank reach the model, if a plain word is spelt one by one."""
+        spelling = {
+            ord(word[0]): parts[0][:-1]
+            for word in (f"{character}a" for character in f" {_ALPHABETS}")
+            if len(parts := self._prepared(word)) == 1
+        }
+        word = "".join(map(chr, spelling))
+        holds = all(self._prepared(w) == [w.translate(spelling)] for w in (word, word[:0:-1]))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        spells_added = any(set(token.content) <= set(word) for token in added)
+        return spelling if holds and word.startswith(" ") and not spells_added else {}
 
     def _encode_each(self, words: list[str]) -> Ragged:
-        ids, lengths = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            part = words[start : start + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(part)))
-        return Ragged(np.array(ids, TOKEN_ID), offsets_of(np.concatenate(lengths)))
+        """Plain words go straight to the library's model, which takes a third of the time."""
+        merge, spelling = self.tokenizer.model.tokenize, self.spelling
+        rows = [
+            [t.id for t in merge(word.translate(spelling))] if plain else self._whole(word)
+            for word, plain in zip(words, map(self.is_plain, words))
+        ]
+        ids = np.fromiter(chain.from_iterable(rows), TOKEN_ID)
+        return Ragged(ids, offsets_of(list(map(len, rows))))
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data), bool)
