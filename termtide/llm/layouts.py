@@ -28,13 +28,15 @@ _PARTS = {
     "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination pager toc skip"),
     "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot"),
     "sidebar": ("aside", "sidebar side widget aside rail complementary popular trending"),
-    "related": ("aside", "related recommended more teaser share social sharing tags links"),
+    "related": ("aside", "related recommended more share social sharing tags links"),
+    "teaser": ("article", "teaser card item preview excerpt"),
     "notice": ("dialog", "cookie consent notice alert gdpr popup modal overlay disclaimer cookies"),
     "advert": ("div", "ad ads advert advertisement sponsor sponsored promo ad-slot adsbygoogle"),
     "form": ("form", "newsletter subscribe signup search login form"),
     "comments": ("section", "comments discussion responses replies comment-list disqus feedback"),
     "comment": ("article", "comment reply comment-body comment-content review"),
 }
+_RARELY_TAGGED = ("notice", "comment", "teaser")
 _WORD = re.compile(r"\S{1,30}")
 _FILLER = "The quick brown fox jumps over the lazy dog.".split()
 
@@ -44,7 +46,7 @@ class _Layout:
 
     def __init__(self, words: Sequence[str], seed: int) -> None:
         self.words, self.random = words or _FILLER, Random(seed)
-        self.semantic, self.named = self.chance(0.5), self.chance(0.75)
+        self.semantic, self.named = self.random.choice((0, 0, 0.5, 1, 1)), self.chance(0.7)
         self.busy = self.random.choice((0.15, 0.4, 0.7))
         self.paragraph_tag = "p" if self.chance(0.85) else "div"
 
@@ -65,10 +67,12 @@ class _Layout:
 
     def part(self, kind: str, inner: str, content: bool = False) -> str:
         tag, names = _PARTS[kind]
-        if not self.semantic and kind != "form" or kind in ("notice", "comment") and self.chance(0.7):
+        if kind != "form" and not self.chance(self.semantic / (3 if kind in _RARELY_TAGGED else 1)):
             tag = "div"
         telling = self.named and (tag in ("div", "section") or self.chance(0.4))
         name = self.random.choice(names.split()) if telling else ""
+        if telling and kind == "frame" and self.chance(0.15):
+            name += f" with-{self.random.choice(list(_PARTS))}"
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{content:d}">{inner}</{tag}>'
 
     def link(self, longest: int = 2) -> str:
@@ -111,9 +115,16 @@ class _Layout:
     def related(self) -> str:
         return self.part("related", self.caption() + self.links(10))
 
+    def teasers(self) -> str:
+        def teaser() -> str:
+            return self.part("teaser", f"<h3>{self.link(8)}</h3>{self.blurb(35)}")
+
+        return self.part("related", self.caption() + self.some(teaser, 1, 4))
+
     def sidebar(self) -> str:
-        extras = self.any_of(lambda: self.links(8), self.advert, self.form)
-        return self.part("sidebar", self.caption() + self.some(lambda: self.blurb(70), 1, 2) + extras)
+        about = self.caption() + self.some(lambda: self.blurb(70), 1, 2)
+        extras = self.any_of(lambda: self.links(8), self.advert, self.form, odds=0.7)
+        return self.part("sidebar", about + extras)
 
     def comments(self) -> str:
         def comment() -> str:
@@ -155,7 +166,7 @@ class _Layout:
         blocks = [self.block() for _ in range(self.random.choice((1, 1, 2, 3, 5, 8, 12)))]
         inserts = [self.related, self.form, self.stray]
         inserts += [self.advert, self.advert, self.notice] * self.named
-        inserts += [self.sidebar, self.menu] * (self.named or self.semantic)
+        inserts += [self.sidebar, self.menu] * (self.named or self.semantic == 1)
         for build in inserts:
             if self.chance(self.busy / 2):
                 blocks.insert(self.random.randint(0, len(blocks)), build())
@@ -165,15 +176,25 @@ class _Layout:
             blocks = [self.part("section", "".join(half), content=True) for half in halves]
         level = self.random.choices((1, 2, 0), (8, 1, 1))[0]
         title = f"<h{level}>{self.prose(1, 14)}</h{level}>" if level else ""
-        tail = [self.comments] * self.named + [self.footer] * (self.named or self.semantic)
-        inner = title + "".join(blocks) + self.any_of(*tail, odds=0.5)
-        return self.part("article", inner, content=True)
+        tail = [self.comments] * self.named + [self.footer] * (self.named or self.semantic == 1)
+        return title + "".join(blocks) + self.any_of(*tail, odds=0.5)
+
+    def table(self) -> str:
+        story = f'<td {LABEL_ATTRIBUTE}="1">{self.article()}</td>'
+        side = self.any_of(lambda: f"<td>{self.caption()}{self.blurb(40)}</td>", odds=2)
+        rows = [f"<td>{self.link()}</td>", f"<td>{self.links()}</td>{story}{side}"]
+        rows += [f"<td>{self.any_of(self.comments)}</td>", f"<td>{self.blurb(25)}</td>"]
+        return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
 
     def page(self) -> str:
-        middle = self.article() + self.any_of(self.comments, self.related, self.advert)
+        if self.chance(0.06):
+            return self.table()
+        after = self.any_of(self.comments, self.random.choice((self.related, self.teasers)))
+        middle = self.part("article", self.article(), content=True) + after + self.any_of(self.advert)
         if self.chance(self.busy):
             middle = self.part("main", self.any_of(self.menu, self.advert, odds=0.5) + middle)
-        middle = self.any_of(self.sidebar, odds=0.5) + middle + self.any_of(self.sidebar)
+        middle = self.any_of(self.sidebar, self.teasers, odds=0.4) + middle
+        middle += self.any_of(self.sidebar)
         while self.chance(self.busy * 0.7):
             middle = self.part("frame", middle)
         top = self.any_of(self.header, self.notice) + self.any_of(self.menu, self.advert, odds=2)
