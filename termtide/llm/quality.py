@@ -120,15 +120,18 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
 
 
 def _good_documents(weights: DataFrame, labels: DataFrame) -> int:
-    """The number of rows above the weight that best tells good labels from bad ones.
+    """The number of rows above the weight that best tells good rows from bad ones.
 
-    Log weights span some thousands at most, which bounds the histogram that is collected.
+    The labels are taken for a random sample. Only the bad ones are placed by weight, since the
+    target model flatters the documents it was counted on. Log weights span some thousands at most,
+    which bounds the histogram that is collected.
     """
     labelled = weights.where("n_tokens > 0").join(_verdicts(labels), "doc_id", "left")
-    lead = F.count_if("good") - F.count_if(~F.col("good"))
-    histogram = labelled.groupBy(F.floor("log_weight")).agg(F.count("*"), lead).collect()
-    _, n_above, lead_above = np.cumsum([(0, 0, 0), *sorted(histogram, reverse=True)], axis=0).T
-    return int(n_above[lead_above == lead_above.max()][-1])
+    counts = F.count("*"), F.count("good"), F.count_if(~F.col("good"))
+    histogram = sorted(labelled.groupBy(F.floor("log_weight")).agg(*counts).collect(), reverse=True)
+    _, n_above, n_labelled, n_bad = np.cumsum([(0, 0, 0, 0), *histogram], axis=0).T
+    good_less_bad = n_above - 2 * n_bad * (n_above[-1] / max(n_labelled[-1], 1))
+    return int(n_above[good_less_bad.argmax()])
 
 
 def resample_documents(
