@@ -8,17 +8,19 @@
 4. Each document is verified against a few bucket pivots. That joins large groups of near copies
    in linear work.
 5. Buckets that still span several components are compared in bounded tiles, across components
-   only. Pairs within the Hamming bound are verified.
+   only. Pairs within the Hamming bound are verified on the spot, and no pairs are emitted but
+   those that join two components.
 
 No link is lost: a linked pair shares a bucket, and is verified unless it is already connected.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.llm.arrays import Ragged, mix, run_offsets
@@ -38,11 +40,11 @@ from termtide.scaling.partitions import task_slots
 from termtide.scaling.scratch import materialize
 
 NEAR_DUPLICATE = Similarity()
-TILE_ROWS = 512
+TILE_ROWS = 2_048
 
 _PIVOTS_PER_DOCUMENT = 3
 _KEYS_PER_SCREEN = 1 << 20
-_TILE_BYTES = 4 << 20
+_TILE_SHINGLES = 1 << 20
 
 
 def _set_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,7 +109,8 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``key``, ``band`` and ``doc_id``, such that every linked pair shares a key.
 
-    Of buckets with the same members, one is kept.
+    Similar documents share hundreds of segments. So that they meet only a few times, segments are
+    merged into one bucket if their holder with the smallest hash is the same document.
     """
 
     def segment_keys(batch: pa.RecordBatch) -> Columns:
@@ -125,91 +128,82 @@ def _buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     rarest = sketches.agg(F.slice(by_count, "need", F.count("*").cast("int")).alias("key"))
     members = materialize(rarest).select(F.explode("key").alias("key"), "band", "doc_id")
 
-    identity = {"n": F.count("*"), "low": F.min("doc_id"), "all": F.bit_xor(F.xxhash64("doc_id"))}
-    buckets = members.distinct().groupBy("key").agg(*(c.alias(n) for n, c in identity.items()))
-    kept = buckets.where("n > 1").groupBy(*identity).agg(F.min("key").alias("key"))
-    return members.join(kept, "key", "left_semi")
+    anchors = members.groupBy("key").agg(F.min(F.xxhash64("doc_id", "band")).alias("anchor"))
+    merged = members.join(materialize(anchors), "key")
+    return merged.select(F.col("anchor").alias("key"), "band", "doc_id").distinct()
 
 
 def _pivot_pairs(buckets: DataFrame) -> DataFrame:
-    """Each document with the pivots of its largest buckets. Each bucket draws its own pivot."""
-    pivot = F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("pivot")
-    pivots = materialize(buckets.groupBy("key").agg(pivot, F.count("*").alias("n")))
-    offers = buckets.join(pivots, "key").where("doc_id != pivot")
-    best = top_k(offers, _PIVOTS_PER_DOCUMENT, ["doc_id"], [F.desc("n"), "key"])
+    """Each document with a few pivots, which each bucket draws by hash; large buckets go first."""
+    drawn = [F.min_by("doc_id", F.xxhash64("key", "doc_id", F.lit(n))) for n in range(3)]
+    pivots = buckets.groupBy("key").agg(F.array(drawn).alias("pivots"), F.count("*").alias("n"))
+    offers = buckets.join(materialize(pivots), "key").select(
+        "*", F.posexplode(F.array_except("pivots", F.array("doc_id"))).alias("draw", "pivot")
+    )
+    best = top_k(offers, _PIVOTS_PER_DOCUMENT, ["doc_id"], ["draw", F.desc("n"), "key"])
     return best.select(F.least("doc_id", "pivot"), F.greatest("doc_id", "pivot"))
 
 
-def _folded_sketches(sets: DataFrame) -> DataFrame:
-    def fold(batch: pa.RecordBatch) -> Columns:
-        shingles = Ragged.from_binary(batch["shingles"], np.uint64)
-        bits = list(map(folded, shingles.rows(), batch["band"].to_pylist()))
-        return batch["doc_id"], batch["band"], shingles.lengths(), bits
-
-    return map_slices(sets, fold, "doc_id bigint, band int, size bigint, bits binary", "shingles")
-
-
 def _tiles(buckets: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
     """The members of buckets that span components, dealt to tiles (``key``, ``row``, ``column``).
 
-    A bucket's largest component need not meet itself. So only the other members are ``probe``s;
-    they are split over the rows of a grid, and all members over its columns.
+    A bucket's largest component need not meet itself. So only the other members are a ``probe``;
+    they are split over the rows of a grid, and all members, as ``target``, over its columns.
     """
-    members = materialize(
-        buckets.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn(
-            "root", F.coalesce("root", "doc_id")
-        )
-    )
+    rooted = buckets.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    members = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
     sizes = members.groupBy("key", "root").count().groupBy("key")
-    mixed = sizes.agg(
-        F.sum("count").alias("n"), F.max(F.struct("count", "root")).alias("largest")
-    ).where("n > largest.count")
-    members = members.join(materialize(mixed), "key")
-
-    # Wide sketches get smaller tiles, so that a tile's size in bytes is bounded too.
-    side = F.least(F.lit(tile_rows), F.ceil(2 * _TILE_BYTES / F.pow(2, "band")))
-    n_rows, n_columns = F.ceil((F.col("n") - F.col("largest.count")) / side), F.ceil(F.col("n") / side)
-
-    def own(n: Column) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), n)
-
-    def every(n: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), n - 1))
+    totals = F.sum("count").alias("n"), F.max(F.struct("count", "root")).alias("largest")
+    members = members.join(materialize(sizes.agg(*totals).where("n > largest.count")), "key")
+
+    # Large sets get smaller tiles, so that a tile's size in bytes is bounded too.
+    side = F.least(F.lit(tile_rows), F.ceil(_TILE_SHINGLES / F.pow(2, "band")))
+    n_rows = F.ceil((F.col("n") - F.col("largest.count")) / side)
+    n_columns = F.ceil(F.col("n") / side)
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), n) for n in (n_rows, n_columns))
+    probes = F.col("root") != F.col("largest.root")
+    in_own_row = probes & (F.col("row") == own_row)
+    columns = F.when(in_own_row, F.sequence(F.lit(0), n_columns - 1)).otherwise(F.array(own_column))
+    return (
+        members.withColumn("row", F.explode(F.sequence(F.lit(0), n_rows - 1)))
+        .withColumn("column", F.explode(columns))
+        .withColumns({"probe": in_own_row, "target": F.col("column") == own_column})
+        .drop("n", "largest")
+    )
 
-    def dealt(rows: DataFrame, probe: bool, row: Column, column: Column) -> DataFrame:
-        place = F.lit(probe).alias("probe"), row.alias("row"), column.alias("column")
-        return rows.select("key", "band", "doc_id", "root", *place)
 
-    probes = dealt(members.where("root != largest.root"), True, own(n_rows), every(n_columns))
-    return probes.union(dealt(members, False, every(n_rows), own(n_columns)))
+def _links_in_tile(members: pa.StructArray, band: int, similarity: Similarity) -> Iterator[tuple]:
+    """Links that join components, found by verifying each probe's closest sketches first."""
+    *facts, shingles = members.flatten()
+    doc_ids, roots, probe, target = (np.array(column) for column in facts)
+    sets = list(Ragged.from_binary(shingles, np.uint64).rows())
+    sizes, bits = np.array(list(map(len, sets))), np.stack([folded(row, band) for row in sets])
+    for one in np.flatnonzero(probe):
+        others = np.flatnonzero(target & (roots != roots[one]))
+        bounds = similarity.max_difference(sizes[one], sizes[others])
+        excess = hamming(bits[one], bits[others]) - bounds
+        close = others[excess <= 0][np.argsort(excess[excess <= 0])]
+        while close.size:
+            other, close = close[0], close[1:]
+            if similarity.linked(sets[one], sets[other]):
+                yield doc_ids[one], doc_ids[other]
+                roots[roots == roots[one]] = roots[other]
+                close = close[roots[close] != roots[one]]
 
 
-def _close_pairs(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a probe and a member of another component that are within the Hamming bound."""
+def _tile_links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per tile, fewer links than it has members, which connect what all its links would."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            pairs = [_close_in_tile(tile.values, similarity) for tile in batch["members"]]
-            yield tuple(np.unique(np.sort(np.vstack(pairs), axis=1), axis=0).T)
-
-    wanted = sets.join(tiles.select("doc_id", "band").distinct(), "doc_id")
-    sketched = tiles.join(_folded_sketches(wanted), ["doc_id", "band"])
-    members = F.collect_list(F.struct("doc_id", "root", "size", "probe", "bits")).alias("members")
-    grouped = sketched.groupBy("key", "band", "row", "column").agg(members)
-    return map_tasks(grouped.select("members"), compare, "a bigint, b bigint")
+            held = zip(batch["members"], batch["band"].to_pylist())
+            found = (_links_in_tile(members.values, band, similarity) for members, band in held)
+            if links := set(chain.from_iterable(found)):
+                yield list(zip(*links))
 
-
-def _close_in_tile(members: pa.StructArray, similarity: Similarity) -> np.ndarray:
-    *numbers, bits = members.flatten()
-    doc_ids, roots, sizes, probe = (column.to_numpy(zero_copy_only=False) for column in numbers)
-    bits = Ragged.from_binary(bits, np.uint64).values.reshape(len(members), -1)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for one in np.flatnonzero(probe):
-        others = np.flatnonzero(~probe & (roots != roots[one]))
-        bounds = similarity.max_difference(sizes[one], sizes[others])
-        close = doc_ids[others[hamming(bits[one], bits[others]) <= bounds]]
-        pairs.append(np.column_stack([np.full(len(close), doc_ids[one]), close]))
-    return np.vstack(pairs)
+    members = F.collect_list(F.struct("doc_id", "root", "probe", "target", "shingles"))
+    grouped = tiles.join(sets, "doc_id").groupBy("key", "band", "row", "column")
+    return map_tasks(grouped.agg(members.alias("members")), compare, "a bigint, b bigint")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -227,8 +221,7 @@ def _linked_roots(sets: DataFrame, similarity: Similarity, tile_rows: int) -> Da
     """Edges that connect the same documents as all links between ``sets`` do."""
     buckets = materialize(_buckets(sets, similarity))
     roots = connected_components(_verified(_pivot_pairs(buckets), sets, similarity))
-    remaining = _close_pairs(materialize(_tiles(buckets, roots, tile_rows)), sets, similarity)
-    return roots.union(_verified(remaining, sets, similarity))
+    return roots.union(_tile_links(_tiles(buckets, roots, tile_rows), sets, similarity))
 
 
 def jaccard_components(

@@ -117,12 +117,12 @@ def _band(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(np.frexp(sizes)[1], _FIRST_BAND).astype(np.int64)
 
 
-def folded(shingles: np.ndarray, band: int) -> bytes:
+def folded(shingles: np.ndarray, band: int) -> np.ndarray:
     """A set's sketch folded to the width of a band."""
     width = _FOLDED_BITS_PER_SHINGLE << band
     bits = np.zeros(width, np.uint8)
     np.add.at(bits, (shingles % np.uint64(width)).view(np.int64), np.uint8(1))
-    return np.packbits(bits & 1).tobytes()
+    return np.packbits(bits & 1).view(np.uint64)
 
 
 def hamming(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
