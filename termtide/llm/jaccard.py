@@ -57,6 +57,25 @@ def _set_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_slices(texts, summarize, "doc_id bigint, n_shingles bigint, digest binary")
 
 
+def _packed(hashes: np.ndarray, n_groups: int, *columns: np.ndarray) -> Columns:
+    """Entries dealt to groups by hash, as one row of raw arrays per group."""
+    groups = ((hashes >> np.uint64(32)) % np.uint64(n_groups)).astype(np.min_scalar_type(n_groups))
+    order = np.argsort(groups, kind="stable")
+    offsets = run_offsets(groups[order])
+    return groups[order[offsets[:-1]]], *(Ragged(c[order], offsets).to_binary() for c in columns)
+
+
+def _unpacked(group: pa.RecordBatch, *kinds: type) -> list[np.ndarray]:
+    return [Ragged.from_binary(c, kind).values for c, kind in zip(group.columns[1:], kinds)]
+
+
+def _totals(doc_ids: np.ndarray, need: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """The distinct pairs of ``doc_ids`` and ``need``, each with its sum of ``n``."""
+    entries = pa.table({"doc_id": doc_ids, "need": need, "n": n})
+    totals = entries.group_by(["doc_id", "need"], use_threads=False).aggregate([("n", "sum")])
+    return [totals[name].to_numpy() for name in ("doc_id", "need", "n_sum")]
+
+
 def _screen(texts: DataFrame, similarity: Similarity, n_groups: int) -> DataFrame:
     """The ids of the documents that share as many keys as they need with other rows.
 
@@ -74,27 +93,26 @@ def _screen(texts: DataFrame, similarity: Similarity, n_groups: int) -> DataFram
         surplus = np.arange(len(keys)) >= np.repeat(runs[:-1] + np.where(counts < 4, 3, 2), counts)
         targets = keys.copy()
         targets[by_key[surplus]] = mix(keys[by_key[surplus]] + keys.sum())
-        groups = ((targets >> np.uint64(32)) % np.uint64(n_groups)).view(np.int64)
-        order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
-        groups, entries, offsets = groups[order], entries[order], run_offsets(groups[order])
         doc_ids, need = batch["doc_id"].to_numpy()[sketches.rows], sketches.need.astype(np.int32)
-        packed = keys[order].astype(np.uint32), doc_ids[entries], need[entries]
-        return groups[offsets[:-1]], *(Ragged(column, offsets).to_binary() for column in packed)
+        return _packed(targets, n_groups, doc_ids[entries], need[entries], keys.astype(np.uint32))
 
     def count_shared(group: pa.RecordBatch) -> Columns:
-        keys = Ragged.from_binary(group["keys"], np.uint32).values.astype(np.uint64)
-        ordered = np.sort(keys << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
+        doc_ids, need, keys = _unpacked(group, np.int64, np.int32, np.uint32)
+        places = np.arange(len(keys), dtype=np.uint64)
+        ordered = np.sort(keys.astype(np.uint64) << np.uint64(32) | places)
         counts = np.diff(run_offsets(ordered >> np.uint64(32)))
         shared = np.sort(ordered[np.repeat(counts > 1, counts)].astype(np.uint32))
-        doc_ids = Ragged.from_binary(group["doc_ids"], np.int64).values[shared]
-        need = Ragged.from_binary(group["need"], np.int32).values[shared]
-        runs = run_offsets(doc_ids, need)
-        return doc_ids[runs[:-1]], need[runs[:-1]], np.diff(runs)
-
-    postings = map_slices(texts, post_keys, "part int, keys binary, doc_ids binary, need binary")
-    shared = map_groups(postings, ["part"], count_shared, "doc_id bigint, need int, n bigint")
-    totals = shared.groupBy("doc_id", "need").agg(F.sum("n").alias("n"))
-    return totals.where("n >= need").select("doc_id")
+        doc_ids, need, n = _totals(doc_ids[shared], need[shared], np.ones(len(shared), np.int64))
+        return _packed(mix(doc_ids.view(np.uint64)), n_groups, doc_ids, need, n)
+
+    def keep_sharing(group: pa.RecordBatch) -> Columns:
+        doc_ids, need, n = _totals(*_unpacked(group, np.int64, np.int32, np.int64))
+        return [np.unique(doc_ids[n >= need])]
+
+    schema = "part int, doc_ids binary, need binary"
+    postings = map_slices(texts, post_keys, f"{schema}, keys binary")
+    shared = map_groups(postings, ["part"], count_shared, f"{schema}, n binary")
+    return map_groups(shared, ["part"], keep_sharing, "doc_id bigint")
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
