@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termtide.llm.tasks import Columns, map_tasks
 from termtide.scaling.scratch import materialize
 
-_EDGES_PER_CONTRACTION = 1 << 20
+EDGES_PER_TASK = 500_000
 
 
 def local_roots(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,11 +25,11 @@ def local_roots(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return nodes, nodes[roots]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Replace a task's edges, a bounded number at a time, by stars that connect the same nodes."""
+def _stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Columns]:
+    """Replace a task's edges, about ``limit`` at a time, by stars that connect the same nodes."""
     while True:
         held, size = [], 0
-        while size < _EDGES_PER_CONTRACTION and (batch := next(batches, None)) is not None:
+        while size < limit and (batch := next(batches, None)) is not None:
             held.append(batch)
             size += len(batch)
         if not held:
@@ -38,17 +38,22 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield nodes[nodes != roots], roots[nodes != roots]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected to, for each node that is no root.
 
-    ``edges`` has two bigint columns without nulls. In each pass, every task contracts the edges it
-    holds. Then each node keeps only its smallest parent, hands its other parents over to that one,
-    and moves up to its grandparent. Nothing is ever grouped by root, so a component may have any
-    size; the join on a hot parent is split by adaptive execution.
+    ``edges`` has two bigint columns without nulls. In each pass, tasks of about ``edges_per_task``
+    contract what they hold. Then each node keeps only its smallest parent, hands its other parents
+    over to that one, and moves up to its grandparent. No group is ever formed of a whole component:
+    adaptive execution splits the join and the rebalancing on a hot root.
     """
-    edges = edges.toDF("node", "root")
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _stars(batches, 2 * edges_per_task)
+
+    edges = materialize(edges.toDF("node", "root"))
     while True:
-        stars = materialize(map_tasks(edges, _contract, "node bigint, root bigint"))
+        filled = edges.coalesce(1 + edges.count() // edges_per_task)
+        stars = materialize(map_tasks(filled, contract, "node bigint, root bigint"))
         parents = materialize(stars.groupBy("node").agg(F.min("root").alias("parent")))
         handed_over = stars.join(parents, "node").where("root != parent").select("root", "parent")
         moved = parents.join(parents.toDF("parent", "above"), "parent", "left").select(
