@@ -102,8 +102,12 @@ def _import(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the corpus as text files, one folder per mailbox and one document per line."""
-    documents = _stored_corpus(spark, args.corpus).read()
-    text_files.write_account_texts(documents, args.target, "position")
+    corpus = _stored_corpus(spark, args.corpus)
+    if args.append_from is None:
+        text_files.write_account_texts(corpus.read(), args.target, "position")
+    else:
+        text_files.append_account_texts(corpus.read(args.append_from), args.target, "position")
+    print(json.dumps({"n_appends": corpus.n_appends()}))
 
 
 def _lookup(spark: SparkSession, args: Arguments) -> None:
@@ -167,7 +171,11 @@ def _parser() -> argparse.ArgumentParser:
         default="text",
         help="text files, files with length prefixes, or a Parquet table of documents",
     )
-    command("export", _export, "corpus", "target")
+    command("export", _export, "corpus", "target").add_argument(
+        "--append-from",
+        type=int,
+        help="add to the target what came after an export that printed this n_appends",
+    )
     command("lookup", _lookup, "model").add_argument("terms", nargs="+")
     return parser
 

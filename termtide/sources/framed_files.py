@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.file_contents import split_frames, terminated_lines, utf8_text
 from termtide.functions.positions import file_number, line_position
-from termtide.sources import tables
+from termtide.sources import folders, tables
 
 _FULLY_FILTERED = "null"
 _FILE = ("file_id", "file_name", "account_id")
@@ -23,8 +23,9 @@ def read_framed_files(spark: SparkSession, path: str) -> DataFrame:
     if tables.is_table(path):
         stored = tables.read_as(spark, path, "corpus_files").where("framed")
         return stored.withColumn("file_name", F.lit("")).select(*_FILE, "content")
-    name = F.col("_metadata.file_name")
-    files = spark.read.format("binaryFile").load(path)
+    folders.report_hidden_files(spark, path, depth=folders.USUAL_DEPTH)
+    name = folders.path_below(spark, path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     named = files.select(file_number(name), name, F.lit(0).cast("long"), "content")
     return named.toDF(*_FILE, "content")
 

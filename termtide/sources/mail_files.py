@@ -1,14 +1,12 @@
 """Mail as it is exported: one ``.eml`` file per message, or a table of raw messages."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.operators.mail import in_folder
 from termtide.scaling.partitions import task_slots
 from termtide.settings import MAIL_FOLDER
-from termtide.sources import notes, tables
+from termtide.sources import folders, notes, tables
 
 # <account_id>_<batch_id>_<msg_id>.eml
 _NUMBERED_NAME = r"^(-?\d+)_(-?\d+)_(-?\d+)\.eml$"
@@ -25,21 +23,23 @@ def read_eml_folder(
     account 0 and batch 0, and the hash of its name is its ``msg_id``. ``received_at`` is the
     modification time. A missing folder is an error. The files are only read.
 
-    Spark skips files whose names start with ``_`` or ``.``, and fails on names with a colon.
+    A stream takes files of any age. Spark fails on names with a colon, and cannot read those that
+    start with ``_`` or ``.``; a warning lists the latter.
     """
     path = f"{export_dir}/{folder}"
     if not notes.exists(spark, path):
         raise FileNotFoundError(f"no mail folder at {path}")
+    folders.report_hidden_files(spark, path, ".eml")
     # A recursive listing keeps subfolders named like "year=2024" from being taken for partitions.
     files = (spark.readStream if streaming else spark.read).load(
-        re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path),
+        folders.literal_path(path),
         "binaryFile",
         _FILE_SCHEMA,
         pathGlobFilter="*.eml",
         recursiveFileLookup=True,
+        **tables.ANY_FILE_AGE,
     )
-    below_root = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    is_direct = F.regexp_count(below_root, F.lit("/")) == notes.path_depth(spark, path) + 1
+    is_direct = ~folders.path_below(spark, path).contains("/")
     name = F.col("_metadata.file_name")
     account_id, batch_id, msg_id = (
         F.regexp_extract(name, _NUMBERED_NAME, group).try_cast("long") for group in (1, 2, 3)

@@ -9,26 +9,21 @@ from pyspark.sql import SparkSession
 Note = dict[str, Any]
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
-def path_depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the absolute form of a path."""
-    file_system, hadoop_path = _locate(spark, path)
-    return file_system.makeQualified(hadoop_path).depth()
-
-
 def read_note(spark: SparkSession, path: str) -> Note:
     """The content of a note."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     if not file_system.exists(hadoop_path):
         raise FileNotFoundError(path)
     stream = file_system.open(hadoop_path)
@@ -40,8 +35,8 @@ def read_note(spark: SparkSession, path: str) -> Note:
 
 def write_note(spark: SparkSession, path: str, note: Note) -> None:
     """Create a note. It appears whole or not at all, and never replaces another."""
-    file_system, hadoop_path = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    file_system, hadoop_path = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(f"{json.dumps(note)}\n".encode())

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VECTOR = "struct<size: int, indices: array<int>, values: array<double>>"
 
+# By default a stream skips, without a word, files that are a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
+
 SCHEMAS = {
     # One row per fetch of a raw message. Rows equal in msg_id and batch_id are copies.
     "mail_messages": "msg_id bigint, account_id bigint, folder string, batch_id bigint,"
@@ -53,7 +56,7 @@ def stream_as(
     spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the named table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

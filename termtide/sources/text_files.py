@@ -1,36 +1,39 @@
 """Corpora in the line format: text files with one document per line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.file_contents import text_file_lines
 from termtide.functions.positions import file_number, line_position
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out, shuffle_partitions
-from termtide.scaling.scratch import materialize
-from termtide.sources import tables
+from termtide.sources import folders, tables
+from termtide.sources.notes import Ledger
 
 # Spark numbers output files with five digits; beyond that their names would not sort.
 _MAX_EXPORT_TASKS = 100_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def _scan_splits(lines: DataFrame, *kept: str) -> DataFrame:
-    """Text lines with the file split they came from and a ``serial`` that counts up within it.
+def _scan_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines below a folder, each with its file split and a ``serial`` that counts up in it.
 
-    Spark may cut files differently each time it plans a scan, so the scan is done only once.
+    Spark may cut files differently each time it plans a scan. Going through the scan's RDD, inside
+    the JVM, pins one cut for all passes without storing a copy of the text.
     """
-    return materialize(
-        lines.select(
-            *kept,
-            F.col("value").alias("text"),
-            "_metadata.file_name",
-            "_metadata.file_size",
-            "_metadata.file_block_start",
-            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
+    file_name = folders.path_below(spark, folder)
+    account_id = F.regexp_extract("_metadata.file_path", r".*/account_id=(-?\d+)/", 1)
+    scan = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.make_valid_utf8("value").alias("text"),
+        (F.octet_length("value") + 1).alias("n_bytes"),
+        F.zeroifnull(account_id.try_cast("long")).alias("account_id"),
+        file_name.alias("file_name"),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
     )
+    pinned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(pinned, spark).withColumn("serial", F.monotonically_increasing_id())
 
 
 def _number_lines(scanned: DataFrame, group: str) -> DataFrame:
@@ -70,14 +73,16 @@ def _number_lines(scanned: DataFrame, group: str) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, file_name, line_no, text)`` for every line of a folder's text files.
+    """``(file_id, file_name, line_no, text, account_id)`` for every line below a folder.
 
-    ``file_id`` is the number that a file's name starts with, if any. Large files are split over
-    several tasks.
+    ``file_name`` is the path below the folder, and ``file_id`` the number that it starts with, if
+    any. Files in a folder ``account_id=<n>`` are that account's, and all others account 0's. Large
+    files are split over several tasks. A warning lists files that Spark cannot read.
     """
-    numbered = _number_lines(_scan_splits(spark.read.text(folder)), "file_name")
+    folders.report_hidden_files(spark, folder, depth=folders.USUAL_DEPTH)
+    numbered = _number_lines(_scan_splits(spark, folder), "file_name")
     file_id = file_number(F.col("file_name")).alias("file_id")
-    return numbered.select(file_id, "file_name", "line_no", F.make_valid_utf8("text").alias("text"))
+    return numbered.select(file_id, "file_name", "line_no", "text", "account_id")
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
@@ -94,41 +99,52 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder of text files, or of a table of files if ``path`` is Parquet.
 
-    ``position`` orders them by file number, then file name, then line. A folder is account 0's.
+    ``position`` orders them by file number, then file name, then line.
     """
     if tables.is_table(path):
         lines = lines_of_files(tables.read_as(spark, path, "corpus_files"))
     else:
-        lines = read_text_folder(spark, path).withColumn("account_id", F.lit(0).cast("long"))
+        lines = read_text_folder(spark, path)
     return lines.withColumn("position", line_position())
 
 
+def _line_writer(documents: DataFrame, order_by: str, **subfolder: str) -> DataFrameWriter:
+    line = F.coalesce(F.regexp_replace("text", r"[\r\n]", " "), F.lit(""))
+    n_tasks = min(shuffle_partitions(documents.sparkSession), _MAX_EXPORT_TASKS)
+    return (
+        documents.withColumns({name: F.lit(value) for name, value in subfolder.items()})
+        .repartitionByRange(n_tasks, "account_id", order_by)
+        .sortWithinPartitions("account_id", *subfolder, order_by)
+        .select("account_id", *subfolder, line.alias("value"))
+        .write.partitionBy("account_id", *subfolder)
+    )
+
+
 def write_account_texts(documents: DataFrame, path: str, order_by: str = "doc_id") -> None:
     """Write each account's documents below ``path/accounts``, in place of an earlier export.
 
     An account's files, in name order, hold its documents in corpus order. Tasks get ranges of
     that order, so a large account is written by many. Line breaks in a text become spaces.
     """
-    line = F.coalesce(F.regexp_replace("text", r"[\r\n]", " "), F.lit(""))
-    n_tasks = min(shuffle_partitions(documents.sparkSession), _MAX_EXPORT_TASKS)
-    (
-        documents.repartitionByRange(n_tasks, "account_id", order_by)
-        .sortWithinPartitions("account_id", order_by)
-        .select("account_id", line.alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("account_id")
-        .text(f"{path}/accounts")
-    )
+    writer = _line_writer(documents, order_by).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").text(f"{path}/accounts")
+
+
+def append_account_texts(documents: DataFrame, path: str, order_by: str = "doc_id") -> None:
+    """Add documents after those of an export, which is created if missing. No file is changed.
+
+    They go to a numbered subfolder of each account, whose name sorts after all earlier files.
+    """
+    sequels = Ledger(documents.sparkSession, f"{path}/accounts/_sequels")
+    number = sequels.count()
+    sequels.add({}, number)
+    writer = _line_writer(documents, order_by, sequel=f"{number:010d}")
+    writer.mode("append").text(f"{path}/accounts")
 
 
 def read_account_texts(spark: SparkSession, path: str) -> DataFrame:
-    """``(account_id, line_no, text)`` for the files of ``write_account_texts``."""
-    lines = spark.read.text(f"{path}/accounts")
-    # An empty export has no folders that the column could be read from.
-    account_id = F.col("account_id") if "account_id" in lines.columns else F.lit(None)
-    lines = lines.withColumn("account_id", account_id.cast("long"))
-    numbered = _number_lines(_scan_splits(lines, "account_id"), "account_id")
+    """``(account_id, line_no, text)`` for the files of an export and of its appends."""
+    numbered = _number_lines(_scan_splits(spark, f"{path}/accounts"), "account_id")
     # Spark skips U+FEFF at the start of a file. An export has no byte-order marks, so it was text.
     lost_mark = F.col("opens_file") & (F.col("unread_bytes") > 0)
     text = F.when(lost_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "text")).otherwise(F.col("text"))

@@ -31,6 +31,10 @@ def rows_of(frame):
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(frame, expected):
     """The same rows in any order, with floats equal up to the order of summation."""
     actual, expected = sorted(rows_of(frame), key=_sort_key), sorted(expected, key=_sort_key)

@@ -9,6 +9,7 @@ from termtide.jobs.build import build_model_from_files
 from termtide.jobs.quarantine import migrate_framed_files
 from termtide.scaling.partitions import task_slots
 from termtide.sources import text_files
+from termtide.sources.folders import SkippedFilesWarning
 from termtide.sources.framed_files import read_framed_files
 from termtide.sources.mail_files import read_eml_folder
 from tests import plain, samples
@@ -50,7 +51,7 @@ def test_lines_keep_their_place_when_files_are_split(spark, tmp_path):
     contents = [*samples.PLAIN_FILES, b"".join(b"line %d\r\n\n" % n for n in range(400))]
     write_files(tmp_path, {f"{file_id}.txt": raw for file_id, raw in enumerate(contents)})
     expected = [
-        (file_id, line_no, line)
+        (file_id, line_no, line, 0)
         for file_id, raw in enumerate(contents)
         for line_no, line in enumerate(plain.file_lines(raw), 1)
     ]
@@ -58,6 +59,28 @@ def test_lines_keep_their_place_when_files_are_split(spark, tmp_path):
         assert_rows(text_files.read_text_folder(spark, str(tmp_path)).drop("file_name"), expected)
 
 
+@pytest.mark.parametrize("read", [read_eml_folder, text_files.read_text_folder, read_framed_files])
+def test_files_that_spark_cannot_read_are_reported(spark, tmp_path, read):
+    names = ["_a.eml", ".b.eml", "c.eml", "_SUCCESS", ".gone.crc"]
+    write_files(tmp_path / "Inbox/test", dict.fromkeys(names, b"x"))
+    with pytest.warns(SkippedFilesWarning, match=r"2 files .*: \.b\.eml, _a\.eml$"):
+        assert read(spark, str(tmp_path)).count() == 1
+
+
+def test_text_files_in_subfolders_are_read_and_numbered_apart(spark, tmp_path):
+    names = ["a.txt", "x y+%20/a.txt", "year=2024/deep/a.txt"]
+    write_files(tmp_path, dict.fromkeys(names, b"one\ntwo"))
+    lines = text_files.read_text_folder(spark, str(tmp_path)).select("file_name", "line_no")
+    assert_rows(lines, [(name, line_no) for name in names for line_no in (1, 2)])
+
+
+def test_line_numbers_survive_a_change_of_the_split_size(spark, tmp_path):
+    write_files(tmp_path, {"1.txt": b"".join(b"%d\n" % n for n in range(1, 500))})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "311"}):
+        lines = text_files.read_text_folder(spark, f"{tmp_path}/1.txt")
+    assert_rows(lines.select("file_id", "line_no", "text"), [(1, n, str(n)) for n in range(1, 500)])
+
+
 def test_the_window_of_a_folder_follows_file_numbers_not_sizes_or_spelling(spark, tmp_path):
     write_files(tmp_path, {"in/10.txt": b"third\n" + b"later\n" * 50, "in/9.txt": b"first\nsecond"})
     settings = ModelSettings(window_size=3)
