@@ -54,8 +54,3 @@ def join_lines(lines: Column) -> Column:
 def scrub(text: Column) -> Column:
     """A text with one space in place of each character that is no ASCII letter or digit."""
     return F.regexp_replace(text, "[^a-zA-Z0-9 ]", " ")
-
-
-def clean_text(body: Column, rules: CleaningRules = DEFAULT_RULES) -> Column:
-    """The corpus line of a body; empty if no line is kept."""
-    return scrub(join_lines(kept_lines(body, rules)))

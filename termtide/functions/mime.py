@@ -9,6 +9,7 @@ import binascii
 import codecs
 import re
 from collections.abc import Iterator
+from email.headerregistry import BaseHeader, HeaderRegistry
 from email.message import Message
 from typing import NamedTuple
 
@@ -20,6 +21,22 @@ from pyspark.sql.pandas.types import from_arrow_type
 # The content types whose payload is read as text.
 TEXT_TYPES = ("text/plain", "text/html", "text/xml")
 
+# Registered charset names that Python lacks, with its name for the same encoding.
+_CHARSET_ALIASES = {
+    "ibm00858": "cp858",
+    "iso-10646-ucs-2": "utf-16",
+    "iso-8859-6-e": "iso-8859-6",
+    "iso-8859-6-i": "iso-8859-6",
+    "iso-8859-8-e": "iso-8859-8",
+    "iso-8859-8-i": "iso-8859-8",
+    "latin-9": "iso-8859-15",
+    "windows-31j": "cp932",
+    "windows-874": "cp874",
+    "windows-936": "gbk",
+}
+# Python's text codecs that are no charsets.
+_PYTHON_CODECS = ("charmap", "idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-8-sig")
+
 _PART = pa.struct(
     {
         "mime_type": pa.string(),
@@ -37,6 +54,7 @@ _HEADER_BLOCK = re.compile(rb"(?:From .*\n)?(?:(?:[!-9;-~]+:|[ \t]).*\n?)*(?:\r?
 _CONTENT_HEADER = re.compile(rb"(?i)\ncontent-([a-z-]+):(.*(?:\n[ \t].*)*)")
 _BOUNDARY_END = re.compile(rb"(--)?[ \t]*\r?(?:\n|\Z)")
 _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/]")
+_LINE_PADDING = re.compile(rb"(?<![ \t])[ \t]+(?=\r?\n)")
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -51,7 +69,20 @@ class _Entity(NamedTuple):
     payload: bytes
 
 
+def _commented(name: str, value: str) -> BaseHeader | None:
+    """A header with comments, parsed in full. That is slow, so all others give None."""
+    if "(" not in value:
+        return None
+    try:
+        return HeaderRegistry()(name, value)
+    except (AttributeError, LookupError, RecursionError, TypeError, ValueError):
+        return None
+
+
 def _content_type(value: str) -> tuple[str, str, str]:
+    if (parsed := _commented("content-type", value)) is not None:
+        boundary = parsed.params.get("boundary", "") if parsed.maintype == "multipart" else ""
+        return parsed.content_type, parsed.params.get("charset", "").strip().lower(), boundary
     header = Message()
     header["content-type"] = value
     charset = header.get_content_charset("").strip("\"' \t") if "charset" in value.lower() else ""
@@ -71,6 +102,10 @@ def _entity(raw: bytes, known_types: dict[str, tuple[str, str, str]]) -> _Entity
         known_types[declared] = _content_type(declared)
     encoding = headers.get(b"transfer-encoding", "").strip("\"' \t").lower()
     disposition = headers.get(b"disposition", "").partition(";")[0].strip().lower()
+    if (parsed := _commented("content-transfer-encoding", encoding)) is not None:
+        encoding = parsed.cte
+    if (parsed := _commented("content-disposition", disposition)) is not None:
+        disposition = parsed.content_disposition
     return _Entity(*known_types[declared], encoding, disposition == "attachment", raw[start:])
 
 
@@ -104,7 +139,7 @@ def _count_nested_plain(part: _Entity, known_types: dict) -> int:
 
 def _payload_bytes(part: _Entity) -> bytes:
     if part.transfer_encoding == "quoted-printable":
-        return binascii.a2b_qp(part.payload)
+        return binascii.a2b_qp(_LINE_PADDING.sub(b"", part.payload))
     if part.transfer_encoding != "base64":
         return part.payload
     try:
@@ -118,7 +153,9 @@ def _payload_text(part: _Entity) -> str | None:
     """The text of a part, invalid bytes replaced; None if its charset is unknown."""
     data = _payload_bytes(part)
     try:
-        codec = codecs.lookup(part.charset or "us-ascii").name
+        codec = codecs.lookup(_CHARSET_ALIASES.get(part.charset, part.charset) or "us-ascii").name
+        if codec in _PYTHON_CODECS:
+            return None
         # This fails for codecs such as "hex", which Python knows but which are not charsets.
         " ".encode(codec)
         if codec == "utf-16" and not data.startswith((codecs.BOM_UTF16_BE, codecs.BOM_UTF16_LE)):

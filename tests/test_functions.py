@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from termtide import CleaningRules, ModelSettings
-from termtide.functions import file_contents, lines, terms
+from termtide.functions import file_contents, terms
 from termtide.functions.positions import position
 from termtide.operators import counting
+from termtide.operators.mail import with_clean_text
 from tests import plain, samples
 from tests.support import assert_rows, frame_of
 
@@ -27,24 +28,27 @@ def computed(spark, column, values, data_type="string"):
     return [row[0] for row in rows.select(column).collect()]
 
 
+def cleaned(spark, bodies, rules=CleaningRules()):
+    return with_clean_text(frame_of(spark, "body string", [(body,) for body in bodies]), rules)
+
+
 def test_bodies_are_cleaned_to_one_line(spark):
-    cleaned = computed(spark, lines.clean_text(F.col("v")), samples.BODIES)
-    assert cleaned == list(samples.BODIES.values())
+    expected = samples.BODIES | {None: None}
+    assert_rows(cleaned(spark, expected).select("body", "text"), expected.items())
 
 
 @pytest.mark.parametrize(("prefixes", "text"), [((), "On a   b   c"), (("|", "."), "On a")])
 def test_dropped_prefixes_can_be_chosen_and_are_taken_literally(spark, prefixes, text):
-    cleaned = lines.clean_text(F.col("v"), CleaningRules(prefixes))
-    assert computed(spark, cleaned, ["On a\n| b\n. c"]) == [text]
+    assert cleaned(spark, ["On a\n| b\n. c"], CleaningRules(prefixes)).first().text == text
 
 
 @generated
 @given(many(st.lists(st.sampled_from([*"\n\n\r\f\t ><é😀İ", "On", "ab", "Cd1"])).map("".join)))
 def test_cleaning_and_its_shortcut_agree_with_plain_python(spark, bodies):
-    both = F.struct(lines.clean_text(F.col("v")), terms.body_buckets(F.col("v")))
+    both = cleaned(spark, bodies).select("text", terms.body_buckets(F.col("body")))
     texts = [plain.clean(body)[0] for body in bodies]
     expected = [(text, [plain.bucket(token) for token in plain.tokens(text)]) for text in texts]
-    assert computed(spark, both, bodies) == expected
+    assert both.collect() == expected
 
 
 @pytest.mark.parametrize(

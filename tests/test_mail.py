@@ -7,7 +7,7 @@ import pytest
 from termtide import CleaningRules
 from termtide.jobs import quarantine
 from termtide.operators import mail, mail_audits
-from tests.samples import BASE64, MESSAGES, multipart, part
+from tests.samples import BASE64, MESSAGES, QUOTED, multipart, part
 from tests.support import assert_rows, mail_of
 
 CONTENTS = [content for content, _, _ in MESSAGES.values()]
@@ -35,6 +35,25 @@ def test_sloppy_encodings_are_read_as_far_as_they_go(spark, content, body):
     assert mail.with_body(mail_of(spark, [content])).first().body == body
 
 
+def test_well_formed_but_unusual_headers(spark):
+    noted = b'Content-Type: multipart/mixed (two); boundary="a(b)"\n\n--a(b)\n\ninner\n--a(b)--'
+    cases = [
+        (part("hi", "text/plain; charset=us-ascii (Plain text)"), "ok", "hi"),
+        (part("hi", "text/plain (note)"), "ok", "hi"),
+        (part("für", 'Text/Plain (a; (nested) charset=x); CHARSET = (b) "UTF-8"'), "ok", "für"),
+        (part("aGk=", "text/plain", "Content-Transfer-Encoding: base64 (x)"), "ok", "hi"),
+        (noted, "ok", "inner"),
+        (part(b"\xa1", "text/plain; charset=windows-874"), "ok", "ก"),
+        (part(b"\xa4", "text/plain; charset=Latin-9"), "ok", "€"),
+        (part(b"\xe0", "text/plain; charset=iso-8859-8-i"), "ok", "\N{HEBREW LETTER ALEF}"),
+        (part("hi", "text/plain; charset=punycode"), "undecodable", None),
+        (part("hi", "text/plain; charset=unicode_escape"), "undecodable", None),
+        (part("spa= \r\nrk=20\t\r\nend", "text/plain", QUOTED), "ok", "spark \r\nend"),
+    ]
+    found = mail.with_body(mail_of(spark, [content for content, _, _ in cases]))
+    assert_rows(found.select("content", "status", "body"), cases)
+
+
 def test_corrupted_messages_never_stop_the_job(spark):
     draw, corrupted = random.Random(3), []
     noise = [b"\x00", b"\xff", b"\n", b"\r", b'"', b";", b"=", b"*=''%", b"*0*=", b"--", b"\\"]
