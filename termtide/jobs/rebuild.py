@@ -13,37 +13,40 @@ from termtide.operators.windows import corpus_window
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, ModelSettings
-from termtide.sources.appends import AppendTable
 from termtide.sources.corpus import Corpus
-from termtide.sources.models import Saved, load_model, save_model
+from termtide.sources.models import Saved, load, load_model, save, save_model
 from termtide.sources.notes import Note
 
 
-def _summary(corpus: Corpus, name: str, schema: str) -> tuple[AppendTable, Note]:
-    """A table of successive summaries, and how much of the corpus the last one covers."""
-    table = AppendTable(corpus.spark, f"{corpus.path}/summaries/{name}", schema)
-    return table, table.ledger.last() or {"n_appends": 0, "n_docs": 0}
+def _summary(corpus: Corpus, name: str, schema: str) -> tuple[DataFrame, Note]:
+    """A summary as last saved, and how much of the corpus it covers."""
+    try:
+        rows, _, covered = load(corpus.spark, corpus.path, name)
+    except FileNotFoundError:
+        return corpus.spark.read.schema(schema).parquet(), {"n_appends": 0, "n_docs": 0}
+    return rows, covered
 
 
 def _frequencies(corpus: Corpus, extent: Note, settings: ModelSettings) -> DataFrame:
-    name = f"df-{settings.num_features}-{settings.min_token_length}"
-    table, covered = _summary(corpus, name, "bucket int, df bigint")
-    if covered != extent:
-        texts = fan_out(corpus.read(covered["n_appends"])).select("text")
-        added = held_buckets(hash_documents(texts, settings)).withColumn("df", F.lit(1))
-        totals = added.union(table.read_last()).groupBy("bucket").agg(F.sum("df").alias("df"))
-        table.append(totals, extent)
-    return table.read_last()
+    name = f"frequencies/{settings.num_features}-{settings.min_token_length}"
+    stored, covered = _summary(corpus, name, "bucket int, df bigint")
+    if covered == extent:
+        return stored
+    texts = fan_out(corpus.read(covered["n_appends"])).select("text")
+    added = held_buckets(hash_documents(texts, settings)).withColumn("df", F.lit(1))
+    totals = added.union(stored).groupBy("bucket").agg(F.sum("df").alias("df"))
+    return save(totals, corpus.path, name, settings, **extent).rows
 
 
 def _window(corpus: Corpus, extent: Note, settings: ModelSettings) -> DataFrame:
-    name = f"window-{settings.window_side}-{settings.window_size}"
-    table, covered = _summary(corpus, name, "position string, text string")
+    name = f"windows/{settings.window_side}-{settings.window_size}"
+    stored, covered = _summary(corpus, name, "position string, text string")
     is_full = settings.window_side == "first" and covered["n_docs"] >= settings.window_size
-    if covered != extent and not (is_full and corpus.opens_section(covered["n_appends"])):
-        added = corpus.read(covered["n_appends"]).select("position", "text")
-        table.append(corpus_window(added.union(table.read_last()), settings, "position"), extent)
-    return table.read_last()
+    if covered == extent or is_full and corpus.opens_section(covered["n_appends"]):
+        return stored
+    added = corpus.read(covered["n_appends"]).select("position", "text")
+    window = corpus_window(added.union(stored), settings, "position")
+    return save(window, corpus.path, name, settings, **extent).rows
 
 
 def _extent(corpus: Corpus) -> Note:

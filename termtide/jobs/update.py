@@ -1,17 +1,19 @@
 """The update cycle: read a mail folder, grow the corpus, rebuild the model, report."""
 
 import logging
+import time
 from dataclasses import asdict, dataclass, fields
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtide.jobs.account_state import AccountState
 from termtide.jobs.loads import batch_ids
 from termtide.jobs.rebuild import rebuild_model
-from termtide.operators.accounts import account_models, in_own_folder
+from termtide.operators.accounts import in_own_folder
 from termtide.operators.mail import clean_messages, in_folder
 from termtide.operators.model import model_measures
-from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.scaling.scratch import scratch_folder
 from termtide.settings import (
@@ -24,14 +26,15 @@ from termtide.settings import (
 from termtide.sources import tables
 from termtide.sources.corpus import Corpus
 from termtide.sources.mail_files import read_mail
-from termtide.sources.models import account_model_table, require_settings, save_report
+from termtide.sources.models import save_report
 from termtide.sources.notes import Ledger
+from termtide.sources.upserts import Keys
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class UpdateReport:
+class UpdateCounts:
     """What one cycle appended, and what the model looks like afterwards."""
 
     n_appended: int
@@ -46,15 +49,33 @@ class UpdateReport:
     score_absent: float
 
 
+@dataclass(frozen=True)
+class UpdateReport(UpdateCounts):
+    """The counts of a cycle, when it ended, and how long its mail and its model took."""
+
+    updated_at: str
+    retrieval_seconds: float
+    extraction_seconds: float
+
+
 _REPORT_SCHEMA = "batch_id bigint, " + ", ".join(
-    f"{field.name} {'bigint' if field.type is int else 'double'}" for field in fields(UpdateReport)
+    f"{field.name} {'bigint' if field.type is int else 'double'}" for field in fields(UpdateCounts)
 )
 
 
-def _rebuild_and_report(corpus: Corpus, model_path: str, settings: ModelSettings) -> UpdateReport:
+def _rebuild_and_report(
+    corpus: Corpus, model_path: str, settings: ModelSettings, began: float
+) -> UpdateReport:
+    appended = time.perf_counter()
     model = rebuild_model(corpus, model_path, settings).rows
+    rebuilt = time.perf_counter()
     facts = corpus.state() | model.agg(*model_measures(settings.num_features)).first().asDict()
-    report = UpdateReport(**{field.name: facts[field.name] for field in fields(UpdateReport)})
+    report = UpdateReport(
+        **{field.name: facts[field.name] for field in fields(UpdateCounts)},
+        updated_at=datetime.now(timezone.utc).isoformat(timespec="seconds"),
+        retrieval_seconds=round(appended - began, 3),
+        extraction_seconds=round(rebuilt - appended, 3),
+    )
     save_report(corpus.spark, model_path, asdict(report))
     log.info("updated %s from %s: %s", model_path, corpus.path, report)
     return report
@@ -77,9 +98,9 @@ def run_update(
     """
     if not (mail_path and corpus_path and model_path):
         raise ValueError("an update needs a mail path, a corpus path and a model path")
-    corpus = Corpus(spark, corpus_path)
+    corpus, began = Corpus(spark, corpus_path), time.perf_counter()
     corpus.append_mail(clean_messages(read_mail(spark, mail_path, folder), rules))
-    return _rebuild_and_report(corpus, model_path, settings)
+    return _rebuild_and_report(corpus, model_path, settings, began)
 
 
 def run_update_per_batch(
@@ -103,9 +124,10 @@ def run_update_per_batch(
     cleaned = clean_messages(in_folder(pending, folder), rules).hint("rebalance", "batch_id")
     filed = tables.write_table(cleaned, scratch_folder(corpus.spark, "mail"), "cleaned", "batch_id")
     for batch_id in batch_ids(pending):
+        began = time.perf_counter()
         if corpus.state().get("batch_id") != batch_id:
             corpus.append_mail(filed.where(F.col("batch_id") == batch_id), batch_id=batch_id)
-        report = _rebuild_and_report(corpus, model_path, settings)
+        report = _rebuild_and_report(corpus, model_path, settings, began)
         reports.add({"batch_id": batch_id, **asdict(report)})
     return corpus.spark.read.schema(_REPORT_SCHEMA).json([reports.path] if reports.count() else [])
 
@@ -122,23 +144,23 @@ def run_account_updates(
 ) -> DataFrame:
     """One cycle for every mailbox; returns the stored report, one row per rebuilt model.
 
-    Only the accounts with documents that the saved models have not seen are rebuilt. ``folder``
-    and ``settings.window_size`` apply to accounts without values of their own.
+    Only the accounts with documents that the saved models have not seen are rebuilt, and from
+    those documents alone. ``folder`` and ``settings.window_size`` apply to accounts without values
+    of their own.
     """
-    models = account_model_table(corpus.spark, models_path)
-    last = models.finish_pending()
-    require_settings(last, settings)
+    state = AccountState(corpus.spark, models_path, settings)
+    counted, published = (t.ledger.last().get("n_appends", 0) for t in (state.table, state.models))
     corpus.append_mail(clean_messages(in_own_folder(fan_out(messages), accounts, folder), rules))
 
-    unseen = corpus.read(last.get("n_appends", 0))
-    changed = unseen.select("account_id").distinct()
-    documents = lookup_join(corpus.read(), changed, ["account_id"], "left_semi") if last else unseen
-    rebuilt = account_models(documents, accounts, settings, "position")
-    note = {"settings": asdict(settings), "n_appends": corpus.n_appends()}
-    models.update(changed, lambda _: rebuilt, note)
+    note, unseen = {"n_appends": corpus.n_appends()}, corpus.read(published)
+    older = corpus.read(until=counted) if counted else None
+    changed = state.add(corpus.read(counted), accounts, note, older)
+    if published < counted:
+        changed = Keys.of(unseen, "account_id")
+    state.publish(changed, note)
 
     report = (
-        models.read(changed)
+        state.models.read(changed)
         .unionByName(unseen.select("account_id", "msg_id"), allowMissingColumns=True)
         .groupBy("account_id")
         .agg(F.count("msg_id").alias("n_appended"), *model_measures(settings.num_features))

@@ -1,6 +1,10 @@
 """From raw messages to corpus lines, without a shuffle."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions import bodies, lines
@@ -27,12 +31,29 @@ def message_parts(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_body(messages: DataFrame) -> DataFrame:
-    """Add ``is_multipart``, ``status`` and, where the status is ``ok``, the text ``body``."""
+def _first_in_batch(key: Sequence[str]) -> Column:
+    """Whether no earlier row of the same Arrow batch has this key."""
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(keys: pa.Array) -> pa.Array:
+        _, firsts = np.unique(keys.dictionary_encode().indices, return_index=True)
+        return pa.array(np.isin(np.arange(len(keys)), firsts))
+
+    return first_in_batch.asNondeterministic()(F.to_json(F.struct(*key)))
+
+
+def with_body(messages: DataFrame, thinned_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_multipart``, ``status`` and, where the status is ``ok``, the text ``body``.
+
+    Rows equal in the columns ``thinned_by`` are copies, and each decoded batch keeps one of them.
+    """
+    message = parse_message(F.col("content"), ("text/plain",))
+    stays = _first_in_batch(thinned_by) if thinned_by else F.lit(True)
     candidates, status = F.col("candidates"), F.col("status")
     return (
         fan_out(messages)
-        .withColumn("message", parse_message(F.col("content"), ("text/plain",)))
+        .withColumns({"message": message, "stays": stays})
+        .where("stays")
         .withColumn("candidates", bodies.body_candidates(F.col("message")))
         .withColumn("status", bodies.body_status(F.col("content"), candidates))
         .select(

@@ -24,9 +24,9 @@ class AppendTable:
         folders = [f"{self.path}/append={number}" for number in numbers]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def read(self, since: int = 0) -> DataFrame:
-        """The rows of the appends from number ``since`` on; no rows if there are none."""
-        return self._read(range(since, self.ledger.count()))
+    def read(self, since: int = 0, until: int | None = None) -> DataFrame:
+        """The rows of the appends from number ``since`` up to ``until`` or the end, if any."""
+        return self._read(range(since, self.ledger.count() if until is None else until))
 
     def read_last(self) -> DataFrame:
         """The newest append alone, for tables in which each append supersedes the one before."""

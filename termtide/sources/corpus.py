@@ -56,9 +56,9 @@ class Corpus:
         """``n_docs`` so far, and the counts and labels of the last append."""
         return {"n_docs": 0, **self._table.ledger.last()}
 
-    def read(self, since: int = 0) -> DataFrame:
-        """The documents of all appends from number ``since`` on."""
-        return self._table.read(since)
+    def read(self, since: int = 0, until: int | None = None) -> DataFrame:
+        """The documents of the appends from number ``since`` up to ``until`` or the end."""
+        return self._table.read(since, until)
 
     def message_ids(self, since: int = 0) -> DataFrame:
         """The ``msg_id`` of the mail in ``read(since)``. Imports before any mail are not read."""

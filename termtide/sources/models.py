@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.settings import ModelSettings
-from termtide.sources import notes, tables
+from termtide.sources import notes
 from termtide.sources.notes import Note
 from termtide.sources.upserts import KeyedTable
+from termtide.sources.versions import Versions
 
 _ACCOUNT_MODELS = "account_id bigint, bucket int, score double, n_docs bigint, window_size int"
 
@@ -25,18 +26,21 @@ class Saved(NamedTuple):
 def save(rows: DataFrame, path: str, name: str, settings: ModelSettings, **facts: object) -> Saved:
     """Replace the table ``path/name``. The settings go in a note, so an empty table has them too.
 
-    The note is written last: a table that was left half written cannot be loaded.
+    Readers find the earlier table until that note is written, also if the job fails.
     """
-    written = tables.write_table(rows, path, name)
-    note = {"settings": asdict(settings), "facts": facts, "schema": written.schema.toDDL()}
-    notes.write_note(rows.sparkSession, f"{path}/{name}/_about.json", note)
+    versions = Versions(rows.sparkSession, f"{path}/{name}")
+    note = {"settings": asdict(settings), "facts": facts, "schema": rows.schema.toDDL()}
+    versions.commit([versions.write(rows)], note)
     return load(rows.sparkSession, path, name)
 
 
 def load(spark: SparkSession, path: str, name: str) -> Saved:
     """What ``save`` stored. Raises ``FileNotFoundError`` if there is no complete table."""
-    note = notes.read_note(spark, f"{path}/{name}/_about.json")
-    rows = spark.read.schema(note["schema"]).parquet(f"{path}/{name}")
+    versions = Versions(spark, f"{path}/{name}")
+    note = versions.ledger.last()
+    if not note:
+        raise FileNotFoundError(f"nothing is saved at {versions.path}")
+    rows = versions.read(note["folders"], note["schema"])
     return Saved(rows, ModelSettings(**note["settings"]), note["facts"])
 
 
@@ -51,9 +55,19 @@ def load_model(spark: SparkSession, path: str) -> Saved:
     return load(spark, path, "scores")
 
 
+def _report_path(spark: SparkSession, path: str) -> str:
+    (folder,) = Versions(spark, f"{path}/scores").ledger.last()["folders"]
+    return f"{path}/scores/{folder}/_report.json"
+
+
 def save_report(spark: SparkSession, path: str, report: Note) -> None:
     """Put a report beside the model that was just saved at ``path``; it is replaced with it."""
-    notes.write_note(spark, f"{path}/scores/_report.json", report)
+    notes.write_note(spark, _report_path(spark, path), report)
+
+
+def load_report(spark: SparkSession, path: str) -> Note:
+    """The report of the update that saved the model at ``path``."""
+    return notes.read_note(spark, _report_path(spark, path))
 
 
 def save_idf(idf: DataFrame, path: str, settings: ModelSettings, n_docs: int) -> Saved:
@@ -83,7 +97,7 @@ def save_account_models(models: DataFrame, path: str, settings: ModelSettings) -
 
 
 def load_account_models(spark: SparkSession, path: str, account_id: int | None = None) -> Saved:
-    """The models of all mailboxes, or of one, for which only its shard is read."""
+    """The models of all mailboxes, or of one, for which the others' pages are skipped."""
     table = account_model_table(spark, path)
     note = table.ledger.last()
     if not note:

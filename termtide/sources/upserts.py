@@ -1,114 +1,108 @@
-"""Replacing the rows of some keys in a partitioned Parquet table, and keeping the rest."""
+"""Replacing the rows of some keys in a Parquet table, without writing the other keys' rows."""
 
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.scaling.joins import lookup_join
-from termtide.sources.notes import Ledger, Note
+from termtide.scaling.scratch import materialize
+from termtide.sources.notes import Note
+from termtide.sources.versions import Versions
 
-_MIN_SHARDS, _MAX_SHARDS = 8, 1024
+_MAX_FOLDERS = 16
+_LISTED_KEYS = 1_000
 
 
-class _Touched(NamedTuple):
-    keys: DataFrame
-    n_keys: int
-    shards: list[str]
+class Keys(NamedTuple):
+    """Distinct values of one column, their number and, if they are few, their list."""
+
+    rows: DataFrame
+    count: int
+    listed: list | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "Keys":
+        """The keys that occur in ``rows``."""
+        distinct = materialize(rows.select(key).distinct())
+        listed = [row[0] for row in distinct.take(_LISTED_KEYS + 1)]
+        if len(listed) > _LISTED_KEYS:
+            return cls(distinct, distinct.count(), None)
+        return cls(distinct, len(listed), listed)
+
+    def choose(self, rows: DataFrame) -> DataFrame:
+        """The rows with these keys. A list reaches the scan, which skips files and pages by it."""
+        if self.listed is None:
+            return lookup_join(rows, self.rows, self.rows.columns, "left_semi", at_most=self.count)
+        return rows.where(F.col(self.rows.columns[0]).isin(self.listed))
 
 
 class KeyedTable:
-    """A table at ``path/rows``, partitioned into shards, whose rows are replaced key by key.
+    """A table whose rows are replaced key by key, each change whole or not at all.
 
-    With ``shard_per_key`` each key has its own shard, which suits days. Otherwise the keys are
-    hashed into about as many shards as the cluster that created the table had cores.
+    An update writes one folder, sorted by key, with the new rows of its keys and one mark per key
+    that voids the key's older rows. Now and then the newest folders are merged.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, shard_per_key: bool = False
-    ) -> None:
-        self.spark, self.path, self.key = spark, path, key
-        self.ledger = Ledger(spark, f"{path}/_ledger")
-        self._schema = f"{schema}, shard string"
-        cores = spark.sparkContext.defaultParallelism
-        fitting = min(max(cores, _MIN_SHARDS), _MAX_SHARDS)
-        self._n_shards = self.ledger.last().get("n_shards", fitting)
-        self._shard_per_key = shard_per_key
-        self._shard = self._shard_of(F.col(key))
-
-    def _shard_of(self, key: Column) -> Column:
-        hashed = F.pmod(F.xxhash64(key), F.lit(self._n_shards))
-        return (key if self._shard_per_key else hashed).cast("string")
-
-    def _scan(self, *names: str) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in names]
-        return self.spark.read.schema(self._schema).parquet(*folders)
-
-    def _stored(self) -> DataFrame:
-        rows = self._scan("rows") if self.ledger.count() else self._scan()
-        return rows.where(F.col(self.key).isNotNull())
-
-    def _locate(self, rows: DataFrame) -> _Touched:
-        keys = rows.select(self.key).distinct()
-        per_shard = dict(keys.groupBy(self._shard).count().collect())
-        return _Touched(keys, sum(per_shard.values()), sorted(per_shard))
-
-    def _in_shards(self, touched: _Touched, how: str) -> DataFrame:
-        near = self._stored().where(F.col("shard").isin(touched.shards)).drop("shard")
-        return lookup_join(near, touched.keys, [self.key], how, at_most=touched.n_keys)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.sortWithinPartitions("shard", self.key).write.partitionBy("shard")
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(f"{self.path}/rows")
-
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", self._shard).to(self._scan().schema)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those of some keys, for which only their shards are read."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
+        self.key, self._versions = key, Versions(spark, path)
+        self.ledger = self._versions.ledger
+        self._schema = f"{schema}, version bigint, is_mark boolean"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self._versions.read(folders, self._schema)
+
+    def _folders(self) -> list[str]:
+        return self.ledger.last().get("folders", [])
+
+    def _unvoided(self, stored: DataFrame, n_keys: int | None) -> DataFrame:
+        marks = stored.where("is_mark").groupBy(self.key).agg(F.max("version").alias("newest"))
+        marked = lookup_join(stored, marks, [self.key], "left", at_most=n_keys)
+        return marked.where("newest IS NULL OR version >= newest").select(stored.columns)
+
+    def _current(self, choose: Callable[[DataFrame], DataFrame], n_keys: int | None) -> DataFrame:
+        folders = self._folders()
+        stored = choose(self._scan(folders))
+        rows = self._unvoided(stored, n_keys) if len(folders) > 1 else stored
+        return rows.where("is_mark IS NULL").drop("version", "is_mark")
+
+    def _write(self, rows: DataFrame) -> str:
+        ranges = rows.to(self._scan([]).schema).repartitionByRange(self.key)
+        return self._versions.write(ranges.sortWithinPartitions(self.key))
+
+    def _merged(self, folders: list[str]) -> list[str]:
+        """Merge the newest folders, going back until one is larger than all after it together."""
+        sizes, first = [self._scan([folder]).count() for folder in folders], len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return [*folders[:first], self._write(self._unvoided(self._scan(folders[first:]), None))]
+
+    def read(self, keys: Keys | None = None) -> DataFrame:
+        """All rows, or only those of some keys."""
         if keys is None:
-            return self._stored().drop("shard")
-        return self._in_shards(self._locate(keys), "left_semi")
+            return self._current(lambda rows: rows, None)
+        return self._current(keys.choose, keys.count)
 
     def read_key(self, value: object) -> DataFrame:
-        """The rows of one key. Shards are sorted by key, so most of its shard is skipped too."""
-        stored = self._stored()
-        key = F.lit(value).cast(stored.schema[self.key].dataType)
-        in_shard = stored.where(F.col("shard") == self._shard_of(key)).drop("shard")
-        return in_shard.where(F.col(self.key) == key)
+        """The rows of one key."""
+        return self._current(lambda rows: rows.where(F.col(self.key) == value), 1)
 
     def overwrite(self, rows: DataFrame, note: Note) -> None:
         """Replace the whole table."""
-        self._write(self._sharded(rows).hint("rebalance", "shard"), "static")
-        self.ledger.add({**note, "n_shards": self._n_shards, "pending": False})
-
-    def finish_pending(self) -> Note:
-        """Complete an ``update`` that was stopped after staging, and return the last note."""
-        note = self.ledger.last()
-        if note.get("pending"):
-            self._write(self._scan("staged"), "dynamic")
-            self.ledger.add({**note, "pending": False})
-        return note
-
-    def update(
-        self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], note: Note
-    ) -> None:
-        """Replace the rows of ``keys`` by ``rebuild(their stored rows)``, once per ``note``.
-
-        The touched shards are staged whole before any is overwritten. A job that stops in between
-        copies them again when it resumes, and an update with the last note is not applied twice.
+        versioned = rows.withColumn("version", F.lit(self.ledger.count()))
+        self._versions.commit([self._write(versioned)], note)
+
+    def update(self, keys: Keys, rebuild: Callable[[DataFrame], DataFrame], note: Note) -> None:
+        """Replace the rows of ``keys`` by ``rebuild(their stored rows)``.
+
+        An update with the same ``note`` as the last one has been applied, and is skipped.
         """
-        last = self.finish_pending()
-        if not last:
-            self.overwrite(rebuild(self.read()), note)
-        elif any(last.get(name) != value for name, value in note.items()):
-            touched = self._locate(keys)
-            rebuilt = self._sharded(rebuild(self._in_shards(touched, "left_semi")))
-            rows = rebuilt.union(self._sharded(self._in_shards(touched, "left_anti")))
-            # Spark overwrites only the partitions that get a row, so each gets one without a key.
-            fillers = self.spark.tvf.explode(F.lit(touched.shards).cast("array<string>"))
-            rows = rows.unionByName(fillers.toDF("shard"), allowMissingColumns=True)
-            rows.hint("rebalance", "shard").write.mode("overwrite").parquet(f"{self.path}/staged")
-            self.ledger.add({**last, **note, "pending": True})
-            self.finish_pending()
+        if self.ledger.count() and note.items() <= self.ledger.last().items():
+            return
+        folders, rows = self._folders(), rebuild(self.read(keys))
+        if folders:
+            marks = keys.rows.withColumn("is_mark", F.lit(True))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        folders.append(self._write(rows.withColumn("version", F.lit(self.ledger.count()))))
+        self._versions.commit(self._merged(folders) if len(folders) > _MAX_FOLDERS else folders, note)

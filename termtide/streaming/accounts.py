@@ -1,48 +1,15 @@
 """Keeping every mailbox's model current while corpus documents arrive in any order."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termtide.operators.model import score, window_counts
-from termtide.operators.weighting import hash_documents, held_buckets
-from termtide.operators.windows import account_windows
-from termtide.scaling.joins import lookup_join
-from termtide.scaling.partitions import fan_out
-from termtide.scaling.scratch import materialize
+from termtide.functions.positions import position
+from termtide.jobs.account_state import AccountState
 from termtide.settings import LATEST_MODEL, REFRESH_INTERVAL, ModelSettings
-from termtide.sources.models import account_model_table, require_settings
 from termtide.sources.notes import Note
-from termtide.sources.upserts import KeyedTable
 from termtide.streaming.triggers import for_each_trigger, require_same_stream
 
-_WINDOWS = "account_id bigint, doc_id bigint, buckets array<int>, window_size int"
-# The row without a bucket counts all documents of the account.
-_FREQUENCIES = "account_id bigint, bucket int, df bigint"
-
-
-def _add_frequencies(stored: DataFrame, hashed: DataFrame) -> DataFrame:
-    added = held_buckets(hashed.drop("doc_id")).unionByName(
-        hashed.select("account_id"), allowMissingColumns=True
-    )
-    return (
-        added.withColumn("df", F.lit(1))
-        .unionByName(stored)
-        .groupBy("account_id", "bucket")
-        .agg(F.sum("df").alias("df"))
-    )
-
-
-def _models(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
-    sizes = frequencies.where("bucket IS NULL").selectExpr("account_id", "df AS n_docs")
-    counts = window_counts(
-        lookup_join(windows, sizes, ["account_id"]), "account_id", "n_docs", "window_size"
-    )
-    joined = counts.join(frequencies.hint("merge"), ["account_id", "bucket"])
-    return joined.withColumn("score", score())
-
 
 def maintain_account_models(
     documents: DataFrame,
@@ -54,32 +21,13 @@ def maintain_account_models(
 ) -> StreamingQuery:
     """After each trigger, replace the saved models of the accounts that got documents.
 
-    Beside the models, the job keeps each account's document frequencies and hashed window, so no
-    text is read twice. They are tables, not keyed stream state, which would take all of a large
-    mailbox's documents through one task.
+    No text is read twice, and a trigger writes only the rows of its own accounts.
     """
-    require_settings(account_model_table(accounts.sparkSession, path).ledger.last(), settings)
+    state = AccountState(accounts.sparkSession, path, settings)
 
     def update(rows: DataFrame, trigger: Note) -> None:
-        spark = rows.sparkSession
-        windows = KeyedTable(spark, f"{path}/windows", _WINDOWS, "account_id")
-        frequencies = KeyedTable(spark, f"{path}/frequencies", _FREQUENCIES, "account_id")
-        require_same_stream(windows.ledger, trigger)
-        hashed = materialize(hash_documents(fan_out(rows), settings))
-        changed = materialize(hashed.select("account_id").distinct())
-
-        def slide(stored: DataFrame) -> DataFrame:
-            candidates = hashed.unionByName(stored.drop("window_size"))
-            placed = account_windows(candidates, accounts, settings.window_size)
-            return placed.where(f"in_{settings.window_side}")
-
-        windows.update(changed, slide, trigger)
-        frequencies.update(changed, lambda stored: _add_frequencies(stored, hashed), trigger)
-        account_model_table(spark, path).update(
-            changed,
-            lambda _: _models(windows.read(changed), frequencies.read(changed)),
-            {**trigger, "settings": asdict(settings)},
-        )
+        require_same_stream(state.table.ledger, trigger)
+        state.publish(state.add(rows, accounts, trigger), trigger)
 
-    needed = documents.select("account_id", "doc_id", "text")
+    needed = documents.select("account_id", position(F.col("doc_id")).alias("position"), "text")
     return for_each_trigger(needed, update, f"{path}/checkpoints/account_scores", interval)

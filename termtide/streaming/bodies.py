@@ -12,7 +12,7 @@ from termtide.settings import DEFAULT_RULES, REFRESH_INTERVAL, CleaningRules
 from termtide.sources.appends import AppendTable
 from termtide.sources.models import load_idf, load_model
 from termtide.sources.notes import Note
-from termtide.sources.upserts import KeyedTable
+from termtide.sources.upserts import KeyedTable, Keys
 from termtide.streaming.triggers import for_each_trigger, require_same_stream
 
 _DAY_MICROS = 86_400_000_000
@@ -49,9 +49,9 @@ def score_bodies(
 
 
 def daily_model_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that ``maintain_daily_models`` keeps, with one partition per day."""
+    """The table that ``maintain_daily_models`` keeps, sorted by day."""
     schema = "received_day date, bucket int, tf bigint, n_bodies bigint, score double"
-    return KeyedTable(spark, f"{path}/daily_scores", schema, "received_day", shard_per_key=True)
+    return KeyedTable(spark, f"{path}/daily_scores", schema, "received_day")
 
 
 def maintain_daily_models(
@@ -84,7 +84,7 @@ def maintain_daily_models(
 
         table = daily_model_table(rows.sparkSession, path)
         require_same_stream(table.ledger, trigger)
-        table.update(rows, merge, trigger)
+        table.update(Keys.of(rows, "received_day"), merge, trigger)
 
     # Counting days from the epoch does not depend on the session's time zone, as a cast would.
     micros = F.unix_micros("received_at")

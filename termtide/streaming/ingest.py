@@ -1,38 +1,44 @@
 """Decoding and cleaning mail as it arrives."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termtide.operators import mail
+from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_RULES, MAIL_FOLDER, REFRESH_INTERVAL, CleaningRules
-from termtide.streaming.triggers import writer
+from termtide.sources.appends import AppendTable
+from termtide.sources.corpus import Corpus
+from termtide.sources.notes import Note
+from termtide.streaming.triggers import for_each_trigger, require_same_stream
 
 _FETCH_KEY = ["msg_id", "batch_id"]
-_FETCHES = (
+_FETCH = [*_FETCH_KEY, "account_id", "received_at"]
+_REJECTS = (
     "msg_id bigint, batch_id bigint, account_id bigint, received_at timestamp, status string,"
-    " text string, content binary, destination string"
+    " content binary"
 )
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _drop_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch.
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the streams that start meanwhile RocksDB, unless the session has chosen a store."""
+    chosen = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_STATE_STORE)
 
-    Streaming deduplication shuffles every row to its key's task. Thinning first keeps a flood of
-    copies of one fetch from ending up there.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
 
-    return rows.mapInArrow(thin, rows.schema)
+def _quarantine(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(spark, f"{path}/quarantine", _REJECTS)
 
 
 def ingest_mail(
@@ -43,21 +49,35 @@ def ingest_mail(
     folder: str = MAIL_FOLDER,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Store every fetch of the folder once: cleaned, or in quarantine with status and content.
+    """Store every fetch of the folder once: in the corpus at ``path``, or in its quarantine.
 
-    Both tables are partitions of one file sink, so a trigger commits to both or to neither. The
-    state holds the two ids of every fetch, since a copy may come at any time.
+    Rejected fetches keep their status and raw content. The state holds the two ids of every fetch,
+    since a copy may come at any time; it lies on the executors' disks, not on their heaps.
     """
-    judged = mail.with_clean_text(mail.with_body(mail.in_folder(messages, folder)), rules)
-    fetches = mail.with_destination(judged).select(
-        *_FETCH_KEY, "account_id", "received_at", "status", "text", "content", "destination"
-    )
-    once = _drop_nearby_copies(fetches, _FETCH_KEY).dropDuplicates(_FETCH_KEY)
-    sink = writer(once, f"{path}/checkpoints/ingest", interval).partitionBy("destination")
-    return sink.start(f"{path}/fetches", "parquet")
+
+    def store(rows: DataFrame, trigger: Note) -> None:
+        corpus, rejects = Corpus(rows.sparkSession, path), _quarantine(rows.sparkSession, path)
+        require_same_stream(rejects.ledger, trigger)
+        fetches = materialize(rows)
+        if rejects.ledger.last() != trigger:
+            rejects.append(fetches.where("status != 'ok'"), trigger)
+        if corpus.state().get("ingested") != trigger:
+            corpus.append_mail(fetches.where("status = 'ok'"), trigger["stream"], ingested=trigger)
+
+    # Deduplication takes each row to its key's task, so a flood of copies is thinned before.
+    decoded = mail.with_body(mail.in_folder(messages, folder), thinned_by=_FETCH_KEY)
+    judged = mail.with_destination(mail.with_clean_text(decoded, rules))
+    fetches = judged.select(*_FETCH, "status", "text", "fully_filtered", "content")
+    with _state_on_disk(messages.sparkSession):
+        once = fetches.dropDuplicates(_FETCH_KEY)
+        return for_each_trigger(once, store, f"{path}/checkpoints/ingest", interval)
 
 
 def read_fetches(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
-    """What ``ingest_mail`` has committed: all of it, the ``accepted`` or the ``quarantine``."""
-    fetches = spark.read.schema(_FETCHES).parquet(f"{path}/fetches")
+    """The mail that is stored at ``path``: all of it, the ``accepted`` or the ``quarantine``."""
+    accepted = Corpus(spark, path).read().where("msg_id IS NOT NULL")
+    both = accepted.select(*_FETCH, F.lit("ok").alias("status"), "text").unionByName(
+        _quarantine(spark, path).read(), allowMissingColumns=True
+    )
+    fetches = mail.with_destination(both)
     return fetches if destination is None else fetches.where(F.col("destination") == destination)

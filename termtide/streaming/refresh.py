@@ -15,29 +15,33 @@ from termtide.settings import (
     CleaningRules,
     ModelSettings,
 )
-from termtide.sources.appends import AppendTable
 from termtide.sources.corpus import Corpus
 from termtide.sources.notes import Note
+from termtide.sources.upserts import KeyedTable, Keys
 from termtide.streaming.triggers import for_each_trigger
 
-_APPENDS_PER_BUNDLE = 100
+_APPENDS_PER_BUNDLE = 20
 
 
-def _stored_ids(corpus: Corpus) -> DataFrame:
-    """The ids of all appended mail. Every so often they are bundled, so few folders are opened."""
-    bundles = AppendTable(corpus.spark, f"{corpus.path}/message_ids", "msg_id bigint")
+def stored_ids(corpus: Corpus, asked: Keys) -> DataFrame:
+    """Those of the asked message ids that the corpus holds.
+
+    Every so often the new ids are moved to a table that is sorted by id, so that the asked ones
+    prune its files and pages. Only the few appends since then are scanned.
+    """
+    bundles = KeyedTable(corpus.spark, f"{corpus.path}/sorted_ids", "msg_id bigint", "msg_id")
     bundled, n_appends = bundles.ledger.last().get("n_appends", 0), corpus.n_appends()
     if n_appends - bundled < _APPENDS_PER_BUNDLE:
-        return bundles.read().union(corpus.message_ids(bundled))
-    bundles.append(corpus.message_ids(bundled).hint("rebalance"), {"n_appends": n_appends})
-    return bundles.read()
+        return bundles.read(asked).union(asked.choose(corpus.message_ids(bundled)))
+    recent = Keys.of(corpus.message_ids(bundled), "msg_id")
+    bundles.update(recent, lambda _: recent.rows, {"n_appends": n_appends})
+    return bundles.read(asked)
 
 
 def _not_stored(arrived: DataFrame, corpus: Corpus) -> DataFrame:
-    """The messages that the corpus lacks. Its ids are scanned, but not shuffled."""
-    ids, n_arrived = arrived.select("msg_id"), arrived.count()
-    known = lookup_join(_stored_ids(corpus), ids, ["msg_id"], "left_semi", at_most=n_arrived)
-    return lookup_join(arrived, known.distinct(), ["msg_id"], "left_anti", at_most=n_arrived)
+    asked = Keys.of(arrived, "msg_id")
+    known = stored_ids(corpus, asked).distinct()
+    return lookup_join(arrived, known, ["msg_id"], "left_anti", at_most=asked.count)
 
 
 def refresh_model(

@@ -2,12 +2,17 @@
 
 import json
 import math
+import os
+import time
+from datetime import datetime
 
 import pytest
 
 from termtide.cli import main
+from termtide.sources.corpus import Corpus
+from termtide.sources.models import load_report
 from tests.samples import UNKNOWN, part
-from tests.support import write_files
+from tests.support import assert_rows, corpus_of, write_files
 
 
 @pytest.fixture
@@ -27,7 +32,7 @@ def test_missing_arguments_end_the_program(run, line):
         run(line)
 
 
-def test_import_update_lookup_and_export(run, tmp_path):
+def test_import_update_lookup_and_export(spark, run, tmp_path):
     files = {
         "old/corpus.txt": b"the old one\n",
         "mail/Inbox/test/0_1_1.eml": part("The Spark!\n> the quote"),
@@ -39,7 +44,10 @@ def test_import_update_lookup_and_export(run, tmp_path):
     report = json.loads(run("update @mail @corpus @model"))
     counts = dict(n_appended=2, n_fully_filtered=1, chars_appended=12, n_docs=3, n_entries=4)
     assert report.items() >= counts.items()
-    assert json.loads((tmp_path / "model/scores/_report.json").read_text()).items() < report.items()
+    stored = load_report(spark, f"{tmp_path}/model")
+    assert stored.items() < report.items()
+    assert stored["retrieval_seconds"] > 0 < stored["extraction_seconds"]
+    assert 0 <= time.time() - datetime.fromisoformat(stored["updated_at"]).timestamp() < 600
     probes = [report[f"score_{name}"] for name in ("spark", "the", "absent")]
     assert probes == pytest.approx([math.log(2), 2 * math.log(4 / 3), 0])
     scores = json.loads(run("lookup @model spark Spark"))
@@ -59,6 +67,29 @@ def test_refresh_reads_only_new_files(run, tmp_path):
     assert json.loads(run("lookup @model spark")) == pytest.approx({"spark": math.log(3 / 2)})
 
 
+def test_refresh_takes_mail_files_of_any_age_once(spark, run, tmp_path):
+    write_files(tmp_path, {"mail/Inbox/test/1_1_1.eml": part("on time")})
+    run("refresh @mail @corpus @model --drain")
+    for msg_id, modified in [(2, time.time() - 30 * 86_400), (3, 0)]:
+        write_files(tmp_path, {f"mail/Inbox/test/1_2_{msg_id}.eml": part("late")})
+        os.utime(tmp_path / f"mail/Inbox/test/1_2_{msg_id}.eml", (modified, modified))
+    for _ in range(2):
+        run("refresh @mail @corpus @model --drain")
+    assert_rows(Corpus(spark, f"{tmp_path}/corpus").read().select("msg_id"), [(1,), (2,), (3,)])
+
+
+def test_export_append_and_import_keep_accounts_and_order(spark, run, tmp_path):
+    corpus, texts = Corpus(spark, f"{tmp_path}/corpus"), [f"text {n}" for n in range(30)]
+    corpus.append_documents(corpus_of(spark, texts[:20], 1).union(corpus_of(spark, ["b", ""], -2)))
+    n_appends = json.loads(run("export @corpus @text"))["n_appends"]
+    corpus.append_documents(corpus_of(spark, texts[20:], 1).union(corpus_of(spark, ["c"], 3)))
+    run(f"export @corpus @text --append-from {n_appends}")
+    run("import @text @copy")
+    copied = Corpus(spark, f"{tmp_path}/copy").read().orderBy("account_id", "position")
+    expected = [(-2, "b"), (-2, ""), *((1, text) for text in texts), (3, "c")]
+    assert copied.select("account_id", "text").collect() == expected
+
+
 def test_a_framed_corpus_can_be_imported_and_modelled(run, tmp_path):
     write_files(tmp_path, {"old/corpus": b"\x06spark\n\x05null\n"})
     run("import @old @corpus --format framed")

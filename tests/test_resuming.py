@@ -8,10 +8,11 @@ from termtide.jobs import loads, update
 from termtide.jobs.rebuild import rebuild_model
 from termtide.operators.mail import clean_messages
 from termtide.operators.weighting import fit_idf
+from termtide.sources import upserts
 from termtide.sources.corpus import Corpus
 from termtide.sources.models import load_account_models, load_model
 from termtide.sources.notes import Ledger
-from termtide.sources.upserts import KeyedTable
+from termtide.sources.upserts import KeyedTable, Keys
 from tests import plain
 from tests.samples import part
 from tests.support import assert_rows, corpus_of, frame_of, mail_of, rows_of, stopped_at_note
@@ -99,28 +100,66 @@ def test_only_accounts_with_new_mail_get_a_new_model(spark, corpus, tmp_path):
     assert_rows(saved.select("account_id", "bucket", "score"), expected)
 
 
-@pytest.mark.parametrize("note", [1, 2])
-def test_a_keyed_update_is_applied_exactly_once(spark, tmp_path, note):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", "id")
-    table.overwrite(spark.range(20).withColumn("n", F.lit(0)), {"step": 0})
+def update_one_account(corpus, path, window_size, *texts):
+    spark, settings = corpus.spark, [(1, "box@mail.example", None, window_size)]
+    accounts = frame_of(spark, "mail_accounts", settings)
+    update.run_account_updates(mail_of(spark, map(part, texts)), accounts, corpus, path)
+    return load_account_models(spark, path).rows.select("bucket", "score")
 
-    def count_up():
-        table.update(spark.range(3), lambda rows: rows.withColumn("n", rows.n + 1), {"step": 1})
 
-    with stopped_at_note(note):
-        count_up()
-    count_up()
-    count_up()
-    assert_rows(table.read(), [(key, int(key < 3)) for key in range(20)])
-
-
-def test_a_keyed_update_can_empty_a_shard_and_leaves_the_others_unwritten(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint", "id", shard_per_key=True)
-    table.overwrite(spark.range(2), {"step": 0})
-    untouched = set(tmp_path.glob("rows/shard=1/*"))
-    table.update(spark.range(1), lambda rows: rows.limit(0), {"step": 1})
-    assert_rows(table.read(), [(1,)])
-    assert untouched == set(tmp_path.glob("rows/shard=1/*")) != set()
+def test_a_second_account_update_reads_no_old_text(corpus, tmp_path):
+    update_one_account(corpus, f"{tmp_path}/models", 3)
+    for file in tmp_path.glob("not/yet/there/documents/*/*.parquet"):
+        file.write_bytes(b"spoilt on purpose")
+    saved = update_one_account(corpus, f"{tmp_path}/models", 3, "new spark", "outside")
+    assert_rows(saved, plain.model([*OLD, "new spark", "outside"], 3).items())
+
+
+def test_a_window_that_was_made_larger_is_refilled_also_after_a_stop(corpus, tmp_path):
+    update_one_account(corpus, f"{tmp_path}/models", 1)
+    with stopped_at_note(3):
+        update_one_account(corpus, f"{tmp_path}/models", 2, "new spark")
+    saved = update_one_account(corpus, f"{tmp_path}/models", 2)
+    assert_rows(saved, plain.model([*OLD, "new spark"], 2).items())
+
+
+def count_up(table, keys, step):
+    table.update(Keys.of(keys, "id"), lambda rows: rows.withColumn("n", rows.n + 1), {"step": step})
+
+
+@pytest.fixture
+def counters(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", "id")
+    table.overwrite(spark.range(2000).withColumn("n", F.lit(0)), {"step": 0})
+    return table
+
+
+@pytest.mark.parametrize(("written", "n_keys"), [(False, 3), (True, 1500)])
+def test_a_keyed_update_is_applied_exactly_once(spark, counters, written, n_keys):
+    with stopped_at_note(1, written):
+        count_up(counters, spark.range(n_keys), 1)
+    count_up(counters, spark.range(n_keys), 1)
+    count_up(counters, spark.range(n_keys), 1)
+    assert_rows(counters.read(), [(key, int(key < n_keys)) for key in range(2000)])
+
+
+def test_a_keyed_update_can_empty_a_key_and_leaves_the_others_unwritten(spark, counters, tmp_path):
+    untouched = set(tmp_path.glob("*/*.parquet"))
+    counters.update(Keys.of(spark.range(1), "id"), lambda rows: rows.limit(0), {"step": 1})
+    assert_rows(counters.read(), [(key, 0) for key in range(1, 2000)])
+    assert untouched < (files := set(tmp_path.glob("*/*.parquet")))
+    assert spark.read.parquet(*map(str, files - untouched)).count() == 1
+
+
+def test_many_keyed_updates_leave_few_folders(spark, counters, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "_MAX_FOLDERS", 2)
+    (base,) = tmp_path.glob("version-*")
+    counters.update(Keys.of(spark.range(9, 10), "id"), lambda rows: rows.limit(0), {"step": -1})
+    for step in range(1, 5):
+        count_up(counters, spark.range(step), step)
+    assert_rows(counters.read(), [(key, max(4 - key, 0)) for key in range(2000) if key != 9])
+    assert base.exists()
+    assert len(list(tmp_path.glob("version-*"))) == 3
 
 
 def test_merging_mail_again_changes_nothing(spark, tmp_path):

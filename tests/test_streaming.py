@@ -1,22 +1,27 @@
 """Streams over several triggers, with stops and restarts. All mail is made up for the tests."""
 
 import math
+import os
+import time
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from termtide import ModelSettings
 from termtide.jobs.build import build_model
+from termtide.jobs.rebuild import rebuild_model
 from termtide.operators.weighting import fit_idf
 from termtide.settings import DEFAULT_MODEL
 from termtide.sources.corpus import Corpus
 from termtide.sources.models import load_account_models, load_model, save_idf
 from termtide.sources.tables import stream_as
+from termtide.sources.upserts import Keys
 from termtide.streaming import accounts, bodies, ingest, refresh
 from tests import plain
 from tests.samples import FOLDER, UNKNOWN, at, part
-from tests.support import assert_rows, configured, corpus_of, frame_of, stopped_at_note
+from tests.support import assert_rows, configured, corpus_of, frame_of, plan_of, stopped_at_note
 
 OLD = ["the old spark", "the older one"]
 
@@ -27,8 +32,11 @@ class Feed:
     def __init__(self, spark, folder, table, start):
         self.spark, self.path, self.table, self.start = spark, f"{folder}/landing", table, start
 
-    def deliver(self, *rows):
+    def deliver(self, *rows, modified=None):
+        earlier = set(Path(self.path).glob("*"))
         frame_of(self.spark, self.table, rows).coalesce(1).write.mode("append").parquet(self.path)
+        for file in set(Path(self.path).glob("*")) - earlier if modified is not None else ():
+            os.utime(file, (modified, modified))
         return self
 
     def drain(self):
@@ -78,7 +86,12 @@ def test_refresh_knows_messages_whose_ids_were_bundled(spark, tmp_path, monkeypa
     for batch_id in range(1, 5):
         feed.deliver(*[fetch(msg_id, batch_id, part("text")) for msg_id in range(batch_id)])
     feed.drain()
-    assert (tmp_path / "message_ids/append=0").exists()
+    for summary in ("frequencies/*", "windows/*", "scores"):
+        assert len(list(tmp_path.glob(f"{summary}/version-*"))) == 2
+    known = refresh.stored_ids(Corpus(spark, path), Keys.of(spark.range(2).toDF("msg_id"), "msg_id"))
+    assert_rows(known, [(0,), (1,)])
+    assert any("sorted_ids" in file for file in known.inputFiles())
+    assert plan_of(known).count("FileScan") == plan_of(known).count("In(msg_id, [")
     stored = Corpus(spark, path).read().select("msg_id", "batch_id")
     assert_rows(stored, [(msg_id, msg_id + 1) for msg_id in range(4)])
 
@@ -111,8 +124,27 @@ def test_ingest_stores_each_fetch_once_however_late_its_copy(spark, tmp_path):
     assert_rows(rejected, [(2, 1, "undecodable", None, lost)])
 
 
-@pytest.mark.parametrize("note", [2, 3, 5])
-def test_account_models_follow_their_windows(spark, tmp_path, note):
+def test_ingest_takes_files_of_any_age_into_a_corpus_with_its_state_on_disk(spark, tmp_path):
+    path, texts = f"{tmp_path}/out", ["on time", "month late", "ancient"]
+    feed = Feed(spark, tmp_path, "mail_messages", partial(ingest.ingest_mail, path=path))
+    feed.deliver(fetch(0, 1, part(texts[0])))
+    query = feed.start(stream_as(spark, feed.path, feed.table), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    finally:
+        query.stop()
+    feed.deliver(fetch(1, 1, part(texts[1])), modified=time.time() - 30 * 86_400)
+    feed.deliver(fetch(2, 1, part(texts[2])), modified=0)
+    feed.start = partial(feed.start, interval=None)
+    feed.drain()
+    feed.drain()
+    saved = rebuild_model(Corpus(spark, path), f"{tmp_path}/model")
+    assert_rows(saved.rows.select("bucket", "score"), plain.model(texts).items())
+
+
+@pytest.mark.parametrize(("note", "written"), [(1, False), (1, True), (2, True)])
+def test_account_models_follow_their_windows(spark, tmp_path, note, written):
     settings = frame_of(spark, "mail_accounts", [(n, "box@mail.example", None, 1) for n in (1, 2)])
 
     def start(stream):
@@ -124,10 +156,13 @@ def test_account_models_follow_their_windows(spark, tmp_path, note):
     feed = Feed(spark, tmp_path, "corpus_docs", start)
     feed.deliver(document(5, 1, "aaa bbb"), document(6, 2, "leaves"), document(7, 3, "stays"))
     feed.drain()
+    old_files = set(tmp_path.glob("out/*/*/*.parquet"))
     feed.deliver(document(9, 1, "bbb ccc"), document(1, 1, "late ccc"), document(8, 2, None))
-    with stopped_at_note(note):
+    with stopped_at_note(note, written):
         feed.drain()
     feed.drain()
+    new_files = map(str, set(tmp_path.glob("out/*/*/*.parquet")) - old_files)
+    assert_rows(spark.read.parquet(*new_files).select("account_id").distinct(), [(1,), (2,)])
     first = plain.model(["late ccc", "aaa bbb", "bbb ccc"], 1, latest=True)
     expected = [(1, *entry) for entry in first.items()] + [(3, plain.bucket("stays"), 0.0)]
     saved = load_account_models(spark, f"{tmp_path}/out").rows
