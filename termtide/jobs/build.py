@@ -6,7 +6,7 @@ from termtide.operators.accounts import account_models
 from termtide.operators.history import model_history
 from termtide.operators.model import relevance_model
 from termtide.settings import DEFAULT_MODEL, LATEST_MODEL, ModelSettings
-from termtide.sources import models
+from termtide.sources import models, tables
 from termtide.sources.models import Saved
 from termtide.sources.text_files import read_text_corpus
 
@@ -25,7 +25,10 @@ def build_model_from_files(
     spark: SparkSession, corpus_path: str, model_path: str, settings: ModelSettings = DEFAULT_MODEL
 ) -> Saved:
     """Build and save the model of a folder of text files, or of a Parquet table of such files."""
-    return build_model(read_text_corpus(spark, corpus_path), model_path, settings, "position")
+    documents = read_text_corpus(spark, corpus_path)
+    prune_by = "file_id" if tables.is_table(corpus_path) else None
+    model = relevance_model(documents, settings, "position", prune_by=prune_by)
+    return models.save_model(model, model_path, settings)
 
 
 def build_account_models(

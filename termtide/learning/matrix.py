@@ -20,11 +20,16 @@ from termtide.scaling.partitions import fan_out, task_slots
 from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
-# With 24 numbers per bucket, the parameters of a pass take at most about 400 MB.
-MAX_FEATURES = 1 << 21
 _PIECE = 1 << 15
 
 
+class NotConvergedError(RuntimeError):
+    """A fit used up its passes while it was still moving. Nothing was saved."""
+
+    def __init__(self, max_passes: int) -> None:
+        super().__init__(f"the fit has not converged in {max_passes} passes; raise max_passes")
+
+
 class Block(NamedTuple):
     """Some documents as matrix entries, row by row. ``values`` give each row length 1.
 
@@ -67,10 +72,11 @@ class Block(NamedTuple):
 _STORED_AS = Block(np.int64, np.int64, np.int32, np.int32, np.float64)
 
 
-def _pack(documents: pa.RecordBatch, column_of: np.ndarray, idf: np.ndarray) -> pa.RecordBatch:
+def _pack(documents: pa.RecordBatch, buckets: np.ndarray, idf: np.ndarray) -> pa.RecordBatch:
     """Counted documents as one row of raw arrays, which later passes read without conversion."""
-    columns = column_of[documents["buckets"].flatten().to_numpy()]
-    weighted = columns >= 0
+    held = documents["buckets"].flatten().to_numpy()
+    columns = np.searchsorted(buckets, held)
+    weighted = np.append(buckets, -1)[columns] == held
     rows = np.repeat(np.arange(len(documents)), documents["buckets"].value_lengths())[weighted]
     columns, counts = columns[weighted], documents["counts"].flatten().to_numpy()[weighted]
     values = counts * idf[columns]
@@ -103,8 +109,6 @@ class DocumentMatrix:
     """The TF-IDF vectors of a corpus, with one column per bucket of positive IDF."""
 
     def __init__(self, documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> None:
-        if settings.num_features > MAX_FEATURES:
-            raise ValueError(f"learning needs a vector width of at most {MAX_FEATURES}")
         self.spark, self.settings, self.n_docs = documents.sparkSession, settings, documents.count()
         hashed = hash_documents(fan_out(documents).select("doc_id", "text"), settings)
         self._counted = materialize(with_counts(hashed, "buckets"))
@@ -112,9 +116,8 @@ class DocumentMatrix:
 
         columns = self.idf.where("idf > 0").select("bucket", "idf").toArrow().sort_by("bucket")
         self.buckets, self.width = columns["bucket"].to_numpy(), len(columns)
-        column_of = np.full(settings.num_features, -1, np.int32)
-        column_of[self.buckets] = np.arange(self.width)
-        self._columns = self.spark.sparkContext.broadcast((column_of, columns["idf"].to_numpy()))
+        self.weights = columns["idf"].to_numpy()
+        self._columns = self.spark.sparkContext.broadcast((self.buckets, self.weights))
         self._blocks = self._packed()
 
     def _packed(self) -> DataFrame:

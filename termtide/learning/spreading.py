@@ -1,46 +1,33 @@
 """Spreading a model's scores to related terms: personalised PageRank on documents and buckets."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
-from termtide.operators.weighting import hash_documents, row_count, term_frequencies, with_idf
+from termtide.learning.matrix import Block, DocumentMatrix
+from termtide.operators.model import window_counts
+from termtide.operators.weighting import hash_documents
 from termtide.operators.windows import corpus_window
-from termtide.scaling.joins import lookup_join
-from termtide.scaling.partitions import shuffle_partitions
-from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
 
-def _linked_buckets(links: DataFrame, documents: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Per bucket of positive ``idf``: ``n_tokens``, and ``start``, its share of all scores."""
-    window = corpus_window(documents, settings).select("doc_id", F.lit(1).alias("in_window"))
-    counts = (
-        lookup_join(links, window, ["doc_id"], "left", at_most=settings.window_size)
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("df"),
-            F.sum("tf").alias("n_tokens"),
-            F.sum(F.col("tf") * F.col("in_window")).alias("window_tf"),
-        )
-    )
-    buckets = materialize(with_idf(counts, row_count(documents)).where("idf > 0"))
-    score = F.col("window_tf") * F.col("idf")
-    start = F.zeroifnull(score / buckets.agg(F.sum(score)).first()[0])
-    return buckets.select("bucket", "idf", "n_tokens", start.alias("start"))
+def _start(matrix: DocumentMatrix, documents: DataFrame) -> np.ndarray:
+    """Each column's share of the model's scores."""
+    window = hash_documents(corpus_window(documents, matrix.settings), matrix.settings)
+    buckets, counts = map(np.asarray, window_counts(window).toArrow())
+    _, columns, found = np.intersect1d(matrix.buckets, buckets, return_indices=True)
+    scores = np.bincount(columns, counts[found], matrix.width) * matrix.weights
+    return scores / (scores.sum() or 1)
 
 
-def _received(links: DataFrame, masses: DataFrame, num_features: int) -> DataFrame:
-    """Per bucket, what comes back when all mass has passed through the documents once."""
-    tf, idf, in_document = F.col("tf"), F.col("idf"), Window.partitionBy("doc_id")
-    outflow = masses.selectExpr("bucket", "idf", "mass / n_tokens AS per_token")
-    gathered = F.sum(tf * F.col("per_token")).over(in_document)
-    share = tf * idf / F.sum(tf * idf).over(in_document)
-    return (
-        lookup_join(links, outflow, ["bucket"], at_most=num_features)
-        .select("bucket", (gathered * share).alias("received"))
-        .groupBy("bucket")
-        .agg(F.sum("received").alias("received"))
-    )
+def _add_tokens(block: Block, _: None, totals: np.ndarray) -> None:
+    block.scatter(block.counts, np.ones((len(block.sizes), 1)), totals)
+
+
+def _add_flow(block: Block, per_token: np.ndarray, totals: np.ndarray) -> None:
+    """Let each document gather mass from its tokens and hand it on by the weights of its links."""
+    rows = np.arange(len(block.sizes)).repeat(block.sizes)
+    gathered = np.bincount(rows, block.counts * per_token[block.columns], len(block.sizes))
+    block.scatter(block.values / np.bincount(rows, block.values)[rows], gathered[:, None], totals)
 
 
 def spread_relevance(
@@ -52,20 +39,13 @@ def spread_relevance(
     """``(bucket, mass)`` for the buckets that mass reaches; the masses add up to 1.
 
     In each step, mass flows from buckets to their documents and on to those documents' buckets,
-    in proportion to TF-IDF. The share ``restart`` then returns to where it began. The links are
-    kept together by document, so a step shuffles only its totals per bucket.
+    in proportion to TF-IDF. The share ``restart`` then returns to where it began. Documents stay
+    where they are, so a step shuffles only its totals per bucket.
     """
-    n_tasks = shuffle_partitions(documents.sparkSession)
-    by_document = documents.select("doc_id", "text").repartition(n_tasks, "doc_id")
-    hashed = hash_documents(by_document, settings)
-    links = term_frequencies(hashed).sortWithinPartitions("doc_id").persist()
-    mass = (1 - restart) * F.col("received") + restart * F.col("start")
-    try:
-        buckets = _linked_buckets(links, documents, settings)
-        masses = buckets.withColumn("mass", F.col("start"))
-        for _ in range(steps):
-            received = _received(links, masses, settings.num_features)
-            masses = materialize(buckets.join(received, "bucket").withColumn("mass", mass))
-    finally:
-        links.unpersist()
-    return masses.where("mass > 0").select("bucket", "mass")
+    matrix = DocumentMatrix(documents, settings)
+    n_tokens = matrix.total(_add_tokens, None, (1, matrix.width))[0]
+    mass = start = _start(matrix, documents)
+    for _ in range(steps):
+        received = matrix.total(_add_flow, mass / n_tokens, (1, matrix.width))[0]
+        mass = (1 - restart) * received + restart * start
+    return matrix.to_table(mass[None], "index", "mass").where("mass > 0").drop("index")

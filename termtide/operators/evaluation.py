@@ -68,16 +68,20 @@ def _both_models(documents: DataFrame, settings: ModelSettings) -> DataFrame:
 def compare_window_sides(
     documents: DataFrame, marks: DataFrame, settings: ModelSettings = DEFAULT_MODEL
 ) -> DataFrame:
-    """``ranking_quality`` of the first-window and the latest-window model on marked documents."""
+    """``ranking_quality`` of the first-window and the latest-window model on marked documents.
+
+    Documents are scored where they lie; only two numbers of each travel to meet its mark.
+    """
     verdicts = marks.where(F.col("relevant").isNotNull()).select("doc_id", "relevant")
-    occurrences = hash_documents(fan_out(documents).join(verdicts, "doc_id"), settings).select(
-        "doc_id", "relevant", F.explode_outer("buckets").alias("bucket")
+    occurrences = hash_documents(fan_out(documents), settings).select(
+        "doc_id", F.explode_outer("buckets").alias("bucket")
     )
     models = _both_models(documents, settings)
     judged = (
         lookup_join(occurrences, models, ["bucket"], "left", at_most=settings.num_features)
-        .groupBy("doc_id", "relevant")
+        .groupBy("doc_id")
         .agg(*[weights.comparable(F.avg(F.zeroifnull(side))).alias(side) for side in WINDOW_SIDES])
+        .join(verdicts, "doc_id")
         .unpivot("relevant", list(WINDOW_SIDES), "window_side", "score")
     )
     # One unjudged row per side keeps both sides in the result when nothing is marked.

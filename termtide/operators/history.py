@@ -1,8 +1,9 @@
 """The latest-window model as it stood after each batch, without one rebuild per batch."""
 
-from collections.abc import Iterator
+import heapq
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,40 +17,60 @@ from termtide.scaling.partitions import fan_out, keys_only
 from termtide.scaling.scratch import materialize
 from termtide.settings import LATEST_MODEL, ModelSettings
 
-_TIMELINE = "batch_id bigint, step bigint, n_docs bigint, doc_ids array<bigint>"
+
+def _timeline(batches: pa.Table, size: int) -> pa.Table:
+    """From each batch's count and range of ids: a ``floor`` that no id of its window is below.
+
+    The floor never falls, so a batch's documents can be members only up to some ``last_step``.
+    """
+    batches, no_floor = batches.sort_by("batch_id"), np.iinfo(np.int64).min
+    lowest, highest = (batches[end].fill_null(no_floor).to_numpy() for end in ("low", "high"))
+    added, floors, best, n_best = batches["added"].to_numpy(), [], [], 0
+    for low, count in zip(lowest, np.minimum(added, size)):
+        heapq.heappush(best, (low, count))
+        n_best += count
+        while n_best - best[0][1] >= size:
+            n_best -= heapq.heappop(best)[1]
+        floors.append(best[0][0] if n_best >= size else no_floor)
+    floors = np.array(floors, np.int64)
+    return pa.table(
+        {
+            "batch_id": batches["batch_id"],
+            "step": np.arange(len(batches)),
+            "n_docs": added.cumsum(),
+            "floor": floors,
+            "last_step": np.searchsorted(floors, highest, "right") - 1,
+        }
+    )
 
 
 def _window_members(documents: DataFrame, size: int, more_batches: DataFrame | None) -> DataFrame:
     """``(batch_id, step, n_docs, doc_id)`` for the documents in each batch's window.
 
-    ``step`` counts the batches from 0. Only a batch's ``size`` highest ids can enter any window,
-    so the window slides over one short row per batch. Ids need not rise from batch to batch.
+    ``step`` counts the batches from 0. Only a batch's ``size`` highest ids can enter any window.
+    They are joined to the steps whose floor they reach, and each step ranks its own. The driver
+    sees four numbers per batch. Ids need not rise from batch to batch.
     """
-
-    def slide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        window, n_docs, step = [], 0, 0
-        for frame in frames:
-            states = []
-            for batch_id, added, doc_ids in frame.itertuples(index=False):
-                window, n_docs = sorted([*window, *doc_ids])[-size:], n_docs + added
-                states.append((batch_id, step, n_docs, window))
-                step += 1
-            yield pd.DataFrame(states, columns=["batch_id", "step", "n_docs", "doc_ids"])
-
     keys = keys_only(documents, "batch_id", "doc_id")
-    facts = top_k(keys, size, ["batch_id"], [F.desc("doc_id")]).unionByName(
-        keys.groupBy("batch_id").count(), allowMissingColumns=True
-    )
+    highest = materialize(top_k(keys, size, ["batch_id"], [F.desc("doc_id")]).drop("rank"))
+    facts = highest.unionByName(keys.groupBy("batch_id").count(), allowMissingColumns=True)
     if more_batches is not None:
         facts = facts.unionByName(more_batches.select("batch_id"), allowMissingColumns=True)
-    return (
-        facts.groupBy("batch_id")
-        .agg(F.zeroifnull(F.sum("count")).alias("added"), F.collect_list("doc_id").alias("doc_ids"))
-        .repartition(1)
-        .sortWithinPartitions("batch_id")
-        .mapInPandas(slide, _TIMELINE)
-        .select("batch_id", "step", "n_docs", F.explode("doc_ids").alias("doc_id"))
+    batches = facts.groupBy("batch_id").agg(
+        F.zeroifnull(F.sum("count")).alias("added"),
+        F.min("doc_id").alias("low"),
+        F.max("doc_id").alias("high"),
+    )
+    steps = _timeline(batches.toArrow(), size)
+    timeline = documents.sparkSession.createDataFrame(steps)
+    offered = (
+        lookup_join(highest, timeline, ["batch_id"], at_most=len(steps))
+        .where("last_step >= step")
+        .select("doc_id", F.explode(F.sequence("step", "last_step")).alias("step"))
     )
+    reached = lookup_join(offered, timeline, ["step"], at_most=len(steps)).where("doc_id >= floor")
+    members = top_k(reached, size, ["step"], [F.desc("doc_id")])
+    return members.select("batch_id", "step", "n_docs", "doc_id")
 
 
 def _window_terms(

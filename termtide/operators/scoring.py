@@ -34,17 +34,18 @@ def score_texts(
 ) -> DataFrame:
     """Per text: ``n_tokens``, ``n_hits`` in the model, ``total_score`` and ``mean_score``.
 
-    ``keys`` tell the texts apart. A text's tokens are summed in the task that holds it, so one
-    row per text is shuffled. A text without tokens has zeros.
+    Rows with the same ``keys`` must be copies of one text, which counts once. A text's tokens are
+    summed in the task that holds it, so one row per text is shuffled. Without tokens it has zeros.
     """
-    occurrences = hashed.select(*keys, F.explode_outer("buckets").alias("bucket"))
+    occurrences = hashed.select(*keys, F.posexplode_outer("buckets").alias("place", "bucket"))
+    copies = F.count_if(F.zeroifnull("place") == 0)
     return (
         _join_model(occurrences, model, num_features)
         .groupBy(*keys)
         .agg(
-            F.count("bucket").alias("n_tokens"),
-            F.count("score").alias("n_hits"),
-            F.zeroifnull(F.sum("score")).alias("total_score"),
+            (F.count("bucket") / copies).cast("long").alias("n_tokens"),
+            (F.count("score") / copies).cast("long").alias("n_hits"),
+            F.zeroifnull(F.sum("score") / copies).alias("total_score"),
         )
         .withColumn("mean_score", F.zeroifnull(F.try_divide("total_score", "n_tokens")))
     )

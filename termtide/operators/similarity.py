@@ -2,7 +2,8 @@
 
 Nearly every two models share a common word, so joining them on the bucket would shuffle a row for
 every pair and shared word. Instead the models are packed into blocks of bounded size. A task
-multiplies two blocks as matrices and passes on only each account's best ``k`` partners.
+compares two blocks, by dense products on their common buckets and through an inverted index on the
+rare ones, and passes on only each account's best ``k`` partners.
 """
 
 import math
@@ -19,6 +20,9 @@ from termtide.scaling.scratch import materialize
 
 _BLOCK_ENTRIES = 4_000_000
 _DENSE_COLUMNS = 2_048
+# A bucket is common if it concerns more than one pair in so many; a dense product is then faster.
+_PAIRS_PER_POSTING = 500
+_RARE_COLUMNS = 512
 _PARTNERS = "account_id bigint, other_account_id bigint, cosine double, level double"
 
 
@@ -42,29 +46,46 @@ def _dense(entries: tuple[np.ndarray, ...], n_rows: int, wanted: np.ndarray) ->
     return matrix
 
 
+def _add_postings(cosines: np.ndarray, a: tuple, b: tuple, wanted: np.ndarray) -> None:
+    """Add the products of the entries of two blocks that meet in some ascending buckets."""
+    start, stop = np.searchsorted(a[0], [wanted[0], wanted[-1] + 1])
+    ours = start + np.flatnonzero(np.isin(a[0][start:stop], wanted))
+    first, end = (np.searchsorted(b[0], a[0][ours], side) for side in ("left", "right"))
+    n_met = end - first
+    theirs = np.arange(n_met.sum()) + (end - n_met.cumsum()).repeat(n_met)
+    cells = (a[1][ours] * cosines.shape[1]).repeat(n_met) + b[1][theirs]
+    np.add.at(cosines.ravel(), cells, a[2][ours].repeat(n_met) * b[2][theirs])
+
+
 def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
     a, b = _entries(left), _entries(right)
-    shared = np.intersect1d(a[0], b[0])
+    (of_a, n_a), (of_b, n_b) = (np.unique(side[0], return_counts=True) for side in (a, b))
+    shared, in_a, in_b = np.intersect1d(of_a, of_b, assume_unique=True, return_indices=True)
     cosines = np.zeros((len(left), len(right)))
-    for start in range(0, len(shared), _DENSE_COLUMNS):
-        wanted = shared[start : start + _DENSE_COLUMNS]
+    is_common = n_a[in_a] * n_b[in_b] * _PAIRS_PER_POSTING > cosines.size
+    common, rare = shared[is_common], shared[~is_common]
+    for start in range(0, len(common), _DENSE_COLUMNS):
+        wanted = common[start : start + _DENSE_COLUMNS]
         cosines += _dense(a, len(left), wanted) @ _dense(b, len(right), wanted).T
+    for start in range(0, len(rare), _RARE_COLUMNS):
+        _add_postings(cosines, a, b, rare[start : start + _RARE_COLUMNS])
     return cosines
 
 
 def _best_partners(cosines: np.ndarray, ids: np.ndarray, others: np.ndarray, k: int) -> pa.Table:
     """Each row's ``k`` best columns. ``others`` ascend, so a stable sort breaks ties by id."""
-    eligible = (cosines > 0) & (ids[:, None] != others)
-    levels = np.where(eligible, cosines.round(RANKING_DECIMALS), -1.0)
-    columns = np.argsort(-levels, axis=1, kind="stable")[:, :k]
-    rows, places = np.nonzero(np.take_along_axis(eligible, columns, axis=1))
-    columns = columns[rows, places]
+    # One more than k are short-listed, since a row may meet itself, and all that may tie.
+    place = max(len(others) - k - 1, 0)
+    floors = np.partition(cosines, place, axis=1)[:, place : place + 1] - 10.0**-RANKING_DECIMALS
+    rows, columns = np.nonzero((cosines >= floors) & (cosines > 0) & (ids[:, None] != others))
+    levels = cosines[rows, columns].round(RANKING_DECIMALS)
+    best = np.lexsort((-levels, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     return pa.table(
         {
-            "account_id": ids[rows],
-            "other_account_id": others[columns],
-            "cosine": cosines[rows, columns],
-            "level": levels[rows, columns],
+            "account_id": ids[rows[best]],
+            "other_account_id": others[columns[best]],
+            "cosine": cosines[rows[best], columns[best]],
+            "level": levels[best],
         }
     )
 

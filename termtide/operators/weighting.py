@@ -4,12 +4,14 @@ A *hashed* table has one row per document and a column ``buckets`` with the buck
 Everything per document is counted inside that row, so only totals per bucket are shuffled.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.functions import weights
+from termtide.functions import vectors, weights
 from termtide.functions.terms import body_buckets, term_bucket, text_buckets, tokens
-from termtide.operators.counting import explode_counts
+from termtide.operators.counting import explode_counts, with_counts
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, DEFAULT_RULES, CleaningRules, ModelSettings
@@ -97,3 +99,23 @@ def tfidf(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> Data
     return lookup_join(frequencies, idf, ["bucket"], at_most=settings.num_features).select(
         "doc_id", "bucket", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
+
+
+def tfidf_vectors(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
+    """``tfidf`` as one sparse ``vec`` per document with a token, built inside its row.
+
+    The weights that are broadcast have at most one entry per bucket.
+    """
+    fitted = fit_idf(documents, settings).select("bucket", "idf").toArrow().sort_by("bucket")
+    shared = documents.sparkSession.sparkContext.broadcast([c.to_numpy() for c in fitted])
+
+    @F.arrow_udf("array<double>")
+    def weigh(held: pa.Array, counts: pa.Array) -> pa.Array:
+        buckets, idf = shared.value
+        values = counts.flatten().to_numpy() * idf[np.searchsorted(buckets, held.flatten())]
+        return pa.ListArray.from_arrays(held.offsets.to_numpy() - held.offsets[0].as_py(), values)
+
+    counted = with_counts(hash_documents(fan_out(documents), settings), "buckets")
+    weighted = counted.where(F.size("buckets") > 0).withColumn("tfidf", weigh("buckets", "counts"))
+    vec = vectors.sparse_vector(F.lit(settings.num_features), F.col("buckets"), F.col("tfidf"))
+    return weighted.select("doc_id", vec.alias("vec"))

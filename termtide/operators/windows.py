@@ -19,23 +19,29 @@ def in_window(side: str, size: Column | int) -> Column:
 
 
 def corpus_window(
-    documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL, order_by: str = "doc_id"
+    documents: DataFrame,
+    settings: ModelSettings = DEFAULT_MODEL,
+    order_by: str = "doc_id",
+    prune_by: str | None = None,
 ) -> DataFrame:
     """The window of one corpus, whose order is that of the unique column ``order_by``.
 
     The window's edge is found from that column alone. It then filters the scan, so that no text
-    is sorted and row groups outside the window are not read.
+    is sorted and row groups outside the window are not read. A computed order cannot do that;
+    ``prune_by`` then names a stored column that never falls along it.
     """
-    key, keys = F.col(order_by), keys_only(documents, order_by)
+    columns = [order_by, prune_by] if prune_by else [order_by]
+    keys = keys_only(documents, *columns)
     first = settings.window_side == "first"
     if settings.window_size <= _SMALL_WINDOW:
-        inside = keys.orderBy(key, ascending=first).limit(settings.window_size)
+        inside = keys.orderBy(order_by, ascending=first).limit(settings.window_size)
     else:
         placed = with_position(keys, [order_by])
         inside = placed.where(in_window(settings.window_side, settings.window_size))
-    if first:
-        return documents.where(key <= inside.select(F.max(key)).scalar())
-    return documents.where(key >= inside.select(F.min(key)).scalar())
+    edges = inside.agg(*[(F.max if first else F.min)(name).alias(name) for name in columns])
+    for name, edge in zip(columns, edges.first() if prune_by else [edges.scalar()]):
+        documents = documents.where(F.col(name) <= edge if first else F.col(name) >= edge)
+    return documents
 
 
 def with_window_size(rows: DataFrame, accounts: DataFrame, default: int = WINDOW_SIZE) -> DataFrame:

@@ -39,9 +39,9 @@ def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable raw message scored against the saved model."""
     saved = saved_model(spark, data_dir)
     cleaned = mail.clean_messages(read_table(spark, data_dir, "mail_messages"))
-    texts = mail.first_fetches(cleaned.select("msg_id", "batch_id", "text"))
-    hashed = hash_documents(texts, saved.settings)
-    return score_texts(hashed, saved.rows, saved.settings.num_features, ["msg_id"])
+    hashed = hash_documents(cleaned, saved.settings)
+    scored = score_texts(hashed, saved.rows, saved.settings.num_features, ["msg_id", "batch_id"])
+    return mail.first_fetches(scored).drop("batch_id")
 
 
 def top_messages_per_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from termtide.functions import terms, vectors
 from termtide.jobs.loads import BucketCounts, split_into_loads
 from termtide.operators import weighting
 from termtide.operators.counting import with_counts
-from termtide.operators.vectors import pack_vectors
 from termtide.scaling.partitions import fan_out
 from termtide.scaling.scratch import scratch_folder
 from termtide.settings import DEFAULT_MODEL, MIN_TOKEN_LENGTH, NUM_FEATURES
@@ -82,10 +81,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of ``tfidf`` packed into one sparse vector per document with a token."""
-    entries = tfidf(spark, data_dir).selectExpr(
-        "doc_id", f"{NUM_FEATURES} AS vec_size", "bucket AS idx", "tfidf AS weight"
-    )
-    return pack_vectors(entries, ["doc_id"]).select("doc_id", *vectors.vector_fields(F.col("vec")))
+    packed = weighting.tfidf_vectors(_documents(spark, data_dir))
+    return packed.select("doc_id", *vectors.vector_fields(F.col("vec")))
 
 
 def apply_saved_idf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import IDF
 from pyspark.ml.linalg import Vectors
@@ -20,7 +21,7 @@ from termtide.plans.models import relevance_model_from_bodies
 from termtide.settings import DEFAULT_MODEL
 from termtide.sources import models
 from tests import plain
-from tests.support import assert_matches_sql, assert_rows, corpus_of, frame_of
+from tests.support import assert_matches_sql, assert_rows, configured, corpus_of, frame_of
 
 TEXTS = ["The Spark cluster spark", "the hadoop cluster", "the spark rocks ok", "the aan ac0"]
 # "aan" and "ac0" share a bucket.
@@ -125,6 +126,36 @@ def test_a_build_that_fails_leaves_the_saved_model(spark, tmp_path):
     assert scores(models.load_model(spark, str(tmp_path)).rows) == before
 
 
+@pytest.mark.parametrize(
+    ("save", "load"),
+    [
+        (models.save_model, models.load_model),
+        (models.save_account_models, models.load_account_models),
+    ],
+)
+def test_an_error_inside_the_write_leaves_the_saved_rows(spark, tmp_path, save, load):
+    rows = spark.range(3).selectExpr("id AS account_id", "int(id) AS bucket")
+    save(rows.withColumn("score", F.lit(1.0)), str(tmp_path), DEFAULT_MODEL)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            save(rows.withColumn("score", 1 / F.col("bucket")), str(tmp_path), DEFAULT_MODEL)
+    assert scores(load(spark, str(tmp_path)).rows) == {0: 1.0, 1: 1.0, 2: 1.0}
+
+
+def test_neighbours_add_up_common_and_rare_buckets(spark):
+    draw = np.random.default_rng(1)
+    weights = draw.random((300, 900)) * (draw.random((300, 900)) < 3 / np.arange(1, 901))
+    entries = [(int(a), int(b), weights[a, b]) for a, b in zip(*weights.nonzero())]
+    built = frame_of(spark, "account_id bigint, bucket int, score double", entries)
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    expected = [
+        (account, rank, other, cosines[other])
+        for account, cosines in enumerate(units @ units.T - np.eye(300))
+        for rank, other in enumerate(np.argsort(-cosines.round(6), kind="stable")[:5], 1)
+    ]
+    assert_rows(similar_accounts(built, 5), expected)
+
+
 def test_saved_weights_refuse_another_width(spark, tmp_path):
     models.save_idf(weighting.fit_idf(corpus_of(spark, TEXTS)), str(tmp_path), DEFAULT_MODEL, 4)
     assert models.load_idf(spark, str(tmp_path), 1 << 20).facts == {"n_docs": 4}

@@ -1,18 +1,23 @@
 """The skew-proof building blocks, and the shape of the plans that matter most."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from termtide import ModelSettings
+from termtide.operators.history import model_history
+from termtide.operators.mail import with_body
 from termtide.operators.model import relevance_model
-from termtide.plans import mail, weights
-from termtide.scaling import joins, ordered
+from termtide.plans import learning, mail, models, scoring, weights
+from termtide.scaling import joins, ordered, partitions
 from termtide.scaling.partitions import fan_out
 from termtide.scaling.scratch import scratch_folder
 from termtide.sources.tables import read_table
-from tests.support import assert_rows, configured, rows_of
+from tests import plain
+from tests.support import assert_rows, configured, frame_of, plan_of, rows_of
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -27,10 +32,6 @@ def skewed(spark):
     )
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_task_share(frame):
     sizes = frame.rdd.glom().map(len).collect()
     return max(sizes) / sum(sizes)
@@ -108,3 +109,69 @@ def test_weighting_shuffles_nothing_by_document(spark, supplied_dir):
     for plan in (plan_of(model), plan_of(weights.tfidf(spark, supplied_dir))):
         assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"bucket"}
         assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.fixture
+def executed_plans(spark, supplied_dir, monkeypatch):
+    """Runs a query as if its tables were large; returns the plans of all that it executed."""
+    monkeypatch.setattr(partitions, "_FULL_TASK_BYTES", 0)
+    store = spark._jsparkSession.sharedState().statusStore()
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+    def next_id():
+        spark.range(0).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    def run(query):
+        first = next_id()
+        with configured(spark, large):
+            query(spark, supplied_dir).write.format("noop").mode("append").save()
+        found = map(store.execution, range(first, next_id()))
+        return "\n\n".join(one.get().physicalPlanDescription() for one in found if one.isDefined())
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("query", "unwanted"),
+    [
+        (models.evaluate_relevance, "text|buckets"),
+        (scoring.score_messages, "text|content|buckets"),
+        (weights.sparse_vector, "text|doc_id"),
+        (learning.spread_relevance, "text|buckets"),
+    ],
+)
+def test_no_text_is_shuffled(executed_plans, query, unwanted):
+    shuffled = re.findall(r"\) Exchange\nInput.*", executed_plans(query))
+    assert shuffled
+    assert not re.search(rf"\b({unwanted})#", "".join(shuffled))
+
+
+@pytest.mark.parametrize(
+    "query", [models.relevance_model_from_bodies, models.relevance_model_from_files]
+)
+def test_a_model_reads_all_text_at_most_twice(executed_plans, query):
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*(?:text|content):", executed_plans(query))
+    assert 0 < len([filters for filters in scans if "LessThanOrEqual" not in filters]) <= 2
+
+
+def test_copies_are_thinned_in_the_pass_that_decodes(spark):
+    messages = frame_of(spark, "mail_messages", [(n % 2, 1, "", 1, None, b"x") for n in range(99)])
+    thinned = with_body(messages.coalesce(1), thinned_by=["msg_id", "batch_id"])
+    assert plan_of(thinned).count("ArrowEvalPython") == 1
+    assert_rows(thinned.select("msg_id", "body"), [(0, "x"), (1, "x")])
+
+
+@pytest.mark.parametrize("disorder", [0, 15, 1000])
+def test_history_windows_whatever_the_order_of_ids(spark, disorder):
+    draw = random.Random(disorder)
+    batches = [(n + draw.randint(0, disorder)) // 4 % 25 for n in range(80)]
+    rows = [(n, 1, batch_id, None, f"doc{n} all") for n, batch_id in enumerate(batches)]
+    expected = [
+        (batch_id, *entry)
+        for batch_id in set(batches)
+        for entry in plain.model([r[4] for r in rows if r[2] <= batch_id], 6, True).items()
+    ]
+    history = model_history(frame_of(spark, "corpus_docs", rows), ModelSettings(window_size=6))
+    assert_rows(history.drop("n_docs"), expected)
