@@ -16,19 +16,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.llm.arrays import Ragged, offsets_of
-from termtide.llm.html_tree import TEXT, PageTree
-from termtide.llm.tasks import Columns, map_slices
+from termtide.llm.html_tree import INLINE, TEXT, PageTree
+from termtide.llm.tasks import Columns, draw, map_slices
 from termtide.llm.tree_field import Evidence, Forest, TreeField, fit_field
 from termtide.scaling.partitions import fan_out
 
-TRAINING_PAGES = 500
+TRAINING_PAGES = 1_000
 MAX_STEPS = 1_000
 
 BOILERPLATE, FRAME, CONTENT = _STATES = range(3)
 
+# For each part of a page, the element that stands for it and the class names in common use.
+PAGE_PARTS = {
+    "frame": ("div", "page wrapper container site row layout wrap inner outer grid col"),
+    "main": ("main", "main content main-content primary site-content"),
+    "article": ("article", "article post entry story content article-body post-content text prose"),
+    "section": ("section", "section body entry-content story-body article-text paragraph lead"),
+    "header": ("header", "header masthead site-header top topbar banner logo branding"),
+    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination pager toc skip"),
+    "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot"),
+    "sidebar": ("aside", "sidebar side widget aside rail complementary popular trending"),
+    "related": ("aside", "related recommended more share social sharing tags links"),
+    "teaser": ("article", "teaser card item preview excerpt"),
+    "notice": ("dialog", "cookie consent notice alert gdpr popup modal overlay disclaimer cookies"),
+    "advert": ("div", "ad ads advert advertisement sponsor sponsored promo ad-slot adsbygoogle"),
+    "form": ("form", "newsletter subscribe signup search login form"),
+    "comments": ("section", "comments discussion responses replies comment-list disqus feedback"),
+    "comment": ("article", "comment reply comment-body comment-content review"),
+}
+# What a word in a name suggests, so that rare names share what is learnt about common ones.
+_SUGGESTS = {
+    word: f"[{part if part in ('frame', 'main', 'article', 'section') else 'furniture'}]"
+    for part, (_, names) in reversed(PAGE_PARTS.items())
+    for word in names.split()
+}
+
 # Nodes of one kind share their potentials to the parent: text, parts of prose, and all others.
 _PROSE = "p h1 h2 h3 h4 h5 h6 li dt dd tbody thead tr th blockquote pre figcaption caption"
-_KINDS = {TEXT: 0} | dict.fromkeys(_PROSE.split(), 1)
+_KINDS = {TEXT: 0} | dict.fromkeys([*_PROSE.split(), *INLINE], 1)
 _OTHER_KIND = 2
 
 _LENGTH_STEPS = (1, 12, 30, 80, 200, 600)
@@ -36,7 +61,7 @@ _LINK_STEPS = (0.01, 0.3, 0.6, 0.9)
 _SHARE_STEPS = (0.03, 0.1, 0.25, 0.5, 0.75, 0.999)
 _MEASURES, _LEVELS = 6, 8
 _MEASURED_FEATURES = _MEASURES * (_OTHER_KIND + 1) * _LEVELS
-_PENALTY = 0.1
+_PENALTY = 0.05
 
 
 class Extractor(NamedTuple):
@@ -64,8 +89,9 @@ class _Pages:
         return np.fromiter(chain.from_iterable(getattr(t, name) for t in self.trees), np.int64)
 
     def names(self) -> list[tuple[int, str]]:
-        """Each node with its tag, and with each word that it is named with."""
-        named = [(node, word) for node, words in enumerate(self.hints) for word in set(words)]
+        """Each node with its tag, each word that it is named with, and what these suggest."""
+        named = {(node, word) for node, words in enumerate(self.hints) for word in words}
+        named |= {(node, _SUGGESTS[word]) for node, word in named if word in _SUGGESTS}
         return [(node, f"<{tag}>") for node, tag in enumerate(self.tags)] + sorted(named)
 
     def _per_page(self, reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -104,15 +130,16 @@ class _Pages:
         ]
         known = [(node, numbers[name]) for node, name in self.names() if name in numbers]
         nodes, features = np.array(known, np.int64).reshape(-1, 2).T
-        every = np.tile(np.arange(len(self.tags)), _MEASURES)
-        return Evidence(self.forest, self.kinds, np.append(every, nodes), np.append(measured, features))
+        nodes = np.append(np.tile(np.arange(len(self.tags)), _MEASURES), nodes)
+        return Evidence(self.forest, self.kinds, nodes, np.append(measured, features))
 
     def labelled_states(self) -> np.ndarray:
-        """Content from the smallest element around all labelled text down; frames above it."""
-        wanted = self.forest.subtree_totals(self.column("labels") * (self.kinds == _KINDS[TEXT]))
+        """Content from the element that holds all labelled text down, and frames above it."""
+        labels = self.column("labels")
+        wanted = self.forest.subtree_totals(labels * (self.kinds == _KINDS[TEXT]))
         around = (wanted == self._per_page(np.maximum, wanted)) & (self.kinds == _OTHER_KIND)
         node = np.arange(len(wanted))
-        frame = around & (node < self._per_page(np.maximum, node * around))
+        frame = around & (labels == 0) & (node < self._per_page(np.maximum, node * around))
         return np.select([wanted == 0, frame], [BOILERPLATE, FRAME], CONTENT)
 
 
@@ -129,7 +156,7 @@ def fit_extractor(
     In their ``html``, ``data-content="1"`` marks the elements whose text is wanted, and
     ``data-content="0"`` the exceptions inside those. The attribute is never a feature.
     """
-    sample = labelled.select(whole_html()).orderBy(F.xxhash64("html")).limit(max_pages).toArrow()
+    sample = draw(labelled.select(whole_html()), max_pages, "html").toArrow()
     if not len(sample):
         raise ValueError("there are no labelled pages to learn from")
     pages = _Pages(sample["html"].to_pylist())

@@ -8,7 +8,7 @@ LABEL_ATTRIBUTE = "data-content"
 
 # Kinds of elements in the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
+INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt"
     " ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -17,7 +17,7 @@ _UNSEEN = frozenset(
     " template textarea title video".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_IN_PARAGRAPH = _INLINE | _UNSEEN | {"br", "button", "input", "label"}
+_IN_PARAGRAPH = INLINE | _UNSEEN | {"br", "button", "input", "label"}
 # Start tags that end an open element, and the elements that hide it from them.
 _ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -98,11 +98,12 @@ class PageTree(HTMLParser):
                 self._unseen -= 1
             elif node != self._stack[-1][1]:
                 self._run = 0
-                if self.tags[node] not in _INLINE:
+                if self.tags[node] not in INLINE:
                     self._break()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _IMPLIED:
+            self.labels[0] |= (LABEL_ATTRIBUTE, "1") in attrs
             return
         if not self._unseen:
             if tag not in _IN_PARAGRAPH and self._places.get("p"):
@@ -111,14 +112,14 @@ class PageTree(HTMLParser):
                 ended, hiding = map(self._innermost, _ENDS[tag])
                 if ended > hiding:
                     self.handle_endtag(self._stack[ended][0])
-            if tag not in _INLINE and tag not in _UNSEEN:
+            if tag not in INLINE and tag not in _UNSEEN:
                 self._break()
         if tag in _VOID:
             return
         node, hints, label = self._stack[-1][1], _hints(attrs), dict(attrs).get(LABEL_ATTRIBUTE)
         if tag in _UNSEEN:
             self._unseen += 1
-        elif not self._unseen and (tag not in _INLINE or hints or label):
+        elif not self._unseen and (tag not in INLINE or hints or label):
             node, self._run = self._add(tag, hints, label), 0
         self._places.setdefault(tag, []).append(len(self._stack))
         self._stack.append((tag, node))
@@ -130,7 +131,7 @@ class PageTree(HTMLParser):
         elif not (place := self._innermost(_HEADINGS if tag in _HEADINGS else (tag,))):
             if tag in ("p", "br") and not self._unseen:
                 self._break()
-        elif tag in _INLINE and self.tags[self._stack[top][1]] not in _INLINE:
+        elif tag in INLINE and self.tags[self._stack[top][1]] not in INLINE:
             # Misnested inline markup ends without ending the blocks that were opened inside it.
             self._stack[self._places[tag].pop()] = "", self._stack[place][1]
         else:

@@ -13,29 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.extraction import TRAINING_PAGES, whole_html
+from termtide.llm.extraction import PAGE_PARTS, TRAINING_PAGES, whole_html
 from termtide.llm.html_tree import LABEL_ATTRIBUTE, PageTree
-from termtide.llm.tasks import Columns, map_slices
+from termtide.llm.tasks import Columns, draw, map_slices
 from termtide.scaling.scratch import materialize
 
-# For each part of a page, the element that stands for it and the class names in common use.
-_PARTS = {
-    "frame": ("div", "page wrapper container site row layout wrap inner outer grid col"),
-    "main": ("main", "main content main-content primary site-content"),
-    "article": ("article", "article post entry story content article-body post-content text prose"),
-    "section": ("section", "section body entry-content story-body article-text paragraph lead"),
-    "header": ("header", "header masthead site-header top topbar banner logo branding"),
-    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination pager toc skip"),
-    "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot"),
-    "sidebar": ("aside", "sidebar side widget aside rail complementary popular trending"),
-    "related": ("aside", "related recommended more share social sharing tags links"),
-    "teaser": ("article", "teaser card item preview excerpt"),
-    "notice": ("dialog", "cookie consent notice alert gdpr popup modal overlay disclaimer cookies"),
-    "advert": ("div", "ad ads advert advertisement sponsor sponsored promo ad-slot adsbygoogle"),
-    "form": ("form", "newsletter subscribe signup search login form"),
-    "comments": ("section", "comments discussion responses replies comment-list disqus feedback"),
-    "comment": ("article", "comment reply comment-body comment-content review"),
-}
 _RARELY_TAGGED = ("notice", "comment", "teaser")
 _WORD = re.compile(r"\S{1,30}")
 _FILLER = "The quick brown fox jumps over the lazy dog.".split()
@@ -61,18 +43,18 @@ class _Layout:
         return "".join(self.random.sample(chosen, len(chosen)))
 
     def prose(self, low: int, high: int) -> str:
-        start = self.random.randrange(len(self.words))
+        start = int(self.random.random() * len(self.words))
         places = range(start, start + round(low * (high / low) ** self.random.random()))
         return escape(" ".join(self.words[n % len(self.words)] for n in places))
 
     def part(self, kind: str, inner: str, content: bool = False) -> str:
-        tag, names = _PARTS[kind]
+        tag, names = PAGE_PARTS[kind]
         if kind != "form" and not self.chance(self.semantic / (3 if kind in _RARELY_TAGGED else 1)):
             tag = "div"
         telling = self.named and (tag in ("div", "section") or self.chance(0.4))
         name = self.random.choice(names.split()) if telling else ""
         if telling and kind == "frame" and self.chance(0.15):
-            name += f" with-{self.random.choice(list(_PARTS))}"
+            name += f" with-{self.random.choice(list(PAGE_PARTS))}"
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{content:d}">{inner}</{tag}>'
 
     def link(self, longest: int = 2) -> str:
@@ -96,7 +78,8 @@ class _Layout:
 
     def header(self) -> str:
         title = f"<h1>{self.prose(1, 3)}</h1>" if self.chance(0.2) else self.link()
-        return self.part("header", title + self.any_of(self.menu, self.form, lambda: self.blurb(12)))
+        extras = self.any_of(self.menu, self.form, lambda: self.blurb(12))
+        return self.part("header", title + extras)
 
     def footer(self) -> str:
         return self.part("footer", self.blurb(40) + self.any_of(self.links, lambda: self.blurb(30)))
@@ -140,7 +123,8 @@ class _Layout:
 
     def paragraph(self) -> str:
         accent = f'<span class="highlight">{self.prose(1, 5)}</span>'
-        middle = self.random.choices(("", self.link(5), accent), (7, 2, 1))[0]
+        sources = self.some(lambda: f"{self.link(6)}{self.prose(1, 2)} ", 2, 6)
+        middle = self.random.choices(("", self.link(5), sources, accent), (14, 3, 2, 1))[0]
         text = self.prose(1, 120) + (middle and f" {middle} {self.prose(1, 40)}")
         return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
 
@@ -186,11 +170,20 @@ class _Layout:
         rows += [f"<td>{self.any_of(self.comments)}</td>", f"<td>{self.blurb(25)}</td>"]
         return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
 
+    def unwrapped(self) -> str:
+        text = self.some(lambda: f'<p {LABEL_ATTRIBUTE}="1">{self.prose(1, 120)}</p>', 1, 4)
+        if self.chance(0.4):
+            text = f'<body {LABEL_ATTRIBUTE}="1">{self.prose(1, 200)}'
+        return self.any_of(self.menu) + text
+
     def page(self) -> str:
         if self.chance(0.06):
             return self.table()
+        if self.chance(0.04):
+            return self.unwrapped()
         after = self.any_of(self.comments, self.random.choice((self.related, self.teasers)))
-        middle = self.part("article", self.article(), content=True) + after + self.any_of(self.advert)
+        after += self.any_of(self.advert)
+        middle = self.part("article", self.article(), content=True) + after
         if self.chance(self.busy):
             middle = self.part("main", self.any_of(self.menu, self.advert, odds=0.5) + middle)
         middle = self.any_of(self.sidebar, self.teasers, odds=0.4) + middle
@@ -212,17 +205,19 @@ def labelled_pages(pages: DataFrame, n_pages: int = TRAINING_PAGES) -> DataFrame
 
     A small crawl's pages are each used several times, and a pangram stands in for missing words.
     """
-    spark, n_rows = pages.sparkSession, pages.count()
-    lot = F.pmod(F.xxhash64("page_id", "url"), F.lit(n_rows + 1))
-    drawn = pages.where(lot < 2 * n_pages).select(whole_html())
-    drawn = drawn.orderBy(F.xxhash64("html")).limit(n_pages)
-    sources = materialize(drawn.union(spark.range(1, numPartitions=1).select(F.lit(""))))
-    uses = F.explode(F.sequence(F.lit(1), F.lit(-(-n_pages // sources.count()))))
+    drawn = draw(pages.select("page_id", "url", whole_html()), n_pages, "page_id", "url")
+    blank = pages.sparkSession.range(1, numPartitions=1).select(F.lit(""))
+    sources = materialize(drawn.select("html").union(blank))
+    n_uses = -(-n_pages // sources.count())
 
     def lay_out(batch: pa.RecordBatch) -> Columns:
-        trees = map(PageTree, batch["html"].to_pylist())
-        texts = (tree.text([True] * len(tree.tags)) for tree in trees)
-        return [list(map(labelled_page, map(_WORD.findall, texts), batch["seed"].to_pylist()))]
-
-    seeded = sources.withColumn("use", uses).select("html", F.xxhash64("html", "use").alias("seed"))
-    return map_slices(seeded, lay_out, "html string", by="html")
+        laid_out = []
+        for tree, seed in zip(map(PageTree, batch["html"].to_pylist()), batch["seed"].to_pylist()):
+            words = _WORD.findall(tree.text([True] * len(tree.tags)))
+            laid_out += [labelled_page(words, seed * n_uses + use) for use in range(n_uses)]
+        return [laid_out]
+
+    # The sample's place gives the seed, so that equal pages still get different layouts.
+    seeded = sources.coalesce(1).sortWithinPartitions(F.xxhash64("html"))
+    seeded = seeded.withColumn("seed", F.monotonically_increasing_id())
+    return materialize(map_slices(seeded, lay_out, "html string", by="html"))

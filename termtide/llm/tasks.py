@@ -31,6 +31,12 @@ def document_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return fan_out(docs.select(doc_id, whole_text().alias("text"), *more))
 
 
+def draw(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """At most ``n_rows`` rows, drawn by a hash of ``keys``. A filter leaves few to be ranked."""
+    lot = F.pmod(F.xxhash64(*keys), F.lit(rows.count() + 1))
+    return rows.where(lot < 2 * n_rows).orderBy(lot, *keys).limit(n_rows)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., State], *data: Any) -> Callable[[], State]:
     """Broadcast ``data``; the returned function gives a task its worker's ``build(*data)``.
 

@@ -1,12 +1,11 @@
 """A conditional random field over trees: exact marginals by sum-product, and fitting."""
 
 from collections.abc import Callable
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from termtide.llm.arrays import offsets_of
+from termtide.llm.arrays import Ragged, offsets_of
 
 _HISTORY = 12
 _TOLERANCE = 1e-4
@@ -17,8 +16,8 @@ class Forest:
 
     def __init__(self, parents: np.ndarray, depths: np.ndarray) -> None:
         self.parents = parents
-        order = np.argsort(depths, kind="stable")
-        self.roots, *self.levels = (order[a:b] for a, b in pairwise(offsets_of(np.bincount(depths))))
+        by_depth = Ragged(np.argsort(depths, kind="stable"), offsets_of(np.bincount(depths)))
+        self.roots, *self.levels = by_depth.rows()
 
     def subtree_totals(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum of the values at and below it."""
@@ -58,7 +57,7 @@ class TreeField(NamedTuple):
     pairwise: np.ndarray
 
     def infer(self, evidence: Evidence) -> tuple[np.ndarray, np.ndarray, float]:
-        """The marginals of each node, those of each node with its parent, and the log normaliser."""
+        """The marginals of each node alone and with its parent, and the log normaliser."""
         forest = evidence.forest
         inside = _sum_by(evidence.nodes, self.unary.take(evidence.features, 0), len(evidence.kinds))
         joint = np.zeros((len(inside), *self.pairwise.shape[1:]))
