@@ -97,10 +97,9 @@ def _tuple_hashes(kmers: Column, circle: Column, sketch: OrderMinHash) -> Column
         in_order = F.transform(F.array_sort(places), lambda place: kmers[place.cast("int")])
         return F.hash(in_order)
 
-    return bind(
-        F.transform(bits, lambda bit: F.pow(2, bit).cast("int")),
-        lambda strides: F.transform(F.transform(points, lambda p: n_before(p, strides)), tuple_hash),
-    )
+    halvings = F.transform(bits, lambda bit: F.pow(2, bit).cast("int"))
+    firsts = bind(halvings, lambda strides: F.transform(points, lambda p: n_before(p, strides)))
+    return F.transform(firsts, tuple_hash)
 
 
 def fingerprint(text: Column, sketch: OrderMinHash = DEFAULT_SKETCH) -> Column:

@@ -92,7 +92,8 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
     absent = np.iinfo(np.uint32).max
     repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
     runs = run_offsets(repeats - np.arange(len(repeats)))
-    ranks[repeats[(np.arange(len(repeats)) - np.repeat(runs[:-1], np.diff(runs))) % 2 == 0]] = absent
+    place_in_run = np.arange(len(repeats)) - np.repeat(runs[:-1], np.diff(runs))
+    ranks[repeats[place_in_run % 2 == 0]] = absent
     wins = ranks != absent
     wins[1:] &= ranks[1:] < ranks[:-1]
     wins[:-1] &= ranks[:-1] < ranks[1:]

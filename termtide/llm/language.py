@@ -78,7 +78,7 @@ def forward(lattice: Lattice, log_probs: np.ndarray) -> np.ndarray:
 
 
 def expected_counts(lattice: Lattice, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How often one language is expected to use each piece in texts that occur ``weights`` times."""
+    """The expected uses of each piece, by one language, in texts that occur ``weights`` times."""
     before, after = forward(lattice, log_probs), np.full(len(lattice.codes), -np.inf)
     after[lattice.final] = np.log(weights) - before[lattice.final]
     for starts, ends, pieces in reversed(lattice.steps):
@@ -116,7 +116,7 @@ def fit_languages(
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values, too many to broadcast their models")
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, too many models to broadcast")
     shape = PieceVocabulary(model).size, len(sizes)
     log_probs = np.full(shape, -np.log(shape[0]))
     if not sizes:
@@ -190,7 +190,8 @@ def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
     def predict_language(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([scorer().predict(texts[part]) for part in small_slices(texts)])
 
-    return predict_language(text)
+    # Without this mark Spark copies the call into every filter on its result.
+    return predict_language.asNondeterministic()(text).alias("found")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -200,9 +201,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language. Of equally probable languages the first in the alphabet wins.
     """
     found = _prediction(docs.sparkSession, model, F.col("text"))
-    return document_texts(docs).select(
-        "doc_id", found["lang"].alias("lang_pred"), found["score"].alias("score")
-    )
+    predicted = document_texts(docs).select("doc_id", found)
+    return predicted.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def keep_languages(
@@ -219,4 +219,6 @@ def keep_languages(
         return docs.where(whole_text().rlike(_LETTER.pattern))
     found = _prediction(docs.sparkSession, model, whole_text())
     wanted = list(model.languages if languages is None else languages)
-    return fan_out(docs).where(found["lang"].isin(wanted) & (found["score"] >= min_score))
+    predicted = fan_out(docs).select(F.struct("*").alias("row"), found)
+    sure = F.col("found.lang").isin(wanted) & (F.col("found.score") >= min_score)
+    return predicted.where(sure).select("row.*")

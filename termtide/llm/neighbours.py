@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termtide.llm.arrays import Ragged, offsets_of
 from termtide.llm.routing import Router, fit_router
-from termtide.llm.tasks import Columns, map_groups, map_slices, map_tasks
+from termtide.llm.tasks import Columns, draw, map_groups, map_slices, map_tasks
 from termtide.scaling.ordered import top_k
 from termtide.scaling.scratch import materialize
 
@@ -53,12 +53,6 @@ def _one_per_id(queries: DataFrame) -> DataFrame:
     return _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _drawn(rows: DataFrame, n_rows: int) -> pa.Table:
-    """At most ``n_rows`` rows, drawn by hash. A filter thins them first, so few are shuffled."""
-    lot = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(rows.count() + 1))
-    return rows.where(lot < 2 * n_rows).orderBy(lot, "vec_id").limit(n_rows).toArrow()
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """The vectors as rows, padded with zeros or cut to ``width``; by default the longest's."""
     lengths = np.asarray(pc.list_value_length(vectors))
@@ -114,7 +108,7 @@ def build_index(
     There are fewer partitions if the sample has under 16 rows for each.
     """
     rows = _usable(vectors)
-    sample = _matrix(_drawn(rows, sample_rows)["embedding"])
+    sample = _matrix(draw(rows, sample_rows, "vec_id", "embedding").toArrow()["embedding"])
     n_partitions = max(1, min(n_partitions, len(sample) // _MIN_SAMPLE_PER_PARTITION))
     router = fit_router(sample if len(sample) else np.ones((1, 1)), n_partitions)
     filed = _routed(rows, router, 1)
@@ -125,7 +119,7 @@ def recall_curve(
     index: VectorIndex, queries: DataFrame, k: int, n_queries: int = RECALL_QUERIES
 ) -> np.ndarray:
     """The recall of 1, 2, ... probes, by brute force of up to ``n_queries`` against all rows."""
-    sample = _drawn(_one_per_id(queries), n_queries)
+    sample = draw(_one_per_id(queries), n_queries, "vec_id").toArrow()
     ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample["embedding"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

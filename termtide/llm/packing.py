@@ -118,7 +118,7 @@ def pack_documents(
 
 
 def fill_sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
-    """``sequence_id`` and packed ``ids``, from ``cut_pieces`` and ``pack_documents`` of a corpus."""
+    """``sequence_id`` and packed ``ids``, from ``cut_pieces`` and ``pack_documents``."""
     key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
     contents = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key, "ids").distinct()
     placed = places.select(key, "sequence_id", "offset").join(contents, "key")

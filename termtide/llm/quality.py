@@ -19,6 +19,7 @@ from termtide.llm.pretokens import byte_class, word_hashes
 from termtide.llm.tasks import (
     Columns,
     document_texts,
+    draw,
     map_slices,
     map_tasks,
     sliced,
@@ -74,14 +75,14 @@ def fit_log_ratios(
     """
     present = docs.select(F.col("doc_id").cast("bigint"))
     good = _verdicts(labels).where("good").join(present, "doc_id", "left_semi")
-    target = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_documents)
+    target = draw(materialize(good), target_documents, "doc_id")
     marked = document_texts(docs).join(F.broadcast(target), "doc_id", "left").fillna(False, "good")
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         raw, wanted = np.zeros((2, 1 << bucket_bits), np.int64)
         for batch in sliced(batches):
             buckets = _buckets(batch["text"], bucket_bits)
-            in_target = np.repeat(batch["good"].to_numpy(zero_copy_only=False), 2 * buckets.lengths())
+            in_target = np.repeat(np.array(batch["good"]), 2 * buckets.lengths())
             raw += np.bincount(buckets.values.ravel(), minlength=len(raw))
             wanted += np.bincount(buckets.values.ravel()[in_target], minlength=len(raw))
         seen = np.flatnonzero(raw)

@@ -32,12 +32,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SentencePiece ``ids``, their number, and the text decoded from them."""
+    """Each document's SentencePiece ``ids``, the text ``decoded`` from them, and ``n_tokens``."""
     model = tokenizer_file(PIECE_MODEL)
     encoded = piece_coding.encode_pieces(read(spark, data_dir, "documents"), model)
-    return piece_coding.decode_pieces(encoded, model).select(
-        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.col("text").alias("decoded")
-    )
+    decoded = piece_coding.decode_pieces(encoded, model).withColumnRenamed("text", "decoded")
+    return decoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_every_row_has_a_fingerprint_and_equal_texts_the_same(corpus):
 @pytest.mark.parametrize("n_words", [2, 3, 17, 300])
 def test_fingerprints_equal_one_full_sort_per_order(spark, n_words):
     words = random.Random(n_words).choices("abcd", k=n_words)
-    kmers = frame_of(spark, "at int, a string, b string", list(zip(range(n_words), words, words[1:])))
+    kmers = frame_of(spark, "at int, a string, b string", [*zip(range(300), words, words[1:])])
     occurrence = F.row_number().over(Window.partitionBy("a", "b").orderBy("at"))
     numbered = F.xxhash64(F.shiftright(F.xxhash64("a", "b"), 30), occurrence)
     entries = rows_of(kmers.select("at", F.xxhash64("a", "b"), numbered))
@@ -54,7 +54,7 @@ def test_fingerprints_equal_one_full_sort_per_order(spark, n_words):
 def test_likeness_falls_as_edits_add_up(spark):
     words, other = prose(1, 2000).split(), prose(2, 2000).split()
     edited = [
-        " ".join(new if n % every == 0 else old for n, (old, new) in enumerate(zip(words, other), 1))
+        " ".join(old if n % every else new for n, (old, new) in enumerate(zip(words, other), 1))
         for every in (5000, 100, 20, 6, 1)
     ]
     found = likenesses(spark, " ".join(words), edited)

@@ -67,7 +67,8 @@ def test_held_out_documents_are_right_and_their_labels_unused(spark, supplied_di
 def test_only_texts_without_a_letter_are_undetermined(spark, model, rows):
     found = language.identify_languages(documents(spark, rows), model)
     lettered = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows]
-    facts = found.selectExpr("doc_id", "lang_pred IN ('aa', 'bb')", "lang_pred = 'und' AND score = 0")
+    undetermined = F.expr("lang_pred = 'und' AND score = 0")
+    facts = found.select("doc_id", F.col("lang_pred").isin("aa", "bb"), undetermined)
     assert_rows(facts, [(doc_id, known, not known) for doc_id, known in lettered])
 
 

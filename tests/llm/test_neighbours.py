@@ -21,7 +21,8 @@ def brute_force(rows, asked, k):
 
 
 def recall(found, truth):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    ours, true = ({(row[0], row[2]) for row in rows} for rows in (found, truth))
+    return len(ours & true) / len(true)
 
 
 def clustered(n_rows):

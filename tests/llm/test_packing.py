@@ -25,7 +25,8 @@ def encoders(name):
 
 
 def word_ids(text):
-    return [*encoders(queries.WORD_TOKENIZER)[1].encode(text or "", add_special_tokens=False).ids, 0]
+    _, whole = encoders(queries.WORD_TOKENIZER)
+    return [*whole.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
@@ -71,7 +72,8 @@ def test_each_item_goes_where_the_sum_of_squares_is_least():
     lengths, gaps = random.Random(1).choices(range(1, 21), k=150), []
     for length, chosen, offset in zip(lengths, *packing.sum_of_squares(np.array(lengths), 20)):
         gaps += [20] * (20 not in gaps)
-        options = [[*gaps[:n], g - length, *gaps[n + 1 :]] for n, g in enumerate(gaps) if g >= length]
+        fitting = [n for n, gap in enumerate(gaps) if gap >= length]
+        options = [[*gaps[:n], gaps[n] - length, *gaps[n + 1 :]] for n in fitting]
         assert offset == 20 - gaps[chosen]
         gaps[chosen] -= length
         assert squares(gaps) == min(map(squares, options))

@@ -16,7 +16,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     texts = {n: prose(n, 200) for n in range(30)} | {30: LONG, None: prose("no id", 200)}
     texts |= {40: "buy " * 200, 41: "now " * 300, 42: None, 43: ""}
     texts |= {50: " ".join(map(str, range(200))), 60: texts[1].upper(), 61: f"{texts[2]} more"}
-    rows = [(n, text, None if n == 3 else "aa", None) for n, text in [*texts.items(), (4, texts[4])]]
+    rows = [(n, text, None if n == 3 else "aa", None) for n, text in texts.items()]
+    rows.append(rows[4])
     write_tables(spark, tmp_path, rows, [*((n, 1) for n in (*range(15), 50, 60)), (40, 0)])
     inputs = []
 
