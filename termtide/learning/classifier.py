@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.learning.matrix import Block, DocumentMatrix
+from termtide.learning.matrix import Block, DocumentMatrix, NotConvergedError
 from termtide.operators.evaluation import ranking_quality
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models, tables
@@ -18,7 +18,6 @@ log = logging.getLogger(__name__)
 # Every document has the intercept, so its steps are scaled down to those of a common word.
 _INTERCEPT_PACE = 0.01
 _FINAL_SLOPE = 0.02
-_MAX_PASSES = 100
 
 
 def _predict(block: Block, parameters: np.ndarray) -> np.ndarray:
@@ -36,7 +35,7 @@ def _add_vectors(block: Block, parameters: np.ndarray | None, totals: np.ndarray
     totals[0, -1] += shares.sum()
 
 
-def _fit(matrix: DocumentMatrix, examples: DataFrame) -> np.ndarray:
+def _fit(matrix: DocumentMatrix, examples: DataFrame, max_passes: int) -> tuple[np.ndarray, int]:
     """Logistic regression with a standard normal prior, by Barzilai-Borwein gradient steps.
 
     On unit vectors this takes about ten passes. MLlib rescales every feature to unit variance,
@@ -52,15 +51,16 @@ def _fit(matrix: DocumentMatrix, examples: DataFrame) -> np.ndarray:
     parameters = np.zeros(matrix.width + 1)
     slope = gradient(parameters)
     first_slope = np.sqrt(pace @ slope**2)
-    rate = 1 / max(first_slope, 1)
-    for _ in range(_MAX_PASSES):
-        if np.sqrt(pace @ slope**2) <= _FINAL_SLOPE * first_slope:
-            break
+    rate, n_passes = 1 / max(first_slope, 1), 0
+    while np.sqrt(pace @ slope**2) > _FINAL_SLOPE * first_slope:
+        if n_passes == max_passes:
+            raise NotConvergedError(max_passes)
+        n_passes += 1
         step = -rate * pace * slope
         parameters += step
         change = gradient(parameters) - slope
         slope, rate = slope + change, step @ change / (pace @ change**2)
-    return parameters
+    return parameters, n_passes
 
 
 def _probabilities(block: Block, parameters: np.ndarray) -> pa.RecordBatch:
@@ -73,12 +73,13 @@ def learn_relevance(
     path: str,
     test_from: datetime,
     settings: ModelSettings = DEFAULT_MODEL,
+    max_passes: int = 100,
 ) -> DataFrame:
     """Train on the marks made before ``test_from``; return ``(doc_id, subset, probability)``.
 
     ``subset`` is ``train``, ``test`` or ``unmarked``. Below ``path`` are saved: the ``weights``
     with their intercept, the ``idf`` used, the ``probabilities``, and the ``quality`` of the
-    ranking on the test documents.
+    ranking on the test documents. It is an error if the fit needs more than ``max_passes``.
     """
     verdicts = marks.where(F.col("relevant").isNotNull()).select(
         "doc_id",
@@ -86,11 +87,12 @@ def learn_relevance(
         F.when(F.col("marked_at") < test_from, "train").otherwise("test").alias("subset"),
     )
     matrix = DocumentMatrix(documents, settings)
-    parameters = _fit(matrix, verdicts.where("subset = 'train'"))
+    parameters, n_passes = _fit(matrix, verdicts.where("subset = 'train'"), max_passes)
 
     models.save_idf(matrix.idf, path, settings, matrix.n_docs)
     weights = matrix.to_table(parameters[None, :-1], "index", "weight").where("weight != 0")
-    models.save(weights.drop("index"), path, "weights", settings, intercept=parameters[-1])
+    facts = {"intercept": parameters[-1], "n_passes": n_passes}
+    models.save(weights.drop("index"), path, "weights", settings, **facts)
     predicted = (
         matrix.map(_probabilities, parameters, "doc_id bigint, probability double")
         .join(verdicts, "doc_id", "left")

@@ -5,14 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.learning.matrix import Block, DocumentMatrix
+from termtide.learning.matrix import Block, DocumentMatrix, NotConvergedError
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models
 
 # The search ends once at most this share of the documents has a centre closer by the margin.
 _MISPLACED_SHARE = 0.01
 _MARGIN = 0.0005
-_MAX_PASSES = 100
 # Cosines are compared to this many decimals, so that equal vectors always choose alike.
 _DECIMALS = 10
 
@@ -87,24 +86,27 @@ def cluster_documents(
     count: int = 10,
     settings: ModelSettings = DEFAULT_MODEL,
     seed: int = 0,
+    max_passes: int = 100,
 ) -> DataFrame:
     """Save ``count`` centres and the IDF used; return ``(doc_id, cluster_id, similarity)``.
 
     A centre is the sum of its members' unit vectors, and serves as that subject's relevance
     vector. Documents whose vector is zero have nulls. Unlike MLlib's k-means, this uses every
-    cluster whenever there are enough different vectors.
+    cluster whenever there are enough different vectors. Needing over ``max_passes`` is an error.
     """
     matrix = DocumentMatrix(documents, settings)
     choosing = np.random.default_rng(seed).standard_normal((count, matrix.width))
     sums, _ = _regroup(matrix, choosing, choosing)
-    for _ in range(_MAX_PASSES):
+    for n_passes in range(1, max_passes + 1):
         centres = _unit(sums)
         refilled = _refill(matrix, centres)
         next_sums, misplaced = _regroup(matrix, choosing, centres)
         if misplaced <= _MISPLACED_SHARE and not refilled:
             break
         choosing, sums = centres, next_sums
+    else:
+        raise NotConvergedError(max_passes)
     models.save_idf(matrix.idf, path, settings, matrix.n_docs)
     stored = matrix.to_table(sums, "cluster_id", "score").where("score > 0")
-    models.save(stored, path, "centres", settings)
+    models.save(stored, path, "centres", settings, n_passes=n_passes)
     return _memberships(matrix, choosing, _unit(sums))

@@ -4,18 +4,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.learning.matrix import Block, DocumentMatrix
+from termtide.learning.matrix import Block, DocumentMatrix, NotConvergedError
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models
 
 _SPARE_DIRECTIONS = 14
 _MIN_GAIN = 0.005
-_MAX_PASSES = 50
 _NEGLIGIBLE = 1e-12
 
 
-def strongest_directions(matrix: DocumentMatrix, count: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Orthonormal directions and their strengths, by randomised subspace iteration.
+def strongest_directions(
+    matrix: DocumentMatrix, count: int, seed: int, max_passes: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Orthonormal directions, their strengths and the passes made, by subspace iteration.
 
     Halko, Martinsson and Tropp (2011). A few spare directions make it converge in a few passes.
     """
@@ -24,18 +25,18 @@ def strongest_directions(matrix: DocumentMatrix, count: int, seed: int) -> tuple
         block.scatter(block.values, block.times(basis), images)
 
     if not matrix.width:
-        return np.zeros((0, 0)), np.zeros(0)
+        return np.zeros((0, 0)), np.zeros(0), 0
     shape = (min(count + _SPARE_DIRECTIONS, matrix.width), matrix.width)
     images, captured = np.random.default_rng(seed).standard_normal(shape), 0.0
-    for _ in range(_MAX_PASSES):
+    for n_passes in range(1, max_passes + 1):
         basis = np.ascontiguousarray(np.linalg.qr(images.T)[0])
         images = matrix.total(add_projections, basis, shape)
         strengths, mixes = np.linalg.eigh(images @ basis)
         before, captured = captured, strengths[-count:].sum()
         if captured - before <= _MIN_GAIN * captured:
-            break
-    best = np.flatnonzero(strengths > _NEGLIGIBLE * strengths[-1])[::-1][:count]
-    return (basis @ mixes[:, best]).T, strengths[best]
+            best = np.flatnonzero(strengths > _NEGLIGIBLE * strengths[-1])[::-1][:count]
+            return (basis @ mixes[:, best]).T, strengths[best], n_passes
+    raise NotConvergedError(max_passes)
 
 
 def learn_themes(
@@ -44,17 +45,19 @@ def learn_themes(
     count: int = 10,
     settings: ModelSettings = DEFAULT_MODEL,
     seed: int = 0,
+    max_passes: int = 100,
 ) -> DataFrame:
     """Save up to ``count`` themes and the IDF used; return ``(theme, bucket, loading, strength)``.
 
     A theme's strength is the sum of its squared dot products with the documents' unit vectors.
     Themes count from 1 by falling strength; there are fewer if the vectors span fewer directions.
+    It is an error if the fit needs more than ``max_passes``.
     """
     matrix = DocumentMatrix(documents, settings)
-    directions, strengths = strongest_directions(matrix, count, seed)
+    directions, strengths, n_passes = strongest_directions(matrix, count, seed, max_passes)
     strength = F.lit(strengths.tolist()).cast("array<double>")[F.col("index")]
     themes = matrix.to_table(directions, "index", "loading").select(
         (F.col("index") + 1).alias("theme"), "bucket", "loading", strength.alias("strength")
     )
     models.save_idf(matrix.idf, path, settings, matrix.n_docs)
-    return models.save(themes, path, "themes", settings).rows
+    return models.save(themes, path, "themes", settings, n_passes=n_passes).rows

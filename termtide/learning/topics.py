@@ -1,11 +1,13 @@
 """Topics of the hashed term counts: smoothed PLSA (Hofmann, 1999), fitted by EM."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.learning.matrix import Block, DocumentMatrix
+from termtide.learning.matrix import Block, DocumentMatrix, NotConvergedError
 from termtide.learning.themes import strongest_directions
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models
@@ -13,22 +15,20 @@ from termtide.sources import models
 # Counts that every topic has in every document, and every bucket in every topic, from the start.
 _SHARE_PRIOR = 0.1
 _BUCKET_PRIOR = 0.01
-_STEPS_PER_DOCUMENT = 8
 _MIN_GAIN = 0.001
-_MAX_PASSES = 30
 
 
 def _distributions(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _first_topics(matrix: DocumentMatrix, count: int, seed: int) -> np.ndarray:
+def _first_topics(matrix: DocumentMatrix, count: int, seed: int, max_passes: int) -> np.ndarray:
     """A start that keeps distinct subjects apart, where a random one often merges two.
 
     The strongest directions are turned so that each has a bucket of its own, chosen by pivoting
     (Damle, Minden and Ying, 2019).
     """
-    directions, _ = strongest_directions(matrix, count, seed)
+    directions, _, _ = strongest_directions(matrix, count, seed, max_passes)
     rest, anchors = directions.copy(), []
     for _ in directions:
         anchors.append((rest**2).sum(axis=0).argmax())
@@ -40,14 +40,14 @@ def _first_topics(matrix: DocumentMatrix, count: int, seed: int) -> np.ndarray:
     return _distributions(topics)
 
 
-def _fit_shares(block: Block, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_shares(block: Block, topics: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Each document's topic shares, and under them the probability of each of its entries."""
     shares = _distributions(np.ones((len(block.sizes), topics.shape[1])))
     probabilities = np.ones(len(block.columns))
     for documents, entries, real in block.slabs():
         by_topic = topics.take(block.columns[entries], axis=0)
         counts, mixture = (block.counts[entries] * real)[:, None], shares[documents, None]
-        for _ in range(_STEPS_PER_DOCUMENT):
+        for _ in range(steps):
             surprise = counts / (mixture @ by_topic.swapaxes(1, 2))
             mixture = _distributions(mixture * (surprise @ by_topic) + _SHARE_PRIOR)
         shares[documents] = mixture[:, 0]
@@ -55,25 +55,27 @@ def _fit_shares(block: Block, topics: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return shares, probabilities
 
 
-def _add_expectations(block: Block, topics: np.ndarray, totals: np.ndarray) -> None:
-    shares, probabilities = _fit_shares(block, topics)
+def _add_expectations(block: Block, topics: np.ndarray, totals: np.ndarray, steps: int) -> None:
+    shares, probabilities = _fit_shares(block, topics, steps)
     block.scatter(block.counts / probabilities, shares, totals)
     totals[0, -1] -= block.counts @ np.log(probabilities)
 
 
-def _fit_topics(matrix: DocumentMatrix, count: int, seed: int) -> np.ndarray:
-    topics, loss = _first_topics(matrix, count, seed), np.inf
-    for _ in range(_MAX_PASSES):
-        totals = matrix.total(_add_expectations, topics.T.copy(), (count, matrix.width + 1))
+def _fit_topics(
+    matrix: DocumentMatrix, topics: np.ndarray, max_passes: int, steps: int
+) -> tuple[np.ndarray, int]:
+    add, loss = partial(_add_expectations, steps=steps), np.inf
+    for n_passes in range(1, max_passes + 1):
+        totals = matrix.total(add, topics.T.copy(), (len(topics), matrix.width + 1))
         topics = _distributions(topics * totals[:, :-1] + _BUCKET_PRIOR)
         before, loss = loss, totals[0, -1]
-        if before - loss <= _MIN_GAIN * loss:
-            break
-    return topics
+        if before - loss <= _MIN_GAIN * abs(loss):
+            return topics, n_passes
+    raise NotConvergedError(max_passes)
 
 
-def _mixtures(block: Block, topics: np.ndarray) -> pa.RecordBatch:
-    shares, _ = _fit_shares(block, topics)
+def _mixtures(block: Block, topics: np.ndarray, steps: int) -> pa.RecordBatch:
+    shares, _ = _fit_shares(block, topics, steps)
     return pa.record_batch({"doc_id": block.doc_ids, "shares": list(shares)})
 
 
@@ -83,14 +85,20 @@ def topic_mixtures(
     count: int = 10,
     settings: ModelSettings = DEFAULT_MODEL,
     seed: int = 0,
+    max_passes: int = 100,
+    steps_per_document: int = 8,
 ) -> DataFrame:
     """Save ``count`` topics; return ``(doc_id, topic, share)`` for every document and topic.
 
     A topic is a distribution over the buckets, less those that every document holds. A document's
-    shares add up to 1, and are equal if it has no token in these buckets.
+    shares add up to 1, and are equal if it has no token in these buckets. They are refined
+    ``steps_per_document`` times in each pass. Needing more than ``max_passes`` is an error.
     """
     matrix = DocumentMatrix(documents, settings)
-    topics = _fit_topics(matrix, count, seed)
-    models.save(matrix.to_table(topics, "topic", "probability"), path, "topics", settings)
-    mixtures = matrix.map(_mixtures, topics.T.copy(), "doc_id bigint, shares array<double>")
+    start = _first_topics(matrix, count, seed, max_passes)
+    topics, n_passes = _fit_topics(matrix, start, max_passes, steps_per_document)
+    stored = matrix.to_table(topics, "topic", "probability")
+    models.save(stored, path, "topics", settings, n_passes=n_passes)
+    mix = partial(_mixtures, steps=steps_per_document)
+    mixtures = matrix.map(mix, topics.T.copy(), "doc_id bigint, shares array<double>")
     return mixtures.select("doc_id", F.posexplode("shares").alias("topic", "share"))

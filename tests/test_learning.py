@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termtide import ModelSettings
 from termtide.learning import classifier, clusters, themes, topics
+from termtide.learning.matrix import NotConvergedError
 from termtide.plans import learning
 from termtide.sources import models
 from termtide.sources.tables import read_table
 from tests import plain
-from tests.support import assert_rows, corpus_of, rows_of
+from tests.samples import at
+from tests.support import assert_rows, corpus_of, frame_of, rows_of
 
 
 class Dense:
@@ -148,3 +151,27 @@ def test_planted_topics_are_recovered(spark, tmp_path):
     assert {row.topic for row in dominant} == {0, 1, 2}
     saved = models.load(spark, str(tmp_path), "topics").rows
     assert_rows(saved.groupBy("topic").sum("probability"), [(topic, 1.0) for topic in range(3)])
+
+
+def learn_from_marks(documents, path, **options):
+    marks = frame_of(documents.sparkSession, "reader_marks", [(n, at(0), n < 3) for n in range(6)])
+    return classifier.learn_relevance(documents, marks, path, at(1), **options)
+
+
+@pytest.mark.parametrize(
+    ("learn", "name"),
+    [
+        (themes.learn_themes, "themes"),
+        (clusters.cluster_documents, "centres"),
+        (topics.topic_mixtures, "topics"),
+        (learn_from_marks, "weights"),
+    ],
+)
+def test_a_fit_works_at_any_width_and_fails_if_it_runs_out_of_passes(spark, tmp_path, learn, name):
+    documents = corpus_of(spark, [f"word{n} word{n // 2} word{n // 3}" for n in range(12)])
+    wide = ModelSettings(num_features=1 << 24)
+    learn(documents, f"{tmp_path}/whole", settings=wide)
+    n_passes = models.load(spark, f"{tmp_path}/whole", name).facts["n_passes"]
+    with pytest.raises(NotConvergedError):
+        learn(documents, f"{tmp_path}/cut", settings=wide, max_passes=n_passes - 1)
+    assert not (tmp_path / "cut").exists()
