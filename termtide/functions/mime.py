@@ -35,7 +35,7 @@ _CHARSET_ALIASES = {
     "windows-936": "gbk",
 }
 # Python's text codecs that are no charsets.
-_PYTHON_CODECS = ("charmap", "idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-8-sig")
+_PYTHON_CODECS = "charmap idna punycode raw-unicode-escape unicode-escape utf-8-sig".split()
 
 _PART = pa.struct(
     {

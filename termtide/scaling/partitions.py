@@ -1,5 +1,7 @@
 """How rows are dealt out to tasks."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ def salt(rows: DataFrame, n_salts: Column) -> Column:
     """A number below ``n_salts`` that a row gets again when a lost task is run anew.
 
     Doubles are left out of the hash, since their last bits can depend on the order of summation.
+    So are the types that Spark cannot hash.
     """
-    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    exact = [name for name, kind in rows.dtypes if not re.search("double|map<|variant", kind)]
     return F.pmod(F.xxhash64(*exact), n_salts)
 
 

@@ -105,4 +105,6 @@ class KeyedTable:
             marks = keys.rows.withColumn("is_mark", F.lit(True))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         folders.append(self._write(rows.withColumn("version", F.lit(self.ledger.count()))))
-        self._versions.commit(self._merged(folders) if len(folders) > _MAX_FOLDERS else folders, note)
+        if len(folders) > _MAX_FOLDERS:
+            folders = self._merged(folders)
+        self._versions.commit(folders, note)

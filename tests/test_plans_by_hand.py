@@ -71,7 +71,12 @@ EXPECTED = {
         (2, 2, THE, "the", 2 * COMMON, 0.0),
         (2, 3, SPARK, "spark", 3 * COMMON, 2 * OWN),
     ],
-    "point_in_time_term_scores": [(1, 1, 2 * OWN), (2, 2, 0.0), (3, 2, 2 * COMMON), (4, None, None)],
+    "point_in_time_term_scores": [
+        (1, 1, 2 * OWN),
+        (2, 2, 0.0),
+        (3, 2, 2 * COMMON),
+        (4, None, None),
+    ],
     "term_scores": [
         (1, "spark", SPARK, 3 * COMMON),
         (2, "Spark", CAPITALISED, 0.0),
@@ -173,7 +178,7 @@ EXPECTED = {
     "export_corpus_text": [(1, 1, TEXTS[0]), (1, 2, "the"), (2, 1, TEXTS[2]), (2, 2, "")],
     "clean_bodies": [(1, "Spark  rocks ", 5, 1), (3, "the", 1, 1)],
     "classify_body_lines": [
-        *zip([1] * 5, range(1, 6), BODY, ["kept", "quoted", "markup", "attribution", "attribution"]),
+        *zip([1] * 5, range(1, 6), BODY, ["kept", "quoted", "markup", *["attribution"] * 2]),
         (3, 1, "the", "kept"),
     ],
     "attribution_rule_audit": [("On", 1, 1, 1, 3), ("Only", 1, 1, 0, 2)],

@@ -152,7 +152,8 @@ def test_no_text_is_shuffled(executed_plans, query, unwanted):
     "query", [models.relevance_model_from_bodies, models.relevance_model_from_files]
 )
 def test_a_model_reads_all_text_at_most_twice(executed_plans, query):
-    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*(?:text|content):", executed_plans(query))
+    plans = executed_plans(query)
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*(?:text|content):", plans)
     assert 0 < len([filters for filters in scans if "LessThanOrEqual" not in filters]) <= 2
 
 

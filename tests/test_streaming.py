@@ -88,7 +88,8 @@ def test_refresh_knows_messages_whose_ids_were_bundled(spark, tmp_path, monkeypa
     feed.drain()
     for summary in ("frequencies/*", "windows/*", "scores"):
         assert len(list(tmp_path.glob(f"{summary}/version-*"))) == 2
-    known = refresh.stored_ids(Corpus(spark, path), Keys.of(spark.range(2).toDF("msg_id"), "msg_id"))
+    asked = Keys.of(spark.range(2).toDF("msg_id"), "msg_id")
+    known = refresh.stored_ids(Corpus(spark, path), asked)
     assert_rows(known, [(0,), (1,)])
     assert any("sorted_ids" in file for file in known.inputFiles())
     assert plan_of(known).count("FileScan") == plan_of(known).count("In(msg_id, [")
