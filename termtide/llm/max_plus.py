@@ -19,7 +19,7 @@ from termtide.llm.pieces import Lattice, PieceVocabulary
 from termtide.llm.pretokens import PreTokenCache
 
 _MEMO_SLOTS = 2_097_143
-_WALK_CELLS = 1 << 18
+_WALK_CELLS = 1 << 17
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 # What a unigram model takes off its lowest score for an unknown character.
@@ -34,26 +34,38 @@ class States(NamedTuple):
     ends: np.ndarray
 
 
+class Lane(NamedTuple):
+    """A text to walk after the piece ``before``, to its end or into each (start, piece) exit."""
+
+    text: str
+    before: int
+    exits: tuple[tuple[int, int], ...] = ()
+
+
 class Chunk:
     """The characters ``begin`` to ``end`` of a window that shows one piece's length around them.
 
-    ``lanes`` are the (text, previous piece) to walk: one per entry state. All paths meet at a
-    barrier, so those lanes stop at the first one, and one more lane starts at the last. What lies
-    between adds the same weight to every path.
+    There is one lane per entry state. All paths meet at a barrier, so if the chunk has any, these
+    ``heads`` stop at the first and a single ``tail`` starts at the last. What lies between adds
+    the same weight to every path.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, window: str, begin: int, end: int) -> None:
-        self.end = end
-        self.entries = self._states(vocabulary, window, begin)
-        self.exits = self._states(vocabulary, window, end)
-        inside = range(max(begin, 1), end)
-        head_end = next((at for at in inside if vocabulary.is_barrier(window, at)), end)
-        entered = zip(self.entries.ends, self.entries.pieces)
-        self.lanes = [(window[start:head_end], piece) for start, piece in entered]
-        self.tail = None
-        if head_end < end:
-            self.tail = next(at for at in reversed(inside) if vocabulary.is_barrier(window, at))
-            self.lanes.append((window[self.tail : end], vocabulary.unknown))
+        entries = self._states(vocabulary, window, begin)
+        self.end, self.exits = end, self._states(vocabulary, window, end)
+        entered, inside = zip(entries.ends, entries.pieces), range(max(begin, 1), end)
+
+        def to_exits(start: int, before: int) -> Lane:
+            exits = zip((self.exits.starts - start).tolist(), self.exits.pieces.tolist())
+            return Lane(window[start:end], before, tuple(exits))
+
+        first = next((at for at in inside if vocabulary.is_barrier(window, at)), None)
+        if first is None:
+            self.heads, self.tail = [to_exits(*state) for state in entered], []
+        else:
+            last = next(at for at in reversed(inside) if vocabulary.is_barrier(window, at))
+            self.heads = [Lane(window[start:first], before) for start, before in entered]
+            self.tail = [to_exits(last, vocabulary.unknown)]
 
     @staticmethod
     def _states(vocabulary: PieceVocabulary, window: str, boundary: int) -> States:
@@ -157,24 +169,24 @@ class PieceEncoder:
         parts = self.vocabulary.pre_tokens(normalized)
         return parts.joined(self.cache.lookup(parts.distinct), np.int32)
 
-    def transfer_matrices(self, chunks: Sequence[Chunk]) -> Iterator[np.ndarray]:
-        """For each chunk, the best weight from each entry to each exit state, up to a constant."""
-        sizes = np.array([sum(len(text) + 1 for text, _ in chunk.lanes) for chunk in chunks])
-        for part in bounded_slices(sizes, _WALK_CELLS):
-            texts, before = zip(*(lane for chunk in chunks[part] for lane in chunk.lanes))
+    def _lane_weights(self, lanes: list[Lane]) -> Iterator[np.ndarray]:
+        for part in bounded_slices(np.array([len(lane.text) + 1 for lane in lanes]), _WALK_CELLS):
+            texts, before, all_exits = zip(*lanes[part])
             lattice = Lattice(self.vocabulary, texts)
             weight, last = self._walk(lattice, before)
-            lane = 0
-            for chunk in chunks[part]:
-                entered = slice(lane, lane + len(chunk.entries.ends))
-                if chunk.tail is None:
-                    heads, origins = 0.0, (lattice.first[entered] - chunk.entries.ends)[:, None]
+            for first, final, exits in zip(lattice.first, lattice.final, all_exits):
+                if exits:
+                    starts, pieces = np.array(exits).T
+                    yield weight[first + starts] + self._edge_weights(last[first + starts], pieces)
                 else:
-                    heads = weight[lattice.final[entered], None]
-                    origins = lattice.first[entered.stop] - chunk.tail
-                cells = origins + chunk.exits.starts
-                yield heads + weight[cells] + self._edge_weights(last[cells], chunk.exits.pieces)
-                lane += len(chunk.lanes)
+                    yield weight[[final]]
+
+    def transfer_matrices(self, chunks: Sequence[Chunk]) -> Iterator[np.ndarray]:
+        """For each chunk, the best weight from each entry to each exit state, up to a constant."""
+        lanes = list(dict.fromkeys(lane for chunk in chunks for lane in chunk.heads + chunk.tail))
+        weights = dict(zip(lanes, self._lane_weights(lanes))).get
+        for chunk in chunks:
+            yield np.stack(list(map(weights, chunk.heads))) + sum(map(weights, chunk.tail))
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
