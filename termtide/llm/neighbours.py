@@ -112,7 +112,9 @@ def build_index(
     n_partitions = max(1, min(n_partitions, len(sample) // _MIN_SAMPLE_PER_PARTITION))
     router = fit_router(sample if len(sample) else np.ones((1, 1)), n_partitions)
     filed = _routed(rows, router, 1)
-    return VectorIndex(router, filed, _sizes(filed, router))
+    sizes = _sizes(filed, router)
+    # No probe is spent on a partition that got no rows.
+    return VectorIndex(router._replace(bias=np.where(sizes, router.bias, -np.inf)), filed, sizes)
 
 
 def recall_curve(
@@ -160,17 +162,20 @@ def search(
     """
     if n_probes is None:
         n_probes = 1 + int(np.searchsorted(recall_curve(index, queries, k), TARGET_RECALL))
-    n_probes = max(n_probes, 1 + int(np.searchsorted(np.cumsum(sorted(index.sizes)), k + 1)))
+    fewest_rows = np.cumsum(sorted(filter(None, index.sizes)))
+    n_probes = max(n_probes, 1 + int(np.searchsorted(fewest_rows, k + 1)))
     probes = _routed(_one_per_id(queries), index.router, n_probes)
-    row_blocks = _n_blocks(index.sizes, block_rows)
-    query_blocks = _n_blocks(_sizes(probes, index.router), block_rows)
+    n_blocks = {
+        "row_block": _n_blocks(index.sizes, block_rows),
+        "query_block": _n_blocks(_sizes(probes, index.router), block_rows),
+    }
 
-    def tiled(rows: DataFrame, asks: bool, own: tuple[str, Column], other: tuple[str, Column]):
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
             "*",
-            F.lit(asks).alias("asks"),
-            F.pmod(F.xxhash64("vec_id"), own[1]).cast("int").alias(own[0]),
-            F.explode(F.sequence(F.lit(0), other[1] - 1)).alias(other[0]),
+            F.lit(own == "query_block").alias("asks"),
+            F.pmod(F.xxhash64("vec_id"), n_blocks[own]).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), n_blocks[other] - 1)).alias(other),
         )
 
     def rerank(tile: pa.RecordBatch) -> Columns:
@@ -183,11 +188,10 @@ def search(
             found.append((ids[query], rows["vec_id"].to_numpy()[row], scores))
         return list(map(np.concatenate, zip(*found)))
 
-    by_row, by_query = ("row_block", row_blocks), ("query_block", query_blocks)
-    tiles = tiled(index.rows, False, by_row, by_query).unionByName(
-        tiled(probes, True, by_query, by_row)
+    tiles = tiled(index.rows, "row_block", "query_block").unionByName(
+        tiled(probes, "query_block", "row_block")
     )
-    keys, schema = ["partition", "row_block", "query_block"], "query_id bigint, vec_id bigint"
-    found = map_groups(tiles, keys, rerank, f"{schema}, score double")
+    schema = "query_id bigint, vec_id bigint, score double"
+    found = map_groups(tiles, ["partition", *n_blocks], rerank, schema)
     best = top_k(found, k, ["query_id"], [F.desc("score"), "vec_id"])
     return best.select("query_id", "rank", "vec_id", "score")
