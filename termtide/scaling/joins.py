@@ -23,9 +23,11 @@ def lookup_join(
     """Join to a table of a few short columns: broadcast if it is small enough, salted if not.
 
     ``at_most`` is a proven bound on the lookup's rows, such as the number of buckets. Without a
-    bound that is low enough, the lookup is computed and counted first.
+    bound that is low enough, the lookup is computed and counted first. The limit on rows is lower
+    for a lookup with strings.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+    limit //= 1 + 2 * sum(kind == "string" for _, kind in lookup.dtypes)
     if at_most is None or at_most > limit:
         lookup = materialize(lookup)
         if lookup.count() > limit:
