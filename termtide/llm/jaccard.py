@@ -2,7 +2,7 @@
 
 1. Documents with equal sets collapse into one representative.
 2. A screen drops the documents that share too few sketch segments with the whole corpus to have
-   any partner. Most do, and their text is never shuffled.
+   any partner. That is most of them.
 3. The rest meet in buckets on their rarest segments. A document that needs n equal segments can
    leave out its n - 1 commonest, which keeps boilerplate from forming buckets.
 4. Each document is verified against a few bucket pivots. That joins large groups of near copies
@@ -20,6 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ TILE_ROWS = 2_048
 
 _PIVOTS_PER_DOCUMENT = 3
 _KEYS_PER_SCREEN = 1 << 20
-_TILE_SHINGLES = 1 << 20
+_TILE_SHINGLES = 1 << 19
 
 
 def _set_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -58,15 +59,18 @@ def _set_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _packed(hashes: np.ndarray, n_groups: int, *columns: np.ndarray) -> Columns:
-    """Entries dealt to groups by hash, as one row of raw arrays per group."""
+    """Entries dealt to groups by hash, as one row of compressed arrays per group."""
     groups = ((hashes >> np.uint64(32)) % np.uint64(n_groups)).astype(np.min_scalar_type(n_groups))
     order = np.argsort(groups, kind="stable")
-    offsets = run_offsets(groups[order])
-    return groups[order[offsets[:-1]]], *(Ragged(c[order], offsets).to_binary() for c in columns)
+    offsets, compress = run_offsets(groups[order]), zstandard.ZstdCompressor(level=1).compress
+    packed = ([compress(row) for row in Ragged(c[order], offsets).rows()] for c in columns)
+    return groups[order[offsets[:-1]]], *packed
 
 
 def _unpacked(group: pa.RecordBatch, *kinds: type) -> list[np.ndarray]:
-    return [Ragged.from_binary(c, kind).values for c, kind in zip(group.columns[1:], kinds)]
+    decompress = zstandard.ZstdDecompressor().decompress
+    joined = (b"".join(map(decompress, column.to_pylist())) for column in group.columns[1:])
+    return list(map(np.frombuffer, joined, kinds))
 
 
 def _totals(doc_ids: np.ndarray, need: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
@@ -115,16 +119,7 @@ def _screen(texts: DataFrame, similarity: Similarity, n_groups: int) -> DataFram
     return map_groups(shared, ["part"], keep_sharing, "doc_id bigint")
 
 
-def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and its packed ``shingles``, once for repeated rows."""
-
-    def shingle(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], shingle_sets(batch["text"], similarity.n_words).to_binary()
-
-    return map_slices(texts.distinct(), shingle, "doc_id bigint, shingles binary")
-
-
-def _buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``key``, ``band`` and ``doc_id``, such that every linked pair shares a key.
 
     Similar documents share hundreds of segments. So that they meet only a few times, segments are
@@ -132,13 +127,13 @@ def _buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def segment_keys(batch: pa.RecordBatch) -> Columns:
-        rows, bands, need, keys = similarity.sketches(Ragged.from_binary(batch["shingles"], "u8"))
+        sets = shingle_sets(batch["text"], similarity.n_words)
+        rows, bands, need, keys = similarity.sketches(sets)
         keys = Ragged(keys.values.view(np.int64), keys.offsets)
         return batch["doc_id"].take(rows), keys.sums(np.int64), bands, need, keys.to_lists()
 
     schema = "doc_id bigint, sketch bigint, band int, need int, key array<bigint>"
-    postings = map_slices(sets, segment_keys, schema, by="shingles")
-    postings = postings.withColumn("key", F.explode("key"))
+    postings = map_slices(texts, segment_keys, schema).withColumn("key", F.explode("key"))
     shared = materialize(postings.groupBy("key").count().where("count > 1"))
     # Each sketch's keys from the commonest on, in an order that all sketches agree on.
     by_count = F.sort_array(F.collect_list(F.struct("count", "key")), asc=False)["key"]
@@ -192,9 +187,9 @@ def _tiles(buckets: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
 
 def _links_in_tile(members: pa.StructArray, band: int, similarity: Similarity) -> Iterator[tuple]:
     """Links that join components, found by verifying each probe's closest sketches first."""
-    *facts, shingles = members.flatten()
+    *facts, texts = members.flatten()
     doc_ids, roots, probe, target = (np.array(column) for column in facts)
-    sets = list(Ragged.from_binary(shingles, np.uint64).rows())
+    sets = list(shingle_sets(texts, similarity.n_words).rows())
     sizes, bits = np.array(list(map(len, sets))), np.stack([folded(row, band) for row in sets])
     for one in np.flatnonzero(probe):
         others = np.flatnonzero(target & (roots != roots[one]))
@@ -209,7 +204,7 @@ def _links_in_tile(members: pa.StructArray, band: int, similarity: Similarity) -
                 close = close[roots[close] != roots[one]]
 
 
-def _tile_links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _tile_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile, fewer links than it has members, which connect what all its links would."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -219,27 +214,27 @@ def _tile_links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
             if links := set(chain.from_iterable(found)):
                 yield list(zip(*links))
 
-    members = F.collect_list(F.struct("doc_id", "root", "probe", "target", "shingles"))
-    grouped = tiles.join(sets, "doc_id").groupBy("key", "band", "row", "column")
+    members = F.collect_list(F.struct("doc_id", "root", "probe", "target", "text"))
+    grouped = tiles.join(texts, "doc_id").groupBy("key", "band", "row", "column")
     return map_tasks(grouped.agg(members.alias("members")), compare, "a bigint, b bigint")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose sets reach the threshold."""
 
     def verify(batch: pa.RecordBatch) -> Columns:
-        sides = (Ragged.from_binary(batch[side], np.uint64).rows() for side in ("of_a", "of_b"))
+        sides = (shingle_sets(batch[side], similarity.n_words).rows() for side in ("of_a", "of_b"))
         return batch.select(["a", "b"]).filter(list(map(similarity.linked, *sides))).columns
 
-    both = pairs.toDF("a", "b").distinct().join(sets.toDF("a", "of_a"), "a")
-    return map_slices(both.join(sets.toDF("b", "of_b"), "b"), verify, "a bigint, b bigint", "of_a")
+    both = pairs.toDF("a", "b").distinct().join(texts.toDF("a", "of_a"), "a")
+    return map_slices(both.join(texts.toDF("b", "of_b"), "b"), verify, "a bigint, b bigint", "of_a")
 
 
-def _linked_roots(sets: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
-    """Edges that connect the same documents as all links between ``sets`` do."""
-    buckets = materialize(_buckets(sets, similarity))
-    roots = connected_components(_verified(_pivot_pairs(buckets), sets, similarity))
-    return roots.union(_tile_links(_tiles(buckets, roots, tile_rows), sets, similarity))
+def _linked_roots(texts: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    """Edges that connect the same documents as all links between ``texts`` do."""
+    buckets = materialize(_buckets(texts, similarity))
+    roots = connected_components(_verified(_pivot_pairs(buckets), texts, similarity))
+    return roots.union(_tile_links(_tiles(buckets, roots, tile_rows), texts, similarity))
 
 
 def jaccard_components(
@@ -264,8 +259,8 @@ def jaccard_components(
     suspects = originals.select(F.col("original").alias("doc_id")).join(
         _screen(texts, similarity, n_groups), "doc_id", "left_semi"
     )
-    sets = materialize(_sets(lookup_join(texts, suspects, ["doc_id"], "left_semi"), similarity))
-    edges = _linked_roots(sets, similarity, tile_rows).union(copies.select("doc_id", "original"))
+    texts = materialize(lookup_join(texts, suspects, ["doc_id"], "left_semi").distinct())
+    edges = _linked_roots(texts, similarity, tile_rows).union(copies.select("doc_id", "original"))
     roots = connected_components(edges).toDF("doc_id", "root")
     return summaries.join(roots, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
