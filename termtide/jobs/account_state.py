@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.operators.model import score, window_counts
-from termtide.operators.weighting import hash_documents, held_buckets
+from termtide.operators.weighting import EVERY_DOCUMENT, hash_documents, held_buckets
 from termtide.operators.windows import account_windows, with_window_size
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
@@ -23,7 +23,7 @@ from termtide.sources.upserts import KeyedTable, Keys
 # A row is either a bucket with its df, or a document of the window.
 _STATE = (
     "account_id bigint, bucket int, df bigint,"
-    " position string, buckets array<int>, n_docs bigint, window_size int"
+    " position string, buckets array<int>, window_size int, overflowed boolean"
 )
 _DOCUMENT = ("account_id", "position", "buckets")
 
@@ -51,7 +51,7 @@ class AccountState:
 
     def _refilled(self, windows: DataFrame, accounts: DataFrame, older: DataFrame) -> DataFrame:
         """``windows``, with all older documents for the accounts whose window was made larger."""
-        was_full = windows.where("n_docs > window_size").withColumnRenamed("window_size", "before")
+        was_full = windows.where("overflowed").withColumnRenamed("window_size", "before")
         sized = with_window_size(was_full, accounts, self.settings.window_size)
         grown = Keys.of(sized.where("window_size > before"), "account_id")
         if not grown.count:
@@ -71,15 +71,18 @@ class AccountState:
         changed = Keys.of(hashed, "account_id")
 
         def merge(stored: DataFrame) -> DataFrame:
-            added = held_buckets(hashed.drop("position")).withColumn("df", F.lit(1))
+            held = held_buckets(hashed.drop("position"), count_documents=True)
+            added = held.withColumn("df", F.lit(1))
             counts = added.union(_frequencies(stored)).groupBy("account_id", "bucket")
             windows = _windows(stored)
             if older is not None:
                 windows = self._refilled(windows, accounts, older)
             candidates = hashed.union(windows.select(*_DOCUMENT))
             placed = account_windows(candidates, accounts, settings.window_size, "position")
-            return counts.agg(F.sum("df").alias("df")).unionByName(
-                placed.where(f"in_{settings.window_side}"), allowMissingColumns=True
+            return (
+                placed.where(f"in_{settings.window_side}")
+                .withColumn("overflowed", F.col("n_docs") > F.col("window_size"))
+                .unionByName(counts.agg(F.sum("df").alias("df")), allowMissingColumns=True)
             )
 
         self.table.update(changed, merge, {**note, "settings": asdict(settings)})
@@ -88,7 +91,9 @@ class AccountState:
     def publish(self, changed: Keys, note: Note) -> None:
         """Replace the saved models of some accounts by those of their state, once per ``note``."""
         state = self.table.read(changed)
-        counts = window_counts(_windows(state), "account_id", "n_docs", "window_size")
+        sizes = state.where(f"bucket = {EVERY_DOCUMENT}").selectExpr("account_id", "df AS n_docs")
+        windows = lookup_join(_windows(state), sizes, ["account_id"], at_most=changed.count)
+        counts = window_counts(windows, "account_id", "n_docs", "window_size")
         joined = counts.join(_frequencies(state).hint("merge"), ["account_id", "bucket"])
         scored = joined.withColumn("score", score())
         self.models.update(changed, lambda _: scored, {**note, "settings": asdict(self.settings)})

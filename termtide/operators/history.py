@@ -48,8 +48,8 @@ def _window_members(documents: DataFrame, size: int, more_batches: DataFrame | N
     """``(batch_id, step, n_docs, doc_id)`` for the documents in each batch's window.
 
     ``step`` counts the batches from 0. Only a batch's ``size`` highest ids can enter any window.
-    They are joined to the steps whose floor they reach, and each step ranks its own. The driver
-    sees four numbers per batch. Ids need not rise from batch to batch.
+    They are joined to the steps whose floor they reach, and each step ranks its own. Only four
+    numbers per batch are collected. Ids need not rise from batch to batch.
     """
     keys = keys_only(documents, "batch_id", "doc_id")
     highest = materialize(top_k(keys, size, ["batch_id"], [F.desc("doc_id")]).drop("rank"))

@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from termtide.functions import weights
 from termtide.functions.terms import constant_hash
-from termtide.operators.weighting import hash_documents, token_rows
+from termtide.operators.weighting import EVERY_DOCUMENT, hash_documents, held_buckets, token_rows
 from termtide.operators.windows import corpus_window
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, NUM_FEATURES, PROBE_TERMS, ModelSettings
 
-# A bucket outside the vector that every document is given, so that its df counts the documents.
-_EVERY_DOCUMENT = -1
-
 
 def window_counts(hashed_window: DataFrame, *group_by: str) -> DataFrame:
     """Per bucket, ``window_tf``: the number of the window's tokens that fall in it."""
@@ -46,16 +43,15 @@ def relevance_model(
     and only the window's buckets are counted, so a task shuffles at most one row for each.
     """
     window = hasher(corpus_window(documents, settings, order_by, prune_by), settings)
-    counts = window_counts(window.withColumn("buckets", F.array_append("buckets", _EVERY_DOCUMENT)))
-    buckets = F.array_append(F.array_distinct("buckets"), _EVERY_DOCUMENT)
-    held = hasher(fan_out(documents), settings).select(F.explode(buckets).alias("bucket"))
+    counts = window_counts(window.withColumn("buckets", F.array_append("buckets", EVERY_DOCUMENT)))
+    held = held_buckets(hasher(fan_out(documents), settings), count_documents=True)
     return (
         lookup_join(held, counts, ["bucket"], at_most=settings.num_features + 1)
         .groupBy(counts.columns)
         .agg(F.count("*").alias("df"))
         # The finished model is one vector, with at most a row per bucket.
         .withColumn("n_docs", F.max("df").over(Window.partitionBy()))
-        .where(F.col("bucket") != _EVERY_DOCUMENT)
+        .where(F.col("bucket") != EVERY_DOCUMENT)
         .select("bucket", score().alias("score"), "n_docs")
     )
 

@@ -16,6 +16,9 @@ from termtide.scaling.joins import lookup_join
 from termtide.scaling.partitions import fan_out
 from termtide.settings import DEFAULT_MODEL, DEFAULT_RULES, CleaningRules, ModelSettings
 
+# A bucket outside the vector that every document can be given, so that its df counts them.
+EVERY_DOCUMENT = -1
+
 
 def tokenize_documents(documents: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
     """Replace the corpus ``text`` by ``tokens``."""
@@ -39,9 +42,11 @@ def token_rows(hashed: DataFrame) -> DataFrame:
     return hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def held_buckets(hashed: DataFrame) -> DataFrame:
-    """One row per document and ``bucket`` that it holds."""
-    return hashed.withColumn("bucket", F.explode(F.array_distinct("buckets"))).drop("buckets")
+def held_buckets(hashed: DataFrame, count_documents: bool = False) -> DataFrame:
+    """One row per document and ``bucket`` that it holds, and on request ``EVERY_DOCUMENT``."""
+    held = F.array_distinct("buckets")
+    held = F.array_append(held, EVERY_DOCUMENT) if count_documents else held
+    return hashed.withColumn("bucket", F.explode(held)).drop("buckets")
 
 
 def term_frequencies(hashed: DataFrame) -> DataFrame:

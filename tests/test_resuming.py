@@ -107,12 +107,13 @@ def update_one_account(corpus, path, window_size, *texts):
     return load_account_models(spark, path).rows.select("bucket", "score")
 
 
-def test_a_second_account_update_reads_no_old_text(corpus, tmp_path):
+def test_later_account_updates_read_no_old_text_and_count_all_documents(corpus, tmp_path):
     update_one_account(corpus, f"{tmp_path}/models", 3)
     for file in tmp_path.glob("not/yet/there/documents/*/*.parquet"):
         file.write_bytes(b"spoilt on purpose")
-    saved = update_one_account(corpus, f"{tmp_path}/models", 3, "new spark", "outside")
-    assert_rows(saved, plain.model([*OLD, "new spark", "outside"], 3).items())
+    update_one_account(corpus, f"{tmp_path}/models", 3, "new spark", "outside")
+    saved = update_one_account(corpus, f"{tmp_path}/models", 3, "the last")
+    assert_rows(saved, plain.model([*OLD, "new spark", "outside", "the last"], 3).items())
 
 
 def test_a_window_that_was_made_larger_is_refilled_also_after_a_stop(corpus, tmp_path):
