@@ -89,25 +89,24 @@ class Ragged(NamedTuple):
         return sums
 
 
-class KeyIndex(NamedTuple):
-    """An open-addressing hash table from unsigned 64-bit keys to their places in ``keys``."""
-
-    keys: np.ndarray
-    slots: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray) -> "KeyIndex":
-        """Index the keys in a table that is at most a quarter full."""
-        slots = np.full(4 << len(keys).bit_length(), -1, np.int32)
-        # The extra key is what an empty slot's -1 points at.
-        index = cls(np.append(keys.astype(np.uint64), np.uint64(0)), slots)
-        waiting, places = np.arange(len(keys)), index._home(index.keys[:-1])
+class KeyIndex:
+    """An open-addressing hash table from unsigned 64-bit keys to the order they were added in."""
+
+    def __init__(self, capacity: int) -> None:
+        # The extra key is what an empty slot's -1 points at. Three in four slots stay empty.
+        self.keys, self.size = np.zeros(capacity + 1, np.uint64), 0
+        self.slots = np.full(4 << capacity.bit_length(), -1, np.int32)
+
+    def add(self, keys: np.ndarray) -> "KeyIndex":
+        """Add keys that are not yet there."""
+        waiting, places = self.size + np.arange(len(keys)), self._home(keys)
+        self.keys[waiting], self.size = keys, self.size + len(keys)
         while waiting.size:
-            free = slots[places] < 0
-            slots[places[free]] = waiting[free]
-            lost = slots[places] != waiting
-            waiting, places = waiting[lost], (places[lost] + 1) % len(slots)
-        return index
+            free = self.slots[places] < 0
+            self.slots[places[free]] = waiting[free]
+            lost = self.slots[places] != waiting
+            waiting, places = waiting[lost], (places[lost] + 1) % len(self.slots)
+        return self
 
     def _home(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * GOLDEN) >> np.uint64(65 - len(self.slots).bit_length())).view(np.int64)

@@ -33,8 +33,8 @@ class WordEncoder:
     """Encodes texts exactly as the library does, without special tokens, padding or truncation.
 
     Texts are cut only where the usual BPE split patterns cut anyway: before a blank that follows a
-    visible character, and before a mark that follows a letter. A vocabulary that treats a probe
-    text otherwise is given whole texts.
+    visible character, between such a line break and a letter, and before a mark that follows a
+    letter. A vocabulary that treats a probe text otherwise is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -89,6 +89,8 @@ class WordEncoder:
             last = data[at - 1]
             visible = _VISIBLE[last] | _VISIBLE_PAIR[data[at - 2]] | _VISIBLE_TRIPLE[data[at - 3]]
             cuts[at] = np.where(_BLANK[data[at]], visible, _LETTER[last])
+            lone_breaks = np.flatnonzero(cuts[:-1] & (data[:-1] == ord("\n")))
+            cuts[lone_breaks + 1] = _LETTER[data[lone_breaks + 1]]
         return cuts
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:

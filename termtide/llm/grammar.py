@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from termtide.llm.arrays import KeyIndex, offsets_of, run_offsets
+from termtide.llm.arrays import GOLDEN, offsets_of, run_offsets
 
 # A rule takes the room of four symbols, so it pays from its fifth use on.
 _MIN_USES = 5
@@ -83,13 +83,29 @@ def _frequent_pairs(pairs: np.ndarray, limit: int) -> np.ndarray:
     return ordered[runs[paying[np.argsort(-counts[paying], kind="stable")[:limit]]]]
 
 
+def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Each pair's place among the chosen, or their number.
+
+    The hash table has no probing: of two pairs in one slot, the rarer waits for a later pass.
+    """
+    bits = len(chosen).bit_length() + 4
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (keys * GOLDEN.astype(keys.dtype)) >> (8 * keys.itemsize - bits)
+
+    table = np.full(1 << bits, len(chosen), np.min_scalar_type(len(chosen)))
+    np.minimum.at(table, slots(chosen), np.arange(len(chosen), dtype=table.dtype))
+    ranks = table.take(slots(pairs))
+    other = np.append(chosen, pairs[0]).take(ranks) != pairs
+    return np.maximum(ranks, other * ranks.dtype.type(len(chosen)))
+
+
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of chosen pairs that do not overlap, and the rank of the pair at each.
 
     Of two overlapping pairs the more frequent wins; in a run of one symbol, every other pair does.
     """
-    ranks = KeyIndex.of(chosen).find(pairs).view(np.uint32)
-    absent = np.iinfo(np.uint32).max
+    ranks, absent = _ranks(pairs, chosen), len(chosen)
     repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
     runs = run_offsets(repeats - np.arange(len(repeats)))
     place_in_run = np.arange(len(repeats)) - np.repeat(runs[:-1], np.diff(runs))

@@ -4,8 +4,6 @@ Let N(g) be the number of open sequences with g free tokens. Each piece goes whe
 N(g)² becomes smallest. That keeps gaps of many sizes in stock, so later pieces find a tight fit.
 """
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

@@ -74,7 +74,8 @@ class PieceVocabulary:
                 if piece[:end] not in nodes:
                     keys.append(nodes[piece[: end - 1]] << _CODE_BITS | ord(piece[end - 1]))
                     nodes[piece[:end]] = len(keys)
-        return KeyIndex.of(np.array(keys)), np.array([self.ids.get(node, -1) for node in nodes])
+        children = KeyIndex(len(keys)).add(np.array(keys, np.uint64))
+        return children, np.array([self.ids.get(node, -1) for node in nodes])
 
 
 class Lattice:

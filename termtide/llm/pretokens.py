@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable
-from itertools import islice
+from functools import reduce
 from pathlib import Path
 from typing import NamedTuple
 
@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from termtide.llm.arrays import Ragged, bounded_slices
+from termtide.llm.arrays import KeyIndex, Ragged, bounded_slices, mix
 
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 80 << 20
 
-# What Python needs for a dictionary entry and its two bytes objects, without the result itself.
-_ENTRY_BYTES = 130
-_LONGEST_CACHED = 48
+_CACHED_KEY_BYTES = 32
+# An entry's key, hash, slots and offset, without the result itself.
+_ENTRY_BYTES = _CACHED_KEY_BYTES + 32
 _MISS_BYTES = 1 << 17
 
 
@@ -73,25 +73,66 @@ def word_hashes(texts: Ragged, kinds: np.ndarray) -> Ragged:
     return Ragged(hashes[words.indices.to_numpy()], np.searchsorted(offsets[wanted], texts.offsets))
 
 
+def fixed_keys(pre_tokens: pa.Array, width: int) -> np.ndarray:
+    """Each pre-token's first bytes and its size, as 64-bit words. Exact below ``width`` bytes."""
+    data = Ragged.from_binary(pre_tokens)
+    sizes, padded = np.minimum(data.lengths(), width), np.pad(data.values, (0, width))
+    keys = np.lib.stride_tricks.sliding_window_view(padded, width)[data.offsets[:-1]]
+    keys *= np.tri(width + 1, width, -1, np.uint8).take(sizes, axis=0)
+    keys[:, -1] = sizes
+    return keys.view(np.uint64)
+
+
+class PreTokenIndex:
+    """A hash table from ``fixed_keys`` to the order they were added in. Hits are verified."""
+
+    def __init__(self, keys: np.ndarray, capacity: int) -> None:
+        self.keys = np.zeros((capacity + 1, keys.shape[1]), np.uint64)
+        self._hashes = KeyIndex(capacity)
+        self.add(keys)
+
+    @staticmethod
+    def _hash(keys: np.ndarray) -> np.ndarray:
+        return reduce(lambda so_far, word: mix(so_far) + word, keys.T)
+
+    def add(self, keys: np.ndarray) -> None:
+        """Add keys that are not yet there."""
+        self.keys[self._hashes.size :][: len(keys)] = keys
+        self._hashes.add(self._hash(keys))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        places = self._hashes.find(self._hash(keys))
+        differences = reduce(np.bitwise_or, (self.keys.take(places, axis=0) ^ keys).T)
+        return np.where(differences, -1, places)
+
+
 class PreTokenCache:
     """Remembers the packed result of ``compute`` for a bounded number of short pre-tokens."""
 
     def __init__(self, compute: Callable[[list[str]], Ragged], result_bytes: int = 20) -> None:
         self.compute, self.capacity = compute, CACHE_BYTES // (_ENTRY_BYTES + result_bytes)
-        self.known: dict[bytes, bytes] = {}
+        self.results = pa.array([], pa.large_binary())
+        self._index = PreTokenIndex(fixed_keys(self.results, _CACHED_KEY_BYTES), self.capacity)
 
     def lookup(self, pre_tokens: pa.Array) -> pa.Array:
-        """The packed result of each pre-token."""
-        keys = pre_tokens.to_numpy(zero_copy_only=False)
-        results = np.fromiter(map(self.known.get, keys), object, len(keys))
-        missing = np.flatnonzero(np.equal(results, None))
-        sizes = Ragged.from_binary(pre_tokens).lengths()[missing]
-        for part in bounded_slices(sizes, _MISS_BYTES):
-            computed = self.compute([key.decode() for key in keys[missing[part]]])
-            results[missing[part]] = computed.to_binary().to_numpy(zero_copy_only=False)
-        short = missing[sizes <= _LONGEST_CACHED][: self.capacity // 4]
-        if len(self.known) + len(short) > self.capacity:
+        """The packed result of each of some distinct pre-tokens."""
+        keys = fixed_keys(pre_tokens, _CACHED_KEY_BYTES)
+        places = self._index.find(keys)
+        missing = np.flatnonzero(places < 0)
+        sizes = Ragged.from_binary(pre_tokens).lengths()
+        missing = missing[np.argsort(sizes[missing], kind="stable")]
+        places[missing] = len(self.results) + np.arange(len(missing))
+        words = pre_tokens.take(missing).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        parts = bounded_slices(sizes[missing], _MISS_BYTES)
+        computed = [self.compute(words[part].tolist()).to_binary() for part in parts]
+        results = pa.concat_arrays([self.results, *computed])
+
+        kept = missing[sizes[missing] < _CACHED_KEY_BYTES][: self.capacity - len(self.results)]
+        self._index.add(keys[kept])
+        self.results = results[: len(self.results) + len(kept)]
+        if len(self.results) == self.capacity:
             # Frequent pre-tokens turn up early, so the newest quarter is the cheapest to lose.
-            self.known = dict(islice(self.known.items(), self.capacity * 3 // 4))
-        self.known.update(zip(keys[short], results[short]))
-        return pa.array(results, pa.large_binary())
+            self.results = self.results[: self.capacity * 3 // 4]
+            self._index = PreTokenIndex(self._index.keys[: len(self.results)], self.capacity)
+        return results.take(places)

@@ -13,15 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from termtide.llm.arrays import KeyIndex, Ragged, mix
+from termtide.llm.arrays import Ragged
 from termtide.llm.pieces import PieceVocabulary
-from termtide.llm.pretokens import PreTokenCache
+from termtide.llm.pretokens import PreTokenCache, PreTokenIndex, fixed_keys
 from termtide.llm.tasks import Columns, document_texts, map_slices, map_tasks, per_worker, sliced
 from termtide.scaling.partitions import task_slots
 
 TABLE_ENTRIES = 1 << 16
 
-_KEY_BYTES = 15
+_KEY_BYTES = 16
 _SUMMARIES_PER_MERGE = 16
 _SUMMARY = "pre_tokens array<binary>, counts array<bigint>"
 
@@ -33,21 +33,6 @@ class LengthTable(NamedTuple):
     lengths: np.ndarray
 
 
-def _keys(pre_tokens: pa.Array) -> np.ndarray:
-    """Two words per pre-token: its first 15 bytes and its size. They identify the short ones."""
-    data = Ragged.from_binary(pre_tokens)
-    places, sizes = np.arange(_KEY_BYTES + 1), np.minimum(data.lengths(), _KEY_BYTES + 1)
-    padded = np.append(data.values, np.zeros(len(places), np.uint8))
-    keys = np.lib.stride_tricks.sliding_window_view(padded, len(places))[data.offsets[:-1]]
-    keys *= places < sizes[:, None]
-    keys[:, -1] = sizes
-    return keys.view(np.uint64)
-
-
-def _hashes(keys: np.ndarray) -> np.ndarray:
-    return mix(keys[:, 0]) + keys[:, 1]
-
-
 def _heaviest(parts: Iterable[tuple[pa.Array, np.ndarray]], size: int) -> Iterator[Columns]:
     """Merge (pre-tokens, counts) into one summary row of the ``size`` most frequent."""
     kept, totals = pa.array([], pa.large_binary()), np.zeros(0)
@@ -71,7 +56,7 @@ def frequent_lengths(docs: DataFrame, model_path: str, size: int = TABLE_ENTRIES
 
     def count(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
         parts = vocabulary().pre_tokens(vocabulary().normalize(batch["text"]))
-        short = Ragged.from_binary(parts.distinct).lengths() <= _KEY_BYTES
+        short = Ragged.from_binary(parts.distinct).lengths() < _KEY_BYTES
         return parts.distinct.filter(short), np.bincount(parts.texts.values)[short]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -89,15 +74,15 @@ def frequent_lengths(docs: DataFrame, model_path: str, size: int = TABLE_ENTRIES
     frequent = [p for (row,), _ in merge(summaries.toArrow().to_batches()) for p in row]
     encoded = PieceVocabulary(model).library_ids([pre_token.decode() for pre_token in frequent])
     lengths = np.array([len(ids) for ids in encoded], np.uint8)
-    return LengthTable(_keys(pa.array(frequent, pa.large_binary())), lengths)
+    return LengthTable(fixed_keys(pa.array(frequent, pa.large_binary()), _KEY_BYTES), lengths)
 
 
 class TokenCounter:
     """One worker's two tiers."""
 
     def __init__(self, model: bytes, keys: np.ndarray, lengths: np.ndarray) -> None:
-        self.vocabulary, self.table = PieceVocabulary(model), LengthTable(keys, lengths)
-        self.index, self.cache = KeyIndex.of(_hashes(keys)), PreTokenCache(self._encode)
+        self.vocabulary, self.lengths = PieceVocabulary(model), lengths
+        self.index, self.cache = PreTokenIndex(keys, len(keys)), PreTokenCache(self._encode)
 
     def _encode(self, pre_tokens: list[str]) -> Ragged:
         lengths = np.fromiter(map(len, self.vocabulary.library_ids(pre_tokens)), np.int64)
@@ -106,12 +91,9 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         parts = self.vocabulary.pre_tokens(self.vocabulary.normalize(texts))
-        keys = _keys(parts.distinct)
-        entries = self.index.find(_hashes(keys))
-        hit = entries >= 0
-        hit[hit] = (self.table.keys[entries[hit]] == keys[hit]).all(axis=1)
-        lengths = np.zeros(len(keys), np.int64)
-        lengths[hit] = self.table.lengths[entries[hit]]
+        entries = self.index.find(fixed_keys(parts.distinct, _KEY_BYTES))
+        hit, lengths = entries >= 0, np.zeros(len(entries), np.int64)
+        lengths[hit] = self.lengths[entries[hit]]
         encoded = self.cache.lookup(parts.distinct.filter(~hit))
         lengths[~hit] = Ragged.from_binary(encoded, np.int64).values
         return parts.spread(lengths).sums(np.int64)

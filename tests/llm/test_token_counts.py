@@ -1,6 +1,7 @@
 """Two-tier token counts against the SentencePiece library."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ def test_frequent_pre_tokens_never_reach_the_second_tier(spark, model_path, libr
     with configured(spark, {"spark.sql.shuffle.partitions": tasks}):
         table = frequent_lengths(docs, model_path, size=2)
     counter, text = TokenCounter(Path(model_path).read_bytes(), *table), "beta alpha alphas"
-    assert counter.count(pa.array([text])).tolist() == [len(library.encode(text))]
-    assert list(counter.cache.known) == ["▁alphas".encode()]
+    counter.cache.compute = Mock(wraps=counter.cache.compute)
+    for _ in range(2):
+        assert counter.count(pa.array([text])).tolist() == [len(library.encode(text))]
+    counter.cache.compute.assert_called_once_with(["▁alphas"])
 
 
 def test_counting_needs_no_shuffle(spark, model_path):
@@ -50,10 +53,11 @@ def test_a_full_cache_stays_bounded_and_right():
     for seed in range(20):
         words = sorted(set(prose(seed, 30).encode().split()))
         assert cache.lookup(pa.array(words)).to_pylist() == [word[::-1] for word in words]
-        assert 0 < len(cache.known) <= 40
+        assert 0 < len(cache.results) <= 40
 
 
 @pytest.mark.parametrize("size", [0, 1, 5000])
 def test_the_hash_table_finds_its_keys_and_no_others(size):
     keys = np.random.default_rng(1).permutation(10_000).astype(np.uint64) ** np.uint64(3)
-    assert KeyIndex.of(keys[:size]).find(keys).tolist() == [*range(size), *[-1] * (10_000 - size)]
+    found = KeyIndex(size).add(keys[:size]).find(keys)
+    assert found.tolist() == [*range(size), *[-1] * (10_000 - size)]
