@@ -6,11 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.arrays import Ragged, offsets_of
+from termtide.functions.arrays import bind
 from termtide.llm.max_plus import Chunk, PieceEncoder, exit_states
 from termtide.llm.pieces import PieceVocabulary
 from termtide.llm.tasks import (
@@ -27,6 +26,7 @@ GIANT_BYTES = 32_768
 CHUNK_CHARS = 8_192
 
 _BLANK_MARK = "▁"
+_BYTE_CHARSET = "iso-8859-1"
 
 SharedEncoder = Callable[[], PieceEncoder]
 
@@ -134,40 +134,31 @@ def _backtrace(chunks: DataFrame, encoder: SharedEncoder) -> DataFrame:
     )
 
 
-def _spellings(model: bytes) -> tuple[pa.Array, bool]:
-    """The bytes that each id stands for, and whether the model puts a blank before a text."""
-    vocabulary = PieceVocabulary(model)
-    library = vocabulary.library
+def _spellings(vocabulary: PieceVocabulary) -> Column:
+    """The bytes that each id stands for, as an array of strings with one character per byte."""
 
     def spelling(number: int, piece: str) -> bytes:
-        if library.is_byte(number):
+        if vocabulary.library.is_byte(number):
             return bytes.fromhex(piece[3:5])
         if piece in vocabulary.ids:
             return piece.replace(_BLANK_MARK, " ").encode()
-        return library.decode([number]).encode()
+        return vocabulary.library.decode([number]).encode()
 
-    spelt = [spelling(number, piece) for number, piece in enumerate(vocabulary.pieces)]
-    return pa.array(spelt, pa.large_binary()), library.normalize("a").startswith(_BLANK_MARK)
+    spelt = (spelling(*entry).decode(_BYTE_CHARSET) for entry in enumerate(vocabulary.pieces))
+    return F.split(F.lit(_BLANK_MARK.join(spelt)), _BLANK_MARK)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they spell.
+    """``doc_id``, ``ids`` and the ``text`` that they spell, without leaving the JVM.
 
-    Null ids, a null list and control ids spell nothing; bytes that form no UTF-8 become U+FFFD.
-    An id outside the vocabulary is an error. As in the library, a "▁" in the original text comes
-    back as a blank.
+    Null ids, a null list, control ids and ids outside the vocabulary spell nothing; bytes that form
+    no UTF-8 become U+FFFD. As in the library, a "▁" in the original text comes back as a blank.
     """
-    spellings = per_worker(encoded.sparkSession, _spellings, Path(model_path).read_bytes())
-
-    def decode(batch: pa.RecordBatch) -> Columns:
-        table, prefixed = spellings()
-        pieces = Ragged.from_binary(table.take(batch["ids"].flatten()))
-        rows = offsets_of(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())
-        texts = Ragged(pieces.values, pieces.offsets[rows]).to_binary()
-        if prefixed:
-            texts = [text.removeprefix(b" ") for text in texts.to_pylist()]
-        return batch["doc_id"], batch["ids"], texts
-
-    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    decoded = map_slices(rows, decode, "doc_id bigint, ids array<int>, text binary", by="ids")
-    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    vocabulary = PieceVocabulary(Path(model_path).read_bytes())
+    spellings, ids = _spellings(vocabulary), F.col("ids").cast("array<int>")
+    spelt = F.concat_ws("", F.transform(ids, lambda number: F.get(spellings, number)))
+    raw = F.encode(spelt, _BYTE_CHARSET)
+    if vocabulary.library.normalize("a").startswith(_BLANK_MARK):
+        raw = bind(raw, lambda b: F.substr(b, F.startswith(b, F.lit(b" ")).cast("int") + 1))
+    text = F.make_valid_utf8(raw.cast("string")).alias("text")
+    return encoded.select(F.col("doc_id").cast("bigint"), ids, text)
