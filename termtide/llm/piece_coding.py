@@ -21,6 +21,7 @@ from termtide.llm.tasks import (
     per_worker,
 )
 from termtide.scaling.partitions import task_slots
+from termtide.scaling.scratch import materialize
 
 GIANT_BYTES = 32_768
 CHUNK_CHARS = 8_192
@@ -52,7 +53,7 @@ def encode_pieces(
         return batch["doc_id"], encoder().encode(normalized).to_lists()
 
     short = map_slices(texts.where(~giant), backtrace_texts, "doc_id bigint, ids array<int>")
-    chunks = _chunks(texts.where(giant), encoder, chunk_chars)
+    chunks = materialize(_chunks(texts.where(giant), encoder, chunk_chars))
     cuts = _scan(_transfer_matrices(chunks, encoder))
     return short.unionByName(_backtrace(chunks.join(cuts, ["key", "chunk"]), encoder))
 
@@ -78,9 +79,7 @@ def _chunks(texts: DataFrame, encoder: SharedEncoder, chunk_chars: int) -> DataF
     key = F.concat_ws(":", F.sha2("text", 256), "doc_id").alias("key")
     schema = "doc_id bigint, key string, chunk int, window string, begin int, end int"
     chunks = map_tasks(texts.select("doc_id", key, "text"), cut, schema)
-    spread = chunks.dropna(subset=["key", "chunk"]).repartition(
-        task_slots(texts.sparkSession), "key", "chunk"
-    )
+    spread = chunks.repartition(task_slots(texts.sparkSession), "key", "chunk")
     return spread.groupBy(chunks.columns).agg(F.count("*").cast("int").alias("copies"))
 
 
