@@ -181,6 +181,7 @@ def extract_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     Character references are decoded, and blocks are joined in page order, with one blank for any
     white space. Null or empty html, and a page without an article, give an empty text. Broken
     markup is read as far as it goes. Repeated rows and null ids or urls each keep their row.
+    Long pages are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

@@ -130,6 +130,10 @@ def as_hex(hashes: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, sketch: OrderMinHash = DEFAULT_SKETCH) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row, repeated rows and null ids included."""
+    """``doc_id`` and ``fingerprint`` of every row, repeated rows and null ids included.
+
+    Long texts count whole, and null, empty and blank ones share a fingerprint. Equal hashes are
+    ordered by their place in the text. Other columns are ignored; an empty table gives no rows.
+    """
     hashes = fingerprint(F.col("text"), sketch)
     return document_texts(docs).select("doc_id", hashes.alias("fingerprint"))

@@ -245,7 +245,8 @@ def jaccard_components(
     Words are the runs between ASCII white space, with A-Z in lower case; shingles are compared by
     64-bit hash. A similarity exactly at the threshold links. A null or blank text has no shingles
     and links with nothing. Rows with one id are one document that has the links of all its texts.
-    A row with a null id takes no part and gets a null component.
+    A row with a null id takes no part and gets a null component. Long texts count whole, repeated
+    rows each keep their row, other columns are ignored, and an empty table gives no rows.
     """
     texts = document_texts(docs)
     summaries = materialize(_set_summaries(texts, similarity))

@@ -158,7 +158,8 @@ def search(
     enough to hold ``k`` other rows. A partition's rows and queries are cut into blocks of about
     ``block_rows``, so a hot partition becomes many tasks. Ties go to the smaller ``vec_id``. Rows
     with the query's id are not its candidates; other repeated rows each count. Of several queries
-    with one id, the smallest vector is asked.
+    with one id, the smallest vector is asked. Other columns are ignored, and without queries or
+    rows the result is empty.
     """
     if n_probes is None:
         n_probes = 1 + int(np.searchsorted(recall_curve(index, queries, k), TARGET_RECALL))

@@ -95,7 +95,8 @@ def pack_documents(
     or copies, and is packed by one task, longest piece first. Only lengths are shuffled.
 
     Ties in length go by ``doc_id`` and ``piece``, so the result does not depend on partitioning.
-    Repeated rows and null ids are packed like any other.
+    Repeated rows and null ids are packed like any other, a null or empty text as its end id, and a
+    long text as several pieces. Other columns are ignored, and an empty table gives no rows.
     """
     pieces = cut_pieces(docs, tokenizer_path, end_id, capacity)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -43,7 +43,8 @@ def encode_pieces(
     one chunk with known ends, and is backtraced without a shuffle. The sizes never change a BPE
     result; under a unigram model they can only choose between paths of equal weight.
 
-    A null or empty text has no ids. Repeated rows and null ids each keep their row.
+    A null or empty text has no ids. Repeated rows and null ids each keep their row, other columns
+    are ignored, and an empty table gives no rows.
     """
     encoder = per_worker(docs.sparkSession, PieceEncoder, Path(model_path).read_bytes())
     texts, giant = document_texts(docs), F.octet_length("text") > giant_bytes

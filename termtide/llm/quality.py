@@ -143,7 +143,8 @@ def resample_documents(
     ``k`` rows are kept; by default as many as ``labels`` suggest to be good. The noise is a hash of
     id, text and seed, so a rerun task draws the same. Repeated rows share one draw and are kept or
     rejected together. A text without tokens, such as null, has log weight 0, ranks last and is
-    never kept. Without any label, all other rows are kept.
+    never kept. Without any label, all other rows are kept. Ties go by ``row_hash``, other columns
+    are ignored, and an empty table gives no rows.
     """
     weights = materialize(importance_weights(docs, fit_log_ratios(docs, labels)))
     k = _good_documents(weights, labels) if k is None else k

@@ -66,8 +66,7 @@ def frequent_lengths(docs: DataFrame, model_path: str, size: int = TABLE_ENTRIES
         return _heaviest(((b[0].flatten(), b[1].flatten().to_numpy()) for b in batches), size)
 
     tasks = task_slots(spark)
-    summaries = map_tasks(document_texts(docs).select("text"), summarize, _SUMMARY)
-    summaries = map_tasks(summaries.coalesce(tasks), merge, _SUMMARY)
+    summaries = map_tasks(document_texts(docs).select("text").coalesce(tasks), summarize, _SUMMARY)
     while tasks > _SUMMARIES_PER_MERGE:
         tasks = -(-tasks // _SUMMARIES_PER_MERGE)
         summaries = map_tasks(summaries.repartition(tasks), merge, _SUMMARY)
@@ -103,7 +102,8 @@ def count_tokens(docs: DataFrame, model_path: str, table: LengthTable | None = N
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole text, without begin or end tokens.
 
     ``table`` must come from the same model; by default it is made from ``docs``. A null or empty
-    text has 0 bytes and 0 tokens. Repeated rows and null ids each keep their row.
+    text has 0 bytes and 0 tokens. Repeated rows and null ids each keep their row, other columns
+    are ignored, and an empty table gives no rows.
     """
     table = table or frequent_lengths(docs, model_path)
     counter = per_worker(docs.sparkSession, TokenCounter, Path(model_path).read_bytes(), *table)

@@ -52,6 +52,7 @@ def write_token_files(
 
     A shard holds whole documents and is closed once it has ``shard_tokens``. A null or empty text
     is just the end id. Null ids come first, and rows with one id are ordered by their text's hash.
+    Repeated rows are all written, other columns are ignored, and an empty table gives no shards.
     """
     spark, encoder = docs.sparkSession, shared_encoder(docs.sparkSession, tokenizer_path)
 
