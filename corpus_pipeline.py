@@ -1,13 +1,21 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept. All but the last return the columns of their input.
+Each stage takes what the one before it kept. All but the last return the columns of their input,
+whatever their names. Texts are taken whole, rows with a null id are judged like any other but never
+count as copies, and an empty table passes through every stage.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.llm import jaccard, language, quality, queries
 from termtide.llm.pretokens import tokenizer_file
 from termtide.scaling.scratch import scratch_folder
+from termtide.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +48,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is kept as Parquet in the shared folder.
-
-    An empty table passes through all stages and gives no pieces.
-    """
+    """Apply the stages to ``documents``; each result is kept as Parquet in the shared folder."""
     docs, folder = queries.read(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to create")
+    args = parser.parse_args(argv)
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
