@@ -35,4 +35,5 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/packed"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/packed"), [])
