@@ -26,42 +26,23 @@ MAX_STEPS = 1_000
 
 BOILERPLATE, FRAME, CONTENT = _STATES = range(3)
 
-# For each part of a page, the element that stands for it and the class names in common use.
-PAGE_PARTS = {
-    "frame": ("div", "page wrapper container site row layout wrap inner outer grid col"),
-    "main": ("main", "main content main-content primary site-content"),
-    "article": ("article", "article post entry story content article-body post-content text prose"),
-    "section": ("section", "section body entry-content story-body article-text paragraph lead"),
-    "header": ("header", "header masthead site-header top topbar banner logo branding"),
-    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination pager toc skip"),
-    "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot"),
-    "sidebar": ("aside", "sidebar side widget aside rail complementary popular trending"),
-    "related": ("aside", "related recommended more share social sharing tags links"),
-    "teaser": ("article", "teaser card item preview excerpt"),
-    "notice": ("dialog", "cookie consent notice alert gdpr popup modal overlay disclaimer cookies"),
-    "advert": ("div", "ad ads advert advertisement sponsor sponsored promo ad-slot adsbygoogle"),
-    "form": ("form", "newsletter subscribe signup search login form"),
-    "comments": ("section", "comments discussion responses replies comment-list disqus feedback"),
-    "comment": ("article", "comment reply comment-body comment-content review"),
-}
-# What a word in a name suggests, so that rare names share what is learnt about common ones.
-_SUGGESTS = {
-    word: f"[{part if part in ('frame', 'main', 'article', 'section') else 'furniture'}]"
-    for part, (_, names) in reversed(PAGE_PARTS.items())
-    for word in names.split()
-}
-
 # Nodes of one kind share their potentials to the parent: text, parts of prose, and all others.
-_PROSE = "p h1 h2 h3 h4 h5 h6 li dt dd tbody thead tr th blockquote pre figcaption caption"
+_PROSE = "p h1 h2 h3 h4 h5 h6 li dt dd tbody thead tr th blockquote pre figcaption caption header"
 _KINDS = {TEXT: 0} | dict.fromkeys([*_PROSE.split(), *INLINE], 1)
 _OTHER_KIND = 2
 
 _LENGTH_STEPS = (1, 12, 30, 80, 200, 600)
 _LINK_STEPS = (0.01, 0.3, 0.6, 0.9)
 _SHARE_STEPS = (0.03, 0.1, 0.25, 0.5, 0.75, 0.999)
-_MEASURES, _LEVELS = 6, 8
+_COUNT_STEPS = (1, 2, 3, 5, 9)
+_MEASURES, _LEVELS = 9, 8
 _MEASURED_FEATURES = _MEASURES * (_OTHER_KIND + 1) * _LEVELS
-_PENALTY = 0.05
+_PENALTY = 0.2
+_LEAST_ARTICLE_CHANCE = 0.02
+
+
+def _first_true(*cases: np.ndarray) -> np.ndarray:
+    return np.select(cases, range(len(cases)), len(cases))
 
 
 class Extractor(NamedTuple):
@@ -89,37 +70,55 @@ class _Pages:
         return np.fromiter(chain.from_iterable(getattr(t, name) for t in self.trees), np.int64)
 
     def names(self) -> list[tuple[int, str]]:
-        """Each node with its tag, each word that it is named with, and what these suggest."""
+        """Each node with its tag, and with each of its hints."""
         named = {(node, word) for node, words in enumerate(self.hints) for word in words}
-        named |= {(node, _SUGGESTS[word]) for node, word in named if word in _SUGGESTS}
+        # A header is that of the article or that of the site, depending on what it stands in.
+        headers = (node for node, tag in enumerate(self.tags) if tag == "header")
+        named |= {(node, f"<{self.tags[self.forest.parents[node]]} header>") for node in headers}
         return [(node, f"<{tag}>") for node, tag in enumerate(self.tags)] + sorted(named)
 
-    def _per_page(self, reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
+    def per_page(self, reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """For each node, the values of its whole page reduced to one."""
         return reduction.reduceat(values, self.offsets[:-1])[self.page]
 
+    def _place_to_first(self, marked: np.ndarray) -> np.ndarray:
+        """Whether the page has no marked node, or a node is before, above, at, in or after it."""
+        node = np.arange(len(marked))
+        end = node + self.forest.subtree_totals(np.ones_like(node))
+        first = self.per_page(np.minimum, np.where(marked, node, len(node)))
+        after = np.append(end, 0)[first]
+        missing = first == len(node)
+        return _first_true(missing, end <= first, node < first, node == first, node < after)
+
+    def _kinship(self, core: np.ndarray) -> np.ndarray:
+        """Whether a node is its page's ``core``, its parent, named like it, or its sibling."""
+        node, parents = np.arange(len(core)), self.forest.parents
+        looks = np.array([hash(tuple(words)) if words else 0 for words in self.hints])
+        alike = (looks == looks[core]) & (looks != 0)
+        return _first_true(node == core, node == parents[core], alike, parents == parents[core])
+
     def _measures(self) -> list[np.ndarray]:
         """Levels of each node's length, links, shares of the page's prose and place in the page."""
-        forest, node = self.forest, np.arange(len(self.tags))
+        forest, tags = self.forest, np.array(self.tags, object)
         chars = forest.subtree_totals(self.column("chars"))
         prose = chars - forest.subtree_totals(self.column("link_chars"))
-        paragraphs = np.bincount(forest.parents, prose * (self.kinds != _OTHER_KIND), len(node))
-        paragraphs *= self.kinds == _OTHER_KIND
-        most = self._per_page(np.maximum, paragraphs)
-        end = node + forest.subtree_totals(np.ones_like(node))
-
-        def place_to_first(marked: np.ndarray) -> np.ndarray:
-            first = self._per_page(np.minimum, np.where(marked, node, len(node)))
-            after = np.append(end, 0)[first]
-            cases = first == len(node), end <= first, node < first, node == first, node < after
-            return np.select(cases, range(len(cases)), len(cases))
-
+        is_container = self.kinds == _OTHER_KIND
+        paragraphs = np.bincount(forest.parents, prose * ~is_container, len(tags)) * is_container
+        most = self.per_page(np.maximum, paragraphs)
+        core = self.per_page(np.maximum, np.arange(len(tags)) * (paragraphs == most))
+        is_title = (tags == "h1") & (prose > 0)
+        distance = np.where(is_title, np.abs(np.arange(len(tags)) - core), len(tags))
+        opener = np.roll(tags, -1)
         return [
             np.digitize(chars, _LENGTH_STEPS),
             np.digitize((chars - prose) / np.maximum(chars, 1), _LINK_STEPS),
-            np.digitize(prose / np.maximum(self._per_page(np.maximum, prose), 1), _SHARE_STEPS),
+            np.digitize(prose / np.maximum(self.per_page(np.maximum, prose), 1), _SHARE_STEPS),
             np.digitize(paragraphs / np.maximum(most, 1), _SHARE_STEPS),
-            place_to_first(np.array([tag == "h1" for tag in self.tags]) & (prose > 0)),
-            place_to_first(np.array([tag == "article" for tag in self.tags])),
+            np.digitize(np.bincount(forest.parents, ~is_container, len(tags)), _COUNT_STEPS),
+            _first_true(opener == "h1", opener == "p", opener == TEXT, np.roll(is_container, -1)),
+            self._kinship(core),
+            self._place_to_first(is_title & (distance == self.per_page(np.minimum, distance))),
+            self._place_to_first(tags == "article"),
         ]
 
     def evidence(self, numbers: dict[str, int]) -> Evidence:
@@ -137,9 +136,9 @@ class _Pages:
         """Content from the element that holds all labelled text down, and frames above it."""
         labels = self.column("labels")
         wanted = self.forest.subtree_totals(labels * (self.kinds == _KINDS[TEXT]))
-        around = (wanted == self._per_page(np.maximum, wanted)) & (self.kinds == _OTHER_KIND)
+        around = (wanted == self.per_page(np.maximum, wanted)) & (self.kinds == _OTHER_KIND)
         node = np.arange(len(wanted))
-        frame = around & (labels == 0) & (node < self._per_page(np.maximum, node * around))
+        frame = around & (labels == 0) & (node < self.per_page(np.maximum, node * around))
         return np.select([wanted == 0, frame], [BOILERPLATE, FRAME], CONTENT)
 
 
@@ -168,10 +167,15 @@ def fit_extractor(
 
 
 def main_texts(html: Sequence[str], extractor: Extractor) -> list[str]:
-    """For each page, the runs of text that are more probably content than not."""
+    """For each page, the runs of text that are more probably content than not, if any is.
+
+    The surest run of a page stands for the chance that it has an article at all.
+    """
     pages = _Pages(html)
     marginals, _, _ = extractor.field.infer(pages.evidence(extractor.names))
-    kept = Ragged(marginals[:, CONTENT] > 0.5, pages.offsets)
+    content = marginals[:, CONTENT] * (pages.kinds == _KINDS[TEXT])
+    surest = np.maximum(pages.per_page(np.maximum, content), _LEAST_ARTICLE_CHANCE)
+    kept = Ragged(content > surest / 2, pages.offsets)
     return [tree.text(nodes.tolist()) for tree, nodes in zip(pages.trees, kept.rows())]
 
 

@@ -3,9 +3,13 @@
 import re
 from html.parser import HTMLParser
 
+from termtide.llm.page_parts import FURNITURE, meaning
+
 TEXT = "#text"
 LABEL_ATTRIBUTE = "data-content"
 
+Attributes = list[tuple[str, str | None]]
+
 # Kinds of elements in the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -35,22 +39,24 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def _hints(attributes: list[tuple[str, str | None]]) -> list[str]:
-    """The words that an element is named with, and ``hidden`` if it is not shown."""
-    words = []
-    for name, value in attributes:
-        if name in _NAMING:
-            words += map(str.lower, _NAME_PART.findall(value or ""))
-        elif name == "hidden" or name == "style" and _NOT_SHOWN.search(value or ""):
-            words.append("hidden")
-    return words
+def _hints(attributes: Attributes) -> list[str]:
+    """What the words of an element's names suggest."""
+    names = " ".join(value for name, value in attributes if name in _NAMING and value)
+    return [meaning(word.lower()) for word in _NAME_PART.findall(names)]
+
+
+def _is_hidden(attributes: Attributes) -> bool:
+    return any(
+        name == "hidden" or name == "style" and _NOT_SHOWN.search(value or "")
+        for name, value in attributes
+    )
 
 
 class PageTree(HTMLParser):
     """The nodes of a page in page order; node 0 is the root, and runs of text are leaves.
 
-    Inline markup stays inside its run of text unless it carries a name. Elements that a browser
-    does not show as text leave no nodes. Any string can be parsed, and nothing is recursive.
+    Inline markup stays inside its run of text unless it is hidden or named as furniture. Elements
+    that a browser does not show as text leave no nodes. Any string can be parsed, at any depth.
     """
 
     def __init__(self, html: str) -> None:
@@ -62,7 +68,8 @@ class PageTree(HTMLParser):
         self.fragments: list[tuple[int, str]] = []
         self._stack: list[tuple[str, int]] = [("body", 0)]
         self._places: dict[str, list[int]] = {}
-        self._unseen = self._run = 0
+        # Open elements without text, the stack place of a hidden one, and the open run of text.
+        self._unseen = self._hidden = self._run = 0
         self.feed(html)
         self.close()
 
@@ -94,6 +101,8 @@ class PageTree(HTMLParser):
             tag, node = self._stack.pop()
             if tag:
                 self._places[tag].pop()
+            if len(self._stack) == self._hidden:
+                self._hidden = 0
             if tag in _UNSEEN:
                 self._unseen -= 1
             elif node != self._stack[-1][1]:
@@ -101,7 +110,7 @@ class PageTree(HTMLParser):
                 if self.tags[node] not in INLINE:
                     self._break()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attrs: Attributes) -> None:
         if tag in _IMPLIED:
             self.labels[0] |= (LABEL_ATTRIBUTE, "1") in attrs
             return
@@ -119,7 +128,9 @@ class PageTree(HTMLParser):
         node, hints, label = self._stack[-1][1], _hints(attrs), dict(attrs).get(LABEL_ATTRIBUTE)
         if tag in _UNSEEN:
             self._unseen += 1
-        elif not self._unseen and (tag not in INLINE or hints or label):
+        elif _is_hidden(attrs):
+            self._hidden = self._hidden or len(self._stack)
+        elif not self._unseen and (tag not in INLINE or label or FURNITURE in hints):
             node, self._run = self._add(tag, hints, label), 0
         self._places.setdefault(tag, []).append(len(self._stack))
         self._stack.append((tag, node))
@@ -131,14 +142,14 @@ class PageTree(HTMLParser):
         elif not (place := self._innermost(_HEADINGS if tag in _HEADINGS else (tag,))):
             if tag in ("p", "br") and not self._unseen:
                 self._break()
-        elif tag in INLINE and self.tags[self._stack[top][1]] not in INLINE:
+        elif tag in INLINE and not self._hidden and self.tags[self._stack[top][1]] not in INLINE:
             # Misnested inline markup ends without ending the blocks that were opened inside it.
             self._stack[self._places[tag].pop()] = "", self._stack[place][1]
         else:
             self._close_from(place)
 
     def handle_data(self, data: str) -> None:
-        if self._unseen:
+        if self._unseen or self._hidden:
             return
         if size := len(data.strip()):
             self._run = self._run or self._add(TEXT, [])

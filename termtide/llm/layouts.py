@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.extraction import PAGE_PARTS, TRAINING_PAGES, whole_html
+from termtide.llm.extraction import TRAINING_PAGES, whole_html
 from termtide.llm.html_tree import LABEL_ATTRIBUTE, PageTree
+from termtide.llm.page_parts import PAGE_PARTS
 from termtide.llm.tasks import Columns, draw, map_slices
 from termtide.scaling.scratch import materialize
 
@@ -31,6 +32,7 @@ class _Layout:
         self.semantic, self.named = self.random.choice((0, 0, 0.5, 1, 1)), self.chance(0.7)
         self.busy = self.random.choice((0.15, 0.4, 0.7))
         self.paragraph_tag = "p" if self.chance(0.85) else "div"
+        self.longest_paragraph = self.random.choice((10, 40, 120, 120, 300))
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -66,7 +68,7 @@ class _Layout:
         return f"<ul>{self.some(lambda: f'<li>{self.link(longest)}</li>', 2, 6)}</ul>"
 
     def caption(self) -> str:
-        level = self.random.randint(2, 5)
+        level = 1 if self.chance(0.05) else self.random.randint(2, 5)
         return f"<h{level}>{self.prose(1, 6)}</h{level}>" if self.chance(0.6) else ""
 
     def blurb(self, longest: int) -> str:
@@ -77,7 +79,7 @@ class _Layout:
         return self.part("menu", self.links())
 
     def header(self) -> str:
-        title = f"<h1>{self.prose(1, 3)}</h1>" if self.chance(0.2) else self.link()
+        title = f"<h1>{self.prose(1, 3)}</h1>" if self.chance(0.4) else self.link()
         extras = self.any_of(self.menu, self.form, lambda: self.blurb(12))
         return self.part("header", title + extras)
 
@@ -115,17 +117,22 @@ class _Layout:
             return self.part("comment", f"{author}<p>{self.prose(5, 120)}</p>")
 
         entry = comment if self.chance(0.8) else lambda: f"<p>{self.prose(5, 80)}</p>"
-        return self.part("comments", self.caption() + self.some(entry, 1, 5))
+        entries = self.some(entry, 1, 5)
+        if self.chance(0.2):
+            entries = f"<ol>{self.some(lambda: f'<li>{entry()}</li>', 1, 5)}</ol>"
+        return self.part("comments", self.caption() + entries)
 
     def stray(self) -> str:
-        start = self.random.choice(("div hidden", "p hidden", "button", 'p class="ad"'))
+        start = self.random.choice(("div class=hidden", "span class=ad", "button", "p class=ad"))
         return f'<{start} {LABEL_ATTRIBUTE}="0">{self.prose(1, 20)}</{start.split()[0]}>'
 
     def paragraph(self) -> str:
-        accent = f'<span class="highlight">{self.prose(1, 5)}</span>'
+        accent = f'<em>{self.prose(1, 5)}</em>'
         sources = self.some(lambda: f"{self.link(6)}{self.prose(1, 2)} ", 2, 6)
         middle = self.random.choices(("", self.link(5), sources, accent), (14, 3, 2, 1))[0]
-        text = self.prose(1, 120) + (middle and f" {middle} {self.prose(1, 40)}")
+        text = self.prose(1, self.longest_paragraph)
+        if middle and self.chance(self.busy * 1.5):
+            text += f" {middle} {self.prose(1, 40)}"
         return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
 
     def block(self) -> str:
@@ -146,22 +153,32 @@ class _Layout:
         )
         return self.random.choice(kinds)() if self.chance(self.busy / 2) else self.paragraph()
 
-    def article(self) -> str:
-        blocks = [self.block() for _ in range(self.random.choice((1, 1, 2, 3, 5, 8, 12)))]
+    def body(self) -> str:
+        n_blocks = 80 if self.chance(0.05) else self.random.choice((1, 1, 2, 3, 5, 8, 15))
+        blocks = [self.block() for _ in range(n_blocks)]
+        if self.chance(0.06):
+            blocks = [f"<div>{block}</div>" for block in blocks]
         inserts = [self.related, self.form, self.stray]
         inserts += [self.advert, self.advert, self.notice] * self.named
         inserts += [self.sidebar, self.menu] * (self.named or self.semantic == 1)
         for build in inserts:
-            if self.chance(self.busy / 2):
+            if self.chance(self.busy / 3):
                 blocks.insert(self.random.randint(0, len(blocks)), build())
-        if self.chance(0.35):
-            cut = self.random.randint(0, len(blocks))
-            halves = filter(None, (blocks[:cut], blocks[cut:]))
-            blocks = [self.part("section", "".join(half), content=True) for half in halves]
-        level = self.random.choices((1, 2, 0), (8, 1, 1))[0]
+        return "".join(blocks)
+
+    def article(self) -> str:
+        text = self.body()
+        if self.chance(0.4):
+            section, between = self.part("section", "{}", content=True), self.any_of(self.advert)
+            texts = [text, self.body()][: self.random.randint(1, 2)]
+            text = (between * self.named).join(map(section.format, texts))
+        level = self.random.choices((1, 2, 0), (7, 1, 2))[0]
         title = f"<h{level}>{self.prose(1, 14)}</h{level}>" if level else ""
+        if self.chance(self.semantic / 5):
+            title = f"<header>{title}</header>"
         tail = [self.comments] * self.named + [self.footer] * (self.named or self.semantic == 1)
-        return title + "".join(blocks) + self.any_of(*tail, odds=0.5)
+        tail += [self.sidebar] * self.named
+        return title + text + self.any_of(*tail, odds=0.5)
 
     def table(self) -> str:
         story = f'<td {LABEL_ATTRIBUTE}="1">{self.article()}</td>'
@@ -172,6 +189,9 @@ class _Layout:
 
     def unwrapped(self) -> str:
         text = self.some(lambda: f'<p {LABEL_ATTRIBUTE}="1">{self.prose(1, 120)}</p>', 1, 4)
+        if self.chance(0.4):
+            title = f'<h1 {LABEL_ATTRIBUTE}="1">{self.prose(1, 14)}</h1>'
+            return self.header() + title + text + self.any_of(self.sidebar, self.footer, odds=3)
         if self.chance(0.4):
             text = f'<body {LABEL_ATTRIBUTE}="1">{self.prose(1, 200)}'
         return self.any_of(self.menu) + text
@@ -179,11 +199,14 @@ class _Layout:
     def page(self) -> str:
         if self.chance(0.06):
             return self.table()
-        if self.chance(0.04):
+        if self.chance(0.07):
             return self.unwrapped()
         after = self.any_of(self.comments, self.random.choice((self.related, self.teasers)))
         after += self.any_of(self.advert)
-        middle = self.part("article", self.article(), content=True) + after
+        container = self.random.choices(("article", "main", "frame"), (10, 1, 2))[0]
+        middle = self.part(container, self.article(), content=True) + after
+        if (self.named or self.semantic == 1) and self.chance(0.05):
+            middle = self.sidebar()
         if self.chance(self.busy):
             middle = self.part("main", self.any_of(self.menu, self.advert, odds=0.5) + middle)
         middle = self.any_of(self.sidebar, self.teasers, odds=0.4) + middle

@@ -39,6 +39,15 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{ONE}<br><br>Yes.<br>{TWO}</div>",
     "teasers": f"""<aside><article><h2><a href=/t>Other</a></h2><p>{NOISE}</article></aside>
         <div class=entry>{STORY}</div>""",
+    "split": f"""<div class=menu>{MENU}</div><div id=main><h1>Title</h1><div class=part><p>{ONE}
+        </div><div class=ad>{NOISE}</div><div class=part><p>Yes.<p>{TWO}</div></div>""",
+    "compound names": f"""<div id=mainnav>{MENU}</div><div class=postbody>{STORY}
+        <div class=adbox><p>{NOISE}</div><ol class=commentlist><li><p>{NOISE}</ol></div>""",
+    "own header": f"""<header>{NOISE}</header>
+        <article><header><h1>Title</h1></header><p>{ONE}<p>Yes.<p>{TWO}</article>""",
+    "named inline markup": f"""<nav>{MENU}</nav><article><h1>Title</h1>
+        <p>{ONE.replace(" ka", " <a class=ext href=/>k</a><span class=s>a</span>")}
+        <p>Yes.<span hidden>{NOISE}</span><p>{TWO}</article>""",
     "interrupted": f"""<article><h1>Title</h1><div class=share>{MENU}</div><p>{ONE}
         <div class=advert>{NOISE}</div><h2>Yes.</h2><script>document.write("<p>no")</script>
         <aside>{NOISE}</aside><p>{TWO}<p style="display: none">{NOISE}
@@ -79,6 +88,12 @@ def test_a_page_of_one_text_is_that_text(extractor, page):
     assert extraction.main_texts([page.format(text) for text in texts], extractor) == texts
 
 
+@pytest.mark.parametrize("n_words", [1, 10, 100])
+def test_a_thousand_paragraphs_do_not_add_up_to_boilerplate(extractor, n_words):
+    page = f"<div>{MENU}</div><div><h1>Title</h1>{f'<p>{prose(1, n_words)}' * 1000}</div>"
+    assert len(extraction.main_texts([page], extractor)[0].split()) == 1 + 1000 * n_words
+
+
 def test_held_out_random_layouts(extractor):
     labelled = [layouts.labelled_page(ONE.split(), seed) for seed in range(10_000, 10_300)]
     expected = [tree.text(tree.labels) for tree in map(PageTree, labelled)]
