@@ -26,6 +26,7 @@ from termtide.llm.tasks import (
     per_worker,
     sliced,
     small_slices,
+    use_small_batches,
     whole_text,
 )
 from termtide.scaling.partitions import fan_out
@@ -184,6 +185,7 @@ class LanguageScorer:
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    use_small_batches(spark)
     scorer = per_worker(spark, LanguageScorer, *model)
 
     @F.arrow_udf("lang string, score double")

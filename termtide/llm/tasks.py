@@ -16,6 +16,9 @@ from termtide.scaling.partitions import fan_out
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3840 << 10
+
 State = TypeVar("State")
 Columns = Sequence[Any]
 
@@ -54,6 +57,16 @@ def per_worker(spark: SparkSession, build: Callable[..., State], *data: Any) ->
     return state
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python two slices at a time, unless the session has chosen a batch size.
+
+    A batch is held several times outside the heap, which at the default size of 64 MB takes more
+    than an executor's usual overhead. The size never changes a result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def small_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Row ranges that hold about ``limit`` bytes, or list elements, of a column."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -83,6 +96,7 @@ def map_tasks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
+    use_small_batches(rows.sparkSession)
     build = batch_builder(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
