@@ -43,7 +43,8 @@ def relevance_model(
     and only the window's buckets are counted, so a task shuffles at most one row for each.
     """
     window = hasher(corpus_window(documents, settings, order_by, prune_by), settings)
-    counts = window_counts(window.withColumn("buckets", F.array_append("buckets", EVERY_DOCUMENT)))
+    counted_too = F.concat("buckets", F.lit([EVERY_DOCUMENT]))
+    counts = window_counts(window.withColumn("buckets", counted_too))
     held = held_buckets(hasher(fan_out(documents), settings), count_documents=True)
     return (
         lookup_join(held, counts, ["bucket"], at_most=settings.num_features + 1)

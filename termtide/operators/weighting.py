@@ -45,7 +45,7 @@ def token_rows(hashed: DataFrame) -> DataFrame:
 def held_buckets(hashed: DataFrame, count_documents: bool = False) -> DataFrame:
     """One row per document and ``bucket`` that it holds, and on request ``EVERY_DOCUMENT``."""
     held = F.array_distinct("buckets")
-    held = F.array_append(held, EVERY_DOCUMENT) if count_documents else held
+    held = F.concat(held, F.lit([EVERY_DOCUMENT])) if count_documents else held
     return hashed.withColumn("bucket", F.explode(held)).drop("buckets")
 
 
