@@ -2,13 +2,14 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.learning.matrix import Block, DocumentMatrix, NotConvergedError
+from termtide.learning.parameters import Vectors
 from termtide.operators.evaluation import ranking_quality
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models, tables
@@ -20,51 +21,70 @@ _INTERCEPT_PACE = 0.01
 _FINAL_SLOPE = 0.02
 
 
-def _predict(block: Block, parameters: np.ndarray) -> np.ndarray:
-    """The documents' probabilities under one weight per column, followed by the intercept."""
+def _predict(block: Block, weights: np.ndarray, intercept: float) -> np.ndarray:
+    """The documents' probabilities under one weight per column and the intercept."""
     # Summing entry by entry gives equal texts the same result to the last bit, in any block.
     rows = np.arange(len(block.sizes)).repeat(block.sizes)
-    margins = np.bincount(rows, block.values * parameters[block.columns], len(block.sizes))
-    return (1 + np.tanh((margins + parameters[-1]) / 2)) / 2
+    margins = np.bincount(rows, block.values * weights[block.columns, 0], len(block.sizes))
+    return (1 + np.tanh((margins + intercept) / 2)) / 2
 
 
-def _add_vectors(block: Block, parameters: np.ndarray | None, totals: np.ndarray) -> None:
-    """Add up the documents, each weighted by its probability if there are ``parameters``."""
-    shares = np.ones(len(block.sizes)) if parameters is None else _predict(block, parameters)
+def _add_vectors(
+    block: Block, weights: np.ndarray, totals: np.ndarray, intercept: float | None = None
+) -> float:
+    """Add up and count the documents, each as its probability if there is an ``intercept``."""
+    shares = np.ones(len(block.sizes)) if intercept is None else _predict(block, weights, intercept)
     block.scatter(block.values, shares[:, None], totals)
-    totals[0, -1] += shares.sum()
+    return shares.sum()
 
 
-def _fit(matrix: DocumentMatrix, examples: DataFrame, max_passes: int) -> tuple[np.ndarray, int]:
+def _step_sums(slope: np.ndarray | float, before: np.ndarray | float) -> np.ndarray:
+    """The squares of a slope and of its change, and that change times the slope before."""
+    change = slope - before
+    return np.array([np.vdot(slope, slope), np.vdot(change, change), np.vdot(change, before)])
+
+
+def _fit(
+    matrix: DocumentMatrix, examples: DataFrame, max_passes: int
+) -> tuple[Vectors, float, int]:
     """Logistic regression with a standard normal prior, by Barzilai-Borwein gradient steps.
 
     On unit vectors this takes about ten passes. MLlib rescales every feature to unit variance,
     which with so many rare terms leaves it far from the optimum after a hundred.
     """
-    training, shape = matrix.subset(examples), (1, matrix.width + 1)
-    observed = matrix.subset(examples.where("relevant")).total(_add_vectors, None, shape)[0]
-    pace = np.r_[np.ones(matrix.width), _INTERCEPT_PACE]
-
-    def gradient(at: np.ndarray) -> np.ndarray:
-        return training.total(_add_vectors, at, shape)[0] - observed + at
-
-    parameters = np.zeros(matrix.width + 1)
-    slope = gradient(parameters)
-    first_slope = np.sqrt(pace @ slope**2)
+    training, relevant = matrix.subset(examples), matrix.subset(examples.where("relevant"))
+    weights, intercept = matrix.vectors(lambda span: np.zeros((1, span.stop - span.start))), 0.0
+    observed, n_relevant = relevant.total(_add_vectors, weights, 1)
+
+    def gradient(at: Vectors, intercept: float) -> tuple[Vectors, float]:
+        expected, n_expected = training.total(partial(_add_vectors, intercept=intercept), at, 1)
+        slope = expected.map(lambda total, seen, weight: total - seen + weight, observed, at)
+        return slope.materialize(), n_expected - n_relevant + intercept
+
+    def descend(weight: np.ndarray, slope: np.ndarray, rate: float) -> np.ndarray:
+        return weight - rate * slope
+
+    slope, intercept_slope = gradient(weights, intercept)
+    square = sum(slope.summaries(lambda piece: np.vdot(piece, piece)))
+    square += _INTERCEPT_PACE * intercept_slope**2
+    first_slope = np.sqrt(square)
     rate, n_passes = 1 / max(first_slope, 1), 0
-    while np.sqrt(pace @ slope**2) > _FINAL_SLOPE * first_slope:
+    while np.sqrt(square) > _FINAL_SLOPE * first_slope:
         if n_passes == max_passes:
             raise NotConvergedError(max_passes)
         n_passes += 1
-        step = -rate * pace * slope
-        parameters += step
-        change = gradient(parameters) - slope
-        slope, rate = slope + change, step @ change / (pace @ change**2)
-    return parameters, n_passes
+        weights = weights.map(partial(descend, rate=rate), slope).materialize()
+        intercept -= rate * _INTERCEPT_PACE * intercept_slope
+        before, intercept_before = slope, intercept_slope
+        slope, intercept_slope = gradient(weights, intercept)
+        of_intercept = _INTERCEPT_PACE * _step_sums(intercept_slope, intercept_before)
+        square, change_square, overlap = sum(slope.summaries(_step_sums, before)) + of_intercept
+        rate *= -overlap / change_square
+    return weights, intercept, n_passes
 
 
-def _probabilities(block: Block, parameters: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": block.doc_ids, "probability": _predict(block, parameters)})
+def _probabilities(block: Block, weights: np.ndarray, intercept: float) -> tuple[np.ndarray, ...]:
+    return block.doc_ids, _predict(block, weights, intercept)
 
 
 def learn_relevance(
@@ -87,14 +107,15 @@ def learn_relevance(
         F.when(F.col("marked_at") < test_from, "train").otherwise("test").alias("subset"),
     )
     matrix = DocumentMatrix(documents, settings)
-    parameters, n_passes = _fit(matrix, verdicts.where("subset = 'train'"), max_passes)
+    learnt, intercept, n_passes = _fit(matrix, verdicts.where("subset = 'train'"), max_passes)
 
     models.save_idf(matrix.idf, path, settings, matrix.n_docs)
-    weights = matrix.to_table(parameters[None, :-1], "index", "weight").where("weight != 0")
-    facts = {"intercept": parameters[-1], "n_passes": n_passes}
+    weights = matrix.to_table(learnt, "index", "weight").where("weight != 0")
+    facts = {"intercept": intercept, "n_passes": n_passes}
     models.save(weights.drop("index"), path, "weights", settings, **facts)
+    predict = partial(_probabilities, intercept=intercept)
     predicted = (
-        matrix.map(_probabilities, parameters, "doc_id bigint, probability double")
+        matrix.map(predict, learnt, "doc_id bigint, probability double")
         .join(verdicts, "doc_id", "left")
         .fillna({"subset": "unmarked"})
         .transform(tables.write_table, path, "probabilities")

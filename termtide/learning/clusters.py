@@ -1,11 +1,11 @@
 """Grouping documents by subject with spherical k-means (Dhillon and Modha, 2001)."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.learning.matrix import Block, DocumentMatrix, NotConvergedError
+from termtide.learning.parameters import Vectors
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models
 
@@ -16,52 +16,48 @@ _MARGIN = 0.0005
 _DECIMALS = 10
 
 
+def _stacked(first: Vectors, second: Vectors) -> Vectors:
+    return first.map(lambda *pieces: np.vstack(pieces), second)
+
+
 def _regroup(
-    matrix: DocumentMatrix, earlier: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, float]:
+    matrix: DocumentMatrix, earlier: Vectors, centres: Vectors, count: int
+) -> tuple[Vectors, float]:
     """The sums of the documents nearest to each centre, and how far the grouping still moves.
 
     The latter is the share of documents for which ``centres`` has a clearly closer centre than
     that of the group which ``earlier`` put them in.
     """
 
-    def add(block: Block, both: np.ndarray, totals: np.ndarray) -> None:
+    def add(block: Block, both: np.ndarray, totals: np.ndarray) -> np.ndarray:
         before, now = np.hsplit(block.times(both).round(_DECIMALS), 2)
         nearest, own = now.argmax(axis=1), now[np.arange(len(now)), before.argmax(axis=1)]
         places = (nearest * totals.shape[1]).repeat(block.sizes) + block.columns
         np.add.at(totals.ravel(), places, block.values)
-        np.add.at(totals[:, -2], nearest, block.sizes > 0)
-        np.add.at(totals[:, -1], nearest, now.max(axis=1) > own + _MARGIN)
+        return np.count_nonzero([block.sizes > 0, now.max(axis=1) > own + _MARGIN], axis=1)
 
-    totals = matrix.total(add, np.r_[earlier, centres].T.copy(), (len(centres), matrix.width + 2))
-    n_grouped, n_misplaced = totals[:, -2:].sum(axis=0)
-    return totals[:, :-2], n_misplaced / max(n_grouped, 1)
+    sums, tally = matrix.total(add, _stacked(earlier, centres), count)
+    n_grouped, n_misplaced = np.broadcast_to(tally, 2)
+    return sums, n_misplaced / max(n_grouped, 1)
 
 
-def _memberships(matrix: DocumentMatrix, choosing: np.ndarray, centres: np.ndarray) -> DataFrame:
+def _memberships(matrix: DocumentMatrix, choosing: Vectors, centres: Vectors) -> DataFrame:
     """Each document's nearest among ``choosing``, and its cosine with that one of ``centres``."""
 
-    def describe(block: Block, both: np.ndarray) -> pa.RecordBatch:
+    def describe(block: Block, both: np.ndarray) -> tuple[np.ndarray, ...]:
         before, now = np.hsplit(block.times(both), 2)
         chosen = before.round(_DECIMALS).argmax(axis=1)
-        cosines, is_zero = now[np.arange(len(now)), chosen], block.sizes == 0
-        return pa.record_batch(
-            {
-                "doc_id": block.doc_ids,
-                "cluster_id": pa.array(chosen, pa.int32(), mask=is_zero),
-                "similarity": pa.array(np.minimum(cosines, 1.0), mask=is_zero),
-            }
-        )
+        cosines, is_zero = np.minimum(now[np.arange(len(now)), chosen], 1.0), block.sizes == 0
+        return block.doc_ids, np.ma.array(chosen, mask=is_zero), np.ma.array(cosines, mask=is_zero)
 
     schema = "doc_id bigint, cluster_id int, similarity double"
-    return matrix.map(describe, np.r_[choosing, centres].T.copy(), schema)
+    return matrix.map(describe, _stacked(choosing, centres), schema)
 
 
-def _refill(matrix: DocumentMatrix, centres: np.ndarray) -> bool:
-    """Move unused centres onto the documents that fit worst. False if there is nothing to move."""
-    unused = np.flatnonzero(~centres.any(axis=1))
+def _refill(matrix: DocumentMatrix, centres: Vectors, unused: np.ndarray) -> Vectors | None:
+    """Move unused centres onto the documents that fit worst. None if there is nothing to move."""
     if not len(unused):
-        return False
+        return None
     outliers = (
         _memberships(matrix, centres, centres)
         .groupBy(F.round("similarity", _DECIMALS).alias("fit"))
@@ -70,14 +66,23 @@ def _refill(matrix: DocumentMatrix, centres: np.ndarray) -> bool:
         .orderBy("fit")
         .take(len(unused))
     )
-    if outliers:
-        centres[unused[: len(outliers)]] = matrix.vectors_of([row.doc_id for row in outliers])
-    return bool(outliers)
+    if not outliers:
+        return None
+
+    def move(piece: np.ndarray, onto: np.ndarray) -> np.ndarray:
+        moved = piece.copy()
+        moved[unused[: len(onto)]] = onto
+        return moved
+
+    targets, _ = _unit(matrix.vectors_of([row.doc_id for row in outliers]))
+    return centres.map(move, targets).materialize()
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1.0)
+def _unit(vectors: Vectors) -> tuple[Vectors, np.ndarray]:
+    """The vectors scaled to length 1, and the numbers of those that are zero."""
+    lengths = np.sqrt(sum(vectors.summaries(lambda piece: (piece**2).sum(axis=1))))
+    divisors = np.where(lengths > 0, lengths, 1.0)[:, None]
+    return vectors.map(lambda piece: piece / divisors), np.flatnonzero(lengths == 0)
 
 
 def cluster_documents(
@@ -95,12 +100,13 @@ def cluster_documents(
     cluster whenever there are enough different vectors. Needing over ``max_passes`` is an error.
     """
     matrix = DocumentMatrix(documents, settings)
-    choosing = np.random.default_rng(seed).standard_normal((count, matrix.width))
-    sums, _ = _regroup(matrix, choosing, choosing)
+    choosing = matrix.random_vectors(count, seed, lambda draw, n: draw.standard_normal(n))
+    sums, _ = _regroup(matrix, choosing, choosing, count)
     for n_passes in range(1, max_passes + 1):
-        centres = _unit(sums)
-        refilled = _refill(matrix, centres)
-        next_sums, misplaced = _regroup(matrix, choosing, centres)
+        centres, unused = _unit(sums)
+        refilled = _refill(matrix, centres, unused)
+        centres = refilled or centres
+        next_sums, misplaced = _regroup(matrix, choosing, centres, count)
         if misplaced <= _MISPLACED_SHARE and not refilled:
             break
         choosing, sums = centres, next_sums
@@ -109,4 +115,4 @@ def cluster_documents(
     models.save_idf(matrix.idf, path, settings, matrix.n_docs)
     stored = matrix.to_table(sums, "cluster_id", "score").where("score > 0")
     models.save(stored, path, "centres", settings, n_passes=n_passes)
-    return _memberships(matrix, choosing, _unit(sums))
+    return _memberships(matrix, choosing, centres)

@@ -1,26 +1,37 @@
 """A corpus as a sparse matrix whose rows stay on the executors.
 
-Each pass broadcasts the parameters, lets every task multiply its own documents with them, and
-adds up the tasks' results in a shuffle. Parameters have a few numbers per occupied bucket, so the
-vector width bounds their size, whatever the size of the corpus.
+The documents are dealt once into lanes, one per task. Each pass shuffles to every lane the
+parameters of the columns that its documents hold, lets it multiply its documents with them, and
+adds up the lanes' results in a second shuffle. The driver sees only a few sums per pass.
+
+Lanes and parameters are RDDs, because those keep their partitioning through a checkpoint: a pass
+neither shuffles nor sorts the documents.
 """
 
 import copy
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, islice
 from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from termtide.learning.parameters import Vectors, side_by_side
 from termtide.operators.counting import with_counts
 from termtide.operators.weighting import document_frequencies, hash_documents, with_idf
-from termtide.scaling.partitions import fan_out, task_slots
-from termtide.scaling.scratch import materialize
+from termtide.scaling.partitions import deal_by_key, fan_out, task_slots
+from termtide.scaling.scratch import materialize, materialize_by_key, materialize_rdd
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
+# Columns per piece of the parameters; fewer if its copies for all lanes would exceed the second.
 _PIECE = 1 << 15
+_PIECE_COPIES = 1 << 20
+# Entries per block. PySpark buffers many records before a shuffle, so blocks travel in small parts.
+_BLOCK_ENTRIES = 1 << 17
+_PART_ENTRIES = 1 << 13
 
 
 class NotConvergedError(RuntimeError):
@@ -72,37 +83,70 @@ class Block(NamedTuple):
 _STORED_AS = Block(np.int64, np.int64, np.int32, np.int32, np.float64)
 
 
-def _pack(documents: pa.RecordBatch, buckets: np.ndarray, idf: np.ndarray) -> pa.RecordBatch:
-    """Counted documents as one row of raw arrays, which later passes read without conversion."""
-    held = documents["buckets"].flatten().to_numpy()
-    columns = np.searchsorted(buckets, held)
-    weighted = np.append(buckets, -1)[columns] == held
-    rows = np.repeat(np.arange(len(documents)), documents["buckets"].value_lengths())[weighted]
-    columns, counts = columns[weighted], documents["counts"].flatten().to_numpy()[weighted]
-    values = counts * idf[columns]
-    values /= np.sqrt(np.bincount(rows, values**2))[rows]
-    sizes = np.bincount(rows, minlength=len(documents))
-    block = Block(documents["doc_id"].to_numpy(), sizes, columns, counts, values)
-    raw = [[array.astype(kind).tobytes()] for array, kind in zip(block, _STORED_AS)]
-    return pa.record_batch(raw, Block._fields)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield Block(*[np.frombuffer(raw.as_py(), kind) for raw, kind in zip(row, _STORED_AS)])
-
-
-def _piece_row(start: int, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "numbers": [numbers.tobytes()]})
-
-
-def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"]):
-            sums[start] = sums.get(start, 0.0) + np.frombuffer(numbers.as_buffer())
-    return (_piece_row(start, numbers) for start, numbers in sums.items())
+def _runs(items: Iterable, size: Callable[[Any], int], limit: int) -> Iterator[list]:
+    """Consecutive items, in lists that end as soon as their sizes reach ``limit``."""
+    run, filled = [], 0
+    for item in items:
+        run.append(item)
+        filled += size(item)
+        if filled >= limit:
+            yield run
+            run, filled = [], 0
+    if run:
+        yield run
+
+
+def _pack(documents: Iterable[tuple], buckets: np.ndarray, idf: np.ndarray) -> Iterator[Block]:
+    """Rows of ``doc_id, buckets, counts`` as small blocks."""
+    padded = np.append(buckets, np.int32(-1))
+    for run in _runs(documents, lambda document: len(document[1]) + 1, _PART_ENTRIES):
+        doc_ids, bucket_lists, count_lists = zip(*run)
+        held = np.fromiter(chain(*bucket_lists), buckets.dtype)
+        columns = np.searchsorted(buckets, held)
+        weighted = padded[columns] == held
+        rows = np.repeat(np.arange(len(run)), list(map(len, bucket_lists)))[weighted]
+        columns, counts = columns[weighted], np.fromiter(chain(*count_lists), float)[weighted]
+        values = counts * idf[columns]
+        values /= np.sqrt(np.bincount(rows, values**2))[rows]
+        fields = doc_ids, np.bincount(rows, minlength=len(run)), columns, counts, values
+        yield Block(*map(np.asarray, fields, _STORED_AS))
+
+
+def _join_parts(rows: Iterator[tuple[int, Block]]) -> Iterator[tuple[int, Block]]:
+    for run in _runs(rows, lambda row: len(row[1].columns) + len(row[1].sizes), _BLOCK_ENTRIES):
+        lanes, parts = zip(*run)
+        yield lanes[0], Block(*map(np.concatenate, zip(*parts)))
+
+
+def _by_piece(held: np.ndarray, spans: list[slice]) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Per piece: its number, the stretch of ``held`` that lies in it, and their places there."""
+    for index, span in enumerate(spans):
+        stretch = slice(*np.searchsorted(held, [span.start, span.stop]))
+        yield index, stretch, held[stretch] - span.start
+
+
+def _open_lane(
+    rows: Iterator[tuple], n_pieces: int
+) -> tuple[np.ndarray, np.ndarray, Iterator[Block]]:
+    """The columns that a lane holds, their parameters, and its blocks renumbered to match."""
+    records = (record for _, record in rows)
+    held, parameters = next(records), None
+    for stretch, numbers in islice(records, n_pieces):
+        if parameters is None:
+            parameters = np.empty((len(held), len(numbers)))
+        parameters[stretch] = numbers.T
+    places = np.zeros(held.max(initial=0) + 1, np.int32)
+    places[held] = np.arange(len(held))
+    return held, parameters, (block._replace(columns=places[block.columns]) for block in records)
+
+
+def _as_rows(spark: SparkSession, batches: RDD, schema: str) -> DataFrame:
+    """A table of batches that have one numpy array per column. Masked values become null."""
+    fields = StructType.fromDDL(schema)
+    arrays = StructType([StructField(field.name, ArrayType(field.dataType)) for field in fields])
+    lists = batches.map(lambda batch: [column.tolist() for column in batch])
+    packed = spark.createDataFrame(lists, arrays, verifySchema=False)
+    return packed.select(F.inline(F.arrays_zip(*fields.names)))
 
 
 class DocumentMatrix:
@@ -118,70 +162,137 @@ class DocumentMatrix:
         self.buckets, self.width = columns["bucket"].to_numpy(), len(columns)
         self.weights = columns["idf"].to_numpy()
         self._columns = self.spark.sparkContext.broadcast((self.buckets, self.weights))
-        self._blocks = self._packed()
-
-    def _packed(self) -> DataFrame:
-        columns = self._columns
-        blocks = self._counted.mapInArrow(
-            lambda batches: (_pack(batch, *columns.value) for batch in batches),
-            ", ".join(f"{field} binary" for field in Block._fields),
-        )
-        return materialize(blocks)
+        n_lanes = max(1, min(self._counted.rdd.getNumPartitions(), task_slots(self.spark)))
+        piece = min(_PIECE, _PIECE_COPIES // n_lanes + 1)
+        starts = range(0, max(self.width, 1), piece)
+        self._spans = [slice(start, min(start + piece, self.width)) for start in starts]
+        self._deal(n_lanes)
+
+    def _deal(self, max_lanes: int) -> None:
+        """Put the documents in lanes, and note beside each piece what the lanes need of it."""
+        columns, spans, width = self._columns, self._spans, self.width
+        documents = self._counted.select("doc_id", "buckets", "counts").rdd
+        n_lanes = max(1, min(documents.getNumPartitions(), max_lanes))
+
+        def cut(task: int, rows: Iterator[tuple]) -> Iterator[tuple[int, Block]]:
+            return ((task % n_lanes, part) for part in _pack(rows, *columns.value))
+
+        def held_columns(lane: int, rows: Iterator[tuple[int, Block]]) -> list[tuple]:
+            seen = np.zeros(width, bool)
+            for _, block in rows:
+                seen[block.columns] = True
+            return [(lane, np.flatnonzero(seen).astype(np.int32))]
+
+        def ask(row: tuple[int, np.ndarray]) -> list[tuple]:
+            lane, held = row
+            return [(index, (lane, *wanted)) for index, *wanted in _by_piece(held, spans)]
+
+        parts = documents.mapPartitionsWithIndex(cut)
+        self._blocks = materialize_by_key(self.spark, parts, n_lanes, _join_parts)
+        held = self._blocks.mapPartitionsWithIndex(held_columns, preservesPartitioning=True)
+        self._held = materialize_rdd(self.spark, held)
+        self._requests = materialize_by_key(self.spark, self._held.flatMap(ask), len(spans))
+
+    def _lanes(self, parameters: Vectors) -> RDD:
+        """Every lane with the parameters that it needs, as ``_open_lane`` reads them."""
+
+        def answer(rows: Iterable[tuple]) -> Iterator[tuple]:
+            piece, *requests = (record for _, record in rows)
+            return ((lane, (stretch, piece[:, places])) for lane, stretch, places in requests)
+
+        answers = parameters.pieces(self._requests).mapPartitions(answer)
+        delivered = deal_by_key(answers, self._blocks.getNumPartitions())
+        return side_by_side(self._held, delivered, self._blocks)
 
     def subset(self, chosen: DataFrame) -> "DocumentMatrix":
         """The rows whose ``doc_id`` is in ``chosen``, with the same columns and weights."""
         part = copy.copy(self)
         part._counted = self._counted.join(chosen, "doc_id", "left_semi")
-        part._blocks = part._packed()
+        part._deal(self._blocks.getNumPartitions())
         return part
 
+    def vectors(self, make: Callable[[slice], Any]) -> Vectors:
+        """Vectors over the matrix's columns, of which ``make`` gives any span."""
+        return Vectors.build(self.spark, self._spans, make)
+
+    def random_vectors(
+        self, count: int, seed: int, draw: Callable[[np.random.Generator, int], np.ndarray]
+    ) -> Vectors:
+        """``count`` draws in a row from one generator, however the columns are cut into pieces."""
+        width = self.width
+
+        def make(span: slice) -> np.ndarray:
+            generator = np.random.default_rng(seed)
+            return np.array([draw(generator, width)[span].copy() for _ in range(count)])
+
+        return self.vectors(make)
+
     def map(
-        self, compute: Callable[[Block, Any], pa.RecordBatch], parameters: Any, schema: str
+        self,
+        compute: Callable[[Block, np.ndarray], Sequence[np.ndarray]],
+        parameters: Vectors,
+        schema: str,
     ) -> DataFrame:
-        """The rows that ``compute`` makes of each block."""
-        shared = self.spark.sparkContext.broadcast(parameters)
-        return self._blocks.mapInArrow(
-            lambda batches: (compute(block, shared.value) for block in _unpack(batches)), schema
-        )
+        """The rows that ``compute`` makes of each block, as one array per column."""
+        n_pieces = len(self._spans)
+
+        def run(rows: Iterator[tuple]) -> Iterator[Sequence[np.ndarray]]:
+            _, numbers, blocks = _open_lane(rows, n_pieces)
+            return (compute(block, numbers) for block in blocks)
+
+        return _as_rows(self.spark, self._lanes(parameters).mapPartitions(run), schema)
 
     def total(
-        self, add: Callable[[Block, Any, np.ndarray], None], parameters: Any, shape: tuple[int, int]
-    ) -> np.ndarray:
-        """One pass over the corpus, in which ``add`` adds each block's share to an array."""
-        shared = self.spark.sparkContext.broadcast(parameters)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            share = np.zeros(shape)
-            for block in _unpack(batches):
-                add(block, shared.value, share)
-            for start in range(0, share.size, _PIECE):
-                yield _piece_row(start, share.ravel()[start : start + _PIECE])
-
-        schema = "start bigint, numbers binary"
-        shares = self._blocks.coalesce(task_slots(self.spark)).mapInArrow(run, schema)
-        pieces = shares.repartition("start").mapInArrow(_add_pieces, schema).toArrow()
-        shared.destroy()
-        numbers = b"".join(pieces.sort_by("start")["numbers"].to_pylist())
-        return np.frombuffer(numbers).reshape(shape) if numbers else np.zeros(shape)
-
-    def vectors_of(self, doc_ids: list[int]) -> np.ndarray:
-        """The dense unit vectors of a handful of documents, by ascending id."""
-        chosen = self._counted.where(F.col("doc_id").isin(doc_ids)).toArrow().sort_by("doc_id")
-        (block,) = _unpack([_pack(chosen.combine_chunks().to_batches()[0], *self._columns.value)])
-        vectors = np.zeros((len(chosen), self.width))
-        block.scatter(block.values, np.eye(len(chosen)), vectors)
-        return vectors
-
-    def to_table(self, vectors: np.ndarray, number: str, value: str) -> DataFrame:
+        self, add: Callable[[Block, np.ndarray, np.ndarray], Any], parameters: Vectors, count: int
+    ) -> tuple[Vectors, Any]:
+        """One pass over the corpus, in which ``add`` adds each block's share to ``count`` vectors.
+
+        ``add`` may return a number, or an array of a few; their sum comes with the vectors.
+        """
+        spans = self._spans
+
+        def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+            held, numbers, blocks = _open_lane(rows, len(spans))
+            share = np.zeros((count, len(held)))
+            tallies = (add(block, numbers, share) for block in blocks)
+            tally = sum(one for one in tallies if one is not None)
+            for index, stretch, places in _by_piece(held, spans):
+                yield index, (places, share[:, stretch], tally)
+
+        def add_up(shares: Iterator[tuple]) -> list[tuple]:
+            piece, tallies = None, 0
+            for index, (places, share, tally) in shares:
+                if piece is None:
+                    piece = np.zeros((count, spans[index].stop - spans[index].start))
+                piece[:, places] += share
+                tallies += tally
+            return [(index, (piece, tallies))]
+
+        shares = self._lanes(parameters).mapPartitions(run)
+        sums = materialize_by_key(self.spark, shares, len(spans), add_up)
+        (tally,) = sums.mapValues(lambda summed: summed[1]).lookup(0)
+        return Vectors(self.spark, sums).map(lambda summed: summed[0]), tally
+
+    def vectors_of(self, doc_ids: list[int]) -> Vectors:
+        """The unit vectors of a handful of documents, by ascending id."""
+        wanted = np.sort(doc_ids)
+
+        def add(block: Block, _: np.ndarray, vectors: np.ndarray) -> None:
+            chosen = block.doc_ids[:, None] == wanted
+            if chosen.any():
+                block.scatter(block.values, chosen, vectors)
+
+        no_parameters = self.vectors(lambda span: np.zeros((0, span.stop - span.start)))
+        return self.total(add, no_parameters, len(wanted))[0]
+
+    def to_table(self, vectors: Vectors, number: str, value: str) -> DataFrame:
         """Learnt vectors as rows of ``number`` (from 0), ``bucket`` and ``value``."""
-        schema = pa.schema(
-            {number: pa.int32(), "bucket": pa.list_(pa.int32()), value: pa.list_(pa.float64())}
-        )
-        spans = [slice(start, start + _PIECE) for start in range(0, self.width, _PIECE)]
-        pieces = [
-            {number: index, "bucket": self.buckets[span], value: vector[span]}
-            for index, vector in enumerate(vectors)
-            for span in spans
-        ]
-        packed = self.spark.createDataFrame(pa.Table.from_pylist(pieces, schema))
-        return packed.select(number, F.inline(F.arrays_zip("bucket", value)))
+        columns, spans = self._columns, self._spans
+
+        def entries(row: tuple[int, np.ndarray]) -> Iterator[Sequence[np.ndarray]]:
+            index, piece = row
+            buckets = columns.value[0][spans[index]]
+            return ((np.full(len(buckets), n), buckets, vector) for n, vector in enumerate(piece))
+
+        schema = f"{number} int, bucket int, {value} double"
+        return _as_rows(self.spark, vectors.pieces().flatMap(entries), schema)

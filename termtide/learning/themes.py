@@ -1,10 +1,13 @@
 """The strongest directions of the corpus's TF-IDF vectors (latent semantic analysis)."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.learning.matrix import Block, DocumentMatrix, NotConvergedError
+from termtide.learning.parameters import Vectors
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models
 
@@ -13,9 +16,33 @@ _MIN_GAIN = 0.005
 _NEGLIGIBLE = 1e-12
 
 
+def _orthonormal(vectors: Vectors, starts: Vectors) -> Vectors:
+    """The Q of a QR decomposition, from those of the pieces (Demmel et al., 2012).
+
+    ``starts`` has each piece's first column. The first columns of all decide the signs, so they
+    skip the pieces' decompositions: the result does not depend on where the pieces are cut.
+    """
+
+    def factor(piece: np.ndarray, start: int) -> tuple[np.ndarray, int, np.ndarray]:
+        skipped, rest = np.split(piece.T, [max(len(piece) - start, 0)])
+        q, r = np.linalg.qr(rest)
+        return q, start, np.r_[skipped, r]
+
+    def expand(factored: tuple[np.ndarray, int, np.ndarray]) -> np.ndarray:
+        q, start, r = factored
+        skipped, turn = np.split(turns[start], [len(r) - q.shape[1]])
+        return np.r_[skipped, q @ turn].T
+
+    factors = vectors.map(factor, starts).materialize()
+    firsts, small = zip(*factors.summaries(lambda factored: factored[1:]))
+    ends = np.cumsum([len(r) for r in small])
+    turns = dict(zip(firsts, np.split(np.linalg.qr(np.vstack(small))[0], ends)))
+    return factors.map(expand)
+
+
 def strongest_directions(
     matrix: DocumentMatrix, count: int, seed: int, max_passes: int
-) -> tuple[np.ndarray, np.ndarray, int]:
+) -> tuple[Vectors, np.ndarray, int]:
     """Orthonormal directions, their strengths and the passes made, by subspace iteration.
 
     Halko, Martinsson and Tropp (2011). A few spare directions make it converge in a few passes.
@@ -25,17 +52,18 @@ def strongest_directions(
         block.scatter(block.values, block.times(basis), images)
 
     if not matrix.width:
-        return np.zeros((0, 0)), np.zeros(0), 0
-    shape = (min(count + _SPARE_DIRECTIONS, matrix.width), matrix.width)
-    images, captured = np.random.default_rng(seed).standard_normal(shape), 0.0
+        return matrix.vectors(lambda _: np.zeros((0, 0))), np.zeros(0), 0
+    size, captured = min(count + _SPARE_DIRECTIONS, matrix.width), 0.0
+    images = matrix.random_vectors(size, seed, lambda draw, n: draw.standard_normal(n))
+    starts = matrix.vectors(lambda span: span.start)
     for n_passes in range(1, max_passes + 1):
-        basis = np.ascontiguousarray(np.linalg.qr(images.T)[0])
-        images = matrix.total(add_projections, basis, shape)
-        strengths, mixes = np.linalg.eigh(images @ basis)
+        basis = _orthonormal(images, starts)
+        images, _ = matrix.total(add_projections, basis, size)
+        strengths, mixes = np.linalg.eigh(sum(images.summaries(np.inner, basis)))
         before, captured = captured, strengths[-count:].sum()
         if captured - before <= _MIN_GAIN * captured:
             best = np.flatnonzero(strengths > _NEGLIGIBLE * strengths[-1])[::-1][:count]
-            return (basis @ mixes[:, best]).T, strengths[best], n_passes
+            return basis.map(partial(np.matmul, mixes[:, best].T)), strengths[best], n_passes
     raise NotConvergedError(max_passes)
 
 

@@ -3,11 +3,11 @@
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.learning.matrix import Block, DocumentMatrix, NotConvergedError
+from termtide.learning.parameters import Vectors
 from termtide.learning.themes import strongest_directions
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 from termtide.sources import models
@@ -22,22 +22,41 @@ def _distributions(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _first_topics(matrix: DocumentMatrix, count: int, seed: int, max_passes: int) -> np.ndarray:
+def _over_buckets(weights: Vectors) -> Vectors:
+    """Each vector as a distribution over the buckets."""
+    sums = sum(weights.summaries(lambda piece: piece.sum(axis=1, keepdims=True)))
+    return weights.map(lambda piece: piece / sums)
+
+
+def _next_anchor(piece: np.ndarray, pivots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The column that has most left beside the pivots, and what it has left."""
+    rest = piece.copy()
+    for pivot in pivots:
+        rest -= np.outer(pivot, pivot @ rest)
+    column = (rest**2).sum(axis=0).argmax()
+    return piece[:, column], rest[:, column]
+
+
+def _first_topics(matrix: DocumentMatrix, count: int, seed: int, max_passes: int) -> Vectors:
     """A start that keeps distinct subjects apart, where a random one often merges two.
 
     The strongest directions are turned so that each has a bucket of its own, chosen by pivoting
     (Damle, Minden and Ying, 2019).
     """
-    directions, _, _ = strongest_directions(matrix, count, seed, max_passes)
-    rest, anchors = directions.copy(), []
-    for _ in directions:
-        anchors.append((rest**2).sum(axis=0).argmax())
-        pivot = rest[:, anchors[-1]] / np.linalg.norm(rest[:, anchors[-1]])
-        rest -= np.outer(pivot, pivot @ rest)
-    topics = _distributions(np.random.default_rng(seed).uniform(1, 2, (count, matrix.width)))
-    turned = np.linalg.solve(directions[:, anchors], directions)
-    topics[: len(turned)] += 9 * _distributions(turned.clip(min=0))
-    return _distributions(topics)
+    directions, strengths, _ = strongest_directions(matrix, count, seed, max_passes)
+    directions, pivots = directions.materialize(), []
+    anchors = np.zeros((len(strengths), len(strengths)))
+    for n in range(len(strengths)):
+        offers = directions.summaries(partial(_next_anchor, pivots=pivots))
+        anchors[:, n], rest = max(offers, key=lambda offer: (offer[1] ** 2).sum())
+        pivots.append(rest / np.linalg.norm(rest))
+
+    def blend(drawn: np.ndarray, turned: np.ndarray) -> np.ndarray:
+        return np.r_[drawn[: len(turned)] + 9 * turned, drawn[len(turned) :]]
+
+    drawn = matrix.random_vectors(count, seed, lambda draw, n: draw.uniform(1, 2, n))
+    turned = directions.map(lambda piece: np.linalg.solve(anchors, piece).clip(min=0))
+    return _over_buckets(_over_buckets(drawn).map(blend, _over_buckets(turned)).materialize())
 
 
 def _fit_shares(block: Block, topics: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,28 +74,30 @@ def _fit_shares(block: Block, topics: np.ndarray, steps: int) -> tuple[np.ndarra
     return shares, probabilities
 
 
-def _add_expectations(block: Block, topics: np.ndarray, totals: np.ndarray, steps: int) -> None:
+def _add_expectations(block: Block, topics: np.ndarray, totals: np.ndarray, steps: int) -> float:
+    """Returns the block's loss under ``topics``."""
     shares, probabilities = _fit_shares(block, topics, steps)
     block.scatter(block.counts / probabilities, shares, totals)
-    totals[0, -1] -= block.counts @ np.log(probabilities)
+    return -(block.counts @ np.log(probabilities))
 
 
 def _fit_topics(
-    matrix: DocumentMatrix, topics: np.ndarray, max_passes: int, steps: int
-) -> tuple[np.ndarray, int]:
+    matrix: DocumentMatrix, topics: Vectors, count: int, max_passes: int, steps: int
+) -> tuple[Vectors, int]:
     add, loss = partial(_add_expectations, steps=steps), np.inf
     for n_passes in range(1, max_passes + 1):
-        totals = matrix.total(add, topics.T.copy(), (len(topics), matrix.width + 1))
-        topics = _distributions(topics * totals[:, :-1] + _BUCKET_PRIOR)
-        before, loss = loss, totals[0, -1]
+        before = loss
+        totals, loss = matrix.total(add, topics, count)
+        expected = topics.map(lambda topic, total: topic * total + _BUCKET_PRIOR, totals)
+        topics = _over_buckets(expected.materialize())
         if before - loss <= _MIN_GAIN * abs(loss):
             return topics, n_passes
     raise NotConvergedError(max_passes)
 
 
-def _mixtures(block: Block, topics: np.ndarray, steps: int) -> pa.RecordBatch:
+def _mixtures(block: Block, topics: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
     shares, _ = _fit_shares(block, topics, steps)
-    return pa.record_batch({"doc_id": block.doc_ids, "shares": list(shares)})
+    return block.doc_ids, shares
 
 
 def topic_mixtures(
@@ -96,9 +117,9 @@ def topic_mixtures(
     """
     matrix = DocumentMatrix(documents, settings)
     start = _first_topics(matrix, count, seed, max_passes)
-    topics, n_passes = _fit_topics(matrix, start, max_passes, steps_per_document)
+    topics, n_passes = _fit_topics(matrix, start, count, max_passes, steps_per_document)
     stored = matrix.to_table(topics, "topic", "probability")
     models.save(stored, path, "topics", settings, n_passes=n_passes)
     mix = partial(_mixtures, steps=steps_per_document)
-    mixtures = matrix.map(mix, topics.T.copy(), "doc_id bigint, shares array<double>")
+    mixtures = matrix.map(mix, topics, "doc_id bigint, shares array<double>")
     return mixtures.select("doc_id", F.posexplode("shares").alias("topic", "share"))

@@ -2,6 +2,7 @@
 
 import re
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def keys_only(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*keys).coalesce(_MAX_KEY_TASKS)
 
 
+def deal_by_key(pairs: RDD, n_keys: int) -> RDD:
+    """Shuffle to partition ``n`` the pairs whose key is ``n``."""
+    dealt = pairs.partitionBy(n_keys, int)
+    # Shuffled batches are pickled like all others. Unless it is told so, a union starts a second
+    # Python worker per task just to pickle them again.
+    dealt._jrdd_deserializer = pairs.context.serializer
+    return dealt
+
+
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the idle cores, ahead of costly work per row.
 

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide.scaling.partitions import deal_by_key
+
 
 def _checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder in ``spark.checkpoint.dir``. Only a local one may do without."""
@@ -30,3 +34,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared checkpoint folder."""
     _checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_rdd(spark: SparkSession, rows: RDD) -> RDD:
+    """``materialize`` for an RDD that has not been used yet. It keeps its partitioner."""
+    _checkpoint_dir(spark)
+    rows.checkpoint()
+    # The checkpoint is written after the first job; one on no partition computes nothing twice.
+    spark.sparkContext.runJob(rows, list, partitions=[])
+    return rows
+
+
+def materialize_by_key(
+    spark: SparkSession, pairs: RDD, n_keys: int, combine: Callable[[Iterator], Iterable] = iter
+) -> RDD:
+    """Keep in partition ``n`` what ``combine`` makes of the pairs whose key is ``n``.
+
+    The shuffles that led to them are released at once, so that a loop does not pile them up.
+    """
+    dealt = deal_by_key(pairs, n_keys)
+    kept = materialize_rdd(spark, dealt.mapPartitions(combine, preservesPartitioning=True))
+    dealt.cleanShuffleDependencies()
+    return kept
