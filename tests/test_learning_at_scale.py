@@ -5,8 +5,8 @@ from uuid import uuid4
 
 import numpy as np
 
-from termtide.learning import topics
-from tests.support import corpus_of
+from termtide.learning import matrix, themes, topics
+from tests.support import assert_rows, corpus_of, rows_of
 
 
 def wordy_texts(n_texts, n_words):
@@ -37,3 +37,18 @@ def test_topics_are_not_collected(spark, tmp_path):
     documents = corpus_of(spark, wordy_texts(6, 10_000)).coalesce(2)
     collected = bytes_collected(spark, lambda: topics.topic_mixtures(documents, str(tmp_path)))
     assert 0 < collected < np.zeros((10, 60_000)).nbytes
+
+
+def test_themes_are_not_collected(spark, tmp_path):
+    documents = corpus_of(spark, wordy_texts(6, 10_000)).coalesce(2)
+    collected = bytes_collected(spark, lambda: themes.learn_themes(documents, str(tmp_path)))
+    assert 0 < collected < np.zeros((10, 60_000)).nbytes
+
+
+def test_themes_do_not_depend_on_how_the_columns_are_cut(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    texts = [" ".join(f"word{draw.randrange(70)}" for _ in range(9)) for _ in range(60)]
+    documents = corpus_of(spark, texts)
+    whole = rows_of(themes.learn_themes(documents.coalesce(1), f"{tmp_path}/whole"))
+    monkeypatch.setattr(matrix, "_PIECE", 17)
+    assert_rows(themes.learn_themes(documents.repartition(3), f"{tmp_path}/cut"), whole)
