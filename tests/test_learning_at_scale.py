@@ -5,7 +5,9 @@ from uuid import uuid4
 
 import numpy as np
 
-from termtide.learning import matrix, themes, topics
+from termtide.learning import clusters, matrix, themes, topics
+from termtide.learning.matrix import DocumentMatrix
+from termtide.scaling import partitions
 from tests.support import assert_rows, corpus_of, rows_of
 
 
@@ -52,3 +54,26 @@ def test_themes_do_not_depend_on_how_the_columns_are_cut(spark, tmp_path, monkey
     whole = rows_of(themes.learn_themes(documents.coalesce(1), f"{tmp_path}/whole"))
     monkeypatch.setattr(matrix, "_PIECE", 17)
     assert_rows(themes.learn_themes(documents.repartition(3), f"{tmp_path}/cut"), whole)
+
+
+def test_a_task_holds_bounded_blocks_and_only_its_own_columns(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "_FULL_TASK_BYTES", 0)
+    halves = [corpus_of(spark, wordy_texts(1, 3000) * 100), corpus_of(spark, ["aaa"], first_id=100)]
+    corpus = DocumentMatrix(halves[0].coalesce(1).union(halves[1].coalesce(1)))
+    ones = corpus.vectors(lambda span: np.ones((1, span.stop - span.start)))
+
+    def held(block, parameters):
+        return np.array([[len(block.columns)], [len(parameters)]])
+
+    schema = "entries bigint, width bigint"
+    sizes = [entries for entries, _ in rows_of(corpus.map(held, ones, schema))]
+    assert sum(sizes) == 100 * (corpus.width - 1) + 1
+    assert max(sizes) < sum(sizes) / 2
+    assert_rows(corpus.subset(halves[1]).map(held, ones, schema), [(1, 1)])
+
+
+def test_clusters_do_not_depend_on_how_the_columns_are_cut(spark, tmp_path, monkeypatch):
+    documents = corpus_of(spark, wordy_texts(20, 3))
+    whole = rows_of(clusters.cluster_documents(documents.coalesce(1), f"{tmp_path}/whole", 3))
+    monkeypatch.setattr(matrix, "_PIECE", 17)
+    assert_rows(clusters.cluster_documents(documents.repartition(3), f"{tmp_path}/cut", 3), whole)
