@@ -14,7 +14,7 @@ from termtide.operators.weighting import (
     with_idf,
 )
 from termtide.scaling.joins import lookup_join
-from termtide.scaling.ordered import top_k
+from termtide.scaling.ordered import thin_batches, top_k
 from termtide.scaling.partitions import fan_out
 from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_MODEL, ModelSettings
@@ -33,7 +33,8 @@ def document_keywords(
         .select("doc_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
         .withColumn("level", weights.comparable(F.col("weight")))
     )
-    best = top_k(weighted, k, ["doc_id"], [F.desc("level"), "term"])
+    heavy = thin_batches(weighted, k, "doc_id", [("level", "descending"), ("term", "ascending")])
+    best = top_k(heavy, k, ["doc_id"], [F.desc("level"), "term"])
     return best.select("doc_id", "rank", "term", "tf", "weight")
 
 

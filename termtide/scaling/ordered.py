@@ -7,6 +7,9 @@ with one row per group and block.
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -106,6 +109,27 @@ def with_running_max(rows: DataFrame, name: str, value: str, order_by: Sequence[
     )
 
 
+def thin_batches(
+    rows: DataFrame, k: int, group: str, order_by: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Drop the rows that ``k`` others of their ``group`` precede within one Arrow batch.
+
+    ``top_k`` sorts all rows of a task. Where a group's rows lie together, this leaves it only about
+    ``k`` of each, and never drops one that it would keep. ``order_by`` pairs columns that have no
+    null or NaN with ``ascending`` or ``descending``.
+    """
+
+    def thin(batch: pa.RecordBatch) -> pa.RecordBatch:
+        groups = pc.dictionary_encode(batch[group], null_encoding="encode").indices
+        keys = batch.append_column("_group", groups)
+        order = pc.sort_indices(keys, [("_group", "ascending"), *order_by]).to_numpy()
+        sizes = np.bincount(groups.to_numpy())
+        places = np.arange(len(batch)) - (sizes.cumsum() - sizes).repeat(sizes)
+        return batch.take(order[places < k])
+
+    return rows.mapInArrow(lambda batches: map(thin, batches), rows.schema)
+
+
 def top_k(
     rows: DataFrame, k: int, group_by: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from termtide import ModelSettings
+from termtide.operators import search
 from termtide.operators.history import model_history
 from termtide.operators.mail import with_body
 from termtide.operators.model import relevance_model
@@ -17,7 +19,7 @@ from termtide.scaling.partitions import fan_out
 from termtide.scaling.scratch import scratch_folder
 from termtide.sources.tables import read_table
 from tests import plain
-from tests.support import assert_rows, configured, frame_of, plan_of, rows_of
+from tests.support import assert_rows, configured, corpus_of, frame_of, plan_of, rows_of
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -69,6 +71,25 @@ def test_top_k_thins_groups_before_the_shuffle(skewed):
     assert re.search("WindowGroupLimit.*Partial", below_shuffle)
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_thinning_batches_does_not_change_top_k(spark, skewed, batch_rows):
+    rows = skewed.withColumn("key", F.nullif(F.col("key") % 5, F.lit(1)))
+    expected = rows_of(ordered.top_k(rows, 3, ["key"], [F.desc("id")]))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        thinned = ordered.thin_batches(rows, 3, "key", [("id", "descending")])
+        assert_rows(ordered.top_k(thinned, 3, ["key"], [F.desc("id")]), expected)
+
+
+def test_only_candidates_for_keywords_are_sorted(spark):
+    text = " ".join(f"word{n:03}" for n in range(200))
+    documents = corpus_of(spark, [text, f"{text} \U0001f600aa \uffeeaa zzz", None])
+    with patch.object(search, "top_k", wraps=ordered.top_k) as ranking:
+        found = search.document_keywords(documents, 2)
+    assert ranking.call_args.args[0].count() == 4
+    expected = [(0, 1, "word000"), (0, 2, "word001"), (1, 1, "zzz"), (1, 2, "\uffeeaa")]
+    assert_rows(found.select("doc_id", "rank", "term"), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, how):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(7)))
