@@ -4,29 +4,31 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from termtide.learning.matrix import Block, DocumentMatrix
+from termtide.learning.parameters import Vectors
 from termtide.operators.model import window_counts
 from termtide.operators.weighting import hash_documents
 from termtide.operators.windows import corpus_window
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
 
-def _start(matrix: DocumentMatrix, documents: DataFrame) -> np.ndarray:
+def _start(matrix: DocumentMatrix, documents: DataFrame) -> Vectors:
     """Each column's share of the model's scores."""
     window = hash_documents(corpus_window(documents, matrix.settings), matrix.settings)
     buckets, counts = map(np.asarray, window_counts(window).toArrow())
     _, columns, found = np.intersect1d(matrix.buckets, buckets, return_indices=True)
     scores = np.bincount(columns, counts[found], matrix.width) * matrix.weights
-    return scores / (scores.sum() or 1)
+    shares = scores / (scores.sum() or 1)
+    return matrix.vectors(lambda span: shares[None, span])
 
 
-def _add_tokens(block: Block, _: None, totals: np.ndarray) -> None:
+def _add_tokens(block: Block, _: np.ndarray, totals: np.ndarray) -> None:
     block.scatter(block.counts, np.ones((len(block.sizes), 1)), totals)
 
 
 def _add_flow(block: Block, per_token: np.ndarray, totals: np.ndarray) -> None:
     """Let each document gather mass from its tokens and hand it on by the weights of its links."""
     rows = np.arange(len(block.sizes)).repeat(block.sizes)
-    gathered = np.bincount(rows, block.counts * per_token[block.columns], len(block.sizes))
+    gathered = np.bincount(rows, block.counts * per_token[block.columns, 0], len(block.sizes))
     block.scatter(block.values / np.bincount(rows, block.values)[rows], gathered[:, None], totals)
 
 
@@ -42,10 +44,14 @@ def spread_relevance(
     in proportion to TF-IDF. The share ``restart`` then returns to where it began. Documents stay
     where they are, so a step shuffles only its totals per bucket.
     """
+
+    def mix(received: np.ndarray, begun: np.ndarray) -> np.ndarray:
+        return (1 - restart) * received + restart * begun
+
     matrix = DocumentMatrix(documents, settings)
-    n_tokens = matrix.total(_add_tokens, None, (1, matrix.width))[0]
     mass = start = _start(matrix, documents)
+    n_tokens, _ = matrix.total(_add_tokens, start, 1)
     for _ in range(steps):
-        received = matrix.total(_add_flow, mass / n_tokens, (1, matrix.width))[0]
-        mass = (1 - restart) * received + restart * start
-    return matrix.to_table(mass[None], "index", "mass").where("mass > 0").drop("index")
+        received, _ = matrix.total(_add_flow, mass.map(np.divide, n_tokens), 1)
+        mass = received.map(mix, start)
+    return matrix.to_table(mass, "index", "mass").where("mass > 0").drop("index")
