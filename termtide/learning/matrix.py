@@ -29,9 +29,10 @@ from termtide.settings import DEFAULT_MODEL, ModelSettings
 # Columns per piece of the parameters; fewer if its copies for all lanes would exceed the second.
 _PIECE = 1 << 15
 _PIECE_COPIES = 1 << 20
-# Entries per block. PySpark buffers many records before a shuffle, so blocks travel in small parts.
+# Entries per block, and per part in which documents travel to their lane. On both sides of a
+# shuffle, PySpark holds ten records per lane at once, up to a thousand, however large they are.
 _BLOCK_ENTRIES = 1 << 17
-_PART_ENTRIES = 1 << 13
+_PART_ENTRIES = 1 << 9
 
 
 class NotConvergedError(RuntimeError):
@@ -80,7 +81,16 @@ class Block(NamedTuple):
             np.add.at(total, self.columns, entries * factor.repeat(self.sizes))
 
 
-_STORED_AS = Block(np.int64, np.int64, np.int32, np.int32, np.float64)
+class _Part(NamedTuple):
+    """Some documents' token counts by bucket, row by row, on the way to their lane."""
+
+    doc_ids: np.ndarray
+    sizes: np.ndarray
+    buckets: np.ndarray
+    counts: np.ndarray
+
+
+_STORED_AS = _Part(np.int64, np.int64, np.int32, np.int32)
 
 
 def _runs(items: Iterable, size: Callable[[Any], int], limit: int) -> Iterator[list]:
@@ -96,26 +106,30 @@ def _runs(items: Iterable, size: Callable[[Any], int], limit: int) -> Iterator[l
         yield run
 
 
-def _pack(documents: Iterable[tuple], buckets: np.ndarray, idf: np.ndarray) -> Iterator[Block]:
-    """Rows of ``doc_id, buckets, counts`` as small blocks."""
-    padded = np.append(buckets, np.int32(-1))
+def _parts(documents: Iterable[tuple]) -> Iterator[_Part]:
+    """Rows of ``doc_id, buckets, counts`` as small parts."""
     for run in _runs(documents, lambda document: len(document[1]) + 1, _PART_ENTRIES):
         doc_ids, bucket_lists, count_lists = zip(*run)
-        held = np.fromiter(chain(*bucket_lists), buckets.dtype)
-        columns = np.searchsorted(buckets, held)
-        weighted = padded[columns] == held
-        rows = np.repeat(np.arange(len(run)), list(map(len, bucket_lists)))[weighted]
-        columns, counts = columns[weighted], np.fromiter(chain(*count_lists), float)[weighted]
-        values = counts * idf[columns]
-        values /= np.sqrt(np.bincount(rows, values**2))[rows]
-        fields = doc_ids, np.bincount(rows, minlength=len(run)), columns, counts, values
-        yield Block(*map(np.asarray, fields, _STORED_AS))
-
-
-def _join_parts(rows: Iterator[tuple[int, Block]]) -> Iterator[tuple[int, Block]]:
-    for run in _runs(rows, lambda row: len(row[1].columns) + len(row[1].sizes), _BLOCK_ENTRIES):
+        fields = doc_ids, map(len, bucket_lists), chain(*bucket_lists), chain(*count_lists)
+        yield _Part(*map(np.fromiter, fields, _STORED_AS))
+
+
+def _weigh(part: _Part, buckets: np.ndarray, idf: np.ndarray) -> Block:
+    """The documents as unit vectors over ``buckets``, without their entries in any others."""
+    columns = np.searchsorted(buckets, part.buckets)
+    weighted = np.append(buckets, np.int32(-1))[columns] == part.buckets
+    rows = np.arange(len(part.sizes)).repeat(part.sizes)[weighted]
+    columns, counts = columns[weighted].astype(np.int32), part.counts[weighted]
+    values = counts * idf[columns]
+    values /= np.sqrt(np.bincount(rows, values**2))[rows]
+    sizes = np.bincount(rows, minlength=len(part.sizes))
+    return Block(part.doc_ids, sizes, columns, counts, values)
+
+
+def _join_parts(rows: Iterator[tuple[int, _Part]]) -> Iterator[tuple[int, _Part]]:
+    for run in _runs(rows, lambda row: len(row[1].buckets) + len(row[1].sizes), _BLOCK_ENTRIES):
         lanes, parts = zip(*run)
-        yield lanes[0], Block(*map(np.concatenate, zip(*parts)))
+        yield lanes[0], _Part(*map(np.concatenate, zip(*parts)))
 
 
 def _by_piece(held: np.ndarray, spans: list[slice]) -> Iterator[tuple[int, slice, np.ndarray]]:
@@ -174,8 +188,11 @@ class DocumentMatrix:
         documents = self._counted.select("doc_id", "buckets", "counts").rdd
         n_lanes = max(1, min(documents.getNumPartitions(), max_lanes))
 
-        def cut(task: int, rows: Iterator[tuple]) -> Iterator[tuple[int, Block]]:
-            return ((task % n_lanes, part) for part in _pack(rows, *columns.value))
+        def cut(task: int, rows: Iterator[tuple]) -> Iterator[tuple[int, _Part]]:
+            return ((task % n_lanes, part) for part in _parts(rows))
+
+        def assemble(rows: Iterator[tuple[int, _Part]]) -> Iterator[tuple[int, Block]]:
+            return ((lane, _weigh(part, *columns.value)) for lane, part in _join_parts(rows))
 
         def held_columns(lane: int, rows: Iterator[tuple[int, Block]]) -> list[tuple]:
             seen = np.zeros(width, bool)
@@ -188,7 +205,7 @@ class DocumentMatrix:
             return [(index, (lane, *wanted)) for index, *wanted in _by_piece(held, spans)]
 
         parts = documents.mapPartitionsWithIndex(cut)
-        self._blocks = materialize_by_key(self.spark, parts, n_lanes, _join_parts)
+        self._blocks = materialize_by_key(self.spark, parts, n_lanes, assemble)
         held = self._blocks.mapPartitionsWithIndex(held_columns, preservesPartitioning=True)
         self._held = materialize_rdd(self.spark, held)
         self._requests = materialize_by_key(self.spark, self._held.flatMap(ask), len(spans))
@@ -197,8 +214,9 @@ class DocumentMatrix:
         """Every lane with the parameters that it needs, as ``_open_lane`` reads them."""
 
         def answer(rows: Iterable[tuple]) -> Iterator[tuple]:
-            piece, *requests = (record for _, record in rows)
-            return ((lane, (stretch, piece[:, places])) for lane, stretch, places in requests)
+            records = (record for _, record in rows)
+            piece = next(records, None)
+            return ((lane, (stretch, piece[:, places])) for lane, stretch, places in records)
 
         answers = parameters.pieces(self._requests).mapPartitions(answer)
         delivered = deal_by_key(answers, self._blocks.getNumPartitions())
@@ -266,7 +284,7 @@ class DocumentMatrix:
                     piece = np.zeros((count, spans[index].stop - spans[index].start))
                 piece[:, places] += share
                 tallies += tally
-            return [(index, (piece, tallies))]
+            return [] if piece is None else [(index, (piece, tallies))]
 
         shares = self._lanes(parameters).mapPartitions(run)
         sums = materialize_by_key(self.spark, shares, len(spans), add_up)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark import RDD
@@ -26,6 +27,7 @@ class Vectors:
 
     Partition ``n`` of each ``stored`` RDD holds one pair with the key ``n``. ``read`` makes
     ``(n, piece)`` of these, so that any chain of steps needs only one Python worker per task.
+    Any partitions after the last piece are empty.
     """
 
     def __init__(
@@ -57,7 +59,8 @@ class Vectors:
         read = self._read
 
         def run(rows: Iterator[tuple]) -> Iterable[tuple]:
-            return [read(rows), *rows]
+            first = next(rows, None)
+            return [] if first is None else [read(chain([first], rows)), *rows]
 
         return side_by_side(*self._stored, *beside).mapPartitions(run, preservesPartitioning=True)
 

@@ -2,12 +2,14 @@
 
 import random
 from uuid import uuid4
+from weakref import WeakValueDictionary
 
 import numpy as np
+from pyspark import RDD
 
 from termtide.learning import clusters, matrix, themes, topics
 from termtide.learning.matrix import DocumentMatrix
-from termtide.scaling import partitions
+from termtide.scaling import partitions, scratch
 from tests.support import assert_rows, corpus_of, rows_of
 
 
@@ -72,8 +74,38 @@ def test_a_task_holds_bounded_blocks_and_only_its_own_columns(spark, monkeypatch
     assert_rows(corpus.subset(halves[1]).map(held, ones, schema), [(1, 1)])
 
 
+def test_a_task_does_not_pile_up_its_documents_when_there_are_many_lanes(spark, monkeypatch):
+    bytes_held = spark.sparkContext.accumulator(0)
+
+    def watch(pairs):
+        alive, most = WeakValueDictionary(), 0
+        for key, fields in pairs:
+            alive.update({id(field): field for field in fields if isinstance(field, np.ndarray)})
+            most = max(most, sum(field.nbytes for field in alive.values()))
+            yield key, fields
+        bytes_held.add(most)
+
+    def deal_watched(pairs, n_keys):
+        return partitions.deal_by_key(pairs.mapPartitions(watch), n_keys)
+
+    monkeypatch.setattr(scratch, "deal_by_key", deal_watched)
+    monkeypatch.setattr(partitions, "_FULL_TASK_BYTES", 0)
+    monkeypatch.setattr(matrix, "task_slots", lambda _: 16)
+    large = corpus_of(spark, wordy_texts(1, 100) * 10_000).coalesce(1)
+    small = corpus_of(spark, ["aaa"] * 15, first_id=10_000).repartition(15)
+    DocumentMatrix(large.union(small))
+    assert 0 < bytes_held.value < np.zeros((10_000, 100)).nbytes / 2
+
+
 def test_clusters_do_not_depend_on_how_the_columns_are_cut(spark, tmp_path, monkeypatch):
     documents = corpus_of(spark, wordy_texts(20, 3))
     whole = rows_of(clusters.cluster_documents(documents.coalesce(1), f"{tmp_path}/whole", 3))
     monkeypatch.setattr(matrix, "_PIECE", 17)
     assert_rows(clusters.cluster_documents(documents.repartition(3), f"{tmp_path}/cut", 3), whole)
+
+
+def test_a_pass_ignores_partitions_that_hold_no_piece(spark, monkeypatch):
+    deal = RDD.partitionBy
+    monkeypatch.setattr(RDD, "partitionBy", lambda pairs, _, place: deal(pairs, 3, place))
+    corpus = DocumentMatrix(corpus_of(spark, ["aaa", "bbb"]).coalesce(1))
+    assert corpus.vectors_of([0, 1]).summaries(np.ndarray.tolist) == [[[1, 0], [0, 1]]]
