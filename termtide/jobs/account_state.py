@@ -40,7 +40,9 @@ class AccountState:
     """The state and the models of all mailboxes at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, settings: ModelSettings) -> None:
-        self.table = KeyedTable(spark, f"{path}/account_state", _STATE, "account_id")
+        # Null for the window's documents, true for the corpus size, false for the frequencies.
+        kind = F.col("bucket") == EVERY_DOCUMENT
+        self.table = KeyedTable(spark, f"{path}/account_state", _STATE, "account_id", [kind])
         self.models, self.settings = account_model_table(spark, path), settings
         for table in (self.table, self.models):
             require_settings(table.ledger.last(), settings)
@@ -74,7 +76,8 @@ class AccountState:
             held = held_buckets(hashed.drop("position"), count_documents=True)
             added = held.withColumn("df", F.lit(1))
             counts = added.union(_frequencies(stored)).groupBy("account_id", "bucket")
-            windows = _windows(stored)
+            # Placing the documents takes several passes, each of which would scan the state.
+            windows = materialize(_windows(stored))
             if older is not None:
                 windows = self._refilled(windows, accounts, older)
             candidates = hashed.union(windows.select(*_DOCUMENT))
@@ -88,12 +91,18 @@ class AccountState:
         self.table.update(changed, merge, {**note, "settings": asdict(settings)})
         return changed
 
-    def publish(self, changed: Keys, note: Note) -> None:
-        """Replace the saved models of some accounts by those of their state, once per ``note``."""
-        state = self.table.read(changed)
+    def publish(self, changed: Keys, note: Note, just_added: bool = False) -> None:
+        """Replace the saved models of some accounts by those of their state, once per ``note``.
+
+        ``just_added`` says that they are the accounts of the last ``add``, so that no older state
+        has to be read.
+        """
+        state = self.table.read_updated(changed) if just_added else self.table.read(changed)
         sizes = state.where(f"bucket = {EVERY_DOCUMENT}").selectExpr("account_id", "df AS n_docs")
         windows = lookup_join(_windows(state), sizes, ["account_id"], at_most=changed.count)
         counts = window_counts(windows, "account_id", "n_docs", "window_size")
         joined = counts.join(_frequencies(state).hint("merge"), ["account_id", "bucket"])
-        scored = joined.withColumn("score", score())
-        self.models.update(changed, lambda _: scored, {**note, "settings": asdict(self.settings)})
+        scored = joined.withColumn("score", score()).drop("window_tf", "df")
+        note = {**note, "settings": asdict(self.settings)}
+        # The table samples its new rows before it writes them, which would run the join twice.
+        self.models.update(changed, lambda _: materialize(scored), note)

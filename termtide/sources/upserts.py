@@ -1,9 +1,9 @@
 """Replacing the rows of some keys in a Parquet table, without writing the other keys' rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.scaling.joins import lookup_join
@@ -43,10 +43,15 @@ class KeyedTable:
 
     An update writes one folder, sorted by key, with the new rows of its keys and one mark per key
     that voids the key's older rows. Now and then the newest folders are merged.
+
+    Rows that differ in ``kinds`` lie apart in each file, so a scan for one kind skips the pages of
+    the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
-        self.key, self._versions = key, Versions(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, kinds: Sequence[Column] = ()
+    ) -> None:
+        self.key, self._kinds, self._versions = key, kinds, Versions(spark, path)
         self.ledger = self._versions.ledger
         self._schema = f"{schema}, version bigint, is_mark boolean"
 
@@ -61,15 +66,16 @@ class KeyedTable:
         marked = lookup_join(stored, marks, [self.key], "left", at_most=n_keys)
         return marked.where("newest IS NULL OR version >= newest").select(stored.columns)
 
-    def _current(self, choose: Callable[[DataFrame], DataFrame], n_keys: int | None) -> DataFrame:
-        folders = self._folders()
+    def _current(
+        self, folders: list[str], choose: Callable[[DataFrame], DataFrame], n_keys: int | None
+    ) -> DataFrame:
         stored = choose(self._scan(folders))
         rows = self._unvoided(stored, n_keys) if len(folders) > 1 else stored
         return rows.where("is_mark IS NULL").drop("version", "is_mark")
 
     def _write(self, rows: DataFrame) -> str:
         ranges = rows.to(self._scan([]).schema).repartitionByRange(self.key)
-        return self._versions.write(ranges.sortWithinPartitions(self.key))
+        return self._versions.write(ranges.sortWithinPartitions(*self._kinds, self.key))
 
     def _merged(self, folders: list[str]) -> list[str]:
         """Merge the newest folders, going back until one is larger than all after it together."""
@@ -81,12 +87,16 @@ class KeyedTable:
     def read(self, keys: Keys | None = None) -> DataFrame:
         """All rows, or only those of some keys."""
         if keys is None:
-            return self._current(lambda rows: rows, None)
-        return self._current(keys.choose, keys.count)
+            return self._current(self._folders(), lambda rows: rows, None)
+        return self._current(self._folders(), keys.choose, keys.count)
+
+    def read_updated(self, keys: Keys) -> DataFrame:
+        """``read`` for the keys of the last update, whose rows all lie in the newest folder."""
+        return self._current(self._folders()[-1:], keys.choose, keys.count)
 
     def read_key(self, value: object) -> DataFrame:
         """The rows of one key."""
-        return self._current(lambda rows: rows.where(F.col(self.key) == value), 1)
+        return self._current(self._folders(), lambda rows: rows.where(F.col(self.key) == value), 1)
 
     def overwrite(self, rows: DataFrame, note: Note) -> None:
         """Replace the whole table."""

@@ -27,7 +27,7 @@ def maintain_account_models(
 
     def update(rows: DataFrame, trigger: Note) -> None:
         require_same_stream(state.table.ledger, trigger)
-        state.publish(state.add(rows, accounts, trigger), trigger)
+        state.publish(state.add(rows, accounts, trigger), trigger, just_added=True)
 
     needed = documents.select("account_id", position(F.col("doc_id")).alias("position"), "text")
     return for_each_trigger(needed, update, f"{path}/checkpoints/account_scores", interval)

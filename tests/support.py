@@ -1,6 +1,7 @@
 """Building inputs, comparing results, and disturbing a job on purpose."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -90,6 +91,25 @@ def stopped_at_note(number, written=False):
             yield
 
 
+@contextmanager
+def metered(spark):
+    """Yields a counter that ends up with the rows ``read`` from tables and those ``shuffled``."""
+    context, rows = spark.sparkContext, Counter()
+    no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+
+    def newest_stages_first():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        store = context._jsc.sc().statusStore()
+        return store.stageList(None, False, False, no_quantiles, None).iterator()
+
+    spark.range(1).collect()
+    last_before = newest_stages_first().next().stageId()
+    yield rows
+    stages = newest_stages_first()
+    while (stage := stages.next()).stageId() > last_before:
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def configured(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

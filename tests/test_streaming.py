@@ -14,6 +14,7 @@ from termtide.jobs.build import build_model
 from termtide.jobs.rebuild import rebuild_model
 from termtide.operators.weighting import fit_idf
 from termtide.settings import DEFAULT_MODEL
+from termtide.sources import upserts
 from termtide.sources.corpus import Corpus
 from termtide.sources.models import load_account_models, load_model, save_idf
 from termtide.sources.tables import stream_as
@@ -21,7 +22,15 @@ from termtide.sources.upserts import Keys
 from termtide.streaming import accounts, bodies, ingest, refresh
 from tests import plain
 from tests.samples import FOLDER, UNKNOWN, at, part
-from tests.support import assert_rows, configured, corpus_of, frame_of, plan_of, stopped_at_note
+from tests.support import (
+    assert_rows,
+    configured,
+    corpus_of,
+    frame_of,
+    metered,
+    plan_of,
+    stopped_at_note,
+)
 
 OLD = ["the old spark", "the older one"]
 
@@ -170,6 +179,41 @@ def test_account_models_follow_their_windows(spark, tmp_path, note, written):
     assert_rows(saved.select("account_id", "bucket", "score"), expected)
 
 
+def account_feed(spark, folder, window_size):
+    mailboxes = frame_of(spark, "mail_accounts", [(1, "box@mail.example", None, window_size)])
+
+    def start(stream):
+        return accounts.maintain_account_models(stream, mailboxes, f"{folder}/out", interval=None)
+
+    return Feed(spark, folder, "corpus_docs", start)
+
+
+def test_a_trigger_reads_the_old_and_the_new_account_state_about_once(spark, tmp_path):
+    words = [f"word{n}" for n in range(5_000)]
+    feed = account_feed(spark, tmp_path, 1)
+    with configured(spark, {"parquet.page.row.count.limit": "100"}):
+        feed.deliver((1, 1, 1, None, " ".join(words))).drain()
+        feed.deliver((2, 1, 1, None, words[0]))
+        with metered(spark) as rows:
+            feed.drain()
+    assert len(words) < rows["read"] < 2.5 * len(words)
+    saved = load_account_models(spark, f"{tmp_path}/out").rows
+    assert_rows(saved, [(1, plain.bucket(words[0]), 0.0, 2, 1)])
+
+
+def test_account_models_of_odd_documents_across_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "_MAX_FOLDERS", 2)
+    feed, repeated = account_feed(spark, tmp_path, 2), (5, 1, 1, None, "aaa bbb")
+    feed.deliver(repeated, (1, 1, 1, None, None), (2, None, 1, None, "nobody"))
+    feed.deliver((3, 2, 1, None, "ccc"), (None, 1, 1, None, "aaa"), (4, 3, 1, None, ""))
+    feed.deliver(repeated, (6, 1, 1, None, "ddd"), (7, None, 1, None, None)).deliver().drain()
+    # Both copies of the document at the window's edge are inside it.
+    first = plain.model(["aaa", "", "aaa bbb", "aaa bbb", "ddd"], 3, latest=True)
+    expected = [(1, *entry, 5, 2) for entry in first.items()]
+    saved = load_account_models(spark, f"{tmp_path}/out").rows
+    assert_rows(saved, [*expected, (2, plain.bucket("ccc"), 0.0, 1, 500)])
+
+
 @pytest.mark.parametrize("note", [1, 2])
 def test_late_mail_updates_its_own_utc_day(spark, tmp_path, note):
     path = str(tmp_path)
