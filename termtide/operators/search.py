search_corpus: stop shuffling phrase candidates

Symptom: Searching shuffled about twice its input, and the share grew with the size of the mailboxes.
Evidence: 102 MB were shuffled for 0.05 GB read. 55 MB of it were all postings and every phrase candidate on their way to a join and a count, and 15 MB joined the terms back to the ranked results.
Fix: Deal only the postings that phrases use out by document, and make and check the candidates inside the task. A search keeps its spellings, so the ranked results are joined once, where they lie.
Effect: at 1 GB of input CPU 1713 -> 1214 s, shuffle 2.74 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 537 -> 487 MB; at 6 GB of input CPU 19916 -> 10170 s, shuffle 61.57 -> 18.77 GB, spill 22.62 -> 2.32 GB, read 5.68 -> 5.74 GB, longest task 72 -> 51 s, peak JVM execution memory of a task 1443 -> 1377 MB; with hot keys, at 1 GB of input CPU 1275 -> 1304 s, shuffle 2.20 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 29 -> 39 s, peak JVM execution memory of a task 537 -> 419 MB.

@@ -15,7 +15,7 @@ from termtide.operators.weighting import (
 )
 from termtide.scaling.joins import lookup_join
 from termtide.scaling.ordered import thin_batches, top_k
-from termtide.scaling.partitions import fan_out
+from termtide.scaling.partitions import fan_out, shuffle_partitions
 from termtide.scaling.scratch import materialize
 from termtide.settings import DEFAULT_MODEL, ModelSettings
 
@@ -46,30 +46,51 @@ def _weigh(asked: DataFrame, postings: DataFrame, documents: DataFrame) -> DataF
     return materialize(lookup_join(asked, idf, _POSTING_KEY))
 
 
-def _matches(wanted: DataFrame, postings: DataFrame) -> DataFrame:
-    """``(search_id, doc_id, score)`` for the documents that hold all buckets of a search.
+def _phrases(wanted: DataFrame) -> DataFrame:
+    """Per phrase whose buckets all occur in its account: the rarest ``bucket`` and all ``idfs``."""
+    idfs = F.map_from_entries(F.collect_list(F.struct("bucket", "idf")))
+    return materialize(
+        wanted.where("n_buckets > 1")
+        .groupBy("search_id", "account_id", "n_buckets")
+        .agg(F.min(F.struct("df", "bucket")).alias("rarest"), idfs.alias("idfs"))
+        .where("size(idfs) = n_buckets")
+        .select("search_id", "account_id", "n_buckets", "rarest.bucket", "idfs")
+    )
+
 
-    A search starts from the documents that hold its rarest bucket, so a common word in a phrase
-    never multiplies the work. Only phrases have further buckets to check.
+def _phrase_matches(phrases: DataFrame, postings: DataFrame, n_wanted: int) -> DataFrame:
+    """``_matches`` for the searches with several buckets.
+
+    A phrase starts from the documents that hold its rarest bucket, so a common word in it adds no
+    candidates. These still grow with phrases times documents, so they are not shuffled: postings
+    are dealt out by document, and each task makes and checks the candidates of its own documents.
     """
-    n_wanted, weight = wanted.count(), F.col("tf") * F.col("idf")
-    rarest = (
-        wanted.groupBy("search_id", "account_id", "n_buckets")
-        .agg(F.min(F.struct("df", "bucket", "idf")).alias("rarest"), F.count("*").alias("n"))
-        .where("n = n_buckets")
-        .select("search_id", "account_id", "n_buckets", "rarest.bucket", "rarest.idf")
+    # Without a number, Spark would merge tasks by their size before the candidates are made.
+    dealt = postings.dropna(subset="doc_id").repartition(
+        shuffle_partitions(postings.sparkSession), "doc_id"
     )
-    candidates = lookup_join(postings, rarest, _POSTING_KEY, at_most=n_wanted)
-    words = candidates.where("n_buckets = 1").select("search_id", "doc_id", weight.alias("score"))
-    to_check = candidates.where("n_buckets > 1").select("search_id", "doc_id")
-    phrases = (
-        lookup_join(to_check, wanted, ["search_id"], at_most=n_wanted)
-        .join(postings.drop("account_id").hint("merge"), ["doc_id", "bucket"])
+    held = dealt.groupBy("doc_id").agg(F.collect_list(F.struct(*_POSTING_KEY, "tf")).alias("held"))
+    return (
+        lookup_join(held.select("*", F.inline("held")), phrases, _POSTING_KEY, at_most=n_wanted)
+        .select("search_id", "doc_id", "n_buckets", "idfs", F.inline("held"))
+        .withColumn("weight", F.col("tf") * F.col("idfs")[F.col("bucket")])
+        .where("weight IS NOT NULL")
         .groupBy("search_id", "doc_id", "n_buckets")
-        .agg(F.sum(weight).alias("score"), F.count("*").alias("n"))
+        .agg(F.sum("weight").alias("score"), F.count("*").alias("n"))
         .where("n = n_buckets")
+        .select("search_id", "doc_id", "score")
     )
-    return words.union(phrases.select(words.columns))
+
+
+def _matches(wanted: DataFrame, postings: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(search_id, doc_id, score)`` for the documents that hold all buckets of a search."""
+    n_wanted = wanted.count()
+    found = lookup_join(postings, wanted.where("n_buckets = 1"), _POSTING_KEY, at_most=n_wanted)
+    words = found.select("search_id", "doc_id", (F.col("tf") * F.col("idf")).alias("score"))
+    # To a phrase, rows with one doc_id are one document, even if they are of different accounts.
+    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        postings = postings.where("in_phrase")
+    return words.union(_phrase_matches(_phrases(wanted), postings, n_wanted))
 
 
 def search_corpus(
@@ -80,22 +101,21 @@ def search_corpus(
     Terms with the same buckets are answered as one search.
     """
     buckets = F.sort_array(F.array_distinct(text_buckets(F.col("term"), settings)))
-    terms = lookups.select("account_id", "term").dropna().distinct().withColumn("buckets", buckets)
+    terms = lookups.select("account_id", "term").dropna().withColumn("buckets", buckets)
     searches = materialize(
-        terms.select("account_id", "buckets")
-        .distinct()
+        terms.where(F.size("buckets") > 0)
+        .groupBy("account_id", "buckets")
+        .agg(F.collect_set("term").alias("spellings"))
         .withColumn("search_id", F.monotonically_increasing_id())
     )
-    asked = token_rows(searches.withColumn("n_buckets", F.size("buckets")))
+    asked = token_rows(searches.drop("spellings").withColumn("n_buckets", F.size("buckets")))
 
     hashed = hash_documents(fan_out(documents).select("account_id", "doc_id", "text"), settings)
-    needed = asked.select(_POSTING_KEY).distinct()
+    needed = asked.groupBy(_POSTING_KEY).agg((F.max("n_buckets") > 1).alias("in_phrase"))
     postings = materialize(lookup_join(term_frequencies(hashed), needed, _POSTING_KEY))
 
-    matches = _matches(_weigh(asked, postings, documents), postings)
+    matches = _matches(_weigh(asked, postings, documents), postings, documents)
     best = top_k(matches, k, ["search_id"], [weights.comparable(F.col("score")).desc(), "doc_id"])
-    return (
-        best.join(searches, "search_id")
-        .join(terms, ["account_id", "buckets"])
-        .select("account_id", "term", "rank", "doc_id", "score")
+    return best.join(searches, "search_id").select(
+        "account_id", F.explode_outer("spellings").alias("term"), "rank", "doc_id", "score"
     )
