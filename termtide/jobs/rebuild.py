@@ -44,7 +44,10 @@ def _window(corpus: Corpus, extent: Note, settings: ModelSettings) -> DataFrame:
     is_full = settings.window_side == "first" and covered["n_docs"] >= settings.window_size
     if covered == extent or is_full and corpus.opens_section(covered["n_appends"]):
         return stored
-    added = corpus.read(covered["n_appends"]).select("position", "text")
+    since = covered["n_appends"]
+    if settings.window_side == "latest":
+        since = max(since, corpus.start_of_latest(settings.window_size))
+    added = corpus.read(since).select("position", "text")
     window = corpus_window(added.union(stored), settings, "position")
     return save(window, corpus.path, name, settings, **extent).rows
 

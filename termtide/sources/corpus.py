@@ -1,8 +1,6 @@
 """The stored corpus: cleaned mail and imported documents, in the order they were appended."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.positions import position
@@ -28,13 +26,12 @@ def place_mail(cleaned: DataFrame, section: int) -> DataFrame:
     return place_documents(cleaned.withColumn("position", own), section)
 
 
-def _mail_counts(written: DataFrame) -> Note:
-    counts = written.agg(
+def _mail_counts() -> list[Column]:
+    return [
         F.count("*").alias("n_appended"),
         F.count_if("fully_filtered").alias("n_fully_filtered"),
         F.zeroifnull(F.sum(F.length("text") + 1)).alias("chars_appended"),
-    )
-    return counts.first().asDict()
+    ]
 
 
 class Corpus:
@@ -69,11 +66,18 @@ class Corpus:
         """Whether the documents from that append on all come after those before it."""
         return self._table.ledger.note(append)["section"] == append
 
+    def start_of_latest(self, n_docs: int) -> int:
+        """An append before which none of the latest ``n_docs`` documents lie. No row is read."""
+        state = self.state()
+        section = state.get("section", 0)
+        n_earlier = self._table.ledger.note(section - 1)["n_docs"] if section else 0
+        return section if state["n_docs"] - n_earlier >= n_docs else 0
+
     def append_documents(self, documents: DataFrame) -> None:
         """Append rows that already have a corpus ``text``, unchanged."""
         section = self.n_appends()
         rows = place_documents(documents, section)
-        self._append(rows, lambda written: {"n_appended": written.count()}, section, {})
+        self._append(rows, [F.count("*").alias("n_appended")], section, {})
 
     def append_mail(self, cleaned: DataFrame, stream: str | None = None, **labels: object) -> None:
         """Append the rows of ``clean_messages``, and keep ``labels`` in the state.
@@ -87,16 +91,15 @@ class Corpus:
         rows = place_mail(cleaned, section)
         first = state.get("first_mail_append", self.n_appends())
         labels = {**labels, "stream": stream, "first_mail_append": first}
-        self._append(rows, _mail_counts, section, labels)
+        self._append(rows, _mail_counts(), section, labels)
 
-    def _append(
-        self, rows: DataFrame, count: Callable[[DataFrame], Note], section: int, labels: Note
-    ) -> None:
-        n_docs = self.state()["n_docs"]
+    def _append(self, rows: DataFrame, measures: list[Column], section: int, labels: Note) -> None:
+        """Append rows, and note ``measures`` that are taken while the rows are written."""
+        n_docs, measured = self.state()["n_docs"], Observation()
 
-        def note(written: DataFrame) -> Note:
-            counts = count(written)
+        def note(_: DataFrame) -> Note:
+            counts = measured.get
             totals = {"section": section, "n_docs": n_docs + counts["n_appended"]}
             return {"stream": None, **labels, **counts, **totals}
 
-        self._table.append(rows, note)
+        self._table.append(rows.to(self._table.schema).observe(measured, *measures), note)

@@ -38,10 +38,13 @@ def stored_ids(corpus: Corpus, asked: Keys) -> DataFrame:
     return bundles.read(asked)
 
 
-def _not_stored(arrived: DataFrame, corpus: Corpus) -> DataFrame:
+def _not_stored(arrived: DataFrame, corpus: Corpus) -> DataFrame | None:
+    """The arrived messages that the corpus lacks; None if their ids show that there are none."""
     asked = Keys.of(arrived, "msg_id")
-    known = stored_ids(corpus, asked).distinct()
-    return lookup_join(arrived, known, ["msg_id"], "left_anti", at_most=asked.count)
+    known = Keys.of(stored_ids(corpus, asked), "msg_id")
+    if known.count == asked.count:
+        return None
+    return lookup_join(arrived, known.rows, ["msg_id"], "left_anti", at_most=known.count)
 
 
 def refresh_model(
@@ -63,8 +66,8 @@ def refresh_model(
     def refresh(rows: DataFrame, trigger: Note) -> None:
         corpus = Corpus(rows.sparkSession, corpus_path)
         arrived = materialize(first_fetches(clean_messages(rows, rules)))
-        fresh = materialize(_not_stored(arrived, corpus))
-        if not fresh.isEmpty():
+        fresh = _not_stored(arrived, corpus)
+        if fresh is not None:
             corpus.append_mail(fresh, stream=trigger["stream"])
         if not model_is_current(corpus, model_path, settings):
             rebuild_model(corpus, model_path, settings)

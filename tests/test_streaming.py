@@ -106,6 +106,39 @@ def test_refresh_knows_messages_whose_ids_were_bundled(spark, tmp_path, monkeypa
     assert_rows(stored, [(msg_id, msg_id + 1) for msg_id in range(4)])
 
 
+def test_an_imported_corpus_is_read_once_when_new_mail_fills_the_window(spark, tmp_path):
+    path, old, new = str(tmp_path), OLD * 500, ["new spark", "the newest"]
+    settings = ModelSettings(window_size=2, window_side="latest")
+    start = partial(refresh.refresh_model, corpus_path=path, model_path=path, interval=None)
+    feed = Feed(spark, tmp_path, "mail_messages", partial(start, settings=settings))
+    feed.deliver(*[fetch(msg_id, 1, part(text)) for msg_id, text in enumerate(new)])
+    with metered(spark) as rows:
+        Corpus(spark, path).append_documents(corpus_of(spark, old))
+        feed.drain()
+    assert len(old) <= rows["read"] < 1.5 * len(old)
+    model = load_model(spark, path).rows.select("bucket", "score")
+    assert_rows(model, plain.model(old + new, 2, latest=True).items())
+
+
+def test_refresh_with_odd_mail_and_a_window_that_reaches_into_the_import(spark, tmp_path):
+    corpus, path = Corpus(spark, str(tmp_path)), str(tmp_path)
+    corpus.append_documents(corpus_of(spark, [*OLD, None]))
+    corpus.append_documents(corpus_of(spark, []))
+    settings = ModelSettings(window_size=5, window_side="latest")
+    start = partial(refresh.refresh_model, corpus_path=path, model_path=path, interval=None)
+    feed = Feed(spark, tmp_path, "mail_messages", partial(start, settings=settings))
+    no_id, quoted = fetch(None, 1, part("without id"), None), fetch(1, 1, part("> all"))
+    feed.deliver().deliver(no_id, no_id, quoted, quoted, fetch(2, 1, None)).drain()
+    feed.deliver(no_id, quoted).drain()
+    counts = {"n_docs": 6, "n_appended": 1, "n_fully_filtered": 0, "chars_appended": 11}
+    assert counts.items() <= corpus.state().items()
+    assert corpus.n_appends() == 4
+    # Mail without an id is never taken for known.
+    texts = [*OLD, "", "without id", "without id", ""]
+    model = load_model(spark, path).rows.select("bucket", "score")
+    assert_rows(model, plain.model(texts, 5, latest=True).items())
+
+
 def test_refresh_keeps_running_at_an_interval(spark, tmp_path):
     feed = Feed(spark, tmp_path, "mail_messages", None).deliver(fetch(1, 1, part("one")))
     stream = stream_as(spark, feed.path, feed.table)
